@@ -1,0 +1,277 @@
+"""Gradient-boosted trees with a limit on leaves, fitted in a few passes over the rides.
+
+MLlib can limit a tree only by depth, and it reads all rows once per level of every tree: over
+ten thousand times to cross-validate two settings of 150 trees. But ride features take few
+distinct values. If a tree keeps to one of the ``FEATURE_GROUPS``, the residual sum of each of
+that group's cells is all it needs, and the same sums serve a whole run of trees. So Spark totals
+residuals per cell, a run of trees is fitted to the totals, and the next pass turns to another
+group. Every row counts in every tree, and all settings and folds share the passes.
+
+The price is that features of different groups, such as place and hour, only add up and never
+interact. ``DepthwiseBoosting`` is there for when they must.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spokeflow.ml.batch_sums import as_matrix, sum_batches
+from spokeflow.ml.cell_trees import Cells, Tree, predict
+from spokeflow.ml.features import CATEGORIES, WIDE, FeatureSet
+from spokeflow.ml.stages import FittedStage, param, predict_nothing
+from spokeflow.ml.tuning import NO_FOLD, FoldError, Regressor, Trial, folds_to_hold_out
+from spokeflow.operators.datasets import START_POSITION
+from spokeflow.operators.lookup import fetch_if_small
+from spokeflow.operators.sampling import DEFAULT_SEED
+from spokeflow.workspace import cached, checkpoint
+
+_MEMBER = "member_type_index"
+_HOUR = ("sin_hour", "cos_hour")
+_WEEKDAY = ("sin_weekday", "cos_weekday")
+_POSITION_BINS = ("start_lat_bin", "start_lon_bin")
+_BINS_PER_AXIS = 255
+
+FEATURE_GROUPS = {
+    "time_of_week": (_MEMBER, "hour_weekday_index", "member_weekday_index", *_HOUR, *_WEEKDAY),
+    "time_of_day": (_MEMBER, *_HOUR, "sin_minute", "cos_minute"),
+    "time_of_year": (_MEMBER, *_WEEKDAY, "sin_week", "cos_week", "sin_month", "cos_month"),
+    "place": (_MEMBER, *_POSITION_BINS),
+}
+_FEATURES = tuple(dict.fromkeys(name for group in FEATURE_GROUPS.values() for name in group))
+
+
+class BoostedPredictor(FittedStage):
+    """Adds ``prediction``: a base value plus the sum of all trees."""
+
+    base = param("base", "the mean label")
+    trees = param("trees", "the trees of each feature group")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        base, trees = self.getOrDefault(self.base), self.getOrDefault(self.trees)
+
+        @F.arrow_udf("double")
+        def boosted(*columns: pa.Array) -> pa.Array:
+            features = pa.table(columns, names=_FEATURES)
+            total = np.full(len(features), base)
+            for group, names in FEATURE_GROUPS.items():
+                matrix = as_matrix(features.select(names).columns)
+                cells, cell_of_row = np.unique(matrix, axis=0, return_inverse=True)
+                by_cell = sum((predict(tree, cells) for tree in trees[group]), np.zeros(len(cells)))
+                total += by_cell[cell_of_row]
+            return pa.array(total)
+
+        return dataset.withColumn("prediction", boosted(*_feature_columns()))
+
+
+@dataclass(frozen=True)
+class LeafwiseBoosting(Regressor):
+    """Squared-error boosting of trees that grow best leaf first, spread over ``n_passes`` runs."""
+
+    n_trees: int = 150
+    learning_rate: float = 0.1
+    max_leaves: int = 31
+    max_depth: int | None = None
+    min_leaf_rows: int = 20
+    n_passes: int = 16
+    seed: int = DEFAULT_SEED
+    features: FeatureSet = WIDE
+
+    def __post_init__(self) -> None:
+        if self.features.categories != CATEGORIES:
+            raise ValueError(f"boosting needs a feature set with the categories {CATEGORIES}")
+
+    def schedule(self) -> list[tuple[str, int]]:
+        """Each pass's feature group and number of trees. The seed orders the groups' turns."""
+        random = np.random.default_rng(self.seed)
+        groups = []
+        while len(groups) < self.n_passes:
+            groups += random.permutation(list(FEATURE_GROUPS)).tolist()
+        runs = np.array_split(np.arange(self.n_trees), self.n_passes)
+        return [(group, len(run)) for group, run in zip(groups, runs, strict=False) if len(run)]
+
+    @classmethod
+    def run_trials(cls, candidates: Sequence[Self], rows: DataFrame, n_folds: int) -> list[Trial]:
+        features = candidates[0].features
+        encoder = features.learn_encoder(rows)
+        if not encoder.levels().n_slots:
+            return [Trial(one, [], partial(predict_nothing, encoder)) for one in candidates]
+        binning = QuantileDiscretizer(
+            numBuckets=_BINS_PER_AXIS, inputCols=START_POSITION, outputCols=_POSITION_BINS
+        )
+        preparation = Pipeline(stages=[encoder, binning]).fit(rows)
+        prepared = preparation.transform(rows if n_folds else rows.withColumn("fold", F.lit(0)))
+        totals = _label_totals(prepared)
+        cell_ids, cells = _find_cells(totals, features)
+
+        with cached(totals.drop(*_FEATURES)) as compact:
+            per_fold = compact.groupBy("fold").agg(F.sum("n_rows"), F.sum("label_sum"))
+            sizes, label_sums = _by_fold(per_fold, max(n_folds, 1))
+            folds = folds_to_hold_out(sizes)
+            fits = [
+                {fold: _Fit(one, fold, cells, sizes, label_sums) for fold in (NO_FOLD, *folds)}
+                for one in candidates
+            ]
+            _boost(compact, cell_ids, [fit for own in fits for fit in own.values()])
+            _score(compact, cell_ids, [own[fold] for own in fits for fold in folds], sizes)
+        return [
+            Trial(one, [own[fold].error for fold in folds], partial(own[NO_FOLD].model, preparation))
+            for one, own in zip(candidates, fits, strict=True)
+        ]
+
+
+@dataclass(frozen=True)
+class _Predictions:
+    """A model so far, in the form that tasks need: a base value plus one term per group's cell."""
+
+    held_out: int
+    base: float
+    terms: dict[str, np.ndarray]
+
+    def of(self, cell_of_row: dict[str, np.ndarray]) -> np.ndarray:
+        return self.base + sum(terms[cell_of_row[group]] for group, terms in self.terms.items())
+
+
+class _Fit:
+    """One candidate being fitted to all folds but one."""
+
+    error: FoldError
+
+    def __init__(
+        self,
+        candidate: LeafwiseBoosting,
+        held_out: int,
+        cells: dict[str, Cells],
+        fold_sizes: np.ndarray,
+        label_sums: np.ndarray,
+    ):
+        self.candidate, self.cells, self.turns = candidate, cells, candidate.schedule()
+        self.trees: dict[str, list[Tree]] = {group: [] for group in cells}
+        fitted = np.arange(len(fold_sizes)) != held_out
+        mean_label = float(label_sums[fitted].sum() / fold_sizes[fitted].sum())
+        terms = {group: np.zeros(len(own.matrix)) for group, own in cells.items()}
+        self.predictions = _Predictions(held_out, mean_label, terms)
+
+    def take_turn(self, totals: np.ndarray) -> None:
+        """Grow the next run of trees from its group's row counts and residual sums."""
+        group, n_trees = self.turns.pop(0)
+        cells, settings = self.cells[group], self.candidate
+        limits = (settings.max_leaves, settings.max_depth, settings.min_leaf_rows)
+        counts, residuals = totals[:, : len(cells.matrix)]
+        for _ in range(n_trees):
+            tree = cells.grow(counts, residuals * settings.learning_rate, *limits)
+            step = predict(tree, cells.matrix)
+            residuals = residuals - counts * step
+            self.predictions.terms[group] += step
+            self.trees[group].append(tree)
+
+    def model(self, preparation: PipelineModel) -> PipelineModel:
+        predictor = BoostedPredictor(base=self.predictions.base, trees=self.trees)
+        return PipelineModel([*preparation.stages, predictor])
+
+
+def _feature_columns() -> list[Column]:
+    # Single precision makes values equal that differ only by the rounding of a sine.
+    return [F.coalesce(name, F.lit(-1)).cast("float").alias(name) for name in _FEATURES]
+
+
+def _label_totals(prepared: DataFrame) -> DataFrame:
+    """Merge rows with equal features and fold, and give them an id of their cell in each group."""
+    totals = prepared.groupBy("fold", *_feature_columns()).agg(
+        F.count("*").alias("n_rows"),
+        F.sum("label").alias("label_sum"),
+        F.sum(F.col("label") * F.col("label")).alias("square_sum"),
+    )
+    cell_ids = {group: F.xxhash64(*names) for group, names in FEATURE_GROUPS.items()}
+    return checkpoint(totals.withColumns(cell_ids))
+
+
+def _find_cells(
+    totals: DataFrame, features: FeatureSet
+) -> tuple[dict[str, np.ndarray], dict[str, Cells]]:
+    """Fetch each group's occupied cells by rising id. The calendar and the bins bound them."""
+    sets = [(group, *names) for group, names in FEATURE_GROUPS.items()]
+    found = fetch_if_small(totals.groupingSets(sets, *FEATURE_GROUPS, *_FEATURES).count())
+    if found is None:
+        raise ValueError("too many member types to keep residual sums for")
+    ids, cells = {}, {}
+    for group, names in FEATURE_GROUPS.items():
+        own = found.filter(pc.field(group).is_valid()).sort_by(group)
+        is_level = [features.indicators and name.endswith("_index") for name in names]
+        ids[group] = own[group].to_numpy()
+        cells[group] = Cells(as_matrix(own.select(names).columns), is_level)
+    return ids, cells
+
+
+def _by_fold(per_fold: DataFrame, n_folds: int) -> np.ndarray:
+    """Turn rows of a fold and two totals into two arrays by fold."""
+    totals = np.zeros((2, n_folds))
+    for fold, *values in per_fold.take(n_folds + 1):
+        if fold not in range(n_folds):
+            raise ValueError(f"folds must be numbered from 0 to {n_folds - 1}")
+        totals[:, fold] = values
+    return totals
+
+
+def _boost(totals: DataFrame, cell_ids: dict[str, np.ndarray], fits: list[_Fit]) -> None:
+    n_cells = max(map(len, cell_ids.values()))
+    while fits := [fit for fit in fits if fit.turns]:
+        wanted = [(fit.predictions, fit.turns[0][0]) for fit in fits]
+        summarise = partial(_residual_totals, cell_ids, wanted, n_cells)
+        found = sum_batches(totals, summarise, (len(fits), 2, n_cells))
+        for fit, own in zip(fits, found, strict=True):
+            fit.take_turn(own)
+
+
+def _residual_totals(
+    cell_ids: dict[str, np.ndarray],
+    wanted: list[tuple[_Predictions, str]],
+    n_cells: int,
+    batch: pa.RecordBatch,
+) -> np.ndarray:
+    cell_of_row = _locate(cell_ids, batch)
+    fold, n_rows, label_sum = as_matrix(batch.select(["fold", "n_rows", "label_sum"]).columns).T
+    totals = []
+    for predictions, group in wanted:
+        is_fitted = fold != predictions.held_out
+        amounts = (n_rows, label_sum - n_rows * predictions.of(cell_of_row))
+        totals.append([np.bincount(cell_of_row[group], one * is_fitted, n_cells) for one in amounts])
+    return np.array(totals)
+
+
+def _score(
+    totals: DataFrame, cell_ids: dict[str, np.ndarray], fits: list[_Fit], fold_sizes: np.ndarray
+) -> None:
+    """Find every fit's error on the fold that it left out, in one pass."""
+    if not fits:
+        return
+    summarise = partial(_squared_errors, cell_ids, [fit.predictions for fit in fits])
+    for fit, total in zip(fits, sum_batches(totals, summarise, (len(fits),)), strict=True):
+        fold = fit.predictions.held_out
+        fit.error = FoldError.from_squares(fold, fold_sizes[fold], total)
+
+
+def _squared_errors(
+    cell_ids: dict[str, np.ndarray], models: list[_Predictions], batch: pa.RecordBatch
+) -> np.ndarray:
+    cell_of_row = _locate(cell_ids, batch)
+    columns = batch.select(["fold", "n_rows", "label_sum", "square_sum"]).columns
+    fold, n_rows, label_sum, square_sum = as_matrix(columns).T
+    totals = []
+    for predictions in models:
+        predicted = predictions.of(cell_of_row)
+        squares = square_sum - predicted * (2 * label_sum - n_rows * predicted)
+        totals.append(squares[fold == predictions.held_out].sum())
+    return np.array(totals)
+
+
+def _locate(cell_ids: dict[str, np.ndarray], batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+    return {group: ids.searchsorted(batch[group].to_numpy()) for group, ids in cell_ids.items()}

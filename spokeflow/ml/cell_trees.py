@@ -1,0 +1,111 @@
+"""Regression trees grown from per-cell totals, where a cell is a combination of feature values."""
+
+import heapq
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+# A smaller drop in squared error is rounding noise.
+_MIN_GAIN = 1e-12
+
+
+class Split(NamedTuple):
+    """Moves part of a leaf into a new one: ``column > value``, or ``== value`` for a level."""
+
+    leaf: int
+    column: int
+    value: float
+    is_level: bool
+
+
+class Tree(NamedTuple):
+    """Splits in the order they were made, the k-th creating leaf k + 1, and the leaves' values."""
+
+    splits: Sequence[Split]
+    values: Sequence[float]
+
+
+def predict(tree: Tree, matrix: np.ndarray) -> np.ndarray:
+    """The value of the leaf that each row of feature values falls into."""
+    splits, values = tree
+    leaves = np.zeros(len(matrix), np.int16)
+    for new_leaf, (leaf, column, value, is_level) in enumerate(splits, start=1):
+        leaves[(leaves == leaf) & _moves(matrix[:, column], value, is_level)] = new_leaf
+    return np.take(values, leaves)
+
+
+def _moves(feature: np.ndarray, value: float, is_level: bool) -> np.ndarray:
+    return feature == value if is_level else feature > value
+
+
+class Cells:
+    """The distinct rows of a few feature columns, and every way to split them on one column.
+
+    A level column stands for its indicators, and a negative level sets none of them.
+    """
+
+    def __init__(self, matrix: np.ndarray, is_level: Sequence[bool]):
+        self.matrix = matrix
+        distinct = [np.unique(feature) for feature in matrix.T]
+        sizes = [len(values) for values in distinct]
+        self._starts = np.cumsum(sizes) - sizes
+        self._column = np.repeat(np.arange(len(sizes)), sizes)
+        self._value = np.concatenate(distinct)
+        self._is_level = np.take(is_level, self._column)
+        self._is_allowed = ~self._is_level | (self._value >= 0)
+        self._bins = np.column_stack(list(map(np.searchsorted, distinct, matrix.T))) + self._starts
+
+    def grow(
+        self,
+        counts: np.ndarray,
+        sums: np.ndarray,
+        max_leaves: int,
+        max_depth: int | None,
+        min_leaf_rows: int,
+    ) -> Tree:
+        """Fit a tree to each cell's row count and target sum, always splitting the best leaf."""
+        leaves, splits, offers = [np.flatnonzero(counts)], [], []
+
+        def offer(leaf: int, depth: int) -> None:
+            if depth != max_depth and len(leaves[leaf]) > 1:
+                gain, where = self._best_split(leaves[leaf], counts, sums, min_leaf_rows)
+                if gain > _MIN_GAIN:
+                    heapq.heappush(offers, (-gain, leaf, depth, where))
+
+        offer(0, depth=0)
+        while offers and len(leaves) < max_leaves:
+            _, leaf, depth, where = heapq.heappop(offers)
+            column, value, is_level = (
+                facts.item(where) for facts in (self._column, self._value, self._is_level)
+            )
+            splits.append(Split(leaf, column, value, is_level))
+            moves = _moves(self.matrix[leaves[leaf], column], value, is_level)
+            leaves.append(leaves[leaf][moves])
+            leaves[leaf] = leaves[leaf][~moves]
+            offer(leaf, depth + 1)
+            offer(len(leaves) - 1, depth + 1)
+        return Tree(splits, [float(sums[leaf].sum() / counts[leaf].sum()) for leaf in leaves])
+
+    def _best_split(
+        self, cells: np.ndarray, counts: np.ndarray, sums: np.ndarray, min_leaf_rows: int
+    ) -> tuple[float, int]:
+        counts, sums = counts[cells], sums[cells]
+        n_rows = counts.sum()
+        if n_rows < 2 * min_leaf_rows:
+            return 0.0, 0
+        bins = self._bins[cells].ravel()
+        n_one = self._one_side(bins, counts)
+        n_other = n_rows - n_one
+        surplus = self._one_side(bins, sums - counts * (sums.sum() / n_rows))
+        is_valid = self._is_allowed & (np.minimum(n_one, n_other) >= min_leaf_rows)
+        gains = is_valid * surplus**2 * n_rows / np.maximum(n_one * n_other, 1)
+        best = gains.argmax()
+        return gains[best], best
+
+    def _one_side(self, bins: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        """Total the cells' amounts per split: at a level, or up to a numeric value."""
+        at_value = np.bincount(bins, amounts.repeat(len(self._starts)), len(self._value))
+        running = at_value.cumsum()
+        up_to_value = running - (running - at_value)[self._starts][self._column]
+        return np.where(self._is_level, at_value, up_to_value)

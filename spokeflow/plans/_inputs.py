@@ -1,0 +1,32 @@
+"""The prepared views of a table folder that several groups of queries start from."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spokeflow.ml.linear import Glm
+from spokeflow.ml.stages import save_model
+from spokeflow.operators import datasets
+from spokeflow.sources.tables import rides_and_stations
+from spokeflow.workspace import new_folder
+
+
+def explored(spark: SparkSession, tables: str) -> DataFrame:
+    return datasets.exploration_dataset(*rides_and_stations(spark, tables))
+
+
+def usable_for_training(spark: SparkSession, tables: str) -> DataFrame:
+    return datasets.usable(datasets.training_rides(*rides_and_stations(spark, tables)))
+
+
+def usable_for_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    return datasets.usable(datasets.comparison_rides(*rides_and_stations(spark, tables)))
+
+
+def split_for_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    return datasets.comparison_dataset(*rides_and_stations(spark, tables))
+
+
+def saved_linear_model(spark: SparkSession, tables: str) -> str:
+    """Fit the least-squares duration model to all usable rides and return where it was saved."""
+    path = new_folder(spark, "model")
+    save_model(spark, Glm().fit(usable_for_training(spark, tables)), path)
+    return path
