@@ -59,6 +59,10 @@ class Regressor(ABC):
         """Every setting by name, defaults included."""
         return {field.name: getattr(self, field.name) for field in fields(self)}
 
+    def implied(self) -> dict[str, Any]:
+        """What follows from the settings and cannot be chosen by itself."""
+        return {}
+
     @classmethod
     @abstractmethod
     def run_trials(cls, candidates: Sequence[Self], rows: DataFrame, n_folds: int) -> list["Trial"]:
@@ -98,7 +102,7 @@ class Search:
         """The winning setting, fitted to all rows of the search."""
         return self.best.refit()
 
-    @property
+    @cached_property
     def searched(self) -> list[str]:
         """The parameters in which the candidates differ."""
         first, *others = (trial.candidate.parameters() for trial in self.trials)
@@ -106,8 +110,8 @@ class Search:
 
     def parameter_rows(self) -> list[tuple[str, str, bool]]:
         """Each parameter of the winner: its name, its value as text, and if it was searched."""
-        parameters, searched = self.best.candidate.parameters(), self.searched
-        return [(name, str(value), name in searched) for name, value in parameters.items()]
+        parameters = self.best.candidate.parameters() | self.best.candidate.implied()
+        return [(name, str(value), name in self.searched) for name, value in parameters.items()]
 
 
 def grid[R: Regressor](base: R, **choices: Iterable) -> tuple[R, ...]:
@@ -127,7 +131,8 @@ def search(candidates: Sequence[Regressor], rows: DataFrame, n_folds: int) -> Se
     result = Search(candidates[0].run_trials(candidates, rows, n_folds if candidates[1:] else 0))
     for trial in result.trials:
         if trial.errors:
-            setting = {name: trial.candidate.parameters()[name] for name in result.searched}
+            parameters = trial.candidate.parameters()
+            setting = {name: parameters[name] for name in result.searched}
             log.info("cross-validated RMSE %.6f with %s", trial.cv_rmse, setting)
     chosen = ", ".join(f"{name}={value}" for name, value, _ in result.parameter_rows())
     log.info("chose %s with %s", type(candidates[0]).__name__, chosen)

@@ -10,6 +10,8 @@ from spokeflow.schemas import RIDE_FIELDS, STATION_FIELDS
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, the NUL character, this makes quoted values lose their NULs.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeflow.schemas import RIDE_COLUMNS
 from spokeflow.sources.csv_files import read_stations
-from spokeflow.sources.csv_lines import split_files, typed_rides
+from spokeflow.sources.csv_lines import LINE_KEY, split_files, typed_rides, with_ride_id
 from spokeflow.sources.text import read_lines
 from spokeflow.workspace import store
 
@@ -24,3 +25,10 @@ def read_data_folder(
 def parse_once(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Type the ride lines and store the given columns, so that later passes parse no text."""
     return store(typed_rides(split_files(lines).records).select(*columns), "rides")
+
+
+def as_tables(spark: SparkSession, folder: str, prefix: str = "") -> tuple[DataFrame, DataFrame]:
+    """Read a data folder as the typed ``rides`` and ``stations`` tables."""
+    lines, stations = read_data_folder(spark, folder, prefix)
+    rides = with_ride_id(parse_once(lines, [*LINE_KEY, *RIDE_COLUMNS]))
+    return rides.select("ride_id", *RIDE_COLUMNS), stations

@@ -26,33 +26,19 @@ def read_lines(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
         text.select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("split"),
+            F.col("_metadata.file_size").alias("file_size"),
             F.monotonically_increasing_id().alias("serial"),
+            (F.octet_length("value") + 1).alias("n_bytes"),
             "value",
         ),
         "lines",
     )
-    lines_before = F.sum("size").over(Window.partitionBy("uri").orderBy("split")) - F.col("size")
-    splits = (
-        scanned.groupBy("uri", "split")
-        .agg(F.min("serial").alias("first"), F.count("*").alias("size"))
-        .select(
-            "uri",
-            "split",
-            _name_below(root, "uri").alias("file_name"),
-            (lines_before - F.col("first") + 1).alias("shift"),
-        )
-    )
-    line = F.make_valid_utf8("value")
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return (
-        Lookup(splits, ["uri", "split"])
-        .attach(scanned)
-        .select(
-            "file_name",
-            (F.col("serial") + F.col("shift")).alias("line_no"),
-            without_return.alias("line"),
-        )
-    )
+    splits = _describe_splits(scanned).withColumn("file_name", _name_below(root, "uri"))
+    line_no, raw = F.col("serial") + F.col("shift"), F.make_valid_utf8("value")
+    ended_in_crlf = raw.endswith("\r") & (line_no <= F.col("n_line_feeds"))
+    line = F.when(ended_in_crlf, F.left(raw, F.length(raw) - 1)).otherwise(raw)
+    numbered = Lookup(splits, ["uri", "split"]).attach(scanned)
+    return numbered.select("file_name", line_no.alias("line_no"), line.alias("line"))
 
 
 def list_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
@@ -63,6 +49,28 @@ def list_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
     return names.where(F.col("file_name").startswith(prefix))
 
 
+def _describe_splits(scanned: DataFrame) -> DataFrame:
+    """Find what turns each split's serials into line numbers, and its file's line feeds."""
+    in_file = Window.partitionBy("uri")
+    lines_before = F.sum("n_lines").over(in_file.orderBy("split")) - F.col("n_lines")
+    # The reader drops a three-byte byte order mark; any other gap is a missing last line feed.
+    lacks_last = ~(F.col("file_size") - F.sum("n_bytes").over(in_file)).isin(0, 3)
+    return (
+        scanned.groupBy("uri", "split", "file_size")
+        .agg(
+            F.min("serial").alias("first"),
+            F.count("*").alias("n_lines"),
+            F.sum("n_bytes").alias("n_bytes"),
+        )
+        .select(
+            "uri",
+            "split",
+            (lines_before - F.col("first") + 1).alias("shift"),
+            (F.sum("n_lines").over(in_file) - lacks_last.cast("int")).alias("n_line_feeds"),
+        )
+    )
+
+
 def _root(spark: SparkSession, folder: str) -> str:
     return unquote(urlsplit(full_uri(spark, folder)).path).rstrip("/") + "/"
 

@@ -1,11 +1,47 @@
-"""Comparing whole tables regardless of row order."""
+"""Running queries on a folder of tables, and comparing results regardless of row order."""
+
+from collections import Counter
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
+from spokeflow.plans.catalog import all_queries, equivalent_sql
 from spokeflow.schemas import TABLE_SCHEMAS
+from spokeflow.sources.tables import read_table
+
+
+class Tables:
+    """A folder of input tables that runs each query at most once."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self._duckdb = connect(folder)
+        self._results: dict[str, pa.Table] = {}
+
+    def read(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.folder, name)
+
+    def raw(self, name: str) -> list[dict]:
+        """An input table's rows, read without Spark."""
+        return self._duckdb.table(name).to_arrow_table().to_pylist()
+
+    def result(self, query: str) -> pa.Table:
+        if query not in self._results:
+            self._results[query] = all_queries()[query](self.spark, self.folder).toArrow()
+        return self._results[query]
+
+    def result_frame(self, query: str) -> pd.DataFrame:
+        return by_key(self.result(query).to_pandas())
+
+    def sql(self, name: str) -> pa.Table:
+        """What DuckDB makes of a query's SQL, or of one of the shared statements."""
+        return self._duckdb.sql(equivalent_sql(name)).to_arrow_table()
+
+    def sql_frame(self, name: str) -> pd.DataFrame:
+        return by_key(self.sql(name).to_pandas())
 
 
 def connect(tables: str) -> duckdb.DuckDBPyConnection:
@@ -36,3 +72,9 @@ def by_key(frame: pd.DataFrame) -> pd.DataFrame:
     """Sort prepared rides by whichever of the identifying columns they have."""
     key = [name for name in ("ride_id", "station_row", "start_row", "end_row") if name in frame]
     return frame.sort_values(key, ignore_index=True)
+
+
+def tuples(table: pa.Table | DataFrame) -> Counter:
+    """A table's rows as a multiset."""
+    arrow = table if isinstance(table, pa.Table) else table.toArrow()
+    return Counter(zip(*(column.to_pylist() for column in arrow.columns), strict=True))
