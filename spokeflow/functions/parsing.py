@@ -24,20 +24,28 @@ def has_text(line: Column | str) -> Column:
     return F.trim(line) != ""
 
 
+def count_fields(line: Column) -> Column:
+    """The number of fields in a line."""
+    return F.size(_raw_fields(line))
+
+
 def split_fields(line: Column) -> Column:
-    """Split a line at its unquoted commas, leaving the quotes on.
+    """The values of a line's fields: unquoted but untrimmed, and null if empty.
 
     Unlike ``from_csv`` this needs no column count, so files of any layout share one scan.
     """
+    return F.transform(_raw_fields(line), _unquote)
+
+
+def _raw_fields(line: Column) -> Column:
     around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
     return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The value of a field from ``split_fields``: untrimmed, and null if empty."""
+def _unquote(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    value = F.when(field.like('"%"'), inner).otherwise(field)
-    return F.when(~field.isin("", '""'), value)
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+    return F.when((field == "") | (field == '""'), None).when(is_quoted, inner).otherwise(field)
 
 
 def header_name(text: Column) -> Column:
@@ -49,7 +57,7 @@ def header_name(text: Column) -> Column:
 def header_names(line: Column | str) -> Column:
     """The names in a header line, position by position; a nameless column gives ``''``."""
     fields = split_fields(F.regexp_replace(line, _LEADING_BYTE_ORDER_MARK, ""))
-    return F.transform(fields, lambda field: header_name(F.coalesce(unquote(field), F.lit(""))))
+    return F.transform(fields, lambda field: header_name(F.coalesce(field, F.lit(""))))
 
 
 def parse(text: Column, sql_type: str) -> Column:

@@ -20,7 +20,7 @@ from spokeflow.operators.lookup import Lookup
 from spokeflow.sources.archives import list_contents, read_archives, report_unreadable, rows_of
 from spokeflow.sources.csv_files import export_stations, read_stations
 from spokeflow.sources.data_folder import RIDES, STATIONS
-from spokeflow.sources.paths import full_uri
+from spokeflow.sources.paths import full_uri, make_folder
 from spokeflow.sources.tables import read_or_empty
 from spokeflow.workspace import checkpoint
 
@@ -36,6 +36,7 @@ _MANIFEST = pa.schema(
 )
 _COPY_BYTES = 4 * 1024**2
 _MAX_NAME_BYTES = 240
+_MAX_PATH_BYTES = 800
 
 _UNSAFE_IN_PATH = re.compile(
     r"""
@@ -67,6 +68,7 @@ def land(archives: DataFrame, stations: DataFrame, data: str) -> Landing:
     last, so a retried task or a repeated run leaves nothing partial or doubled.
     """
     spark = archives.sparkSession
+    make_folder(spark, f"{data}/{RIDES}")
     contents = checkpoint(list_contents(archives))
     unreadable = report_unreadable(contents)
     to_extract = Lookup(_winning_members(contents, landed_files(spark, data)), ["archive_id"])
@@ -90,16 +92,13 @@ def landing_path(member_name: str) -> str:
     """Where a member lands below the rides folder: under its own name, unless that is unsafe.
 
     Names come from outside, so whatever could leave the folder, hide a file or merge two names
-    is percent-encoded, and an overlong part is shortened behind its digest.
+    is percent-encoded, and an overlong name is shortened behind its digest.
     """
     escaped = _UNSAFE_IN_PATH.sub(lambda found: f"%{ord(found[0]):02X}", member_name)
-    return "/".join(map(_shortened, escaped.split("/")))
-
-
-def _shortened(part: str) -> str:
-    if len(part.encode()) <= _MAX_NAME_BYTES:
-        return part
-    return f"%-{hashlib.sha256(part.encode()).hexdigest()}-{part[-40:]}"
+    path = escaped.encode()
+    if len(path) <= _MAX_PATH_BYTES and max(map(len, path.split(b"/"))) <= _MAX_NAME_BYTES:
+        return escaped
+    return f"%-{hashlib.sha256(path).hexdigest()}-{escaped.rpartition('/')[2][-40:]}"
 
 
 def _winning_members(contents: DataFrame, landed: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Array-valued sums over a table: the one way in which the learners here look at rows."""
+"""Array-valued sums over a table, through which many fits can share one pass."""
 
 from collections.abc import Callable, Iterator, Sequence
 
@@ -8,28 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sum_batches(
-    rows: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+def sum_batches[B](
+    rows: DataFrame,
+    unpack: Callable[[pa.RecordBatch], B],
+    summaries: Sequence[Callable[[B], np.ndarray]],
+    shape: tuple[int, ...] = (),
 ) -> np.ndarray:
-    """Add up ``summarise(batch)``, an array of the given shape, over all rows in one pass.
+    """Add up each summary, an array of the given shape, over all batches of rows in one pass.
 
-    Each task adds its own batches, and Spark adds the tasks' totals entry by entry, so what is
-    fetched has the size of one array however many rows and tasks there are.
+    A task unpacks each of its batches once and adds their summaries. Spark then adds the tasks'
+    totals entry by entry, so what is fetched does not grow with the rows or the tasks.
     """
+    full_shape = (len(summaries), *shape)
 
     def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(summarise, batches), np.zeros(shape)).ravel()
+        total = np.zeros(full_shape)
+        for batch in map(unpack, batches):
+            for place, summary in enumerate(summaries):
+                total[place] += summary(batch)
         entries = np.flatnonzero(total)
-        yield pa.record_batch({"entry": entries, "value": total[entries]})
-
-    totals = (
-        rows.mapInArrow(task_total, "entry bigint, value double")
-        .groupBy("entry")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
-    )
-    result = np.zeros(shape)
-    result.flat[totals["entry"].to_numpy()] = totals["value"].to_numpy()
+        yield pa.record_batch({"entry": entries, "value": total.flat[entries]})
+
+    result = np.zeros(full_shape)
+    if result.size:
+        by_task = rows.mapInArrow(task_total, "entry bigint, value double")
+        totals = by_task.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
+        result.flat[totals["entry"].to_numpy()] = totals["value"].to_numpy()
     return result
 
 

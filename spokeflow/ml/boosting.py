@@ -11,10 +11,10 @@ The price is that features of different groups, such as place and hour, only add
 interact. ``DepthwiseBoosting`` is there for when they must.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from spokeflow.ml.batch_sums import as_matrix, sum_batches
 from spokeflow.ml.cell_trees import Cells, Tree, predict
 from spokeflow.ml.features import CATEGORIES, WIDE, FeatureSet
 from spokeflow.ml.stages import FittedStage, param, predict_nothing
-from spokeflow.ml.tuning import NO_FOLD, FoldError, Regressor, Trial, folds_to_hold_out
+from spokeflow.ml.tuning import FoldFits, Regressor, Trial, with_fold
 from spokeflow.operators.datasets import START_POSITION
 from spokeflow.operators.lookup import fetch_if_small
 from spokeflow.operators.sampling import DEFAULT_SEED
@@ -108,73 +108,92 @@ class LeafwiseBoosting(Regressor):
             numBuckets=_BINS_PER_AXIS, inputCols=START_POSITION, outputCols=_POSITION_BINS
         )
         preparation = Pipeline(stages=[encoder, binning]).fit(rows)
-        prepared = preparation.transform(rows if n_folds else rows.withColumn("fold", F.lit(0)))
-        totals = _label_totals(prepared)
+        totals = _label_totals(preparation.transform(with_fold(rows, n_folds)))
         cell_ids, cells = _find_cells(totals, features)
 
         with cached(totals.drop(*_FEATURES)) as compact:
-            per_fold = compact.groupBy("fold").agg(F.sum("n_rows"), F.sum("label_sum"))
-            sizes, label_sums = _by_fold(per_fold, max(n_folds, 1))
-            folds = folds_to_hold_out(sizes)
-            fits = [
-                {fold: _Fit(one, fold, cells, sizes, label_sums) for fold in (NO_FOLD, *folds)}
-                for one in candidates
-            ]
-            _boost(compact, cell_ids, [fit for own in fits for fit in own.values()])
-            _score(compact, cell_ids, [own[fold] for own in fits for fold in folds], sizes)
-        return [
-            Trial(one, [own[fold].error for fold in folds], partial(own[NO_FOLD].model, preparation))
-            for one, own in zip(candidates, fits, strict=True)
-        ]
+            sums = partial(sum_batches, compact, partial(_unpack, cell_ids))
+            per_fold = [partial(_fold_totals, fold) for fold in range(max(n_folds, 1))]
+            fold_totals = sums(per_fold, (2,))
+            fits = FoldFits(candidates, fold_totals[:, 0], partial(_Fit, cells, fold_totals))
+            n_cells = max(map(len, cell_ids.values()))
+            while growing := [fit for fit in fits.all if fit.turns]:
+                found = sums([fit.next_summary(n_cells) for fit in growing], (2, n_cells))
+                for fit, cell_totals in zip(growing, found, strict=True):
+                    fit.take_turn(cell_totals)
+            squared_errors = sums([fit.so_far.squared_error for fit in fits.to_test])
+        return fits.trials(squared_errors, partial(_Fit.model, preparation=preparation))
 
 
-@dataclass(frozen=True)
-class _Predictions:
-    """A model so far, in the form that tasks need: a base value plus one term per group's cell."""
+class _Batch(NamedTuple):
+    """Merged rows in a task: their cell in each group, their fold, and totals of their labels."""
+
+    cells: dict[str, np.ndarray]
+    fold: np.ndarray
+    n_rows: np.ndarray
+    label_sum: np.ndarray
+    square_sum: np.ndarray
+
+
+class _Terms(NamedTuple):
+    """A fit as tasks see it: a base value, plus one term for each cell of each group."""
 
-    held_out: int
     base: float
-    terms: dict[str, np.ndarray]
+    by_cell: dict[str, np.ndarray]
+    held_out: int
+
+    def cell_totals(self, group: str, n_cells: int, batch: _Batch) -> np.ndarray:
+        """The number of fitted rows in each of a group's cells, and the sum of their residuals."""
+        is_seen = batch.fold != self.held_out
+        amounts = (batch.n_rows, batch.label_sum - batch.n_rows * self._predict(batch))
+        return np.array([np.bincount(batch.cells[group], a * is_seen, n_cells) for a in amounts])
 
-    def of(self, cell_of_row: dict[str, np.ndarray]) -> np.ndarray:
-        return self.base + sum(terms[cell_of_row[group]] for group, terms in self.terms.items())
+    def squared_error(self, batch: _Batch) -> np.ndarray:
+        predicted = self._predict(batch)
+        squares = batch.square_sum - predicted * (2 * batch.label_sum - batch.n_rows * predicted)
+        return squares[batch.fold == self.held_out].sum()
+
+    def _predict(self, batch: _Batch) -> np.ndarray:
+        return self.base + sum(terms[batch.cells[group]] for group, terms in self.by_cell.items())
 
 
 class _Fit:
     """One candidate being fitted to all folds but one."""
 
-    error: FoldError
-
     def __init__(
         self,
+        cells: dict[str, Cells],
+        fold_totals: np.ndarray,
         candidate: LeafwiseBoosting,
         held_out: int,
-        cells: dict[str, Cells],
-        fold_sizes: np.ndarray,
-        label_sums: np.ndarray,
     ):
-        self.candidate, self.cells, self.turns = candidate, cells, candidate.schedule()
-        self.trees: dict[str, list[Tree]] = {group: [] for group in cells}
-        fitted = np.arange(len(fold_sizes)) != held_out
-        mean_label = float(label_sums[fitted].sum() / fold_sizes[fitted].sum())
-        terms = {group: np.zeros(len(own.matrix)) for group, own in cells.items()}
-        self.predictions = _Predictions(held_out, mean_label, terms)
-
-    def take_turn(self, totals: np.ndarray) -> None:
+        self._cells, self._settings = cells, candidate
+        self._trees: dict[str, list[Tree]] = {group: [] for group in cells}
+        self.turns = candidate.schedule()
+        n_rows, label_sum = fold_totals[np.arange(len(fold_totals)) != held_out].sum(axis=0)
+        no_terms = {group: np.zeros(len(own.matrix)) for group, own in cells.items()}
+        self.so_far = _Terms(float(label_sum / n_rows), no_terms, held_out)
+
+    def next_summary(self, n_cells: int) -> Callable[[_Batch], np.ndarray]:
+        """What the next pass has to total for this fit."""
+        group, _ = self.turns[0]
+        return partial(self.so_far.cell_totals, group, n_cells)
+
+    def take_turn(self, cell_totals: np.ndarray) -> None:
         """Grow the next run of trees from its group's row counts and residual sums."""
         group, n_trees = self.turns.pop(0)
-        cells, settings = self.cells[group], self.candidate
+        cells, settings = self._cells[group], self._settings
         limits = (settings.max_leaves, settings.max_depth, settings.min_leaf_rows)
-        counts, residuals = totals[:, : len(cells.matrix)]
+        counts, residuals = cell_totals[:, : len(cells.matrix)]
         for _ in range(n_trees):
             tree = cells.grow(counts, residuals * settings.learning_rate, *limits)
             step = predict(tree, cells.matrix)
             residuals = residuals - counts * step
-            self.predictions.terms[group] += step
-            self.trees[group].append(tree)
+            self.so_far.by_cell[group] += step
+            self._trees[group].append(tree)
 
     def model(self, preparation: PipelineModel) -> PipelineModel:
-        predictor = BoostedPredictor(base=self.predictions.base, trees=self.trees)
+        predictor = BoostedPredictor(base=self.so_far.base, trees=self._trees)
         return PipelineModel([*preparation.stages, predictor])
 
 
@@ -211,67 +230,12 @@ def _find_cells(
     return ids, cells
 
 
-def _by_fold(per_fold: DataFrame, n_folds: int) -> np.ndarray:
-    """Turn rows of a fold and two totals into two arrays by fold."""
-    totals = np.zeros((2, n_folds))
-    for fold, *values in per_fold.take(n_folds + 1):
-        if fold not in range(n_folds):
-            raise ValueError(f"folds must be numbered from 0 to {n_folds - 1}")
-        totals[:, fold] = values
-    return totals
-
-
-def _boost(totals: DataFrame, cell_ids: dict[str, np.ndarray], fits: list[_Fit]) -> None:
-    n_cells = max(map(len, cell_ids.values()))
-    while fits := [fit for fit in fits if fit.turns]:
-        wanted = [(fit.predictions, fit.turns[0][0]) for fit in fits]
-        summarise = partial(_residual_totals, cell_ids, wanted, n_cells)
-        found = sum_batches(totals, summarise, (len(fits), 2, n_cells))
-        for fit, own in zip(fits, found, strict=True):
-            fit.take_turn(own)
-
-
-def _residual_totals(
-    cell_ids: dict[str, np.ndarray],
-    wanted: list[tuple[_Predictions, str]],
-    n_cells: int,
-    batch: pa.RecordBatch,
-) -> np.ndarray:
-    cell_of_row = _locate(cell_ids, batch)
-    fold, n_rows, label_sum = as_matrix(batch.select(["fold", "n_rows", "label_sum"]).columns).T
-    totals = []
-    for predictions, group in wanted:
-        is_fitted = fold != predictions.held_out
-        amounts = (n_rows, label_sum - n_rows * predictions.of(cell_of_row))
-        totals.append([np.bincount(cell_of_row[group], one * is_fitted, n_cells) for one in amounts])
-    return np.array(totals)
-
-
-def _score(
-    totals: DataFrame, cell_ids: dict[str, np.ndarray], fits: list[_Fit], fold_sizes: np.ndarray
-) -> None:
-    """Find every fit's error on the fold that it left out, in one pass."""
-    if not fits:
-        return
-    summarise = partial(_squared_errors, cell_ids, [fit.predictions for fit in fits])
-    for fit, total in zip(fits, sum_batches(totals, summarise, (len(fits),)), strict=True):
-        fold = fit.predictions.held_out
-        fit.error = FoldError.from_squares(fold, fold_sizes[fold], total)
-
-
-def _squared_errors(
-    cell_ids: dict[str, np.ndarray], models: list[_Predictions], batch: pa.RecordBatch
-) -> np.ndarray:
-    cell_of_row = _locate(cell_ids, batch)
-    columns = batch.select(["fold", "n_rows", "label_sum", "square_sum"]).columns
-    fold, n_rows, label_sum, square_sum = as_matrix(columns).T
-    totals = []
-    for predictions in models:
-        predicted = predictions.of(cell_of_row)
-        squares = square_sum - predicted * (2 * label_sum - n_rows * predicted)
-        totals.append(squares[fold == predictions.held_out].sum())
-    return np.array(totals)
-
-
-def _locate(cell_ids: dict[str, np.ndarray], batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-    return {group: ids.searchsorted(batch[group].to_numpy()) for group, ids in cell_ids.items()}
+def _unpack(cell_ids: dict[str, np.ndarray], rows: pa.RecordBatch) -> _Batch:
+    cells = {group: ids.searchsorted(rows[group].to_numpy()) for group, ids in cell_ids.items()}
+    totals = rows.select(["fold", "n_rows", "label_sum", "square_sum"])
+    return _Batch(cells, *as_matrix(totals.columns).T)
+
+
+def _fold_totals(fold: int, batch: _Batch) -> np.ndarray:
+    in_fold = batch.fold == fold
+    return np.array([batch.n_rows[in_fold].sum(), batch.label_sum[in_fold].sum()])

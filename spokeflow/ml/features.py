@@ -88,6 +88,8 @@ COMPACT = FeatureSet(
     "compact", ("member_type",), LevelOrder.FREQUENCY, from_sunday=True, drop_rarest=True
 )
 # For tree models: 15 features.
-INDEXED = FeatureSet("indexed", CATEGORIES, LevelOrder.FREQUENCY, from_sunday=True, indicators=False)
+INDEXED = FeatureSet(
+    "indexed", CATEGORIES, LevelOrder.FREQUENCY, from_sunday=True, indicators=False
+)
 # For the model comparison: up to 196 collinear features with two member types.
 WIDE = FeatureSet("wide", CATEGORIES, LevelOrder.ALPHABET, from_sunday=False, centred=True)

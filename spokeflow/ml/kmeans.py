@@ -47,11 +47,10 @@ def refine_centres(
     MLlib's estimator cannot start from chosen centres. A centre without points stays where it
     is. Also returns how many points each centre had in the last step.
     """
-    sizes = np.zeros((len(centres), 1))
+    sizes, shape = np.zeros((len(centres), 1)), (len(centres), len(columns) + 1)
     with cached(_weighted(points, columns)) as distinct:
         for _ in range(n_steps):
-            shape = (len(centres), len(columns) + 1)
-            totals = sum_batches(distinct, partial(_cluster_totals, centres), shape)
+            (totals,) = sum_batches(distinct, _unpack, [partial(_cluster_totals, centres)], shape)
             sums, sizes = totals[:, :-1], totals[:, -1:]
             centres = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
     return centres, sizes.ravel().astype(np.int64)
@@ -63,8 +62,7 @@ def with_nearest(rows: DataFrame, columns: Sequence[str], centres: np.ndarray) -
     The lowest number wins a tie. Both are null for a row that lacks a coordinate.
     """
     if not len(centres):
-        nothing = {"cluster": F.lit(None).cast("int"), "squared_distance": F.lit(None).cast("double")}
-        return rows.withColumns(nothing)
+        return rows.selectExpr("*", "int(NULL) AS cluster", "double(NULL) AS squared_distance")
 
     @F.arrow_udf("cluster int, squared_distance double")
     def nearest(*coordinates: pa.Array) -> pa.Array:
@@ -92,10 +90,13 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nd
     return cluster, distance
 
 
-def _cluster_totals(centres: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+def _unpack(rows: pa.RecordBatch) -> np.ndarray:
+    return as_matrix(rows.columns)
+
+
+def _cluster_totals(centres: np.ndarray, weighted: np.ndarray) -> np.ndarray:
     """Each cluster's coordinate sums, followed by its number of points."""
-    matrix = as_matrix(batch.columns)
-    points, counts = matrix[:, :-1], matrix[:, -1]
+    points, counts = weighted[:, :-1], weighted[:, -1]
     cluster, _ = _nearest(points, centres)
     amounts = [*(points.T * counts), counts]
     return np.column_stack([np.bincount(cluster, amount, len(centres)) for amount in amounts])

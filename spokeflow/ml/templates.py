@@ -1,5 +1,7 @@
 """Typical rides and start zones: clusters of trips, turned back into degrees and seconds."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,7 +74,10 @@ class RideSpace:
 
     def templates(self, centres: np.ndarray) -> DataFrame:
         """Turn centres into rides in degrees and seconds, with ``d_lat``, ``d_lon`` as an arrow."""
-        arrow = {f"d_{axis}": F.col(f"end_{axis}") - F.col(f"start_{axis}") for axis in ("lat", "lon")}
+        arrow = {
+            "d_lat": F.col("end_lat") - F.col("start_lat"),
+            "d_lon": F.col("end_lon") - F.col("start_lon"),
+        }
         restored = self._table(centres).withColumns(self._scaler.restored(_Z))
         return restored.withColumns(arrow).drop(*Z_ATTRIBUTES)
 
@@ -95,15 +100,19 @@ class RideSpace:
 
 
 def with_start_zone(
-    rides: DataFrame, learn_from: DataFrame, k: int = 50, seed: int = DEFAULT_SEED
+    rides: DataFrame,
+    learn_from: DataFrame,
+    columns: Sequence[str] = START_POSITION,
+    k: int = 50,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Add ``ride_cluster``, the start's zone as text, for use as a categorical feature.
 
-    The zones are k-means clusters of the standardised start positions in ``learn_from``, in which
-    a station weighs as much as it has rides.
+    The zones are k-means clusters of the standardised ``columns`` of ``learn_from``, in which a
+    station weighs as much as it has rides.
     """
-    located = learn_from.dropna(subset=START_POSITION)
-    scaled = Scaler.z_scores(located, START_POSITION).scaled(_Z)
+    located = learn_from.dropna(subset=columns)
+    scaled = Scaler.z_scores(located, columns).scaled(_Z)
     centres = fit_centres(located.withColumns(scaled), list(scaled), k, seed)
     zoned = with_nearest(rides.withColumns(scaled), list(scaled), centres)
     return zoned.select(*rides.columns, F.col("cluster").cast("string").alias("ride_cluster"))

@@ -10,13 +10,14 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, fields, replace
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import product
 from statistics import fmean
 from typing import Any, NamedTuple, Self
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokeflow.ml.features import FeatureSet
 
@@ -36,10 +37,6 @@ class FoldError(NamedTuple):
     n_rows: int
     rmse: float
 
-    @classmethod
-    def from_squares(cls, fold: int, n_rows: float, squared_errors: float) -> Self:
-        return cls(fold, int(n_rows), math.sqrt(max(squared_errors, 0) / n_rows))
-
 
 class Regressor(ABC):
     """The settings of a duration model; subclasses are frozen dataclasses.
@@ -143,3 +140,46 @@ def folds_to_hold_out(fold_sizes: Sequence[float]) -> list[int]:
     """The folds that have rows and leave some to learn from."""
     filled = [fold for fold, size in enumerate(fold_sizes) if size]
     return filled if len(filled) > 1 else []
+
+
+def with_fold(rows: DataFrame, n_folds: int) -> DataFrame:
+    """Check the column ``fold`` as it is read; with no folds, put all rows into fold 0."""
+    if not n_folds:
+        return rows.withColumn("fold", F.lit(0))
+    complaint = F.raise_error(f"folds must be numbered from 0 to {n_folds - 1}")
+    in_range = F.col("fold").between(0, n_folds - 1)
+    return rows.withColumn("fold", F.when(in_range, F.col("fold")).otherwise(complaint))
+
+
+class FoldFits[Fit]:
+    """For families that share passes: each candidate's fit without each fold, and with all.
+
+    ``start`` begins a fit from a candidate and the fold that it leaves out.
+    """
+
+    def __init__(
+        self,
+        candidates: Sequence[Regressor],
+        fold_sizes: Sequence[float],
+        start: Callable[[Regressor, int], Fit],
+    ):
+        self._candidates, self._sizes = candidates, fold_sizes
+        self._folds = folds_to_hold_out(fold_sizes)
+        self._complete = [start(one, NO_FOLD) for one in candidates]
+        self.to_test = [start(one, fold) for one in candidates for fold in self._folds]
+        self.all = self._complete + self.to_test
+
+    def trials(
+        self, squared_errors: Iterable[float], as_model: Callable[[Fit], PipelineModel]
+    ) -> list[Trial]:
+        """Finish with the summed squared error of each fit in ``to_test`` on its fold."""
+        totals = iter(squared_errors)
+
+        def next_error(fold: int) -> FoldError:
+            n_rows = int(self._sizes[fold])
+            return FoldError(fold, n_rows, math.sqrt(max(next(totals), 0) / n_rows))
+
+        return [
+            Trial(one, [next_error(fold) for fold in self._folds], partial(as_model, fit))
+            for one, fit in zip(self._candidates, self._complete, strict=True)
+        ]

@@ -69,8 +69,7 @@ def duration_outliers(explored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def sketched_boxes(explored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Sketch quartiles of log duration and of distance for groups whose keys are all known."""
-    values = explored.dropna(subset=by).unpivot(by, ["label", "distance"], "measure", "value")
-    return quantiles.approx_box_stats(values, "value", [*by, "measure"])
+    return quantiles.approx_box_stats(explored.dropna(subset=by), ["label", "distance"], by)
 
 
 def distance_duration_grids(explored: DataFrame, bins: int = 50) -> DataFrame:

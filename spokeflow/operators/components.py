@@ -12,14 +12,13 @@ from spokeflow.workspace import checkpoint
 def with_component(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add ``component``, an arbitrary label shared by exactly the nodes that reach each other.
 
-    ``links`` has two columns of node ids. The graph is contracted until no link is left: every
+    ``links`` has two columns of node ids. The graph is shrunk until no link is left: every
     node merges into whichever of itself and its neighbours hashes lowest. With a fresh hash for
     each step, even a long chain is gone after a logarithmic number of steps (Bögeholz, Brand and
     Todor, "In-database connected component analysis", ICDE 2020).
     """
     labelled = nodes.withColumn("component", F.col(node))
     links = links.toDF("a", "b")
-    # A label can pass from one component to no other, so a finished component just keeps its own.
     for step in count():
         links = checkpoint(_distinct_links(links))
         if links.isEmpty():
@@ -45,5 +44,6 @@ def _leaders(links: DataFrame, step: int) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, name: str, leaders: Lookup) -> DataFrame:
+    """Replace nodes by their leaders. A node without one is a finished component's label."""
     led = leaders.attach(rows.withColumn("_node", F.col(name)), "left")
     return led.withColumn(name, F.coalesce("_leader", name)).drop("_node", "_leader")

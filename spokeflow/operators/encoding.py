@@ -83,13 +83,19 @@ class TabledLevels(Levels):
         return rows
 
 
-def learn_levels(rows: DataFrame, categories: Sequence[str], order: LevelOrder) -> Levels:
-    """Find and number the non-null values of several text columns together."""
+def learn_levels(
+    rows: DataFrame, categories: Sequence[str], order: LevelOrder, weight: str | None = None
+) -> Levels:
+    """Find and number the non-null values of several text columns in one pass.
+
+    ``weight`` names a column that says how many rows each of these stands for.
+    """
     counts = (
-        rows.unpivot([], list(categories), "category", "level")
+        rows.withColumn("_weight", F.col(weight) if weight else F.lit(1))
+        .unpivot("_weight", list(categories), "category", "level")
         .where(F.isnotnull("level"))
         .groupBy("category", "level")
-        .count()
+        .agg(F.sum("_weight").alias("count"))
     )
     sort_keys = [F.desc("count")] if order is LevelOrder.FREQUENCY else []
     sort_keys.append(F.asc("level"))

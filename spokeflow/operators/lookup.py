@@ -44,8 +44,8 @@ class Lookup:
         """
         if not self.key:
             (values,) = self.table.collect()
-            fields = self.table.schema.fields
-            return rows.withColumns({f.name: F.lit(values[f.name]).cast(f.dataType) for f in fields})
+            constants = {name: F.lit(values[name]).cast(kind) for name, kind in self.table.dtypes}
+            return rows.withColumns(constants)
         aliases = {name: f"_lookup_{name}" for name in self.key}
         side = self.table.withColumnsRenamed(aliases)
         same_key = [F.equal_null(name, alias) for name, alias in aliases.items()]

@@ -65,8 +65,8 @@ def rejected_rides(
         .when(F.col("n_positioned") == 0, "no_position")
         .when(F.isnull("start_ts"), "no_start_time")
     )
-    judged = _with_listing(rides, stations).select(*rides.columns, reason.alias("reason"))
-    return judged.where(F.isnotnull("reason"))
+    tested = _with_listing(rides, stations).select(*rides.columns, reason.alias("reason"))
+    return tested.where(F.isnotnull("reason"))
 
 
 def missing_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.functions.measures import is_finite
+from spokeflow.functions.measures import finite, is_finite
 from spokeflow.operators.lookup import Lookup
+from spokeflow.operators.reshape import stack
 from spokeflow.workspace import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -100,23 +101,25 @@ def box_outliers(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 
 
 def approx_box_stats(
-    rows: DataFrame, value: str, by: Sequence[str], rank_error: float = 0.002
+    rows: DataFrame, measures: Sequence[str], by: Sequence[str], rank_error: float = 0.002
 ) -> DataFrame:
-    """Sketch each group's quartiles to within ``rank_error`` of its rows, in one pass.
+    """Sketch quartiles per group and ``measure`` to within ``rank_error`` of the rows, in one pass.
 
-    The size and the extremes are exact.
+    The number of values and the extremes are exact.
     """
-    sketch = F.percentile_approx(value, list(QUARTILES.values()), round(1 / rank_error))
-    return (
-        _with_finite(rows, value)
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("n_values"),
+
+    def figures(measure: str) -> Column:
+        value = finite(measure)
+        sketch = F.percentile_approx(value, list(QUARTILES.values()), round(1 / rank_error))
+        return F.struct(
+            F.count(value).alias("n_values"),
             F.min(value).alias("min_value"),
             *[sketch[place].alias(name) for place, name in enumerate(QUARTILES)],
             F.max(value).alias("max_value"),
-        )
-    )
+        ).alias(measure)
+
+    sketched = rows.groupBy(*by).agg(*map(figures, measures))
+    return stack(sketched, "measure", measures, keep=by).where(F.col("n_values") > 0)
 
 
 def _with_finite(rows: DataFrame, value: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.literals import array_literal
 from spokeflow.functions.measures import MINUTE, to_seconds
-from spokeflow.functions.normal import normal_quantile
+from spokeflow.functions.normal import with_normal_quantile
 from spokeflow.operators.histograms import histogram
 from spokeflow.operators.lookup import Lookup
 from spokeflow.operators.ordering import with_position, with_previous
@@ -108,11 +108,9 @@ def normal_plot(scored: DataFrame, key: Sequence[str], series: Sequence[str] = (
         .when(rank == 1, 1 - of_greatest)
         .otherwise((rank - 0.3175) / (n + 0.365))
     )
-    points = (
-        with_position(residuals, ["residual", *key], series)
-        .withColumn("probability", probability)
-        .withColumn("normal_quantile", normal_quantile("probability"))
-        .select(*series, rank.alias("position"), "residual", "normal_quantile")
+    ranked = with_position(residuals, ["residual", *key], series).withColumn("p", probability)
+    points = with_normal_quantile(ranked, "p", "normal_quantile").select(
+        *series, rank.alias("position"), "residual", "normal_quantile"
     )
     return _with_line(points, "residual", "normal_quantile", "fitted_quantile", series)
 

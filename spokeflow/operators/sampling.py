@@ -85,7 +85,7 @@ def train_rows(rows: DataFrame) -> DataFrame:
 
 
 def holdout_rows(rows: DataFrame) -> DataFrame:
-    """The side of a split that models are judged on."""
+    """The side of a split that models are tested on."""
     return rows.where(F.col("split") == HOLDOUT)
 
 

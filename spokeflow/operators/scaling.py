@@ -7,7 +7,6 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.operators.lookup import Lookup
 from spokeflow.operators.reshape import stack
 
 # A smaller deviation is rounding noise, such as sin(0) against sin(pi): the column is constant.
@@ -17,13 +16,17 @@ NEGLIGIBLE_DEVIATION = 1e-14
 def column_moments(rows: DataFrame, columns: Sequence[str], sample: bool = False) -> DataFrame:
     """Give each column's count, mean and deviation: the population's, or the sample's (n - 1)."""
     deviation = F.stddev_samp if sample else F.stddev_pop
-    moments = [
-        F.struct(
-            F.count(name).alias("n_points"), F.avg(name).alias("mean"), deviation(name).alias("std")
+
+    def moments(name: str) -> Column:
+        # Rounding in the partial sums would give a constant column a trace of deviation.
+        is_constant = F.min(name) == F.max(name)
+        return F.struct(
+            F.count(name).alias("n_points"),
+            F.when(is_constant, F.min(name)).otherwise(F.avg(name)).alias("mean"),
+            F.when(is_constant, 0.0).otherwise(deviation(name)).alias("std"),
         ).alias(name)
-        for name in columns
-    ]
-    return stack(rows.agg(*moments), "column_name", columns)
+
+    return stack(rows.agg(*map(moments, columns)), "column_name", columns)
 
 
 @dataclass(frozen=True)
@@ -74,14 +77,12 @@ class Scaler:
         return (F.col(name) - self.centres[name]) / self.deviations[name]
 
 
-def with_indicator_value(rows: DataFrame, slot: str, value: str, n_rows: int) -> DataFrame:
-    """Add what a row's set indicator is worth after division by its sample deviation.
+def scaled_indicator(n_set: Column, n_rows: int) -> Column:
+    """What a set indicator is worth after division by its sample deviation.
 
     That deviation follows from how many of the ``n_rows`` set the indicator, so the indicators
     never have to exist as columns.
     """
-    n_set = F.count("*").cast("double")
-    variance = F.try_divide(n_set * (n_rows - n_set), F.lit(float(n_rows * (n_rows - 1))))
-    worth = F.when(variance > 0, F.pow(variance, -0.5)).otherwise(0.0)
-    values = rows.where(F.isnotnull(slot)).groupBy(slot).agg(worth.alias(value))
-    return Lookup(values, [slot]).attach(rows, "left")
+    share = F.try_divide(n_set, F.lit(n_rows))
+    variance = share * (1 - share) * (n_rows / max(n_rows - 1, 1))
+    return F.when(variance == 0, 0.0).otherwise(1 / F.sqrt(variance))

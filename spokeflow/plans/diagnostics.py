@@ -46,7 +46,7 @@ def residual_run_sequence(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def residual_qq(spark: SparkSession, tables: str) -> DataFrame:
-    """Set the sorted residuals against normal quantiles, to judge whether errors are normal."""
+    """Set the sorted residuals against normal quantiles, to see whether errors are normal."""
     return errors.normal_plot(_baseline(spark, tables), TRAINING_KEY)
 
 

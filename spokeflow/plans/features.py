@@ -7,9 +7,12 @@ from spokeflow.functions.calendar import calendar_parts, interaction_keys
 from spokeflow.ml.features import CATEGORIES, COMPACT, INDEXED, NUMERIC_FEATURES, WIDE
 from spokeflow.operators.cleaning import DEFAULT_RULES
 from spokeflow.operators.datasets import EXPLORATION_KEY, TRAINING_KEY
-from spokeflow.operators.scaling import Scaler, with_indicator_value
+from spokeflow.operators.encoding import learn_levels
+from spokeflow.operators.lookup import Lookup
+from spokeflow.operators.scaling import Scaler, scaled_indicator
 from spokeflow.plans._inputs import usable_for_comparison, usable_for_training
 from spokeflow.sources.tables import read_table
+from spokeflow.workspace import checkpoint
 
 _SLOTS = tuple(f"{category}_slot" for category in CATEGORIES)
 _SHORT_NAMES = {"member_type_index": "member_index", "member_type_slot": "member_slot"}
@@ -45,19 +48,22 @@ def scaled_features(spark: SparkSession, tables: str) -> DataFrame:
     """Scale the main model's features to unit deviation without centring them."""
     rows = COMPACT.derive(usable_for_training(spark, tables))
     scaler = Scaler.unit_deviation(rows, NUMERIC_FEATURES)
-    encoded = COMPACT.learn_levels(rows).with_slots(rows, drop_last=True)
-    return (
-        with_indicator_value(encoded, "member_type_slot", "member_value", scaler.n_rows)
-        .withColumns(scaler.scaled())
-        .select(*TRAINING_KEY, *NUMERIC_FEATURES, "member_type_slot", "member_value")
-        .withColumnsRenamed(_SHORT_NAMES)
+    types = checkpoint(rows.groupBy("member_type").count())
+    levels = learn_levels(types, COMPACT.categories, COMPACT.order, weight="count")
+    slot, value = F.col("member_type_slot"), scaled_indicator(F.col("count"), scaler.n_rows)
+    indicators = levels.with_slots(types, drop_last=True).select(
+        "member_type",
+        slot.alias("member_slot"),
+        F.when(slot.isNotNull(), value).alias("member_value"),
     )
+    scaled = Lookup(indicators, ["member_type"]).attach(rows.withColumns(scaler.scaled()))
+    return scaled.select(*TRAINING_KEY, *NUMERIC_FEATURES, "member_slot", "member_value")
 
 
 def dummies_aligned(spark: SparkSession, tables: str) -> DataFrame:
     """Encode new starts with the levels of past rides, so that unseen values shift no column."""
-    history = read_table(spark, tables, "rides")
-    levels = WIDE.learn_levels(history.where(DEFAULT_RULES.fits_comparison()).dropna(subset="start_ts"))
+    history = read_table(spark, tables, "rides").where(DEFAULT_RULES.fits_comparison())
+    levels = WIDE.learn_levels(history.where(F.isnotnull("start_ts")))
     starts = WIDE.derive(read_table(spark, tables, "ride_starts").distinct())
     return (
         levels.with_slots(starts)

@@ -74,8 +74,11 @@ def grid_search_cv(spark: SparkSession, tables: str, n_folds: int = 7) -> DataFr
         for trial in result.trials
         for error in trial.errors
     ]
-    schema = "alpha double, fold int, n_rows bigint, fold_rmse double, cv_rmse double, is_best boolean"
-    return small_table(spark, records, schema)
+    return small_table(
+        spark,
+        records,
+        "alpha double, fold int, n_rows bigint, fold_rmse double, cv_rmse double, is_best boolean",
+    )
 
 
 def best_params(spark: SparkSession, tables: str) -> DataFrame:

@@ -21,5 +21,6 @@ WITH history AS (
 SELECT start_id, (SELECT count(*)::INT FROM layout) AS n_slots,
        (SELECT slot FROM layout WHERE category = 1 AND level = member_type) AS member_slot,
        (SELECT slot FROM layout WHERE category = 2 AND level = hour_weekday) AS hour_weekday_slot,
-       (SELECT slot FROM layout WHERE category = 3 AND level = member_weekday) AS member_weekday_slot
+       (SELECT slot FROM layout WHERE category = 3 AND level = member_weekday)
+           AS member_weekday_slot
 FROM starts

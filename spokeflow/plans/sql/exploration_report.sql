@@ -9,8 +9,10 @@ SELECT (SELECT count(*) FROM stage_typed_rides) AS n_loaded,
        count(*) FILTER (member_type = 'Casual' AND start_station_id = end_station_id)
            AS casual_round_trips,
        max(duration) AS longest_seconds,
-       sign(max(duration)) * ((abs(max(duration)::BIGINT) * 100 + 30) // 60) / 100 AS longest_minutes,
-       sign(max(duration)) * ((abs(max(duration)::BIGINT) * 100 + 1800) // 3600) / 100 AS longest_hours
+       sign(max(duration)) * ((abs(max(duration)::BIGINT) * 100 + 30) // 60) / 100
+           AS longest_minutes,
+       sign(max(duration)) * ((abs(max(duration)::BIGINT) * 100 + 1800) // 3600) / 100
+           AS longest_hours
 FROM stage_typed_rides
      LEFT JOIN stations origin ON start_station_id = origin.station_id
      LEFT JOIN stations destination ON end_station_id = destination.station_id

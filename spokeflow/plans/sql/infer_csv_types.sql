@@ -8,7 +8,8 @@ SELECT file_name, column_name,
        CASE WHEN count(cell) = 0 THEN 'empty'
             WHEN bool_and(regexp_full_match(cell, '[+-]?[0-9]+'))
                  AND count(try_cast(cell AS BIGINT)) = count(cell) THEN 'integer'
-            WHEN bool_and(regexp_full_match(cell, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))
+            WHEN bool_and(regexp_full_match(
+                    cell, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))
                 THEN 'double'
             ELSE 'string'
        END AS inferred_type,

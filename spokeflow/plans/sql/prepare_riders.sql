@@ -25,6 +25,8 @@ SELECT ride_id, start_row, end_row, start_lat, start_lon,
        cos(2 * pi() * hour(start_ts) / 24) AS cos_hour,
        (SELECT count(*)::INT + 12 FROM layout) AS n_features,
        (SELECT slot + 12 FROM layout WHERE category = 1 AND level = member_type) AS member_slot,
-       (SELECT slot + 12 FROM layout WHERE category = 2 AND level = hour_weekday) AS hour_weekday_slot,
-       (SELECT slot + 12 FROM layout WHERE category = 3 AND level = member_weekday) AS member_weekday_slot
+       (SELECT slot + 12 FROM layout WHERE category = 2 AND level = hour_weekday)
+           AS hour_weekday_slot,
+       (SELECT slot + 12 FROM layout WHERE category = 3 AND level = member_weekday)
+           AS member_weekday_slot
 FROM complete

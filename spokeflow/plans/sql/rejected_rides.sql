@@ -8,7 +8,8 @@ SELECT ride_id,
             WHEN NOT EXISTS (FROM stations WHERE station_id = start_station_id)
                 THEN 'unlisted_station'
             WHEN NOT EXISTS (
-                FROM stations WHERE station_id = start_station_id AND isfinite(lat) AND isfinite(lon)
+                FROM stations
+                WHERE station_id = start_station_id AND isfinite(lat) AND isfinite(lon)
             ) THEN 'no_position'
             WHEN start_ts IS NULL THEN 'no_start_time'
        END AS reason,

@@ -14,7 +14,8 @@ WITH points AS (
 ), matched AS (
     SELECT member_type, ride_id, list_position(distances, list_min(distances)) - 1 AS template
     FROM (
-        SELECT *, [list_distance(centre, [z_start_lat, z_start_lon, z_end_lat, z_end_lon, z_duration])
+        SELECT *, [list_distance(centre,
+                                 [z_start_lat, z_start_lon, z_end_lat, z_end_lon, z_duration])
                    FOR centre IN centres] AS distances
         FROM (SELECT *, (SELECT list(centre ORDER BY template) FROM routes) AS centres FROM points)
     )

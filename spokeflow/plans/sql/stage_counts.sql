@@ -3,7 +3,9 @@ WITH short_enough AS (SELECT * FROM rides WHERE duration <= 5400),
      known AS (SELECT * FROM long_enough WHERE member_type <> 'Unknown'),
      active AS (SELECT * FROM known WHERE start_station_id NOT IN (31008, 32034, 32051)),
      joined AS (SELECT * FROM active JOIN stations ON start_station_id = station_id),
-     complete AS (SELECT * FROM joined WHERE start_ts IS NOT NULL AND isfinite(lat) AND isfinite(lon))
+     complete AS (
+         SELECT * FROM joined WHERE start_ts IS NOT NULL AND isfinite(lat) AND isfinite(lon)
+     )
 SELECT *, n_rows - lag(n_rows) OVER (ORDER BY stage_no) AS n_change
 FROM (
     SELECT 1 AS stage_no, 'loaded' AS stage, count(*) AS n_rows FROM rides

@@ -11,7 +11,8 @@ WITH texts AS (
                 THEN try_cast(trim(start_ts) AS TIMESTAMP) END AS start_ts,
            CASE WHEN regexp_full_match(end_ts, wall_clock) AND trim(end_ts) >= '0001'
                 THEN try_cast(trim(end_ts) AS TIMESTAMP) END AS end_ts,
-           try_cast(regexp_extract(start_station_id, whole_number, 1) AS BIGINT) AS start_station_id,
+           try_cast(regexp_extract(start_station_id, whole_number, 1) AS BIGINT)
+               AS start_station_id,
            start_station,
            try_cast(regexp_extract(end_station_id, whole_number, 1) AS BIGINT) AS end_station_id,
            end_station, bike_number, member_type, n_texts

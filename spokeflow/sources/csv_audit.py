@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from spokeflow.functions.literals import array_literal
 from spokeflow.functions.parsing import (
     INFERRED_TYPES,
+    count_fields,
     has_text,
     header_names,
     narrowest_type,
-    split_fields,
 )
 from spokeflow.operators.reshape import stack
 from spokeflow.schemas import RIDE_FIELDS
@@ -23,7 +23,7 @@ def audit_layouts(lines: DataFrame) -> DataFrame:
 
     A single scan counts lines by file and number of fields; the rest works on those counts.
     """
-    width = F.when(has_text("line"), F.size(split_fields(F.col("line"))))
+    width = F.when(has_text("line"), count_fields(F.col("line")))
     per_width = lines.groupBy("file_name", width.alias("width")).agg(
         F.count("*").alias("n_lines"),
         F.min(F.when(has_text("line"), F.col("line_no"))).alias("first_no"),

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.parsing import has_text, header_names, parse, split_fields, unquote
+from spokeflow.functions.parsing import has_text, header_names, parse, split_fields
 from spokeflow.operators.lookup import Lookup
 from spokeflow.operators.ordering import head_of_each, with_position
 from spokeflow.schemas import RIDE_FIELDS
@@ -52,7 +52,7 @@ def with_fields(records: DataFrame) -> DataFrame:
 
 def cell(name: Column) -> Column:
     """A record's value under the first header of that name; null if empty or not there."""
-    return unquote(F.get("fields", (F.array_position("header", name) - 1).cast("int")))
+    return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
 
 
 def text_rides(records: DataFrame) -> DataFrame:

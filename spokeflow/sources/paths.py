@@ -1,4 +1,4 @@
-"""Questions about paths, answered by the same Hadoop file systems that Spark reads with."""
+"""Paths, handled by the same Hadoop file systems that Spark reads with."""
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +9,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """Spell out the URI that Spark means by a relative path or one without a scheme."""
     file_system, location = _resolve(spark, path)

@@ -8,6 +8,10 @@ it, a job takes what has arrived and then ends.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# Each shuffle partition is a state store that commits a file per batch, and a summary needs few.
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_MAX_STATE_STORES = 8
+
 
 def table_path(folder: str) -> str:
     """Where the job in ``folder`` keeps its result."""
@@ -34,4 +38,12 @@ def keep_summary(summary: DataFrame, folder: str, every: str | None) -> Streamin
     def rewrite(batch: DataFrame, _batch_id: int) -> None:
         batch.hint("rebalance").write.mode("overwrite").parquet(table_path(folder))
 
-    return resumable(summary, folder, every).outputMode("complete").foreachBatch(rewrite).start()
+    writer = resumable(summary, folder, every).outputMode("complete").foreachBatch(rewrite)
+    # A stream copies the session's settings when it starts, and keeps this one for good.
+    settings = summary.sparkSession.conf
+    usual = settings.get(_SHUFFLE_PARTITIONS)
+    settings.set(_SHUFFLE_PARTITIONS, min(int(usual), _MAX_STATE_STORES))
+    try:
+        return writer.start()
+    finally:
+        settings.set(_SHUFFLE_PARTITIONS, usual)

@@ -13,6 +13,9 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Small row groups let many tasks read what one overloaded task wrote.
+_ROW_GROUP_BYTES = 8 * 1024**2
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and point checkpoints at it.
@@ -45,7 +48,7 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table, for large results that are read column-wise."""
     spark = rows.sparkSession
     folder = new_folder(spark, label)
-    rows.write.parquet(folder)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

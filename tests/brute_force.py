@@ -57,10 +57,8 @@ def text_rows(content: bytes) -> list[tuple]:
 
 
 def typed_rows(content: bytes) -> list[tuple]:
-    return [
-        (number, *[_typed(text, field.type) for text, field in zip(texts, RIDE_FIELDS, strict=True)])
-        for number, *texts in text_rows(content)
-    ]
+    types = [field.type for field in RIDE_FIELDS]
+    return [(number, *map(_typed, texts, types)) for number, *texts in text_rows(content)]
 
 
 def _typed(text: str | None, sql_type: str) -> str | int | datetime | None:
@@ -79,7 +77,9 @@ def _typed(text: str | None, sql_type: str) -> str | int | datetime | None:
     return number if -limit <= number < limit else None
 
 
-def features(rows: pd.DataFrame, wide: bool, learned_on: pd.DataFrame | None = None) -> pd.DataFrame:
+def features(
+    rows: pd.DataFrame, wide: bool, learned_on: pd.DataFrame | None = None
+) -> pd.DataFrame:
     """Z-scores of the numeric features and of an indicator for every level."""
     known = _raw_features(rows if learned_on is None else learned_on, wide)
     deviation = known.std(ddof=0).where(lambda value: value > 1e-12, np.inf)

@@ -93,8 +93,9 @@ def odd_rides() -> list[tuple]:
         datetime(1500, 3, 1, 12),
         datetime(9999, 12, 31, 23, 59, 59),
     )
-    # The last two sort one way by code point and the other way in UTF-16.
-    member_types = ("Unknown", "unknown", "member", "Casual ", "", "it's \\", "\uff5e", "\U0001f6b2")
+    # These sort one way by code point and the other way in UTF-16.
+    symbols = ("\uff5e", "\U0001f6b2")
+    member_types = ("Unknown", "unknown", "member", "Casual ", "", "it's \\", *symbols)
     changes = [
         *[{field.name: None} for field in RIDE_FIELDS],
         dict.fromkeys(field.name for field in RIDE_FIELDS),
@@ -146,7 +147,7 @@ def odd_files() -> dict[str, list[str | None]]:
             "",
             '"""",800,"' + '""x,' * 3000 + '"',
         ],
-        "Sample_Set-other.csv": ["Duration,End station number,Bi\u212ae Number", "1.5,.5,W1", "2,1e3"],
+        "Sample_Set.csv": ["Duration,End station number,Bi\u212ae Number", "1.5,.5,W1", "2,1e3"],
         "sample_set-header-only.csv": [HEADER + ",Weather"],
         "blank.csv": ["", None, " "],
     }
@@ -172,13 +173,14 @@ def odd_archives() -> list[tuple]:
     texts = {name: "\n".join(line or "" for line in lines) for name, lines in odd_files().items()}
     short = f"{HEADER}\r\n{csv_line(ride(0))}\r\n"
     first = zipped([*texts.items(), ("docs/", ""), ("notes.txt", "hello"), ("emptied.csv", short)])
+    stray_bytes = b"Member type,Duration\n\xff\xfeA\rB,5\n \r\nC,6\r"
     bad_note = zipped([("lost.csv", short), ("notes.txt", "hello")], zipfile.ZIP_STORED)
     return [
         (9, "later.zip", zipped([("ragged.csv", short), ("emptied.csv", ""), ("in/a.CSV", short)])),
         (1, "first.zip", first),
         (2, "first.zip", first),
         (3, "twice.zip", zipped([("twice.csv", short * 3), ("twice.csv", short)])),
-        (4, "bytes.zip", zipped([("bytes.csv", b"Member type,Duration\n\xff\xfeA\rB,5\n \r\nC,6\r")])),
+        (4, "bytes.zip", zipped([("bytes.csv", stray_bytes)])),
         (5, "no-members.zip", zipped([])),
         (6, "no-csv.zip", zipped([("folder.csv/", ""), ("a.csv.txt", short)])),
         (10, "missing.zip", None),

@@ -73,7 +73,9 @@ def test_landing_lists_the_latest_version_of_each_file(tables):
 def test_landed_files_read_back_as_typed_rides(tables):
     latest = brute_force.latest_members(tables.raw("ride_archives"))
     assert tuples(tables.result("landed_rides")) == Counter(
-        (name, *row) for name, (_, content) in latest.items() for row in brute_force.typed_rows(content)
+        (name, *row)
+        for name, (_, content) in latest.items()
+        for row in brute_force.typed_rows(content)
     )
 
 
@@ -103,7 +105,7 @@ def test_landing_in_any_order_of_runs_gives_the_same_folder(spark, odd, tmp_path
 
 def test_hostile_member_names_all_land_inside_the_rides_folder(frame, odd, tmp_path):
     names = ["../up.csv", "/root.csv", "a.csv", "a.csv/b.csv", "./a.csv", "x//y.csv", "x/y.csv"]
-    names += ["_hidden.csv", "c:\\d.csv", "é" * 200 + ".csv"]
+    names += ["_hidden.csv", "c:\\d.csv", "é" * 200 + ".csv", "deep/" * 900 + "a.csv"]
     downloads = frame([(1, "names.zip", zipped((name, name) for name in names))], ARCHIVES)
     landing = land(downloads, odd.read("stations"), str(tmp_path))
     assert sorted(row.file_name for row in landing.files.collect()) == sorted(names)

@@ -1,4 +1,4 @@
-"""Reading, staging and exporting folders of CSV files. Malformed lines are made up for the tests."""
+"""Reading, staging and exporting CSV folders. Malformed lines are made up for the tests."""
 
 import random
 from collections import Counter

@@ -39,8 +39,9 @@ def data(spark, tmp_path_factory) -> Path:
     listed = odd_tables.as_arrow("stations", STATIONS).drop_columns("station_row").to_pandas()
     headers = [field.header for field in STATION_FIELDS]
     listed.to_csv(root / "stations.csv", header=headers, index=False)
-    run("land", downloads=root / "downloads", station_list=root / "stations.csv", data=root / "data")
-    return root / "data"
+    landed = root / "data"
+    run("land", downloads=root / "downloads", station_list=root / "stations.csv", data=landed)
+    return landed
 
 
 @pytest.fixture(scope="module")
@@ -103,8 +104,8 @@ def test_holdout_labels_never_reach_a_tuned_forest(same_rides):
     held_out = rides.ride_id.isin(holdout.ride_id.tolist()).cast("int")
     altered = rides.withColumn("duration", rides.duration - held_out * (rides.duration - 180))
     again = tune_trees.tune(altered, stations, candidates, n_folds=2).scored
-    predictions = ["ride_id", "station_row", "prediction"]
-    assert_same_table(again.select(predictions).toArrow(), tuned.scored.select(predictions).toArrow())
+    columns = ["ride_id", "station_row", "prediction"]
+    assert_same_table(again.select(columns).toArrow(), tuned.scored.select(columns).toArrow())
 
 
 def test_comparison_delivers_scores_diagnostics_and_the_best_model(odd, tmp_path):

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -71,11 +72,12 @@ def test_lasso_solver_copes_with_copies_and_near_copies(penalty, caplog):
     base = draw.normal(size=(300, 8))
     x = np.c_[base, -base[:, 0], base[:, 1] + base[:, 2], base[:, 3] + draw.normal(size=300) / 1e3]
     x = (x - x.mean(axis=0)) / x.std(axis=0)
-    covariance, target = x.T @ x / 300, x.T @ (base[:, :5].sum(axis=1) + draw.normal(size=300)) / 300
+    y = base[:, :5].sum(axis=1) + draw.normal(size=300)
+    covariance, target = x.T @ x / 300, x.T @ y / 300
     slopes = solvers.lasso(covariance, target, penalty, max_iter=1500, tol=1e-11)
-    pull = target - covariance @ slopes
+    pull, used = target - covariance @ slopes, slopes != 0
     assert abs(pull).max() <= penalty + 1e-10 and not caplog.records
-    np.testing.assert_allclose(pull[slopes != 0], penalty * np.sign(slopes[slopes != 0]), atol=1e-10)
+    np.testing.assert_allclose(pull[used], penalty * np.sign(slopes[used]), atol=1e-10)
 
 
 def test_each_fold_is_scored_by_a_model_that_never_saw_it(tables):
@@ -120,7 +122,7 @@ def test_ties_go_to_the_earlier_candidate_and_empty_folds_are_skipped(prepare):
     assert result.best.candidate.alpha == 9.0 and result.searched == ["alpha"]
 
 
-@pytest.mark.parametrize("regressor", [Glm(), Glm(family="gamma"), Ridge()], ids=str)
+@pytest.mark.parametrize("regressor", [Glm(), Glm(family="gamma"), Ridge()])
 def test_rows_with_equal_features_are_predicted_by_their_mean(prepare, regressor):
     rows = prepare([ride(1, duration=300), ride(2, duration=900), ride(3, duration=900)])
     predictions = [row.prediction for row in regressor.fit(rows).transform(rows).collect()]
@@ -132,6 +134,12 @@ def test_a_model_of_no_rows_predicts_null(prepare):
     assert model.transform(prepare([ride(1)])).first().prediction is None
 
 
+def test_a_fold_out_of_range_stops_the_search(prepare):
+    rows = prepare(everyday_rides(20)).withColumn("fold", F.col("ride_id") % 4)
+    with pytest.raises(PySparkException, match="numbered from 0 to 2"):
+        search(grid(Ridge(), alpha=(1.0, 2.0)), rows, n_folds=3)
+
+
 def test_a_search_is_for_one_family(spark):
     with pytest.raises(ValueError, match="one family"):
         search([Ridge(), Lasso()], spark.range(1), n_folds=3)
@@ -139,7 +147,8 @@ def test_a_search_is_for_one_family(spark):
 
 def test_best_params_lists_searched_and_default_settings(odd):
     listed = {row["name"]: row for row in odd.result("best_params").to_pylist()}
-    assert {name for name in listed if listed[name]["searched"]} == {"family", "reg_param", "max_iter"}
+    searched = {name for name in listed if listed[name]["searched"]}
+    assert searched == {"family", "reg_param", "max_iter"}
     assert listed["features"]["value"] == "compact" and {"tol", "link"} < set(listed)
 
 

@@ -13,7 +13,7 @@ from spokeflow.operators.encoding import LevelOrder, TabledLevels, learn_levels
 from spokeflow.operators.histograms import grid, histogram
 from spokeflow.operators.lookup import Lookup
 from spokeflow.operators.quantiles import box_outliers, box_stats, exact_quantiles
-from spokeflow.operators.scaling import Scaler
+from spokeflow.operators.scaling import Scaler, column_moments
 from tests.comparing import tuples
 from tests.odd_tables import INF, NAN
 
@@ -54,7 +54,8 @@ def test_histograms_equal_numpy_for_values_on_bin_edges(frame):
     rows = [(top, value) for top, values in samples.items() for value in (*values, None, NAN, INF)]
     result = histogram(frame(rows, "top int, x double"), "x", ["top"]).toPandas()
     for top, values in samples.items():
-        own, (counts, edges) = result[result.top == top].sort_values("bin"), np.histogram(values, 50)
+        own = result[result.top == top].sort_values("bin")
+        counts, edges = np.histogram(values, 50)
         assert list(own.n_rows) == list(counts)
         assert list(own.bin_low) == list(edges[:-1]) and list(own.bin_high) == list(edges[1:])
 
@@ -108,7 +109,8 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark, frame):
     star = [(250, n) for n in range(200, 300)]
     labelled = with_component(spark.range(301), "id", frame(chain + star, "a bigint, b bigint"))
     found = labelled.groupBy("component").agg(F.min("id"), F.max("id"), F.count("*"))
-    assert sorted(row[1:] for row in found.collect()) == [(0, 199, 200), (200, 299, 100), (300, 300, 1)]
+    extents = sorted(row[1:] for row in found.collect())
+    assert extents == [(0, 199, 200), (200, 299, 100), (300, 300, 1)]
 
 
 @pytest.mark.parametrize("max_listed", [100, 2])
@@ -138,6 +140,11 @@ def test_scalers_and_constant_columns(frame, learn, expected):
     assert {row.constant for row in scaled} == {0.0}
 
 
+def test_a_constant_has_no_deviation_however_it_is_partitioned(spark):
+    rows = spark.range(0, 9000, 1, 9).where("id > 1234").select(F.lit(-122.419416).alias("lon"))
+    assert column_moments(rows, ["lon"]).collect() == [("lon", 7765, -122.419416, 0.0)]
+
+
 def test_markers_label_every_placed_station(odd):
     assert tuples(odd.result("station_markers").select(["station_row", "capacity", "popup"])) == (
         Counter(

@@ -97,7 +97,8 @@ def test_monthly_error_of_a_model_of_the_csv_history(spark, tables, tmp_path):
         rides=[(number, *row.values()) for number, row in enumerate(typed.to_pylist())],
         stations=[tuple(row.values()) for row in tables.raw("stations")],
     )
-    fitted, rides = Tables(spark, history).sql_frame("usable_rides"), tables.sql_frame("usable_rides")
+    fitted = Tables(spark, history).sql_frame("usable_rides")
+    rides = tables.sql_frame("usable_rides")
     rides = rides[rides.member_type.isin(fitted.member_type)].copy()
     rides["prediction"] = brute_force.least_squares_predictions(fitted, rides)
     months = rides.groupby([time.date().replace(day=1) for time in rides.start_ts])
