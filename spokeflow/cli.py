@@ -137,6 +137,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in the session that ``spark-submit`` configured."""
     options = vars(_parser().parse_args(argv))
     command = options.pop("command")
+    if command == "queries":
+        for name, query in all_queries().items():
+            print(f"{name}: {query.__doc__}")
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spokeflow").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"spokeflow {command}").getOrCreate()
@@ -146,6 +150,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spokeflow", description="Bike trip analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    commands.add_parser("queries", help="list the ready-made queries")
     for name, function in COMMANDS.items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         _, *options = inspect.signature(function).parameters.values()

@@ -1,12 +1,26 @@
 """Constants too long to build element by element."""
 
 import json
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def array_literal(values: Sequence[str | float], element_type: str) -> Column:
+def array_literal(values: Sequence, element_type: str) -> Column:
     """An array handed to the JVM in one call, which the optimizer folds into a constant."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def index_in(texts: Sequence[str], text: Column) -> Column:
+    """The 0-based place of a text among distinct constants, or null if it is none of them.
+
+    Spark searches a constant array or map from its start, so the texts are hashed into many
+    small maps.
+    """
+    buckets = [{} for _ in range(len(texts) + 1)]
+    for place, constant in enumerate(texts):
+        buckets[zlib.crc32(constant.encode()) % len(buckets)][constant] = place
+    bucket = (F.crc32(text.cast("binary")) % len(buckets)).cast("int")
+    return F.try_element_at(F.get(array_literal(buckets, "map<string, int>"), bucket), text)

@@ -11,6 +11,7 @@ from spokeflow.operators.cleaning import CASUAL, DEFAULT_RULES, MEMBER, Cleaning
 from spokeflow.operators.datasets import exploration_dataset
 from spokeflow.operators.stations import markers
 from spokeflow.sources.data_folder import parse_once, read_data_folder
+from spokeflow.sources.paths import refuse_existing
 from spokeflow.sources.tables import write_tables
 
 CHARTS = {
@@ -30,6 +31,7 @@ _EXPLORED_COLUMNS = ("duration", "start_ts", "start_station_id", "end_station_id
 
 def run(spark: SparkSession, data: str, out: str, prefix: str = "") -> DataFrame:
     """Report on the ride files of the folder ``data`` whose name starts with ``prefix``."""
+    refuse_existing(spark, f"{out}/headline")
     return report(*read_data_folder(spark, data, prefix), out)
 
 

@@ -7,7 +7,7 @@ from spokeflow.ml.scoring import PREDICTIONS_SCHEMA, score_starts
 
 
 def score(model_path: str, starts: DataFrame, stations: DataFrame, out: str) -> DataFrame:
-    """Replace the table ``out`` with one prediction per distinct start, and return it."""
+    """Write one prediction per distinct start to the new table ``out``, and return that."""
     predictions = score_starts(PipelineModel.load(model_path), starts.distinct(), stations)
-    predictions.write.mode("overwrite").parquet(out)
+    predictions.write.parquet(out)
     return starts.sparkSession.read.schema(PREDICTIONS_SCHEMA).parquet(out)

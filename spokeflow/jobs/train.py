@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.ml.features import MODEL_INPUTS
 from spokeflow.ml.linear import Glm
-from spokeflow.ml.stages import refuse_existing, save_model
+from spokeflow.ml.stages import save_model
 from spokeflow.ml.tuning import Search, grid, search
 from spokeflow.operators.datasets import training_rides, usable
 from spokeflow.operators.residuals import rmse
@@ -23,7 +23,8 @@ from spokeflow.operators.sampling import (
 )
 from spokeflow.sources.csv_lines import LINE_KEY
 from spokeflow.sources.data_folder import parse_once, read_data_folder
-from spokeflow.sources.tables import small_table
+from spokeflow.sources.paths import refuse_existing
+from spokeflow.workspace import small_table
 
 log = logging.getLogger(__name__)
 

@@ -9,7 +9,7 @@ from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import SparkSession
 
-from spokeflow.sources.paths import exists
+from spokeflow.sources.paths import refuse_existing, refuse_foreign
 
 log = logging.getLogger(__name__)
 
@@ -34,17 +34,12 @@ def predict_nothing(encoder: Transformer) -> PipelineModel:
     return PipelineModel([encoder, SQLTransformer(statement=statement)])
 
 
-def refuse_existing(spark: SparkSession, path: str) -> None:
-    """Fail if a model would be saved over something; worth asking before a long fit."""
-    if exists(spark, path):
-        raise FileExistsError(f"{path} already exists")
-
-
 def save_model(
     spark: SparkSession, model: PipelineModel, path: str, overwrite: bool = False
 ) -> None:
     """Save a model with its feature preparation, for ``PipelineModel.load``."""
     if overwrite:
+        refuse_foreign(spark, path, own="{metadata,stages}")
         model.write().overwrite().save(path)
     else:
         refuse_existing(spark, path)

@@ -13,7 +13,7 @@ from spokeflow.operators.ordering import top
 from spokeflow.operators.sampling import DEFAULT_SEED
 from spokeflow.operators.scaling import Scaler
 from spokeflow.operators.traffic import ROUTE
-from spokeflow.sources.tables import small_table
+from spokeflow.workspace import small_table
 
 RIDE_ATTRIBUTES = (*COORDINATES, "duration")
 _Z = "z_"

@@ -7,7 +7,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.literals import array_literal
+from spokeflow.functions.literals import index_in
 from spokeflow.operators.lookup import Lookup
 from spokeflow.operators.ordering import with_position
 
@@ -59,8 +59,7 @@ class ListedLevels(Levels):
         self.sizes = {category: len(levels) for category, levels in lists.items()}
 
     def index(self, category: str) -> Column:
-        place = F.array_position(array_literal(self.lists[category], "string"), F.col(category))
-        return (F.nullif(place, F.lit(0)) - 1).cast("int")
+        return index_in(self.lists[category], F.col(category))
 
     def with_indexes(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({f"{name}_index": self.index(name) for name in self.lists})

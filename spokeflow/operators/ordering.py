@@ -1,26 +1,25 @@
 """Positions and neighbours in long sequences, without sending a sequence through one task."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.operators.lookup import Lookup
-from spokeflow.workspace import checkpoint
+from spokeflow.operators.lookup import Lookup, fetch_if_small
+from spokeflow.workspace import checkpoint, small_table
 
 # Windows run over blocks of at most 2 ** 16 consecutive positions.
 _BLOCK_BITS = 16
 
 
-def top(
-    rows: DataFrame, order: Sequence[Column | str], n: int, rank: str, first: int = 1
-) -> DataFrame:
-    """Take the first ``n`` rows in ``order`` and number them in a leading ``rank`` column.
+def top(rows: DataFrame, order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
+    """Take the first ``n`` rows in ``order`` and number them from 1 in a leading ``rank`` column.
 
-    Each task keeps only its own first ``n``, so the window sees no more than ``n`` rows.
+    Each task passes on only its own first ``n``, and only the final ``n`` are numbered together.
     """
-    number = F.row_number().over(Window.orderBy(*order)) + (first - 1)
-    return rows.orderBy(*order).limit(n).select(number.alias(rank), "*")
+    leading = rows.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
+    return leading.select((F.monotonically_increasing_id() + 1).cast("int").alias(rank), "*")
 
 
 def with_position(
@@ -48,18 +47,24 @@ def with_position(
 
 
 def _slice_shifts(numbered: DataFrame, series: Sequence[str]) -> DataFrame:
-    """What to add to each slice's serials. The windows see one row per slice."""
+    """Work out what to add to each slice's serials, from one fetched row per slice."""
     sizes = numbered.groupBy(*series, "_slice").agg(
         F.min("_serial").alias("_first"), F.count("*").alias("_size")
     )
-    whole = Window.partitionBy(*series)
-    rows_before = F.sum("_size").over(whole.orderBy("_slice")) - F.col("_size")
-    return sizes.select(
-        *series,
-        "_slice",
-        (rows_before - F.col("_first")).alias("_shift"),
-        F.sum("_size").over(whole).alias("length"),
-    )
+    fetched = fetch_if_small(sizes)
+    if fetched is None:
+        raise ValueError("too many series; short sequences are better numbered by a window")
+    slices, lengths = fetched.sort_by("_slice").to_pylist(), Counter()
+    owners = [tuple(part[name] for name in series) for part in slices]
+    for part, owner in zip(slices, owners, strict=True):
+        part["_shift"] = lengths[owner] - part["_first"]
+        lengths[owner] += part["_size"]
+    records = [
+        (*owner, part["_slice"], part["_shift"], lengths[owner])
+        for part, owner in zip(slices, owners, strict=True)
+    ]
+    schema = sizes.toDF(*series, "_slice", "_shift", "length").schema
+    return small_table(numbered.sparkSession, records, schema)
 
 
 def with_previous(

@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of input tables.
 
-Every public function of the modules here takes ``(spark, tables)``, where ``tables`` holds
-``rides.parquet``, ``stations.parquet`` and so on, and returns a DataFrame. Queries that run a job
-give it a new folder below ``spark.checkpoint.dir``; call the job itself to choose where it writes.
+A query takes ``(spark, tables)``, where ``tables`` holds ``rides.parquet``, ``stations.parquet``
+and so on, and returns a DataFrame; ``catalog`` lists them all. Queries that run a job give it a
+new folder below ``spark.checkpoint.dir``. Call the job itself to choose where it writes.
 """

@@ -13,7 +13,7 @@ from spokeflow.operators import scaling
 from spokeflow.operators.datasets import EXPLORATION_KEY, START_POSITION
 from spokeflow.operators.sampling import train_rows
 from spokeflow.operators.traffic import ROUTE
-from spokeflow.plans._inputs import explored, split_for_comparison
+from spokeflow.plans.inputs import explored, split_for_comparison
 
 
 def column_moments(spark: SparkSession, tables: str) -> DataFrame:

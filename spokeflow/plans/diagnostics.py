@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spokeflow.functions.measures import to_seconds
 from spokeflow.operators import residuals as errors
 from spokeflow.operators.datasets import TRAINING_KEY
-from spokeflow.plans._inputs import usable_for_training
+from spokeflow.plans.inputs import usable_for_training
 
 
 def residuals(spark: SparkSession, tables: str) -> DataFrame:

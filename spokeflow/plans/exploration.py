@@ -7,7 +7,7 @@ from spokeflow.jobs import explore
 from spokeflow.operators import charts
 from spokeflow.operators.cleaning import DEFAULT_RULES
 from spokeflow.operators.datasets import EXPLORATION_KEY, training_rides
-from spokeflow.plans._inputs import explored
+from spokeflow.plans.inputs import explored
 from spokeflow.sources.tables import read_table, rides_and_stations
 from spokeflow.workspace import new_folder
 

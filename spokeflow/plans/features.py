@@ -10,7 +10,7 @@ from spokeflow.operators.datasets import EXPLORATION_KEY, TRAINING_KEY
 from spokeflow.operators.encoding import learn_levels
 from spokeflow.operators.lookup import Lookup
 from spokeflow.operators.scaling import Scaler, scaled_indicator
-from spokeflow.plans._inputs import usable_for_comparison, usable_for_training
+from spokeflow.plans.inputs import usable_for_comparison, usable_for_training
 from spokeflow.sources.tables import read_table
 from spokeflow.workspace import checkpoint
 

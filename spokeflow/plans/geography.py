@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokeflow.operators import stations, traffic
 from spokeflow.operators.cleaning import RIDER_SEGMENTS, in_segment
 from spokeflow.operators.datasets import EXPLORATION_KEY, comparison_rides
-from spokeflow.plans._inputs import explored
+from spokeflow.plans.inputs import explored
 from spokeflow.sources.tables import read_table, rides_and_stations
 
 

@@ -10,18 +10,22 @@ from spokeflow.workspace import new_folder
 
 
 def explored(spark: SparkSession, tables: str) -> DataFrame:
+    """All rides between open stations, with both stations and the derived columns."""
     return datasets.exploration_dataset(*rides_and_stations(spark, tables))
 
 
 def usable_for_training(spark: SparkSession, tables: str) -> DataFrame:
+    """The rides that the main model learns from."""
     return datasets.usable(datasets.training_rides(*rides_and_stations(spark, tables)))
 
 
 def usable_for_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """The rides of the model comparison that a model can read, whatever their split."""
     return datasets.usable(datasets.comparison_rides(*rides_and_stations(spark, tables)))
 
 
 def split_for_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """All rides of the model comparison with their split, those with gaps included."""
     return datasets.comparison_dataset(*rides_and_stations(spark, tables))
 
 

@@ -14,14 +14,14 @@ from spokeflow.ml.stages import save_model
 from spokeflow.ml.tuning import Regressor, search
 from spokeflow.operators.datasets import EXPLORATION_KEY, TRAINING_KEY, usable
 from spokeflow.operators.sampling import random_folds, train_rows
-from spokeflow.plans._inputs import (
+from spokeflow.plans.inputs import (
     saved_linear_model,
     split_for_comparison,
     usable_for_comparison,
     usable_for_training,
 )
-from spokeflow.sources.tables import read_table, rides_and_stations, small_table
-from spokeflow.workspace import new_folder
+from spokeflow.sources.tables import read_table, rides_and_stations
+from spokeflow.workspace import new_folder, small_table
 
 
 def glm_gaussian(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokeflow.jobs.train import TRAINING_COLUMNS
 from spokeflow.ml.linear import Glm
 from spokeflow.operators.datasets import training_rides, usable
-from spokeflow.plans._inputs import saved_linear_model
+from spokeflow.plans.inputs import saved_linear_model
 from spokeflow.sources.data_folder import parse_once
 from spokeflow.sources.tables import read_table, stream_table
 from spokeflow.streaming.archives import current_rides, keep_ride_table

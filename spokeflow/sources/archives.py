@@ -8,16 +8,17 @@ import io
 import logging
 from collections.abc import Iterator
 from typing import IO, NamedTuple
+from urllib.parse import unquote
 from zipfile import ZipFile, ZipInfo
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spokeflow.functions.parsing import has_text, header_names
 from spokeflow.sources.csv_lines import CsvFiles
-from spokeflow.workspace import is_narrow, spread, store
+from spokeflow.workspace import is_narrow, small_table, spread, store
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +27,9 @@ MEMBER_LINE_KEY = ("archive_id", "member_name", "line_no")
 _BLOCK_BYTES = 256 * 1024
 _BLOCKS_PER_BATCH = 64
 _MAX_NAMED_IN_LOG = 20
+_NAME_HASH_BITS = 31
 
+_ZIP_FILES = "*.[zZ][iI][pP]"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _ARCHIVE = [("archive_id", pa.int64()), ("archive_name", pa.string()), ("error", pa.string())]
 _CONTENTS = pa.schema(
@@ -61,25 +64,31 @@ class Unpacked(NamedTuple):
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of ``.zip`` files as ``archive_id``, ``archive_name`` and ``content``."""
-    reader = spark.read.format("binaryFile")
-    return _as_archives(reader.load(folder, pathGlobFilter="*.[zZ][iI][pP]"))
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=_ZIP_FILES)
+    # A scan passes over files of zero bytes, but those are failed downloads to be reported.
+    names = [(unquote(uri.rpartition("/")[2]),) for uri in files.inputFiles()]
+    scanned = _as_archives(files)
+    empty = small_table(spark, names, "archive_name string").join(scanned, "archive_name", "anti")
+    numbered = empty.withColumn("archive_id", _name_hash("archive_name"))
+    return scanned.unionByName(numbered, allowMissingColumns=True)
 
 
 def stream_archives(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Follow a download folder, giving the rows of ``read_archives`` as files appear."""
+    """Follow a folder, giving the rows of ``read_archives`` as non-empty files appear."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.load(folder, pathGlobFilter="*.[zZ][iI][pP]", maxFilesPerTrigger=files_per_batch)
+    files = reader.load(folder, pathGlobFilter=_ZIP_FILES, maxFilesPerTrigger=files_per_batch)
     return _as_archives(files)
 
 
 def _as_archives(files: DataFrame) -> DataFrame:
-    # The second of download, then 31 bits of the path's hash: later is higher in every run.
-    second = F.shiftleft(F.unix_seconds("modificationTime"), 31)
-    return files.select(
-        (second + F.shiftrightunsigned(F.xxhash64("path"), 33)).alias("archive_id"),
-        F.substring_index("path", "/", -1).alias("archive_name"),
-        "content",
-    )
+    # The second of download, followed by the name's hash: later is higher in every run.
+    second = F.shiftleft(F.unix_seconds("modificationTime"), _NAME_HASH_BITS)
+    name = F.substring_index("path", "/", -1).alias("archive_name")
+    return files.select((second + _name_hash(name)).alias("archive_id"), name, "content")
+
+
+def _name_hash(name: Column | str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(name), 64 - _NAME_HASH_BITS)
 
 
 def list_contents(archives: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.parsing import parse
 from spokeflow.schemas import RIDE_FIELDS, STATION_FIELDS
+from spokeflow.sources.paths import refuse_foreign
 
 # RFC 4180 quoting with nothing trimmed. Spark's defaults escape with backslashes and trim.
 _DIALECT = {
@@ -22,7 +23,8 @@ _ROWS_PER_FILE = 2_000_000
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace a folder with CSV files that each start with a header. Nulls are empty fields."""
+    """Write CSV files with headers and nulls as empty fields, replacing an earlier such export."""
+    refuse_foreign(rows.sparkSession, folder, own="{part-*.csv,_SUCCESS,_temporary}")
     writer = rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
     writer.csv(folder, lineSep="\n", emptyValue="")
 

@@ -9,6 +9,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Fail if a result's place is taken; worth asking before a long computation."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} already exists")
+
+
+def refuse_foreign(spark: SparkSession, folder: str, own: str) -> None:
+    """Fail unless a folder about to be replaced holds only names that match the glob ``own``.
+
+    An overwrite empties the folder first, so a mistyped path must not get that far.
+    """
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return
+    is_own = spark._jvm.org.apache.hadoop.fs.GlobFilter(own)
+    if len(file_system.listStatus(location, is_own)) < len(file_system.listStatus(location)):
+        raise FileExistsError(f"{folder} holds more than an earlier result; not replacing it")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it is there."""
     file_system, location = _resolve(spark, path)

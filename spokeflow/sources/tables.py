@@ -1,16 +1,14 @@
 """Parquet tables with declared schemas, which spare Spark a look at the files' footers."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spokeflow.schemas import TABLE_SCHEMAS
 from spokeflow.sources.paths import exists
-from spokeflow.workspace import concurrently
+from spokeflow.workspace import concurrently, small_table
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,23 +33,17 @@ def stream_table(
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a Parquet table that nothing may have been written to yet."""
-    files = [path] if exists(spark, path) else []
-    return spark.read.schema(schema).parquet(*files)
+    if not exists(spark, path):
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_tables(
     spark: SparkSession, folder: str, tables: Mapping[str, Callable[[], DataFrame]]
 ) -> None:
-    """Build independent tables side by side, each replacing the Parquet folder of its name."""
+    """Build independent tables side by side, each into a new Parquet folder of its name."""
 
     def write(name: str) -> None:
-        tables[name]().write.mode("overwrite").parquet(f"{folder}/{name}")
+        tables[name]().write.parquet(f"{folder}/{name}")
 
     concurrently(spark, [partial(write, name) for name in tables])
-
-
-def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
-    """Turn a model's few figures into a table. Going through Arrow starts no Python workers."""
-    struct = StructType.fromDDL(schema)
-    named = [dict(zip(struct.names, record, strict=True)) for record in records]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)

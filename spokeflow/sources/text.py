@@ -2,13 +2,12 @@
 
 from urllib.parse import unquote, urlsplit
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokeflow.operators.lookup import Lookup
 from spokeflow.sources.paths import full_uri
-from spokeflow.workspace import store
+from spokeflow.workspace import small_table, store
 
 
 def read_lines(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
@@ -44,7 +43,7 @@ def read_lines(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
 def list_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
     """List the ``file_name`` of every file that ``read_lines`` covers, empty ones included."""
     uris = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+    listed = small_table(spark, zip(uris), "uri string")
     names = listed.select(_name_below(_root(spark, folder), "uri").alias("file_name"))
     return names.where(F.col("file_name").startswith(prefix))
 

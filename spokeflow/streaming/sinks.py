@@ -36,7 +36,7 @@ def keep_summary(summary: DataFrame, folder: str, every: str | None) -> Streamin
     """
 
     def rewrite(batch: DataFrame, _batch_id: int) -> None:
-        batch.hint("rebalance").write.mode("overwrite").parquet(table_path(folder))
+        batch.write.mode("overwrite").parquet(table_path(folder))
 
     writer = resumable(summary, folder, every).outputMode("complete").foreachBatch(rewrite)
     # A stream copies the session's settings when it starts, and keeps this one for good.

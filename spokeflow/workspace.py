@@ -6,12 +6,15 @@ Anything that has to outlast an executor goes to the shared folder named by
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Small row groups let many tasks read what one overloaded task wrote.
 _ROW_GROUP_BYTES = 8 * 1024**2
@@ -52,6 +55,15 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def small_table(
+    spark: SparkSession, records: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
+    """Turn a few figures into a table. Going through Arrow starts no Python workers."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [dict(zip(struct.names, record, strict=True)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of an iterative computation."""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.operators import lookup
-from spokeflow.sources.tables import small_table
+from spokeflow.workspace import small_table
 from tests import odd_tables
 from tests.comparing import Tables
 

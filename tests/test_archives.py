@@ -154,9 +154,11 @@ def test_written_sample_replaces_the_last_and_keeps_extra_columns(odd, tmp_path)
     assert (sample.n_rows, sample.n_columns) == (kept.num_rows, 14)
 
 
-def test_downloads_are_numbered_by_arrival(spark, tmp_path):
-    for second, name in enumerate(["z.zip", "a.ZIP", "notes.txt", "m.zip"], start=1_700_000_000):
+def test_downloads_are_numbered_by_arrival_and_empty_ones_are_not_lost(spark, tmp_path):
+    (tmp_path / "no bytes.zip").touch()
+    for second, name in enumerate(["z.zip", "a.ZIP", "notes.txt", "m +%.zip"], start=1_700_000_000):
         (tmp_path / name).write_bytes(zipped([]))
         os.utime(tmp_path / name, (second, second))
     found = archives.read_archives(spark, str(tmp_path)).orderBy("archive_id").collect()
-    assert [row.archive_name for row in found] == ["z.zip", "a.ZIP", "m.zip"]
+    assert [row.archive_name for row in found] == ["no bytes.zip", "z.zip", "a.ZIP", "m +%.zip"]
+    assert [row.content for row in found] == [None, *[zipped([])] * 3]

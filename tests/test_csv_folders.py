@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from datetime import datetime
 
+import pytest
+
 from spokeflow.jobs import stage
 from spokeflow.schemas import TABLE_SCHEMAS
 from spokeflow.sources import csv_files
@@ -101,6 +103,13 @@ def test_export_survives_any_text_and_replaces_an_earlier_one(spark, frame, tmp_
         assert file.read_bytes().startswith(f"ride_id,{HEADER}\n".encode())
 
 
+def test_export_leaves_a_folder_with_other_files_alone(odd, tmp_path):
+    (tmp_path / "2016Q3-trips.csv").write_text(HEADER)
+    with pytest.raises(FileExistsError, match="not replacing"):
+        csv_files.export_rides(odd.read("rides"), str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["2016Q3-trips.csv"]
+
+
 def test_station_list_is_read_by_header_name(spark, tmp_path):
     file = tmp_path / "stations.csv"
     header = "\ufeffLongitude,OBJECT.ID, LATITUDE ,TERMINAL_NUMBER"

@@ -16,6 +16,7 @@ from spokeflow.ml.tuning import grid
 from spokeflow.operators.datasets import comparison_dataset, usable
 from spokeflow.operators.residuals import rmse
 from spokeflow.operators.sampling import holdout_rows
+from spokeflow.plans.catalog import all_queries
 from spokeflow.schemas import STATION_FIELDS
 from tests import brute_force, odd_tables
 from tests.comparing import Tables, assert_same_table, tuples
@@ -67,6 +68,12 @@ def test_queries_run_on_tables_made_from_a_data_folder(data, same_rides, tmp_pat
         run("query", name="nothing", tables=tmp_path)
 
 
+def test_every_query_is_listed_with_its_purpose(capsys):
+    run("queries")
+    listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert list(listed) == list(all_queries()) and "None" not in listed.values()
+
+
 def test_training_reports_and_saves_a_model_of_all_rides(spark, data, same_rides, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "spokeflow"):
         result = train.run(spark, "duration", str(data), str(tmp_path))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spokeflow.plans._inputs import saved_linear_model
+from spokeflow.plans.inputs import saved_linear_model
 from spokeflow.sources.tables import stream_table
 from spokeflow.streaming.archives import current_rides, keep_ride_table, unreadable_archives
 from spokeflow.streaming.rides import keep_monthly_stats, keep_training_table
