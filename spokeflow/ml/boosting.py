@@ -1,6 +1,6 @@
 """Gradient-boosted trees with a limit on leaves, fitted in a few passes over the rides.
 
-MLlib can limit a tree only by depth, and it reads all rows once per level of every tree: over
+MLlib can limit a tree only by depth, and it reads all rows once per level of every tree: some
 ten thousand times to cross-validate two settings of 150 trees. But ride features take few
 distinct values. If a tree keeps to one of the ``FEATURE_GROUPS``, the residual sum of each of
 that group's cells is all it needs, and the same sums serve a whole run of trees. So Spark totals
@@ -30,7 +30,6 @@ from spokeflow.ml.features import CATEGORIES, WIDE, FeatureSet
 from spokeflow.ml.stages import FittedStage, param, predict_nothing
 from spokeflow.ml.tuning import FoldFits, Regressor, Trial, with_fold
 from spokeflow.operators.datasets import START_POSITION
-from spokeflow.operators.lookup import fetch_if_small
 from spokeflow.operators.sampling import DEFAULT_SEED
 from spokeflow.workspace import cached, checkpoint
 
@@ -39,6 +38,7 @@ _HOUR = ("sin_hour", "cos_hour")
 _WEEKDAY = ("sin_weekday", "cos_weekday")
 _POSITION_BINS = ("start_lat_bin", "start_lon_bin")
 _BINS_PER_AXIS = 255
+_MAX_CELLS = 1_000_000
 
 FEATURE_GROUPS = {
     "time_of_week": (_MEMBER, "hour_weekday_index", "member_weekday_index", *_HOUR, *_WEEKDAY),
@@ -145,8 +145,9 @@ class _Terms(NamedTuple):
     def cell_totals(self, group: str, n_cells: int, batch: _Batch) -> np.ndarray:
         """The number of fitted rows in each of a group's cells, and the sum of their residuals."""
         is_seen = batch.fold != self.held_out
-        amounts = (batch.n_rows, batch.label_sum - batch.n_rows * self._predict(batch))
-        return np.array([np.bincount(batch.cells[group], a * is_seen, n_cells) for a in amounts])
+        residuals = batch.label_sum - batch.n_rows * self._predict(batch)
+        amounts = (batch.n_rows * is_seen, residuals * is_seen)
+        return np.array([np.bincount(batch.cells[group], amount, n_cells) for amount in amounts])
 
     def squared_error(self, batch: _Batch) -> np.ndarray:
         predicted = self._predict(batch)
@@ -218,8 +219,9 @@ def _find_cells(
 ) -> tuple[dict[str, np.ndarray], dict[str, Cells]]:
     """Fetch each group's occupied cells by rising id. The calendar and the bins bound them."""
     sets = [(group, *names) for group, names in FEATURE_GROUPS.items()]
-    found = fetch_if_small(totals.groupingSets(sets, *FEATURE_GROUPS, *_FEATURES).count())
-    if found is None:
+    occupied = totals.groupingSets(sets, *FEATURE_GROUPS, *_FEATURES).count()
+    found = occupied.limit(_MAX_CELLS + 1).toArrow()
+    if found.num_rows > _MAX_CELLS:
         raise ValueError("too many member types to keep residual sums for")
     ids, cells = {}, {}
     for group, names in FEATURE_GROUPS.items():

@@ -120,12 +120,11 @@ def grid[R: Regressor](base: R, **choices: Iterable) -> tuple[R, ...]:
 def search(candidates: Sequence[Regressor], rows: DataFrame, n_folds: int) -> Search:
     """Compare settings of one family on the folds, 0 up to ``n_folds``, in the column ``fold``.
 
-    Empty folds are passed over. A lone candidate wins without being scored, as does the first
-    one if fewer than two folds have rows.
+    Empty folds are passed over. If fewer than two have rows, the first candidate wins unscored.
     """
     if len({(type(candidate), candidate.features) for candidate in candidates}) != 1:
         raise ValueError("a search needs candidates of one family with one feature set")
-    result = Search(candidates[0].run_trials(candidates, rows, n_folds if candidates[1:] else 0))
+    result = Search(candidates[0].run_trials(candidates, rows, n_folds))
     for trial in result.trials:
         if trial.errors:
             parameters = trial.candidate.parameters()

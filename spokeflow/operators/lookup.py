@@ -1,41 +1,40 @@
 """Joining a derived summary back to the rows it describes."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.workspace import checkpoint
 
-MAX_BROADCAST_ROWS = 1_000_000
-MAX_BROADCAST_BYTES = 128 * 1024**2
+# The session setting that bounds what is broadcast, and its default.
+MAX_BROADCAST_BYTES = "spark.spokeflow.maxBroadcastBytes"
+_DEFAULT_MAX_BYTES = 256 * 1024**2
 
-
-def fetch_if_small(table: DataFrame) -> pa.Table | None:
-    """Return the whole table if it is within the broadcast limits, else ``None``."""
-    head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    fits = head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES
-    return head if fits else None
+# What a join's hash table spends on a row besides its values.
+_ROW_OVERHEAD_BYTES = 64
 
 
 class Lookup:
     """A summary with one row per key, computed once and then joined to a large table.
 
     Spark cannot estimate the size of an aggregate, so it would shuffle the large side, hot keys
-    and all, before learning that the summary is tiny. Here the summary is measured first and
-    broadcast if it is small. A larger one is checkpointed and joined by shuffle, where adaptive
-    execution splits the hot keys.
+    and all, before learning that the summary is tiny. Here the summary is checkpointed and
+    measured first, and broadcast only if it is small. A larger one is joined by shuffle, where
+    adaptive execution splits the hot keys.
     """
 
     def __init__(self, table: DataFrame, key: Sequence[str]):
-        self.key = tuple(key)
-        fetched = fetch_if_small(table)
-        self.is_small = fetched is not None
-        if self.is_small:
-            self.table = table.sparkSession.createDataFrame(fetched, table.schema)
-        else:
-            self.table = checkpoint(table)
+        self.table, self.key = checkpoint(table), tuple(key)
+
+    @cached_property
+    def is_small(self) -> bool:
+        """Whether the summary, measured generously as JSON text, is within the broadcast limit."""
+        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+        (n_bytes,) = self.table.agg(F.zeroifnull(F.sum(row_bytes))).first()
+        limit = self.table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BYTES))
+        return n_bytes <= int(limit)
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the summary's other columns to ``rows``. A null key matches a null key.
@@ -43,7 +42,7 @@ class Lookup:
         A summary without a key is a global aggregate; its one row is added as constants.
         """
         if not self.key:
-            (values,) = self.table.collect()
+            values = self.table.first()
             constants = {name: F.lit(values[name]).cast(kind) for name, kind in self.table.dtypes}
             return rows.withColumns(constants)
         aliases = {name: f"_lookup_{name}" for name in self.key}

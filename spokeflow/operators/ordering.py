@@ -1,17 +1,20 @@
 """Positions and neighbours in long sequences, without sending a sequence through one task."""
 
-from collections import Counter
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.operators.lookup import Lookup, fetch_if_small
-from spokeflow.workspace import checkpoint, small_table
+from spokeflow.operators.lookup import Lookup
+from spokeflow.workspace import checkpoint
 
 # Windows run over blocks of at most 2 ** 16 consecutive positions.
 _BLOCK_BITS = 16
 
+# There is a slice for each shuffle partition, and one more where a series ends inside one.
+_MAX_SLICES = 1_000_000
+
 
 def top(rows: DataFrame, order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
     """Take the first ``n`` rows in ``order`` and number them from 1 in a leading ``rank`` column.
@@ -51,20 +54,17 @@ def _slice_shifts(numbered: DataFrame, series: Sequence[str]) -> DataFrame:
     sizes = numbered.groupBy(*series, "_slice").agg(
         F.min("_serial").alias("_first"), F.count("*").alias("_size")
     )
-    fetched = fetch_if_small(sizes)
-    if fetched is None:
+    slices = sizes.limit(_MAX_SLICES + 1).toArrow().sort_by("_slice")
+    if slices.num_rows > _MAX_SLICES:
         raise ValueError("too many series; short sequences are better numbered by a window")
-    slices, lengths = fetched.sort_by("_slice").to_pylist(), Counter()
-    owners = [tuple(part[name] for name in series) for part in slices]
-    for part, owner in zip(slices, owners, strict=True):
-        part["_shift"] = lengths[owner] - part["_first"]
-        lengths[owner] += part["_size"]
-    records = [
-        (*owner, part["_slice"], part["_shift"], lengths[owner])
-        for part, owner in zip(slices, owners, strict=True)
-    ]
-    schema = sizes.toDF(*series, "_slice", "_shift", "length").schema
-    return small_table(numbered.sparkSession, records, schema)
+    figures = slices.to_pandas().assign(_all=True)
+    in_series = figures.groupby(["_all", *series], dropna=False)["_size"]
+    shift = in_series.cumsum() - figures["_size"] - figures["_first"]
+    return numbered.sparkSession.createDataFrame(
+        slices.select([*series, "_slice"])
+        .append_column("_shift", pa.array(shift))
+        .append_column("length", pa.array(in_series.transform("sum")))
+    )
 
 
 def with_previous(

@@ -12,6 +12,7 @@ class Field(NamedTuple):
     header: str
 
 
+# The columns of a ride file, in their usual order.
 RIDE_FIELDS = (
     Field("duration", "int", "Duration"),
     Field("start_ts", "timestamp_ntz", "Start date"),
@@ -24,6 +25,7 @@ RIDE_FIELDS = (
     Field("member_type", "string", "Member type"),
 )
 
+# The columns that are read from a station list.
 STATION_FIELDS = (
     Field("station_id", "bigint", "TERMINAL_NUMBER"),
     Field("address", "string", "ADDRESS"),

@@ -17,9 +17,9 @@ QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSeri
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A small session in a zone with daylight saving, which must never shift a ride."""
+    """A small session that retries a failed task, in a zone whose daylight saving must not show."""
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[4,2]")
         .appName("spokeflow tests")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -61,20 +61,23 @@ def frame(spark: SparkSession) -> Callable[..., DataFrame]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for one test."""
-    before = {}
+    before: dict[str, str | None] = {}
 
     def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name))
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
-def as_if_large(configure: Callable[[str, str], None], monkeypatch: pytest.MonkeyPatch) -> None:
+def as_if_large(configure: Callable[[str, str], None]) -> None:
     """Treat small data like large: several partitions everywhere, and nothing broadcast."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 1)
+    configure(lookup.MAX_BROADCAST_BYTES, "0")

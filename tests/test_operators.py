@@ -26,6 +26,19 @@ def test_lookup_beyond_the_limit_is_joined_without_broadcast(frame, as_if_large,
     assert not summary.is_small and "Broadcast" not in capsys.readouterr().out
 
 
+def test_a_hot_key_is_split_when_the_lookup_is_shuffled(spark, as_if_large, configure, capsys):
+    configure("spark.sql.shuffle.partitions", "16")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10000")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10000")
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000).alias("key")
+    rows = spark.range(0, 60_000, 1, 4).select(key, F.sha1(F.col("id").cast("string")).alias("x"))
+    sized = Lookup(rows.groupBy("key").count(), ["key"]).attach(rows)
+    again = sized.groupBy("key").agg(F.count("x").alias("n"), F.max("count"), F.max("x"))
+    assert all(row[1] == row[2] for row in again.collect())
+    again.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_positions_and_lags_cross_slices_and_blocks(frame, as_if_large, monkeypatch):
     monkeypatch.setattr(ordering, "_BLOCK_BITS", 3)
     draw = random.Random(1)
