@@ -60,16 +60,18 @@ class BoostedPredictor(FittedStage):
 
         @F.arrow_udf("double")
         def boosted(*columns: pa.Array) -> pa.Array:
-            features = pa.table(columns, names=_FEATURES)
-            total = np.full(len(features), base)
+            rows = pa.table(columns, names=[*_FEATURES, *FEATURE_GROUPS])
+            total = np.full(len(rows), base)
             for group, names in FEATURE_GROUPS.items():
-                matrix = as_matrix(features.select(names).columns)
-                cells, cell_of_row = np.unique(matrix, axis=0, return_inverse=True)
+                # Trees are walked once per cell of the batch, not once per row.
+                _, first_rows, cell_of_row, _ = np.unique_all(rows[group].to_numpy())
+                cells = as_matrix(rows.select(names).take(first_rows).columns)
                 by_cell = sum((predict(tree, cells) for tree in trees[group]), np.zeros(len(cells)))
                 total += by_cell[cell_of_row]
             return pa.array(total)
 
-        return dataset.withColumn("prediction", boosted(*_feature_columns()))
+        columns = [*map(_feature, _FEATURES), *map(_cell_id, FEATURE_GROUPS)]
+        return dataset.withColumn("prediction", boosted(*columns))
 
 
 @dataclass(frozen=True)
@@ -198,20 +200,23 @@ class _Fit:
         return PipelineModel([*preparation.stages, predictor])
 
 
-def _feature_columns() -> list[Column]:
+def _feature(name: str) -> Column:
     # Single precision makes values equal that differ only by the rounding of a sine.
-    return [F.coalesce(name, F.lit(-1)).cast("float").alias(name) for name in _FEATURES]
+    return F.coalesce(name, F.lit(-1)).cast("float").alias(name)
+
+
+def _cell_id(group: str) -> Column:
+    return F.xxhash64(*map(_feature, FEATURE_GROUPS[group])).alias(group)
 
 
 def _label_totals(prepared: DataFrame) -> DataFrame:
     """Merge rows with equal features and fold, and give them an id of their cell in each group."""
-    totals = prepared.groupBy("fold", *_feature_columns()).agg(
+    totals = prepared.groupBy("fold", *map(_feature, _FEATURES)).agg(
         F.count("*").alias("n_rows"),
         F.sum("label").alias("label_sum"),
         F.sum(F.col("label") * F.col("label")).alias("square_sum"),
     )
-    cell_ids = {group: F.xxhash64(*names) for group, names in FEATURE_GROUPS.items()}
-    return checkpoint(totals.withColumns(cell_ids))
+    return checkpoint(totals.select("*", *map(_cell_id, FEATURE_GROUPS)))
 
 
 def _find_cells(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.operators.lookup import Lookup
-from spokeflow.workspace import checkpoint
+from spokeflow.workspace import checkpoint, shuffle_width
 
 # Windows run over blocks of at most 2 ** 16 consecutive positions.
 _BLOCK_BITS = 16
@@ -34,7 +34,10 @@ def with_position(
     of the slices before. ``order`` should end in a unique key, which lets a run of equal values
     spread over many slices. ``series`` separates a few long sequences, such as one per model.
     """
-    in_slices = rows.repartitionByRange(*series, *order).sortWithinPartitions(*series, *order)
+    keys = [*series, *order]
+    # A fixed number of slices stays even in rows. Adaptive merging goes by compressed bytes, and
+    # would heap a run of equal values back into one task.
+    in_slices = rows.repartitionByRange(shuffle_width(rows), *keys).sortWithinPartitions(*keys)
     # The checkpoint fixes the sampled slice bounds and the numbering for all later reads.
     numbered = checkpoint(
         in_slices.withColumns(

@@ -79,6 +79,13 @@ def is_narrow(rows: DataFrame) -> bool:
     return 2 * rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """A partition for each core or input partition, up to ``spark.sql.shuffle.partitions``."""
+    spark = rows.sparkSession
+    useful = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    return min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal rows over all cores by the hash of ``key``, which a retried task reproduces."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
