@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from spokeflow.jobs import compare, explore, land, sample_set, score, stage, train
+from spokeflow.jobs import compare, explore, land, sample_set, score, stage, train, tune_trees
 from spokeflow.plans.catalog import all_queries
 from spokeflow.sources.archives import stream_archives
 from spokeflow.sources.data_folder import as_tables
@@ -47,10 +47,9 @@ def _stage(spark: SparkSession, data: str, out: str, prefix: str = "") -> None:
 
 
 def _tables(spark: SparkSession, data: str, out: str, prefix: str = "") -> None:
-    """turn a data folder into the rides and stations tables that queries read"""
-    rides, stations = as_tables(spark, data, prefix)
-    rides.write.parquet(f"{out}/rides.parquet")
-    stations.write.parquet(f"{out}/stations.parquet")
+    """turn a data folder into the Parquet tables that queries read"""
+    for name, table in as_tables(spark, data, prefix).items():
+        table.write.parquet(f"{out}/{name}.parquet")
 
 
 def _explore(spark: SparkSession, data: str, out: str, prefix: str = "") -> None:
@@ -63,6 +62,16 @@ def _train(spark: SparkSession, name: str, data: str, save: str) -> None:
     train.run(spark, name, data, save).scores(spark).show()
 
 
+def _train_forest(spark: SparkSession, name: str, tables: str, save: str) -> None:
+    """tune, evaluate and save a random forest"""
+    tune_trees.run(spark, name, tables, save, tune_trees.FOREST_GRID)
+
+
+def _train_boosting(spark: SparkSession, name: str, tables: str, save: str) -> None:
+    """tune, evaluate and save gradient-boosted trees"""
+    tune_trees.run(spark, name, tables, save, tune_trees.BOOSTING_GRID)
+
+
 def _compare(spark: SparkSession, tables: str, out: str) -> None:
     """compare five model families and save the best model"""
     compare.compare(*rides_and_stations(spark, tables), out).show()
@@ -122,6 +131,8 @@ COMMANDS = {
     "tables": _tables,
     "explore": _explore,
     "train": _train,
+    "train-forest": _train_forest,
+    "train-boosting": _train_boosting,
     "compare": _compare,
     "score": _score,
     "query": _query,
@@ -139,7 +150,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     command = options.pop("command")
     if command == "queries":
         for name, query in all_queries().items():
-            print(f"{name}: {query.__doc__}")
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spokeflow").setLevel(logging.INFO)

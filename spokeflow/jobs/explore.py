@@ -26,21 +26,25 @@ CHARTS = {
     "rides_by_member_month": partial(charts.ride_counts, by=["member_type", "month"]),
 }
 
-_EXPLORED_COLUMNS = ("duration", "start_ts", "start_station_id", "end_station_id", "member_type")
+INPUT_COLUMNS = ("duration", "start_ts", "start_station_id", "end_station_id", "member_type")
 
 
 def run(spark: SparkSession, data: str, out: str, prefix: str = "") -> DataFrame:
     """Report on the ride files of the folder ``data`` whose name starts with ``prefix``."""
     refuse_existing(spark, f"{out}/headline")
-    return report(*read_data_folder(spark, data, prefix), out)
+    lines, stations = read_data_folder(spark, data, prefix)
+    return report(parse_once(lines, INPUT_COLUMNS), stations, out)
 
 
 def report(
-    lines: DataFrame, stations: DataFrame, out: str, rules: CleaningRules = DEFAULT_RULES
+    rides: DataFrame, stations: DataFrame, out: str, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Write the ``CHARTS``, ``station_markers`` and ``headline`` under ``out``; return the last."""
-    spark = lines.sparkSession
-    rides = parse_once(lines, _EXPLORED_COLUMNS)
+    """Write the ``CHARTS``, ``station_markers`` and ``headline`` under ``out``; return the last.
+
+    ``rides`` are typed and have the ``INPUT_COLUMNS``. Every chart reads them, so they should
+    come from Parquet, like the rides table or the staged one.
+    """
+    spark = rides.sparkSession
     explored = exploration_dataset(rides, stations, rules)
     tables = {name: partial(chart, explored) for name, chart in CHARTS.items()}
     tables["station_markers"] = partial(markers, stations)

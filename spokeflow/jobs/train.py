@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 
 GLM_GRID = grid(Glm(), family=("gaussian", "gamma"), reg_param=(0.0, 0.1), max_iter=(40, 50))
 N_FOLDS = 7
-TRAINING_COLUMNS = ("duration", "start_ts", "start_station_id", "member_type")
+INPUT_COLUMNS = (*LINE_KEY, "duration", "start_ts", "start_station_id", "member_type")
 
 _SCORES_SCHEMA = (
     "search string, family string, reg_param double, max_iter int, n_usable bigint, "
@@ -72,11 +72,12 @@ class Training:
 def run(spark: SparkSession, name: str, data: str, save: str) -> Training:
     """Train on the CSV files in ``data/rides`` and ``data/stations``; save to ``save/name``."""
     refuse_existing(spark, f"{save}/{name}")
-    return train(*read_data_folder(spark, data), f"{save}/{name}")
+    lines, stations = read_data_folder(spark, data)
+    return train(parse_once(lines, INPUT_COLUMNS), stations, f"{save}/{name}")
 
 
 def train(
-    lines: DataFrame,
+    rides: DataFrame,
     stations: DataFrame,
     model_path: str,
     candidates: Sequence[Glm] = GLM_GRID,
@@ -86,8 +87,8 @@ def train(
     """Tune on 70% of the rides and test on the rest, then tune on all and save that winner.
 
     The first search gives an honest error; the second lets the saved model see every ride.
+    ``rides`` are typed lines with the ``INPUT_COLUMNS``, such as those of the staged table.
     """
-    rides = parse_once(lines, [*LINE_KEY, *TRAINING_COLUMNS])
     joined = training_rides(rides, stations)
     rows = random_folds(random_split(usable(joined), LINE_KEY, seed=seed), LINE_KEY, n_folds, seed)
     counts = [table.count() for table in (rides, stations, joined, rows)]
@@ -98,7 +99,7 @@ def train(
     log.info("holdout RMSE %s", holdout_rmse)
 
     on_all = search(candidates, rows, n_folds)
-    save_model(lines.sparkSession, on_all.model, model_path)
+    save_model(rides.sparkSession, on_all.model, model_path)
     _check_reload(on_all.model, model_path, holdout_rows(rows))
     log.info("saved the model to %s", model_path)
     return Training(*counts, on_train, holdout_rmse, on_all)

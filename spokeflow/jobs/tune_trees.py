@@ -4,10 +4,11 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.ml.ensembles import DepthwiseBoosting, Forest
 from spokeflow.ml.features import MODEL_INPUTS
+from spokeflow.ml.stages import save_model
 from spokeflow.ml.tuning import Regressor, Search, grid, search
 from spokeflow.operators.cleaning import CleaningRules
 from spokeflow.operators.datasets import TRAINING_KEY, training_rides, usable
@@ -19,6 +20,8 @@ from spokeflow.operators.sampling import (
     random_split,
     train_rows,
 )
+from spokeflow.sources.paths import refuse_existing
+from spokeflow.sources.tables import rides_and_stations
 from spokeflow.workspace import store
 
 log = logging.getLogger(__name__)
@@ -36,6 +39,16 @@ class Tuned(NamedTuple):
     holdout_rmse: float | None
 
 
+def run(
+    spark: SparkSession, name: str, tables: str, save: str, candidates: Sequence[Regressor]
+) -> Tuned:
+    """Tune on the rides and stations in the folder ``tables``; save the winner to ``save/name``."""
+    refuse_existing(spark, f"{save}/{name}")
+    tuned = tune(*rides_and_stations(spark, tables), candidates)
+    save_model(spark, tuned.search.model, f"{save}/{name}")
+    return tuned
+
+
 def tune(
     rides: DataFrame,
     stations: DataFrame,

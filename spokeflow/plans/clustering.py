@@ -27,21 +27,30 @@ def zscore_rides(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cluster_rides(spark: SparkSession, tables: str) -> DataFrame:
-    """Assign every trip to the nearest of 100 learned clusters."""
+    """Assign every trip to the nearest of 100 learned clusters.
+
+    ``squared_distance`` is measured from the centre, in the units of ``zscore_rides``.
+    """
     space = RideSpace(explored(spark, tables))
     assigned = space.assign(space.fit())
     return assigned.select(*EXPLORATION_KEY, "member_type", "cluster", "squared_distance")
 
 
 def typical_rides(spark: SparkSession, tables: str) -> DataFrame:
-    """Summarise all trips as 100 typical rides with size, origin, destination and duration."""
+    """Summarise all trips as 100 typical rides with size, origin, destination and duration.
+
+    One row per k-means centre, ranked by size. ``d_lat`` and ``d_lon`` draw it as a map arrow.
+    """
     space = RideSpace(explored(spark, tables))
     rides = space.typical_rides(space.fit())
     return rides.select("size_rank", "n_points", "n_rides", *RIDE_ATTRIBUTES, "d_lat", "d_lon")
 
 
 def route_template_sizes(spark: SparkSession, tables: str) -> DataFrame:
-    """Match every trip to the nearest of the 100 busiest routes, and rank those by size."""
+    """Match every trip to the nearest of the 100 busiest routes, and rank those by size.
+
+    A route's template is the mean of its own trips, and it collects similar trips of any route.
+    """
     space = RideSpace(explored(spark, tables))
     routes, centres = space.busiest_routes()
     return (

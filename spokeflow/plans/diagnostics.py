@@ -26,7 +26,10 @@ def residuals(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rmse_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Report the RMSE in log units, seconds and minutes, overall and by member type."""
+    """Report the RMSE in log units, seconds and minutes, overall and by member type.
+
+    The overall row is the one without a member type.
+    """
     return errors.error_report(_baseline(spark, tables), "member_type")
 
 
@@ -41,7 +44,10 @@ def residual_lag(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def residual_run_sequence(spark: SparkSession, tables: str) -> DataFrame:
-    """Set residuals against their place in time with a trend line, to reveal drift."""
+    """Set residuals against their place in time with a trend line, to reveal drift.
+
+    ``position`` counts from 0 through all trips by start time.
+    """
     return errors.run_sequence(errors.in_time_order(_baseline(spark, tables), TRAINING_KEY))
 
 

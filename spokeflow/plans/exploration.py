@@ -7,15 +7,15 @@ from spokeflow.jobs import explore
 from spokeflow.operators import charts
 from spokeflow.operators.cleaning import DEFAULT_RULES
 from spokeflow.operators.datasets import EXPLORATION_KEY, training_rides
-from spokeflow.plans.inputs import explored
+from spokeflow.plans.inputs import csv_rides_and_stations, explored
 from spokeflow.sources.tables import read_table, rides_and_stations
 from spokeflow.workspace import new_folder
 
 
 def exploration_report(spark: SparkSession, tables: str) -> DataFrame:
     """Run the exploration job on the CSV files: write every chart's table, return the headline."""
-    lines, stations = read_table(spark, tables, "ride_lines"), read_table(spark, tables, "stations")
-    return explore.report(lines, stations, new_folder(spark, "report"))
+    rides, stations = csv_rides_and_stations(spark, tables, explore.INPUT_COLUMNS)
+    return explore.report(rides, stations, new_folder(spark, "report"))
 
 
 def member_weekday_profile(spark: SparkSession, tables: str) -> DataFrame:
@@ -28,7 +28,10 @@ def member_weekday_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def longest_ride(spark: SparkSession, tables: str) -> DataFrame:
-    """Report the longest trip between open stations in seconds, minutes and hours."""
+    """Report the longest trip between open stations in seconds, minutes and hours.
+
+    One row, all null if no ride has a duration.
+    """
     rides = read_table(spark, tables, "rides").where(DEFAULT_RULES.fits_exploration())
     return rides.agg(*charts.longest_ride_columns())
 
@@ -64,7 +67,10 @@ def histogram_by_member(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def box_stats_by_hour(spark: SparkSession, tables: str) -> DataFrame:
-    """Give exact quartiles and whiskers of log duration for each start hour."""
+    """Give exact quartiles and whiskers of log duration for each start hour.
+
+    Whiskers end at the last value within 1.5 interquartile ranges; ``n_outliers`` counts the rest.
+    """
     return charts.duration_boxes(explored(spark, tables), ["hour"])
 
 
@@ -74,19 +80,28 @@ def box_stats_by_hour_member(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def box_outliers(spark: SparkSession, tables: str) -> DataFrame:
-    """List trips that are unusually short or long for their start hour and member type."""
+    """List trips that are unusually short or long for their start hour and member type.
+
+    These are the points beyond the whiskers, each with the ``fence`` that its label crossed.
+    """
     by = ["hour", "member_type"]
     rides = explored(spark, tables).select(*EXPLORATION_KEY, *by, "duration", "label")
     return charts.duration_outliers(rides, by)
 
 
 def approx_box_stats(spark: SparkSession, tables: str) -> DataFrame:
-    """Sketch quartiles of log duration and distance for every start station and member type."""
+    """Sketch quartiles of log duration and distance for every start station and member type.
+
+    A quartile is an observed value within 0.2% of the wanted rank. Counts and extremes are exact.
+    """
     return charts.sketched_boxes(explored(spark, tables), ["start_station_id", "member_type"])
 
 
 def distance_duration_grid(spark: SparkSession, tables: str) -> DataFrame:
-    """Count trips on grids of distance against duration and against log duration."""
+    """Count trips on grids of distance against duration and against log duration.
+
+    One row per occupied cell of each 50 by 50 grid, with the cell's lower edges.
+    """
     return charts.distance_duration_grids(explored(spark, tables))
 
 

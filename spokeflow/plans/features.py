@@ -25,7 +25,10 @@ def calendar_features(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def index_categories(spark: SparkSession, tables: str) -> DataFrame:
-    """Number the values of the three categories by frequency, as the tree models read them."""
+    """Number the values of the three categories by frequency, as the tree models read them.
+
+    The most frequent value gets 0; equally frequent ones go in code point order.
+    """
     rows = usable_for_training(spark, tables)
     indexed = INDEXED.learn_levels(rows).with_indexes(INDEXED.derive(rows))
     indexes = [f"{category}_index" for category in CATEGORIES]
@@ -33,7 +36,10 @@ def index_categories(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def one_hot_member(spark: SparkSession, tables: str) -> DataFrame:
-    """Encode the member type as indicators, leaving the rarest type without one."""
+    """Encode the member type as indicators, leaving the rarest type without one.
+
+    ``slot`` is the one of the ``n_slots`` indicators that a row sets, and null for the rarest type.
+    """
     rows = usable_for_training(spark, tables)
     levels = COMPACT.learn_levels(rows)
     return levels.with_slots(rows, drop_last=True).select(
@@ -45,7 +51,10 @@ def one_hot_member(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def scaled_features(spark: SparkSession, tables: str) -> DataFrame:
-    """Scale the main model's features to unit deviation without centring them."""
+    """Scale the main model's features to unit deviation without centring them.
+
+    Of the member indicators only the set one is given, as ``member_slot`` and ``member_value``.
+    """
     rows = COMPACT.derive(usable_for_training(spark, tables))
     scaler = Scaler.unit_deviation(rows, NUMERIC_FEATURES)
     types = checkpoint(rows.groupBy("member_type").count())
@@ -61,7 +70,11 @@ def scaled_features(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def dummies_aligned(spark: SparkSession, tables: str) -> DataFrame:
-    """Encode new starts with the levels of past rides, so that unseen values shift no column."""
+    """Encode new starts with the levels of past rides, so that unseen values shift no column.
+
+    One row per distinct start. A slot is a place among all ``n_slots`` indicators, and null for a
+    value that is unknown or new.
+    """
     history = read_table(spark, tables, "rides").where(DEFAULT_RULES.fits_comparison())
     levels = WIDE.learn_levels(history.where(F.isnotnull("start_ts")))
     starts = WIDE.derive(read_table(spark, tables, "ride_starts").distinct())
@@ -73,7 +86,10 @@ def dummies_aligned(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def prepare_riders(spark: SparkSession, tables: str) -> DataFrame:
-    """Build the wide feature set: position, cyclical time and an indicator for every level."""
+    """Build the wide feature set: position, cyclical time and an indicator for every level.
+
+    The slots say which three of the ``n_features`` are indicators set to 1.
+    """
     rows = usable_for_comparison(spark, tables)
     levels, n_numeric = WIDE.learn_levels(rows), len(NUMERIC_FEATURES)
     n_features = F.lit(n_numeric + levels.n_slots).alias("n_features")

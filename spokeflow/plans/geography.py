@@ -20,7 +20,10 @@ def bounding_box(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def station_first_coords(spark: SparkSession, tables: str) -> DataFrame:
-    """List the stations that trips start from, with one position each."""
+    """List the stations that trips start from, with one position each.
+
+    A coordinate that the station list does not give is null.
+    """
     return stations.first_start_coordinates(explored(spark, tables))
 
 
@@ -42,11 +45,19 @@ def top_route_flows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cut_off_station_groups(spark: SparkSession, tables: str) -> DataFrame:
-    """Group the stations that regular traffic connects, to see which areas are cut off."""
+    """Group the stations that regular traffic connects, to see which areas are cut off.
+
+    One row per station. Traffic is regular from two rides and 1% of the quieter station's rides,
+    and ``group_id`` is the group's lowest station number.
+    """
     return traffic.station_groups(read_table(spark, tables, "rides"))
 
 
 def bike_home_groups(spark: SparkSession, tables: str) -> DataFrame:
-    """Test whether bikes stay in one area: each bike's home group and its share of trips there."""
+    """Test whether bikes stay in one area: each bike's home group and its share of trips there.
+
+    One row per bike. Its home is the group of ``cut_off_station_groups`` where it starts most
+    often.
+    """
     rides = read_table(spark, tables, "rides")
     return traffic.bike_homes(rides, traffic.station_groups(rides))

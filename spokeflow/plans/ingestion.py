@@ -15,17 +15,27 @@ from spokeflow.workspace import new_folder
 
 
 def scan_csv(spark: SparkSession, tables: str) -> DataFrame:
-    """Read the ride CSV files as text, matching each file's columns by header name."""
+    """Read the ride CSV files as text, matching each file's columns by header name.
+
+    One row per data line. Values are unquoted but not trimmed, and null if empty or absent.
+    """
     return csv_lines.text_rides(_csv_files(spark, tables).records).select(*LINE_KEY, *RIDE_COLUMNS)
 
 
 def csv_header_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Find files with a drifting header or ragged lines, which a read by position would garble."""
+    """Find files with a drifting header or ragged lines, which a read by position would garble.
+
+    One row per file. ``n_missing`` and ``n_extra`` compare its header with the nine usual names;
+    ``n_short`` and ``n_long`` count lines with fewer or more fields than its header.
+    """
     return csv_audit.audit_layouts(read_table(spark, tables, "ride_lines"))
 
 
 def infer_csv_types(spark: SparkSession, tables: str) -> DataFrame:
-    """Infer the analysis columns' types per file, to see where numbers would load as text."""
+    """Infer the analysis columns' types per file, to see where numbers would load as text.
+
+    One row per file and column, typed ``empty``, ``integer``, ``double`` or ``string``.
+    """
     return csv_audit.infer_types(_csv_files(spark, tables), ANALYSIS_COLUMNS)
 
 
@@ -37,14 +47,20 @@ def scan_sample_heads(spark: SparkSession, tables: str, rows_per_file: int = 300
 
 
 def union_by_name(spark: SparkSession, tables: str) -> DataFrame:
-    """Stack all CSV files into a table that keeps every column, and report how full each is."""
+    """Stack all CSV files into a table that keeps every column, and report how full each is.
+
+    One row per column that any header names. Lines of files without the column count as nulls.
+    """
     files = _csv_files(spark, tables)
     csv_lines.stack_by_name(files).write.parquet(new_folder(spark, "stacked-rides"))
     return csv_audit.column_fill(files)
 
 
 def stage_typed_rides(spark: SparkSession, tables: str) -> DataFrame:
-    """Stage the CSV files as a typed table by start year, and read it back."""
+    """Stage the CSV files as a typed table by start year, and read it back.
+
+    One row per data line; ``n_malformed`` counts the numbers and times that became null.
+    """
     return staged_rides(spark, _staged(spark, tables)).drop("start_year")
 
 
@@ -54,18 +70,28 @@ def malformed_ride_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def scan_zip_csv(spark: SparkSession, tables: str) -> DataFrame:
-    """Read trips as text straight out of the ZIP archives, each member by its own header."""
+    """Read trips as text straight out of the ZIP archives, each member by its own header.
+
+    One row per data line of every readable archive, so a member delivered twice comes twice.
+    """
     members = archives.unpack(read_table(spark, tables, "ride_archives")).members
     return csv_lines.text_rides(members.records).select(*archives.MEMBER_LINE_KEY, *RIDE_COLUMNS)
 
 
 def archive_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Check each download: whether it opens, what it holds, and what later ones replace."""
+    """Check each download: whether it opens, what it holds, and what later ones replace.
+
+    One row per archive with the status ``ok``, ``no_csv`` or ``unreadable``; the last has no
+    counts.
+    """
     return archives.audit(read_table(spark, tables, "ride_archives"))
 
 
 def land_archives(spark: SparkSession, tables: str) -> DataFrame:
-    """Expand the archives into a data folder beside the station list, and list the ride files."""
+    """Expand the archives into a data folder beside the station list, and list the ride files.
+
+    One row per landed file, with the archive it came from, its size and its SHA-256 digest.
+    """
     return _land(spark, tables, new_folder(spark, "data"))
 
 

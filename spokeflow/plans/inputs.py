@@ -1,14 +1,25 @@
 """The prepared views of a table folder that several groups of queries start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.ml.linear import Glm
 from spokeflow.ml.stages import save_model
 from spokeflow.operators import datasets
-from spokeflow.sources.tables import rides_and_stations
+from spokeflow.sources.data_folder import parse_once
+from spokeflow.sources.tables import read_table, rides_and_stations
 from spokeflow.workspace import new_folder
 
 
+def csv_rides_and_stations(
+    spark: SparkSession, tables: str, columns: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The given typed columns of the rides in the CSV files, and the stations."""
+    rides = parse_once(read_table(spark, tables, "ride_lines"), columns)
+    return rides, read_table(spark, tables, "stations")
+
+
 def explored(spark: SparkSession, tables: str) -> DataFrame:
     """All rides between open stations, with both stations and the derived columns."""
     return datasets.exploration_dataset(*rides_and_stations(spark, tables))

@@ -15,6 +15,7 @@ from spokeflow.ml.tuning import Regressor, search
 from spokeflow.operators.datasets import EXPLORATION_KEY, TRAINING_KEY, usable
 from spokeflow.operators.sampling import random_folds, train_rows
 from spokeflow.plans.inputs import (
+    csv_rides_and_stations,
     saved_linear_model,
     split_for_comparison,
     usable_for_comparison,
@@ -56,7 +57,10 @@ def boosted_leaf_budget(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def top_features(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
-    """Name the features that matter most to a forest fitted to all trips."""
+    """Name the features that matter most to a forest fitted to all trips.
+
+    ``importance`` is a feature's share of the squared error that the splits remove.
+    """
     forest = compare.SHALLOW_FOREST
     shares = feature_importances(forest.fit(usable_for_comparison(spark, tables)), forest.features)
     leading = sorted(shares, key=lambda name: (-shares[name], name))[:n]
@@ -65,7 +69,11 @@ def top_features(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
 
 
 def grid_search_cv(spark: SparkSession, tables: str, n_folds: int = 7) -> DataFrame:
-    """Choose the lasso penalty on folds given by the ride id, showing every fold's error."""
+    """Choose the lasso penalty on folds given by the ride id, showing every fold's error.
+
+    One row per penalty and non-empty fold. The strongest penalty wins a tie, and the winner is
+    refitted to all trips and saved.
+    """
     rows = usable_for_comparison(spark, tables).withColumn("fold", F.pmod("ride_id", n_folds))
     result = search(compare.FAMILIES["lasso"].candidates, rows, n_folds)
     save_model(spark, result.model, new_folder(spark, "lasso"))
@@ -89,9 +97,13 @@ def best_params(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def train_duration_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Run the main training job on the CSV files, and list the scores of both its searches."""
-    lines, stations = read_table(spark, tables, "ride_lines"), read_table(spark, tables, "stations")
-    return train.train(lines, stations, new_folder(spark, "duration-model")).scores(spark)
+    """Run the main training job on the CSV files, and list the scores of both its searches.
+
+    Search ``train`` sees 70% of the rides and its winner gets a ``holdout_rmse``; search ``full``
+    sees all, and its winner is saved.
+    """
+    rides, stations = csv_rides_and_stations(spark, tables, train.INPUT_COLUMNS)
+    return train.train(rides, stations, new_folder(spark, "duration-model")).scores(spark)
 
 
 def train_forest_model(spark: SparkSession, tables: str) -> DataFrame:
@@ -106,12 +118,19 @@ def gradient_boosting(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, tables: str) -> DataFrame:
-    """Tune five model families and compare their errors on one holdout."""
+    """Tune five model families and compare their errors on one holdout.
+
+    One row per family, with the chosen penalty or leaf limit as ``best_value``.
+    """
     return compare.compare(*rides_and_stations(spark, tables), new_folder(spark, "comparison"))
 
 
 def score_ride_starts(spark: SparkSession, tables: str) -> DataFrame:
-    """Save the linear model, load it again and predict the length of newly started trips."""
+    """Save the linear model, load it again and predict the length of newly started trips.
+
+    One row per distinct start. Its ``status`` is ``scored``, or else ``no_time``, ``no_station`` or
+    ``unseen_member_type``.
+    """
     starts, stations = (read_table(spark, tables, name) for name in ("ride_starts", "stations"))
     model_path = saved_linear_model(spark, tables)
     return score.score(model_path, starts, stations, new_folder(spark, "predictions"))

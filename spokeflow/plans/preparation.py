@@ -19,12 +19,19 @@ def preview_rides(spark: SparkSession, tables: str, n: int = 5) -> DataFrame:
 
 
 def training_dataset(spark: SparkSession, tables: str) -> DataFrame:
-    """Build the main model's input: cleaned rides with label, start position and cyclical time."""
+    """Build the main model's input: cleaned rides with label, start position and cyclical time.
+
+    One row per ride and row of its start station. Features are null where time or position is.
+    """
     return datasets.training_dataset(*rides_and_stations(spark, tables))
 
 
 def exploration_dataset(spark: SparkSession, tables: str) -> DataFrame:
-    """Build the wide table behind all exploration."""
+    """Build the wide table behind all exploration.
+
+    One row per ride and pair of matching station rows. Only rides at a retired station are left
+    out.
+    """
     own = ("duration", "start_ts", "start_station_id", "end_station_id", "member_type")
     calendar = ("weekday", "week", "month", "hour", "minute")
     return datasets.exploration_dataset(*rides_and_stations(spark, tables)).select(
@@ -41,7 +48,10 @@ def model_comparison_dataset(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Count the rows left after each cleaning and join step before training."""
+    """Count the rows left after each cleaning and join step before training.
+
+    ``n_change`` is positive only at the join, where a station listed twice repeats its rides.
+    """
     return quality.stage_counts(*rides_and_stations(spark, tables))
 
 

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeflow.jobs.train import TRAINING_COLUMNS
+from spokeflow.jobs import train
 from spokeflow.ml.linear import Glm
 from spokeflow.operators.datasets import training_rides, usable
-from spokeflow.plans.inputs import saved_linear_model
-from spokeflow.sources.data_folder import parse_once
+from spokeflow.plans.inputs import csv_rides_and_stations, saved_linear_model
 from spokeflow.sources.tables import read_table, stream_table
 from spokeflow.streaming.archives import current_rides, keep_ride_table
 from spokeflow.streaming.rides import keep_model_error, keep_monthly_stats, keep_training_table
@@ -46,10 +45,12 @@ def stream_score_ride_starts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_model_error(spark: SparkSession, tables: str) -> DataFrame:
-    """Track by month how a model of the CSV history does on arriving rides."""
-    stations, folder = read_table(spark, tables, "stations"), new_folder(spark, "model-error")
-    history = parse_once(read_table(spark, tables, "ride_lines"), TRAINING_COLUMNS)
+    """Track by month how a model of the CSV history does on arriving rides.
+
+    A rising error says that the model needs retraining. Member types it never saw are left out.
+    """
+    history, stations = csv_rides_and_stations(spark, tables, train.INPUT_COLUMNS)
     model = Glm().fit(usable(training_rides(history, stations)))
-    rides = stream_table(spark, tables, "rides")
+    rides, folder = stream_table(spark, tables, "rides"), new_folder(spark, "model-error")
     keep_model_error(rides, stations, model, folder).awaitTermination()
     return read_result(spark, folder)

@@ -27,8 +27,12 @@ def parse_once(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return store(typed_rides(split_files(lines).records).select(*columns), "rides")
 
 
-def as_tables(spark: SparkSession, folder: str, prefix: str = "") -> tuple[DataFrame, DataFrame]:
-    """Read a data folder as the typed ``rides`` and ``stations`` tables."""
+def as_tables(spark: SparkSession, folder: str, prefix: str = "") -> dict[str, DataFrame]:
+    """Read a data folder as the input tables that it holds, by name."""
     lines, stations = read_data_folder(spark, folder, prefix)
     rides = with_ride_id(parse_once(lines, [*LINE_KEY, *RIDE_COLUMNS]))
-    return rides.select("ride_id", *RIDE_COLUMNS), stations
+    return {
+        "rides": rides.select("ride_id", *RIDE_COLUMNS),
+        "stations": stations,
+        "ride_lines": lines,
+    }

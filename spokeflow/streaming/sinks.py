@@ -5,12 +5,17 @@ folder resumes where it stopped. ``every`` is a trigger interval such as ``"1 mi
 it, a job takes what has arrived and then ends.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # Each shuffle partition is a state store that commits a file per batch, and a summary needs few.
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _MAX_STATE_STORES = 8
+_SETTINGS_LOCK = Lock()
 
 
 def table_path(folder: str) -> str:
@@ -39,11 +44,17 @@ def keep_summary(summary: DataFrame, folder: str, every: str | None) -> Streamin
         batch.write.mode("overwrite").parquet(table_path(folder))
 
     writer = resumable(summary, folder, every).outputMode("complete").foreachBatch(rewrite)
-    # A stream copies the session's settings when it starts, and keeps this one for good.
-    settings = summary.sparkSession.conf
-    usual = settings.get(_SHUFFLE_PARTITIONS)
-    settings.set(_SHUFFLE_PARTITIONS, min(int(usual), _MAX_STATE_STORES))
-    try:
+    with _few_state_stores(summary.sparkSession):
         return writer.start()
-    finally:
-        settings.set(_SHUFFLE_PARTITIONS, usual)
+
+
+@contextmanager
+def _few_state_stores(spark: SparkSession) -> Iterator[None]:
+    """Lower the shuffle partitions while a stream starts, which is when it copies the settings."""
+    with _SETTINGS_LOCK:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), _MAX_STATE_STORES))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

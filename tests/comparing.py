@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.plans.catalog import all_queries, equivalent_sql
@@ -18,7 +19,6 @@ class Tables:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self._duckdb = connect(folder)
         self._results: dict[str, pa.Table] = {}
 
     def read(self, name: str) -> DataFrame:
@@ -26,7 +26,7 @@ class Tables:
 
     def raw(self, name: str) -> list[dict]:
         """An input table's rows, read without Spark."""
-        return self._duckdb.table(name).to_arrow_table().to_pylist()
+        return pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()
 
     def result(self, query: str) -> pa.Table:
         if query not in self._results:
@@ -38,7 +38,8 @@ class Tables:
 
     def sql(self, name: str) -> pa.Table:
         """What DuckDB makes of a query's SQL, or of one of the shared statements."""
-        return self._duckdb.sql(equivalent_sql(name)).to_arrow_table()
+        with connect(self.folder) as connection:
+            return connection.sql(equivalent_sql(name)).to_arrow_table()
 
     def sql_frame(self, name: str) -> pd.DataFrame:
         return by_key(self.sql(name).to_pandas())

@@ -10,14 +10,18 @@ from pyspark.ml import PipelineModel
 
 from spokeflow import cli
 from spokeflow.jobs import compare, explore, train, tune_trees
+from spokeflow.jobs.stage import staged_rides
 from spokeflow.ml.boosting import LeafwiseBoosting
 from spokeflow.ml.ensembles import Forest
+from spokeflow.ml.linear import Glm
 from spokeflow.ml.tuning import grid
 from spokeflow.operators.datasets import comparison_dataset, usable
 from spokeflow.operators.residuals import rmse
 from spokeflow.operators.sampling import holdout_rows
 from spokeflow.plans.catalog import all_queries
 from spokeflow.schemas import STATION_FIELDS
+from spokeflow.sources.csv_files import read_stations
+from spokeflow.streaming.starts import current_predictions
 from tests import brute_force, odd_tables
 from tests.comparing import Tables, assert_same_table, tuples
 from tests.odd_tables import HEADER, STATIONS, csv_line, zipped
@@ -98,6 +102,23 @@ def test_training_scores_mark_one_winner_per_search(town):
     assert list(scores.holdout_rmse.notna()) == list(scores.is_best & (scores.search == "train"))
 
 
+def test_a_saved_forest_scores_starts_in_batch_and_as_a_stream(spark, odd, tmp_path):
+    run("train-forest", name="forest", tables=odd.folder, save=tmp_path)
+    run("score", model=tmp_path / "forest", tables=odd.folder, out=tmp_path / "batch")
+    run("follow-starts", model=tmp_path / "forest", tables=odd.folder, out=tmp_path / "live")
+    in_batch = tuples(pq.read_table(tmp_path / "batch"))
+    assert tuples(current_predictions(spark, str(tmp_path / "live"))) == in_batch
+    assert len({status for _, status, _, _ in in_batch}) == 4
+
+
+def test_training_on_the_staged_table_needs_no_text(spark, data, tmp_path):
+    run("stage", data=data, out=tmp_path / "staged")
+    rides = staged_rides(spark, str(tmp_path / "staged"))
+    stations = read_stations(spark, str(data / "stations"))
+    result = train.train(rides, stations, str(tmp_path / "model"), [Glm()], n_folds=2)
+    assert result.n_rides == len(RIDES) and 0 < result.holdout_rmse < 0.6
+
+
 def test_holdout_labels_never_reach_a_tuned_forest(same_rides):
     rides, stations = same_rides.read("rides"), same_rides.read("stations")
     candidates = grid(Forest(n_trees=3, features_per_split="all"), max_depth=(0, 1))
