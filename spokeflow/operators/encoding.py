@@ -12,7 +12,7 @@ from spokeflow.operators.lookup import Lookup
 from spokeflow.operators.ordering import with_position
 
 # Up to this many levels are held in lists; more stay in a distributed table.
-MAX_LISTED_LEVELS = 2048
+MAX_LISTED_LEVELS = 4096
 
 
 class LevelOrder(Enum):

@@ -10,6 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
 from spokeflow.ml import solvers
+from spokeflow.ml.design import Batch
 from spokeflow.ml.features import COMPACT, NUMERIC_FEATURES
 from spokeflow.ml.linear import Glm, Lasso, Ridge
 from spokeflow.ml.stages import save_model
@@ -36,6 +37,17 @@ def wide_rows(tables) -> pd.DataFrame:
     return rows.dropna(subset=["start_ts", "start_lat", "start_lon"], ignore_index=True)
 
 
+def test_a_batch_multiplies_like_its_spelled_out_matrix():
+    draw = np.random.default_rng(1)
+    dense, label, row_weights = draw.normal(size=(50, 13)), draw.normal(size=50), draw.random(50)
+    slots = np.c_[draw.choice([-1, 13, 14], 50), draw.choice([-1, 15, 16, 17], 50)]
+    batch = Batch(18, dense, slots, label, fold=np.zeros(50))
+    matrix = np.c_[dense, (slots[:, :, None] == np.arange(13, 18)).any(axis=1), label]
+    expected = matrix.T * row_weights @ matrix
+    np.testing.assert_allclose(batch.cross_products(label, row_weights), expected, atol=1e-12)
+    np.testing.assert_allclose(batch.times(np.arange(18.0)), matrix[:, :18] @ np.arange(18.0))
+
+
 def test_gaussian_fit_is_ordinary_least_squares(tables):
     rows, fitted = tables.sql_frame("usable_rides"), tables.result_frame("glm_gaussian")
     expected = brute_force.least_squares_predictions(rows, rows)
