@@ -129,7 +129,7 @@ def unpack(archives: DataFrame) -> Unpacked:
     member = ("archive_id", "member_name", header_names("header").alias("header"))
     texts = blocks.where(F.isnotnull("first_line_no"))
     if is_narrow(blocks):
-        texts = spread(texts, "archive_id", "member_name", "first_line_no")
+        texts = spread(texts)
     records = (
         texts.select(*member, "first_line_no", F.split("text", "\n").alias("lines"))
         .select("*", F.posexplode("lines").alias("offset", "line"))

@@ -86,9 +86,9 @@ def shuffle_width(rows: DataFrame) -> int:
     return min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal rows over all cores by the hash of ``key``, which a retried task reproduces."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows over all cores in turn, so that equal rows part as well."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def concurrently[T](
