@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow.ml.scoring import PREDICTIONS_SCHEMA, score_starts
+from spokeflow.operators.lookup import Lookup
 from spokeflow.sources.tables import read_or_empty
 from spokeflow.streaming.sinks import resumable, table_path
 
@@ -28,14 +29,16 @@ def upsert(
     """Add the predictions that the table lacks; a start delivered again already has its row.
 
     A repeat may come at any time, so no watermark could bound a deduplicating state store. The
-    table itself is the memory instead, read only in the batch's range of ids. Each batch has its
-    own partition, which a replay overwrites.
+    table itself is the memory instead: a batch that can be broadcast meets a scan of its id range,
+    with no shuffle. Each batch has its own partition, which a replay overwrites.
     """
-    lowest, highest = starts.agg(F.min("start_id"), F.max("start_id")).first()
+    arrived = Lookup(starts.distinct(), ["start_id"])
+    lowest, highest = arrived.table.agg(F.min("start_id"), F.max("start_id")).first()
     known = _table(starts.sparkSession, folder).where(
         (F.col("batch") < batch_id) & F.col("start_id").between(lowest, highest)
     )
-    new = starts.join(known, "start_id", "left_anti").distinct()
+    repeats = arrived.attach(known.select("start_id"), "left_semi")
+    new = arrived.table.join(repeats, "start_id", "left_anti")
     predictions = score_starts(model, new, stations)
     predictions.write.mode("overwrite").parquet(f"{table_path(folder)}/batch={batch_id}")
 

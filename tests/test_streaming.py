@@ -76,6 +76,23 @@ def test_late_rides_count_in_their_own_month(spark, odd, deliver):
     assert_same_table(read_result(spark, job).toArrow(), odd.sql("stream_monthly_ride_stats"))
 
 
+def test_a_running_job_takes_new_files_and_leaves_the_session_alone(spark, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", "50")
+    source, job = tmp_path / "rides.parquet", str(tmp_path / "job")
+    source.mkdir()
+    query = keep_monthly_stats(stream_table(spark, str(tmp_path), "rides"), job, every="1 second")
+    try:
+        for number in (1, 2):
+            arrival = odd_tables.as_arrow("rides", [odd_tables.ride(number)])
+            pq.write_table(arrival, tmp_path / "new")
+            (tmp_path / "new").rename(source / f"{number}.parquet")
+            query.processAllAvailable()
+            assert [row.n_rides for row in read_result(spark, job).collect()] == [number]
+    finally:
+        query.stop()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+
+
 def test_streamed_predictions_equal_the_batch(town):
     assert_same_table(town.result("stream_score_ride_starts"), town.result("score_ride_starts"))
 
