@@ -12,7 +12,7 @@ classifier to each shard and the toxic examples, and Spark averages their weight
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,34 +28,64 @@ from spokeflow.workspace import store
 # A word also counts by its first bytes, which its inflected forms share.
 _STEM_BYTES = 4
 
+# A longer text is judged by its cues per this many terms, so that chance hits do not add up.
+_PAGE_TERMS = 400
+_SAMPLE = "cues array<int>, scale double"
+
 # A term is a cue if at least so many examples have it, and so many more than the corpus would
 # lead one to expect that the log-likelihood ratio reaches this value.
 _MIN_EXAMPLES, _MIN_EVIDENCE = 2, 4.0
 
 # Adam's settings, and the pull of each weight towards zero.
-_N_STEPS, _STEP_SIZE, _MOMENTUM, _SMOOTHING = 400, 0.1, 0.9, 0.99
+_N_STEPS, _STEP_SIZE, _MOMENTUM, _SMOOTHING = 300, 0.15, 0.9, 0.99
 _SPARSITY = 1e-5
 
 
+class Sample(NamedTuple):
+    """Documents as the model sees them: each occurrence of a cue, and what one counts for."""
+
+    cues: Ragged
+    scales: np.ndarray
+
+    @classmethod
+    def of_texts(cls, known: pd.Index, texts: pa.StringArray) -> "Sample":
+        terms = _terms(texts)
+        return cls(_among(known, terms), _PAGE_TERMS / np.maximum(terms.sizes, _PAGE_TERMS))
+
+    @classmethod
+    def from_arrow(cls, rows: pa.Table) -> "Sample":
+        return cls(Ragged.from_arrow(rows["cues"]), rows["scale"].to_numpy())
+
+    def to_arrow(self) -> pa.Array:
+        return pa.StructArray.from_arrays([self.cues.to_arrow(), self.scales], ["cues", "scale"])
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """``weights`` are those of the cues, followed by the bias."""
+        totals = np.bincount(self.cues.owners(), weights[self.cues.values], len(self.scales))
+        return np.exp(-np.logaddexp(0, -(totals * self.scales + weights[-1])))
+
+    def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean of the ``scores`` and its gradient."""
+        scores = self.scores(weights)
+        slopes = scores * (1 - scores) / len(scores)
+        by_occurrence = np.repeat(slopes * self.scales, self.cues.sizes)
+        of_cues = np.bincount(self.cues.values, by_occurrence, len(weights) - 1)
+        return scores.mean(), np.r_[of_cues, slopes.sum()]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model of which cues, hashed words and stems, occur in a text."""
+    """A logistic model of how often cues, hashed words and stems, occur in a text."""
 
     cues: pd.Index
     weights: np.ndarray
-    bias: float
 
     def score(self, text: Column | str = "text") -> Column:
-        """From 0 to 1, higher for toxic. Null, empty and other texts without cues score lowest.
-
-        No weight is negative, so abuse cannot be hidden by padding it with harmless text.
-        """
+        """From 0 to 1, higher for toxic. Null, empty and other texts without cues score lowest."""
         return per_text(self._scores, text, "double")
 
     def _scores(self, texts: pa.StringArray) -> pa.Array:
-        present = _terms_among(self.cues, texts)
-        margins = np.bincount(present.owners(), self.weights[present.values], len(texts))
-        return pa.array(_sigmoid(margins + self.bias))
+        return pa.array(Sample.of_texts(self.cues, texts).scores(self.weights))
 
 
 def fit_toxicity(
@@ -82,55 +112,36 @@ def fit_toxicity(
     n_docs = docs.count()
     cues = _choose_cues(examples, docs, n_docs, max_terms, max_cues)
     if cues.empty or prior in (0, 1):
-        return ToxicityModel(cues, np.zeros(len(cues)), _logit(prior))
+        return ToxicityModel(cues, _undecided(len(cues), prior))
 
-    present = per_text(lambda texts: _terms_among(cues, texts).to_arrow(), "text", "array<int>")
-    fetched = examples.select("doc_id", present.alias("cues")).toArrow().sort_by("doc_id")
-    toxic = Ragged.from_arrow(fetched["cues"])
+    sample = per_text(lambda texts: Sample.of_texts(cues, texts).to_arrow(), "text", _SAMPLE)
+    fetched = examples.select("doc_id", sample.alias("own")).select("doc_id", "own.*").toArrow()
+    toxic = Sample.from_arrow(fetched.sort_by("doc_id"))
 
-    def fit_shard(patterns: pa.Table) -> pa.Table:
-        unlabelled, counts = Ragged.from_arrow(patterns["cues"]), patterns["count"].to_numpy()
-        weights = minimise_risk(toxic, unlabelled, counts, prior, len(cues))
+    def fit_shard(rows: pa.Table) -> pa.Table:
+        weights = minimise_risk(toxic, Sample.from_arrow(rows), prior, len(cues))
         return pa.table({"place": np.arange(len(weights)), "weight": weights})
 
-    # Rows are dealt in turn, so that each shard mirrors the corpus however often a row repeats.
-    shard = F.monotonically_increasing_id() % math.ceil(n_docs / shard_rows)
-    fitted = (
-        docs.select(shard.alias("shard"), present.alias("cues"))
-        .groupBy("shard", "cues")
-        .count()
-        .groupBy("shard")
-        .applyInArrow(fit_shard, "place bigint, weight double")
-    )
+    # Dealt by their place, rows make even shards however often an id or a text repeats.
+    shard = F.pmod(F.xxhash64(F.monotonically_increasing_id()), math.ceil(n_docs / shard_rows))
+    dealt = docs.select(shard.alias("shard"), sample.alias("own")).select("shard", "own.*")
+    shards = store(dealt, "toxicity-cues").groupBy("shard")
+    fitted = shards.applyInArrow(fit_shard, "place bigint, weight double")
     averaged = fitted.groupBy("place").agg(F.avg("weight").alias("weight")).toArrow()
-    weights = averaged.sort_by("place")["weight"].to_numpy()
-    return ToxicityModel(cues, weights[:-1], float(weights[-1]))
-
+    return ToxicityModel(cues, averaged.sort_by("place")["weight"].to_numpy())
 
-def minimise_risk(
-    toxic: Ragged, unlabelled: Ragged, counts: np.ndarray, prior: float, n_cues: int
-) -> np.ndarray:
-    """Fit cue weights, followed by a bias, to the non-negative risk under the sigmoid loss.
-
-    Rows list their cues; ``counts`` says how many documents each unlabelled row stands for.
-    """
-    samples = [
-        (toxic.owners(), toxic.values, np.full(toxic.n_rows, prior / toxic.n_rows)),
-        (unlabelled.owners(), unlabelled.values, counts / counts.sum()),
-    ]
-    weights = np.r_[np.zeros(n_cues), _logit(prior)]
-
-    def flagged(row: np.ndarray, cue: np.ndarray, shares: np.ndarray) -> tuple[float, np.ndarray]:
-        """The share of the corpus that is in this sample and scored as toxic, and its gradient."""
-        scores = _sigmoid(np.bincount(row, weights[cue], len(shares)) + weights[-1])
-        slopes = shares * scores * (1 - scores)
-        return shares @ scores, np.r_[np.bincount(cue, slopes[row], n_cues), slopes.sum()]
 
+def minimise_risk(toxic: Sample, unlabelled: Sample, prior: float, n_cues: int) -> np.ndarray:
+    """Fit cue weights, none negative, and a bias to the non-negative risk with sigmoid loss."""
+    weights = _undecided(n_cues, prior)
     velocity, scale = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(_N_STEPS):
-        (of_toxic, toxic_slope), (of_all, all_slope) = (flagged(*sample) for sample in samples)
+        of_toxic, toxic_slope = toxic.mean_score(weights)
+        of_all, all_slope = unlabelled.mean_score(weights)
         # The risk is the toxic share missed, plus the clean share flagged unless that is negative.
-        gradient = -toxic_slope + (all_slope - toxic_slope) * (of_all > of_toxic)
+        gradient = -prior * toxic_slope
+        if of_all - prior * of_toxic > 0:
+            gradient += all_slope - prior * toxic_slope
         gradient[:-1] += _SPARSITY
         velocity += (1 - _MOMENTUM) * (gradient - velocity)
         scale += (1 - _SMOOTHING) * (gradient**2 - scale)
@@ -142,7 +153,7 @@ def minimise_risk(
 def _choose_cues(
     examples: DataFrame, docs: DataFrame, n_docs: int, max_terms: int, max_cues: int
 ) -> pd.Index:
-    own_terms = per_text(lambda texts: _terms(texts).to_arrow(), "text", "array<bigint>")
+    own_terms = per_text(lambda texts: _terms(texts).distinct().to_arrow(), "text", "array<bigint>")
     common = (
         examples.select(F.explode(own_terms).alias("term"))
         .groupBy("term")
@@ -168,7 +179,7 @@ def _document_counts(docs: DataFrame, terms: pd.Index) -> np.ndarray:
         counts = np.zeros(len(terms), np.int64)
         for batch in batches:
             for texts in text_slices(batch["text"]):
-                np.add.at(counts, _terms_among(terms, texts).values, 1)
+                np.add.at(counts, _among(terms, _terms(texts).distinct()).values, 1)
         places = np.flatnonzero(counts)
         yield pa.record_batch({"place": places, "n": counts[places]})
 
@@ -179,24 +190,20 @@ def _document_counts(docs: DataFrame, terms: pd.Index) -> np.ndarray:
 
 
 def _terms(texts: pa.StringArray) -> Ragged:
-    """Each text's distinct words and stems."""
+    """Each word of each text, followed by its stem."""
     words = folded_words(texts)
     stems = words._replace(lengths=np.minimum(words.lengths, _STEM_BYTES))
     both = np.column_stack([words.hashes().values, ~stems.hashes().values])
-    return Ragged(both.ravel().view(np.int64), 2 * words.offsets).distinct()
+    return Ragged(both.ravel().view(np.int64), 2 * words.offsets)
 
 
-def _terms_among(known: pd.Index, texts: pa.StringArray) -> Ragged:
-    """The places in ``known`` of each text's terms."""
-    terms = _terms(texts)
+def _among(known: pd.Index, terms: Ragged) -> Ragged:
+    """The places in ``known`` of the terms that are there."""
     places = known.get_indexer(terms.values).astype(np.int32)
     return Ragged(places, terms.offsets).where(places >= 0)
 
 
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margins))
-
-
-def _logit(share: float) -> float:
+def _undecided(n_cues: int, prior: float) -> np.ndarray:
+    """The weights by which every text scores ``prior``."""
     with np.errstate(divide="ignore"):
-        return float(np.log(share) - np.log1p(-share))
+        return np.r_[np.zeros(n_cues), np.log(prior) - np.log1p(-prior)]
