@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +47,8 @@ class Overlap:
     A window has as many shingles of ``shingle_words`` words as the item. It matches if its
     fingerprint is within ``radius`` bits of the item's and their weighted Jaccard similarity is
     ``min_similarity`` or more. The default radius is exceeded by about one in a thousand windows
-    right at 0.8, and by no verbatim copy. Wording that many items share weighs less.
+    right at 0.8, and by no verbatim copy. An item's shingle that ``n`` items have weighs
+    ``1 / (1 + ln n)``, so shared instructions count for little; all others weigh 1.
 
     Up to about ``index_bytes`` of item text are indexed at once. A larger benchmark is taken in
     several shares, each of which costs a pass over the documents.
@@ -58,6 +60,9 @@ class Overlap:
     n_blocks: int = 5
     index_bytes: int = 8 * 1024**2
 
+    def shingles(self, texts: pa.StringArray) -> Ragged:
+        return shingles(folded_words(texts).hashes(), self.shingle_words)
+
 
 def find_benchmark_items(
     docs: DataFrame, items: DataFrame, overlap: Overlap = Overlap()
@@ -116,10 +121,10 @@ class HammingIndex:
 class _ItemIndex:
     """A bounded share of the benchmark, ready to be sought in any text."""
 
-    def __init__(self, items: pa.Table, overlap: Overlap):
+    def __init__(self, items: pa.Table, discounted: pd.Series, overlap: Overlap):
         self._overlap, self._ids = overlap, items["item_id"].to_pylist()
-        in_order = self._shingles(items["text"].cast(pa.string()).combine_chunks())
-        self._items = Passages(in_order.distinct(), in_order.sizes, by_rarity=True)
+        in_order = overlap.shingles(items["text"].cast(pa.string()).combine_chunks())
+        self._items = Passages(in_order.distinct(), in_order.sizes, discounted)
         fingerprints = self._fingerprints(self._items.sets)
         self._hamming = HammingIndex(fingerprints, in_order.sizes, overlap.radius, overlap.n_blocks)
 
@@ -127,7 +132,7 @@ class _ItemIndex:
         return per_text(self._matches, text, pa.list_(_MATCH))
 
     def _matches(self, texts: pa.StringArray) -> pa.Array:
-        in_order, best = self._shingles(texts), [{} for _ in range(len(texts))]
+        in_order, best = self._overlap.shingles(texts), [{} for _ in range(len(texts))]
         n_shingles = in_order.sizes
         for windows in self._items.windows(in_order, self._overlap.min_similarity, False):
             close = self._hamming.within_radius(self._fingerprints(windows.sets), windows.size)
@@ -142,9 +147,6 @@ class _ItemIndex:
                     best[text][item_id] = match
         return pa.array([list(by_item.values()) for by_item in best], pa.list_(_MATCH))
 
-    def _shingles(self, texts: pa.StringArray) -> Ragged:
-        return shingles(folded_words(texts).hashes(), self._overlap.shingle_words)
-
     def _fingerprints(self, sets: Ragged) -> np.ndarray:
         """Set each bit that is set in more than half of a set's shingle hashes, by weight."""
         fingerprints, filled = np.zeros(sets.n_rows, np.uint64), np.flatnonzero(sets.sizes)
@@ -156,11 +158,10 @@ class _ItemIndex:
             fingerprints[filled[run]] = np.packbits(majorities).view(np.uint64)
         return fingerprints
 
-    def _similarity(self, one: np.ndarray, other: np.ndarray) -> float:
-        both = np.sort(np.concatenate([one, other]))
-        weights = self._items.weights(both)
-        shared = weights[1:][both[1:] == both[:-1]].sum()
-        return round(shared / (weights.sum() - shared), 12)
+    def _similarity(self, window: np.ndarray, item: np.ndarray) -> float:
+        is_shared = window.take(np.searchsorted(window, item), mode="clip") == item
+        weights = self._items.weights(item)
+        return weights[is_shared].sum() / (weights.sum() + (len(window) - is_shared.sum()))
 
 
 def _indexes(items: DataFrame, overlap: Overlap) -> Iterator[_ItemIndex]:
@@ -169,6 +170,18 @@ def _indexes(items: DataFrame, overlap: Overlap) -> Iterator[_ItemIndex]:
     distinct = store(texts.where(F.col("text").isNotNull()).distinct(), "benchmark")
     (n_bytes,) = distinct.agg(F.zeroifnull(F.sum(F.octet_length("text") + _ITEM_BYTES))).first()
     n_shares = max(math.ceil(n_bytes / overlap.index_bytes), 1)
-    for share in range(n_shares):
-        is_own = F.pmod(F.xxhash64(F.coalesce("item_id", F.xxhash64("text"))), n_shares) == share
-        yield _ItemIndex(distinct.where(is_own).toArrow(), overlap)
+    share = F.pmod(F.xxhash64(F.coalesce("item_id", F.xxhash64("text"))), n_shares)
+
+    def sets(texts: pa.StringArray) -> pa.Array:
+        values, offsets = overlap.shingles(texts).distinct()
+        return Ragged(values.view(np.int64), offsets).to_arrow()
+
+    own = F.explode(per_text(sets, "text", "array<bigint>")).alias("shingle")
+    by_shingle = distinct.select(share.alias("share"), own).groupBy("shingle")
+    counted = by_shingle.agg(F.count("*").alias("n"), F.collect_set("share").alias("shares"))
+    common = store(counted.where(F.col("n") > 1), "common-shingles")
+    for number in range(n_shares):
+        fetched = common.where(F.array_contains("shares", number)).drop("shares").toArrow()
+        weights = 1 / (1 + np.log(fetched["n"].to_numpy()))
+        discounted = pd.Series(weights, fetched["shingle"].to_numpy().view(np.uint64))
+        yield _ItemIndex(distinct.where(share == number).toArrow(), discounted, overlap)

@@ -63,7 +63,7 @@ class LicenseIndex:
         n_shared = min_containment * sets.sizes
         floor = (n_shared / (window_sizes + sets.sizes - n_shared)).min(initial=1)
         self.n_bands = bands_needed(floor, _ROWS_PER_BAND, miss_probability)
-        self._passages = Passages(sets, window_sizes, by_rarity=False)
+        self._passages = Passages(sets, window_sizes)
         self._postings = Postings(self._band_keys(sets, window_sizes))
 
     def notices(self, text: Column | str = "text") -> Column:

@@ -27,15 +27,17 @@ class Windows(NamedTuple):
 class Passages:
     """The shingle sets of some passages, each sought in windows of its own size.
 
-    With ``by_rarity`` a shingle weighs less the more passages have it; otherwise all weigh 1.
+    Shingles weigh 1, except those of the passages that ``discounted`` gives a weight.
     """
 
-    def __init__(self, sets: Ragged, window_sizes: np.ndarray, by_rarity: bool):
+    def __init__(self, sets: Ragged, window_sizes: np.ndarray, discounted: pd.Series | None = None):
         self.sets, self.window_sizes = sets, window_sizes
         known, places, counts = np.unique(sets.values, return_inverse=True, return_counts=True)
         self._known = pd.Index(known)
         # The last weight is that of all shingles that no passage has.
-        self._weights = 1 / (1 + by_rarity * np.log(np.r_[counts, 1]))
+        self._weights = np.ones(len(known) + 1)
+        if discounted is not None:
+            self._weights[np.searchsorted(known, discounted.index)] = discounted
 
         self._sizes, size_of_passage = np.unique(window_sizes, return_inverse=True)
         by_shingle = size_of_passage[sets.owners()][np.argsort(places)]
