@@ -14,6 +14,7 @@ _PRESUMED_ACCURACY, _PRESUMED_COUNT = 0.85, 10.0
 # No labeler is ever perverse or infallible, and no kind's prior can outvote a reliable labeler.
 _ACCURACY_LIMITS, _PRIOR_LIMITS = (0.6, 0.99), (0.25, 0.75)
 
+_MAX_KIND_WEIGHT = 200
 _MAX_STEPS, _CONVERGED = 500, 1e-10
 
 
@@ -72,8 +73,10 @@ def train_classifier(patterns: Patterns, model: LabelModel) -> np.ndarray:
     heard = np.vstack([np.ones(votes.shape[1]), 1 - np.eye(votes.shape[1])])
     features = np.vstack([np.c_[kinds, votes * labelers, traits] for labelers in heard])
     labels = np.tile(model.posterior(patterns), len(heard))
-    # A pattern that boilerplate repeats a million times must not drown all others.
-    importance = np.tile(np.log1p(counts) * votes.any(axis=1), len(heard)) / len(heard)
+    # A kind with millions of candidates must not drown the others.
+    voted = counts * votes.any(axis=1)
+    balanced = voted / np.maximum(kinds @ (voted @ kinds) / _MAX_KIND_WEIGHT, 1)
+    importance = np.tile(balanced, len(heard)) / len(heard)
 
     start = np.r_[model.log_odds(), np.zeros(traits.shape[1])]
     # The curvature never exceeds this matrix, so every step lowers the loss (Böhning, 1992).
