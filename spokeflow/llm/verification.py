@@ -35,6 +35,11 @@ class Likeness:
     miss_probability: float = 1e-6
     hashes_per_batch: int = 64
 
+    def __post_init__(self) -> None:
+        # Below one half, bands of eight hashes would have to number in the thousands.
+        if not 50 <= self.percent <= 100:
+            raise ValueError(f"the similarity must be 50 to 100 percent, not {self.percent}")
+
     @cached_property
     def n_bands(self) -> int:
         return bands_needed(self.percent / 100, _ROWS_PER_BAND, self.miss_probability)
