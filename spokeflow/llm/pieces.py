@@ -1,56 +1,95 @@
 """Turning documents into token ids, cut where they would not fit a training sequence."""
 
+from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain
+from functools import cached_property, partial
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
-from spokeflow.llm.ragged import Ragged, ranges, runs_within
-from spokeflow.llm.texts import distinct_chunks, per_text
+from spokeflow.llm.chunks import ChunkMemory, distinct_chunks
+from spokeflow.llm.ragged import Ragged, ranges
+from spokeflow.llm.texts import per_text
 
 ID_BYTES = 4
 
-# The more text is taken at once, the more often a word's ids are reused.
-_SLICE_BYTES = 32 * 1024**2
+_SLICE_BYTES = 4 * 1024**2
 
-# The tokenizer's own results are heavy, and it is fastest if few are alive at a time.
-_CHUNK_BYTES_AT_ONCE = 1024
+# Punctuation that occurs neither in contractions nor in the names of special tokens.
+_MARKS = b'!"#$%&()*,.:;?'
+_LOWER_ON_ONE_LINE = bytes.maketrans(b"\n", b" ").lower()
+
+Chunking = Callable[[pa.StringArray], tuple[pa.StringArray, Ragged]]
+
+
+def whole_texts(texts: pa.StringArray) -> tuple[pa.StringArray, Ragged]:
+    """Suits every tokenizer."""
+    return distinct_chunks(texts, b"")
+
+
+def cased_words(texts: pa.StringArray) -> tuple[pa.StringArray, Ragged]:
+    """Suits a tokenizer that splits before white space and puts nothing in front of a text."""
+    return distinct_chunks(texts, b" \n")
+
+
+def uncased_words(texts: pa.StringArray) -> tuple[pa.StringArray, Ragged]:
+    """Suits a tokenizer that lowers case, drops white space and splits off punctuation."""
+    data, bounds = Ragged.from_binary(texts)
+    folded = np.frombuffer(data.tobytes().translate(_LOWER_ON_ONE_LINE), np.uint8)
+    as_text = Ragged(folded, bounds).to_binary().view(pa.string())
+    chunks, numbered = distinct_chunks(as_text, b" ", _MARKS)
+    return pc.ascii_ltrim(chunks, " "), numbered
 
 
 @dataclass(frozen=True)
 class Encoder:
     """A document is its ids by ``tokenizer``, without added special tokens, and then ``end_id``.
 
-    With ``by_word`` each distinct word of a batch is encoded once, together with the white space
-    before it. That gives the same ids several times faster, provided that no token reaches from a
-    word into the white space after it and that nothing is put in front of a text. Turn it off for
-    any other tokenizer.
+    A task encodes each distinct chunk once. The finest ``chunking`` that suits the tokenizer gives
+    the same ids as whole texts do, several times faster.
     """
 
     tokenizer: Tokenizer
     end_id: int
-    by_word: bool = True
+    chunking: Chunking = whole_texts
 
     def encode(self, texts: pa.StringArray) -> Ragged:
-        chunks, numbered = distinct_chunks(texts, b" \t\n\r" if self.by_word else b"")
-        runs = runs_within(Ragged.from_binary(chunks).sizes, _CHUNK_BYTES_AT_ONCE)
-        encoded = (self._ids(chunks[run].to_pylist()) for run in runs)
-        lists = [pa.array(ids, pa.list_(pa.uint32())) for ids in chain(encoded, [[[self.end_id]]])]
-        # The end mark is one more chunk, which every text gets after its own.
-        ended = np.insert(numbered.values, numbered.offsets[1:], len(chunks))
-        in_order = pa.concat_arrays(lists).take(ended)
-        text_starts = numbered.offsets + np.arange(len(texts) + 1)
-        bounds = in_order.offsets.to_numpy()[text_starts].astype(np.int64)
-        return Ragged(in_order.values.to_numpy(), bounds)
-
-    def _ids(self, chunks: list[str]) -> list[list[int]]:
-        encodings = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+        chunks, numbered = self.chunking(texts)
+        encoded = pa.array(self._memory.results(chunks), pa.binary()).take(numbered.values)
+        ids, chunk_starts = Ragged.from_binary(encoded, np.uint32)
+        bounds = chunk_starts[numbered.offsets]
+        return Ragged.of_sizes(np.insert(ids, bounds[1:], self.end_id), np.diff(bounds) + 1)
+
+    @cached_property
+    def _memory(self) -> ChunkMemory[bytes]:
+        return ChunkMemory(self._packed_ids)
+
+    @cached_property
+    def _bare_model(self) -> Model | None:
+        """The tokenizer's model, if a word of a to z reaches it unchanged."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        word, added = ascii_lowercase, self.tokenizer.get_added_tokens_decoder().values()
+        is_unchanged = (
+            (normalizer is None or normalizer.normalize_str(word) == word)
+            and (splitter is None or splitter.pre_tokenize_str(word) == [(word, (0, len(word)))])
+            and not any(token.content.isalpha() for token in added)
+        )
+        return self.tokenizer.model if is_unchanged else None
+
+    def _packed_ids(self, chunk: str) -> bytes:
+        # The steps before the model take two thirds of the time, even where they change nothing.
+        if chunk and self._bare_model is not None and not chunk.lstrip(ascii_lowercase):
+            ids = [token.id for token in self._bare_model.tokenize(chunk)]
+        else:
+            ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
 
 def token_pieces(docs: DataFrame, encoder: Encoder, max_length: int) -> DataFrame:

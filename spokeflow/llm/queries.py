@@ -12,7 +12,7 @@ from spokeflow.llm.examples import is_held_out, training_labels
 from spokeflow.llm.licenses import find_licenses
 from spokeflow.llm.near_duplicates import near_duplicate_groups
 from spokeflow.llm.packing import pack
-from spokeflow.llm.pieces import Encoder, token_pieces
+from spokeflow.llm.pieces import Encoder, token_pieces, uncased_words
 from spokeflow.llm.pii import find_pii, fit_pii
 from spokeflow.llm.quality import fit_quality
 from spokeflow.llm.tables import read_corpus_table
@@ -127,7 +127,8 @@ def similar_vectors(spark: SparkSession, tables: str) -> DataFrame:
 
 def training_encoder() -> Encoder:
     """The tokenizer and the end mark with which sequences are built."""
-    return Encoder(Tokenizer.from_file(_tokenizer_file("word_bpe_49k.json")), end_id=1)
+    tokenizer = Tokenizer.from_file(_tokenizer_file("word_bpe_49k.json"))
+    return Encoder(tokenizer, end_id=1, chunking=uncased_words)
 
 
 def _tokenizer_file(name: str) -> str:

@@ -116,28 +116,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def distinct_chunks(texts: pa.StringArray, blanks: bytes) -> tuple[pa.StringArray, Ragged]:
-    """Cut texts between a word and one of the ``blanks``, and number the distinct chunks.
-
-    Returns the chunks, and each text as chunk numbers; joined, they give back the text. Words
-    repeat so much that a tokenizer has several times less to do on the distinct chunks.
-    """
-    data, bounds = Ragged.from_binary(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    for blank in blanks:
-        is_cut[:-1] |= data == blank
-    # Printable ASCII and the two-byte characters from U+00C0 on are certainly not white space.
-    follows_word = np.zeros_like(is_cut)
-    follows_word[1:] = (data > _SPACE) & (data < 0x7F)
-    follows_word[2:] |= (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
-    is_cut &= follows_word
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    numbered = chunks.dictionary_encode()
-    return numbered.dictionary, Ragged(numbered.indices.to_numpy(), np.searchsorted(cuts, bounds))
-
-
 def _words(texts: pa.StringArray, translation: bytes) -> Words:
     raw, bounds = Ragged.from_binary(pc.binary_join_element_wise("", texts, " "))
     data = np.frombuffer(raw.tobytes().translate(translation) + b" " * 8, np.uint8)

@@ -15,8 +15,9 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 
+from spokeflow.llm.chunks import ChunkMemory, distinct_chunks
 from spokeflow.llm.ragged import Ragged
-from spokeflow.llm.texts import distinct_chunks, per_text
+from spokeflow.llm.texts import per_text
 
 # How much less than the worst piece an unknown character scores.
 _UNKNOWN_PENALTY = 10.0
@@ -24,8 +25,7 @@ _UNKNOWN_PENALTY = 10.0
 # SentencePiece's stand-in for a space.
 _SPACE_MARK = "▁"
 
-# The more text is taken at once, the more often a word's count is reused.
-_SLICE_BYTES = 16 * 1024**2
+_SLICE_BYTES = 4 * 1024**2
 
 
 class UnigramCounter:
@@ -105,10 +105,14 @@ class UnigramCounter:
         automaton.make_automaton()
         return automaton
 
+    @cached_property
+    def _memory(self) -> ChunkMemory[int]:
+        return ChunkMemory(self.count)
+
     def _counts(self, texts: pa.StringArray) -> pa.Array:
         normalized = pa.array((self._normalize(text.as_py()) for text in texts), pa.string())
         chunks, numbered = distinct_chunks(normalized, b" " if self._by_word else b"")
-        counts = np.fromiter(map(self.count, chunks.to_numpy(zero_copy_only=False)), np.int64)
+        counts = np.array(self._memory.results(chunks), np.int64)
         return pa.array(Ragged(counts[numbered.values], numbered.offsets).sums())
 
 
