@@ -17,6 +17,7 @@ from spokeflow.llm.pii import fit_pii, mask_pii
 from spokeflow.llm.quality import fit_quality
 from spokeflow.llm.queries import GOOD_FROM, SEQUENCE_LENGTH, training_encoder
 from spokeflow.llm.tables import read_corpus_table
+from spokeflow.llm.verification import Likeness
 from spokeflow.workspace import store
 
 
@@ -27,8 +28,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once."""
-    return drop_near_duplicates(docs)
+    """Keep the document with the smallest id of each group that shares 80% of its shingles."""
+    return drop_near_duplicates(docs, Likeness(percent=80))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -58,7 +58,8 @@ def test_no_link_is_lost_when_groups_outgrow_their_blocks(frame, as_if_large):
 
 def test_odd_texts_and_the_exact_threshold(cluttered):
     own, long = words(4, 24), prose(5, 200_000)
-    texts = [None, None, "", " \t\n", "a b", "A\vB ", "a b c", "b a", "é", "É", "x " * 5, "x " * 50]
+    texts = [None, None, "", " \t\n", "a b", "A\vB ", "a b c", "b a", "é", "É"]
+    texts += ["x " * 5, "x " * 50]
     texts += [" ".join(own), " ".join(own[:21]), " ".join(own[4:]), long, edited(long, 100, 0)]
     rows = dict(enumerate(texts, start=-5))
     assert tuples(near_duplicate_groups(cluttered(rows.items()))) == by_all_pairs(rows)

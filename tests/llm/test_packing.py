@@ -85,8 +85,9 @@ def test_query_packs_every_token_into_nearly_the_fewest(spark, corpus, corpus_te
 
 
 def test_odd_rows_survive_the_round_trip_through_many_shards(cluttered, encoder, as_if_large):
-    rows = [(1, None), (2, ""), (None, "a b"), (3, "a " * 63), (4, "a " * 64), (5, prose(1, 20_000))]
-    rows += [(6, "the same")] * 300 + [(n, prose(n, n % 17)) for n in range(10, 200)]
+    rows = [(1, None), (2, ""), (None, "a b"), (3, "a " * 63), (4, "a " * 64)]
+    rows += [(5, prose(1, 20_000))] + [(6, "the same")] * 300
+    rows += [(n, prose(n, n % 17)) for n in range(10, 200)]
     packed = pack(token_pieces(cluttered(rows), encoder, 64), 64, shard_pieces=200)
     placed = packed.toPandas()
     assert_gapless(placed, 64)

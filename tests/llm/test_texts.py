@@ -15,7 +15,8 @@ from spokeflow.llm.minhash import bands_needed, min_hashes
 from spokeflow.llm.ragged import Ragged
 from spokeflow.llm.texts import folded_words, per_text, shingles, spaced_words, text_slices
 
-TEXTS = st.lists(st.text("aAé É\0\t\n.”\xa0", max_size=40) | st.text("ab", max_size=40), min_size=1)
+TEXT = st.text("aAé É\0\t\n.”\xa0", max_size=40) | st.text("ab", max_size=40)
+TEXTS = st.lists(TEXT, min_size=1)
 
 
 def assert_one_hash_each(hashed: Ragged, expected: list[list]) -> None:

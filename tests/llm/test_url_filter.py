@@ -30,15 +30,15 @@ def canonical(target: str) -> str:
 
 
 def test_query_applies_the_longest_rule(spark, corpus, duck):
-    expected = Counter(by_own_rule(*row) for row in duck.sql("SELECT page_id, url FROM pages").fetchall())
+    expected = Counter(by_own_rule(*row[:2]) for row in duck.sql("FROM pages").fetchall())
     assert tuples(queries.url_verdicts(spark, corpus).select(*JUDGED)) == expected
 
 
 def test_odd_urls(cluttered, frame):
-    odd = [None, "", "example.net/", "://", "://net/", "http://net", "http://a.NET?q=/", "x://É.net/"]
+    odd = [None, "", "example.net/", "://", "://net/", "http://net", "http://a.NET?q=/"]
     odd += ["http://EXAMPLE.net/en/", "http://example.net/EN/", "http://badexample.net/en/"]
     odd += ["http://a.net:80/", "http://a.org/fr/?to=http://b.net/", "a?b://c..net/\n#d"]
-    odd += [f"http://{'a.' * 50_000}net/{'b' * 200_000}"]
+    odd += ["x://É.net/", f"http://{'a.' * 50_000}net/{'b' * 200_000}"]
     rows = [(n, url, [None, "", "<link " * 50_000][n % 3]) for n, url in enumerate(odd)]
     rows += [rows[4], (None, odd[8], None)]
     judged = judge_pages(cluttered(rows, PAGES), frame(queries.URL_RULES, RULES_SCHEMA))
@@ -69,7 +69,8 @@ def test_blocks_reach_every_alias_but_an_allowed_one(frame, as_if_large):
 
 def test_allowing_wins_a_tie_and_broken_rules_fit_nothing(frame):
     rules = [("block", "a.io", "/x"), ("allow", "io", "/xyz"), ("block", "B.io", None)]
-    rules += [("block", "c.io", "/"), ("allow", "c.io", "/"), ("block", None, "/"), ("?", "d.io", "")]
+    rules += [("block", "c.io", "/"), ("allow", "c.io", "/")]
+    rules += [("block", None, "/"), ("?", "d.io", "")]
     pages = [(1, "h://a.io/xyz"), (2, "h://b.io"), (3, "h://c.io/"), (4, "h://d.io/")]
     judged = judge_pages(frame([(*page, "") for page in pages], PAGES), frame(rules, RULES_SCHEMA))
     assert [(row.rule, row.verdict) for row in sorted(judged.collect())] == [
@@ -81,7 +82,7 @@ def test_allowing_wins_a_tie_and_broken_rules_fit_nothing(frame):
 
 
 def test_references_resolve_as_in_a_browser(frame):
-    references = ["g", "./g", "g/", "/g", "//h/g", "?y", "g?y", "..", "../g", "../../../g", "a/./b/.."]
+    references = "g ./g g/ /g //h/g ?y g?y .. ../g ../../../g a/./b/..".split()
     bases = "http://a/b/c/d", "http://a"
     pairs = [(base, one) for base in bases for one in [*references, "ftp://x/y"]]
     resolved = frame(pairs, "a string, b string").select(urls.resolve(F.col("a"), F.col("b")))
