@@ -2,13 +2,13 @@
 
 import json
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def array_literal(values: Sequence, element_type: str) -> Column:
+def array_literal(values: Iterable, element_type: str) -> Column:
     """An array handed to the JVM in one call, which the optimizer folds into a constant."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 

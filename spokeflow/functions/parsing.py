@@ -26,7 +26,7 @@ def has_text(line: Column | str) -> Column:
 
 def count_fields(line: Column) -> Column:
     """The number of fields in a line."""
-    return F.size(_raw_fields(line))
+    return F.size(raw_fields(line))
 
 
 def split_fields(line: Column) -> Column:
@@ -34,15 +34,17 @@ def split_fields(line: Column) -> Column:
 
     Unlike ``from_csv`` this needs no column count, so files of any layout share one scan.
     """
-    return F.transform(_raw_fields(line), _unquote)
+    return F.transform(raw_fields(line), unquote)
 
 
-def _raw_fields(line: Column) -> Column:
+def raw_fields(line: Column) -> Column:
+    """A line's fields as written. Unlike ``split_fields``, this stays inside generated code."""
     around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
     return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """A raw field's value: without its quotes, untrimmed, and null if empty."""
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     return F.when((field == "") | (field == '""'), None).when(is_quoted, inner).otherwise(field)
@@ -60,6 +62,13 @@ def header_names(line: Column | str) -> Column:
     return F.transform(fields, lambda field: header_name(F.coalesce(field, F.lit(""))))
 
 
+def uri_path(uri: Column | str) -> Column:
+    """The path in a file's URI, with its escapes undone."""
+    encoded = F.regexp_replace(uri, r"\A[^/]*(//[^/]*)?", "")
+    # In a path, unlike in a query string, a plus sign stands for itself.
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 def parse(text: Column, sql_type: str) -> Column:
     """Read text as ``sql_type``, ignoring the outer spaces of numbers and times.
 

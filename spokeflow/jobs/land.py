@@ -17,12 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spokeflow.operators.lookup import Lookup
-from spokeflow.sources.archives import list_contents, read_archives, report_unreadable, rows_of
+from spokeflow.sources.archives import (
+    list_contents,
+    read_archives,
+    report_unreadable,
+    rows_of,
+    unreadable_of,
+)
 from spokeflow.sources.csv_files import export_stations, read_stations
 from spokeflow.sources.data_folder import RIDES, STATIONS
 from spokeflow.sources.paths import full_uri, make_folder
 from spokeflow.sources.tables import read_or_empty
-from spokeflow.workspace import checkpoint
+from spokeflow.sources.text import read_lines
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +38,7 @@ _MANIFEST = pa.schema(
         ("archive_id", pa.int64()),
         ("n_bytes", pa.int64()),
         ("sha256", pa.string()),
+        ("path", pa.string()),
     ]
 )
 _COPY_BYTES = 4 * 1024**2
@@ -42,7 +49,7 @@ _UNSAFE_IN_PATH = re.compile(
     r"""
       [%:\\\x00-\x1f]       # the escape sign itself, and what Hadoop paths cannot hold
     | (?:\A|(?<=/))[./_]    # parent folders, empty names, and names that Spark takes as hidden
-    | \.(?=csv/)            # a folder that could clash with a file
+    | (?<=\.cs)v(?=/)       # the end of a folder's name that could be a file's
     """,
     re.VERBOSE | re.IGNORECASE,
 )
@@ -65,12 +72,14 @@ def land(archives: DataFrame, stations: DataFrame, data: str) -> Landing:
 
     Of all deliveries of a name, in this run or an earlier one, the highest ``archive_id`` wins.
     Executors write each file aside and then move it into place, and the manifest is extended
-    last, so a retried task or a repeated run leaves nothing partial or doubled.
+    last, so a retried task or a repeated run leaves nothing partial or doubled. Archives that
+    cannot be read are listed under ``data/unreadable``.
     """
     spark = archives.sparkSession
     make_folder(spark, f"{data}/{RIDES}")
-    contents = checkpoint(list_contents(archives))
-    unreadable = report_unreadable(contents)
+    contents = list_contents(archives)
+    unreadable = unreadable_of(contents)
+    report_unreadable(unreadable, data)
     to_extract = Lookup(_winning_members(contents, landed_files(spark, data)), ["archive_id"])
     # Arrow knows Hadoop's s3a scheme by its plain name.
     extract = partial(_extract, re.sub(r"\As3a:", "s3:", full_uri(spark, data)))
@@ -83,9 +92,17 @@ def land(archives: DataFrame, stations: DataFrame, data: str) -> Landing:
 
 def landed_files(spark: SparkSession, data: str) -> DataFrame:
     """List the landed ride files with their archive, size and SHA-256 digest."""
-    manifest = read_or_empty(spark, f"{data}/manifest", from_arrow_schema(_MANIFEST))
     latest = F.max(F.struct("archive_id", "n_bytes", "sha256")).alias("latest")
-    return manifest.groupBy("file_name").agg(latest).select("file_name", "latest.*")
+    return _manifest(spark, data).groupBy("file_name").agg(latest).select("file_name", "latest.*")
+
+
+def landed_lines(spark: SparkSession, data: str) -> DataFrame:
+    """Read the landed files' lines under their member names, even where a path had to differ."""
+    escaped = _manifest(spark, data).where(F.col("path") != F.col("file_name"))
+    names = Lookup(escaped.select("path", "file_name").distinct(), ["path"])
+    lines = read_lines(spark, f"{data}/{RIDES}").withColumnRenamed("file_name", "path")
+    file_name = F.coalesce("file_name", "path").alias("file_name")
+    return names.attach(lines, "left").select(file_name, "line_no", "line")
 
 
 def landing_path(member_name: str) -> str:
@@ -101,6 +118,10 @@ def landing_path(member_name: str) -> str:
     return f"%-{hashlib.sha256(path).hexdigest()}-{escaped.rpartition('/')[2][-40:]}"
 
 
+def _manifest(spark: SparkSession, data: str) -> DataFrame:
+    return read_or_empty(spark, f"{data}/manifest", from_arrow_schema(_MANIFEST))
+
+
 def _winning_members(contents: DataFrame, landed: DataFrame) -> DataFrame:
     """List per archive the members that no later archive replaces, new or already landed."""
     delivered = contents.select(F.explode("csv_names").alias("file_name"), "archive_id")
@@ -139,4 +160,4 @@ def _put(member: IO[bytes], file_system: fs.FileSystem, data: str, path: str) ->
             n_bytes += output.write(chunk)
             digest.update(chunk)
     file_system.move(draft, target)
-    return {"n_bytes": n_bytes, "sha256": digest.hexdigest()}
+    return {"n_bytes": n_bytes, "sha256": digest.hexdigest(), "path": path}

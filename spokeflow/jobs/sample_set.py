@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.operators.sampling import SAMPLE_SEED, bernoulli_sample
 from spokeflow.schemas import RIDE_COLUMNS, RIDE_FIELDS
-from spokeflow.sources.archives import MEMBER_LINE_KEY, read_archives, unpack
+from spokeflow.sources.archives import MEMBER_LINE_KEY, read_archives, report_unreadable, unpack
 from spokeflow.sources.csv_files import write_csv
 from spokeflow.sources.csv_lines import CsvFiles, stack_by_name, text_rides
 
@@ -37,12 +37,14 @@ def draw_sample_set(
 ) -> SampleSet:
     """Keep each data line with probability ``share`` and replace ``out/sample_set`` with them.
 
-    Members are combined by column name. Columns beyond the usual nine are written too.
+    Members are combined by column name. Columns beyond the usual nine are written too. Archives
+    that cannot be read are listed under ``out/unreadable``.
     """
     members, unreadable = unpack(archives)
+    report_unreadable(unreadable, out)
     kept = bernoulli_sample(members.records, MEMBER_LINE_KEY, share, seed)
     usual_spelling = {field.header.lower(): field.header for field in RIDE_FIELDS}
-    sample = stack_by_name(CsvFiles(members.headers, kept)).withColumnsRenamed(usual_spelling)
+    sample = stack_by_name(CsvFiles(members.headers, kept)).table.withColumnsRenamed(usual_spelling)
     write_csv(sample, f"{out}/{SAMPLE_SET}")
     n_rows, n_columns = kept.count(), len(sample.columns)
     log.info("wrote a sample of %d rows and %d columns", n_rows, n_columns)

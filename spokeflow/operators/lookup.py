@@ -1,5 +1,6 @@
 """Joining a derived summary back to the rows it describes."""
 
+import uuid
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -45,7 +46,7 @@ class Lookup:
             values = self.table.first()
             constants = {name: F.lit(values[name]).cast(kind) for name, kind in self.table.dtypes}
             return rows.withColumns(constants)
-        aliases = {name: f"_lookup_{name}" for name in self.key}
+        aliases = {name: f"{name}_{uuid.uuid4().hex[:8]}" for name in self.key}
         side = self.table.withColumnsRenamed(aliases)
         same_key = [F.equal_null(name, alias) for name, alias in aliases.items()]
         joined = rows.join(F.broadcast(side) if self.is_small else side, same_key, how)

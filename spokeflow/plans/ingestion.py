@@ -1,18 +1,20 @@
 """Queries that read, check, land and export raw ride files."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeflow.jobs.land import land
+from spokeflow.jobs.land import land, landed_lines
 from spokeflow.jobs.sample_set import SAMPLE_SET, draw_sample_set
 from spokeflow.jobs.stage import malformed_lines, stage, staged_rides
 from spokeflow.schemas import ANALYSIS_COLUMNS, RIDE_COLUMNS
 from spokeflow.sources import archives, csv_audit, csv_files, csv_lines
 from spokeflow.sources.csv_lines import LINE_KEY, CsvFiles
-from spokeflow.sources.data_folder import RIDES
 from spokeflow.sources.tables import read_table
-from spokeflow.sources.text import read_lines
 from spokeflow.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 
 def scan_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Read the ride CSV files as text, matching each file's columns by header name.
@@ -46,14 +48,18 @@ def scan_sample_heads(spark: SparkSession, tables: str, rows_per_file: int = 300
     return csv_lines.typed_rides(heads).select("file_name", "row_no", "line_no", *ANALYSIS_COLUMNS)
 
 
-def union_by_name(spark: SparkSession, tables: str) -> DataFrame:
+def union_by_name(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Stack all CSV files into a table that keeps every column, and report how full each is.
 
     One row per column that any header names. Lines of files without the column count as nulls.
+    The table goes to the new folder ``out``, or else to one in the shared folder that is logged.
     """
-    files = _csv_files(spark, tables)
-    csv_lines.stack_by_name(files).write.parquet(new_folder(spark, "stacked-rides"))
-    return csv_audit.column_fill(files)
+    files, out = _csv_files(spark, tables), out or new_folder(spark, "stacked-rides")
+    stacked = csv_lines.stack_by_name(files)
+    stacked.table.write.parquet(out)
+    log.info("wrote the stacked table of %d columns to %s", len(stacked.names), out)
+    written = spark.read.schema(stacked.table.schema).parquet(out)
+    return csv_audit.column_fill(files.headers, stacked._replace(table=written))
 
 
 def stage_typed_rides(spark: SparkSession, tables: str) -> DataFrame:
@@ -72,9 +78,11 @@ def malformed_ride_lines(spark: SparkSession, tables: str) -> DataFrame:
 def scan_zip_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Read trips as text straight out of the ZIP archives, each member by its own header.
 
-    One row per data line of every readable archive, so a member delivered twice comes twice.
+    One row per data line of every readable archive, so a member delivered twice comes twice. A
+    warning says where the unreadable archives are listed.
     """
-    members = archives.unpack(read_table(spark, tables, "ride_archives")).members
+    members, unreadable = archives.unpack(read_table(spark, tables, "ride_archives"))
+    archives.report_unreadable(unreadable, new_folder(spark, "scan"))
     return csv_lines.text_rides(members.records).select(*archives.MEMBER_LINE_KEY, *RIDE_COLUMNS)
 
 
@@ -99,7 +107,7 @@ def landed_rides(spark: SparkSession, tables: str) -> DataFrame:
     """Land the archives and type the files from disk: the rides as the training job finds them."""
     data = new_folder(spark, "data")
     _land(spark, tables, data)
-    files = csv_lines.split_files(read_lines(spark, f"{data}/{RIDES}"))
+    files = csv_lines.split_files(landed_lines(spark, data))
     return csv_lines.typed_rides(files.records).select(*LINE_KEY, *RIDE_COLUMNS)
 
 

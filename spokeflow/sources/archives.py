@@ -1,14 +1,16 @@
 """ZIP archives of ride CSV files.
 
 Python only inflates. It hands back blocks of whole lines, and Spark splits, parses and types
-them. An archive counts as a whole or not at all: one bad checksum makes it unreadable.
+them. An archive counts as a whole or not at all: one bad checksum makes it unreadable. A first
+pass therefore tests every archive and notes its headers, and the lines come from a second one, so
+that inflated text never has to be held back or stored.
 """
 
 import io
 import logging
+import uuid
 from collections.abc import Iterator
 from typing import IO, NamedTuple
-from urllib.parse import unquote
 from zipfile import ZipFile, ZipInfo
 
 import pyarrow as pa
@@ -16,9 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from spokeflow.functions.parsing import has_text, header_names
-from spokeflow.sources.csv_lines import CsvFiles
-from spokeflow.workspace import is_narrow, small_table, spread, store
+from spokeflow.functions.parsing import has_text, uri_path
+from spokeflow.operators.lookup import Lookup
+from spokeflow.sources.csv_lines import CsvFiles, layout
+from spokeflow.sources.paths import scanned_files
+from spokeflow.workspace import is_narrow, spread, store
 
 log = logging.getLogger(__name__)
 
@@ -31,20 +35,22 @@ _NAME_HASH_BITS = 31
 
 _ZIP_FILES = "*.[zZ][iI][pP]"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_ARCHIVE = [("archive_id", pa.int64()), ("archive_name", pa.string()), ("error", pa.string())]
 _CONTENTS = pa.schema(
     [
-        *_ARCHIVE,
+        ("archive_id", pa.int64()),
+        ("archive_name", pa.string()),
+        ("error", pa.string()),
         ("csv_names", pa.list_(pa.string())),
+        ("csv_headers", pa.list_(pa.string())),
         ("csv_bytes", pa.int64()),
         ("n_other", pa.int64()),
     ]
 )
 _BLOCKS = pa.schema(
     [
-        *_ARCHIVE,
+        ("archive_id", pa.int64()),
         ("member_name", pa.string()),
-        ("header", pa.string()),
+        ("header_line", pa.string()),
         ("first_line_no", pa.int64()),
         ("text", pa.string()),
     ]
@@ -66,9 +72,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of ``.zip`` files as ``archive_id``, ``archive_name`` and ``content``."""
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter=_ZIP_FILES)
     # A scan passes over files of zero bytes, but those are failed downloads to be reported.
-    names = [(unquote(uri.rpartition("/")[2]),) for uri in files.inputFiles()]
+    name = F.substring_index(uri_path("uri"), "/", -1).alias("archive_name")
     scanned = _as_archives(files)
-    empty = small_table(spark, names, "archive_name string").join(scanned, "archive_name", "anti")
+    empty = scanned_files(files).select(name).join(scanned, "archive_name", "anti")
     numbered = empty.withColumn("archive_id", _name_hash("archive_name"))
     return scanned.unionByName(numbered, allowMissingColumns=True)
 
@@ -92,13 +98,17 @@ def _name_hash(name: Column | str) -> Column:
 
 
 def list_contents(archives: DataFrame) -> DataFrame:
-    """Test every archive: its ``error``, or its ``csv_names``, ``csv_bytes`` and ``n_other``."""
-    return archives.mapInArrow(_contents_of_batches, from_arrow_schema(_CONTENTS))
+    """Test every archive and store its ``error``, or else what it holds.
+
+    That is ``csv_names`` with their ``csv_headers``, their total ``csv_bytes``, and ``n_other``.
+    """
+    tested = archives.mapInArrow(_contents_of_batches, from_arrow_schema(_CONTENTS))
+    return store(tested, "archive-contents")
 
 
 def audit(archives: DataFrame) -> DataFrame:
     """Say of each archive whether it opens, what it holds, and how much later ones replace."""
-    contents = store(list_contents(archives), "archive-contents")
+    contents = list_contents(archives)
     n_current = (
         contents.select("archive_id", F.explode("csv_names").alias("name"))
         .groupBy("name")
@@ -120,36 +130,45 @@ def audit(archives: DataFrame) -> DataFrame:
 
 
 def unpack(archives: DataFrame) -> Unpacked:
-    """Inflate every archive once and take its CSV members apart, each by its own header.
+    """Test the archives, and take the readable ones' CSV members apart, each by its own header.
 
-    Records have ``archive_id``, ``member_name`` and ``line_no``. ``members.headers`` lists all CSV
-    members, empty ones too. Unreadable archives are also named in a warning.
+    Records have ``archive_id``, ``member_name`` and ``line_no``; they are parsed straight from the
+    archives whenever they are read. ``members.headers`` lists all CSV members, empty ones too.
     """
-    blocks = store(archives.mapInArrow(_blocks_of_batches, from_arrow_schema(_BLOCKS)), "unzipped")
-    member = ("archive_id", "member_name", header_names("header").alias("header"))
-    texts = blocks.where(F.isnotnull("first_line_no"))
-    if is_narrow(blocks):
-        texts = spread(texts)
+    contents = list_contents(archives)
+    unreadable = unreadable_of(contents)
+    readable = Lookup(unreadable.select("archive_id"), ["archive_id"]).attach(archives, "left_anti")
+    blocks = readable.mapInArrow(_blocks_of_batches, from_arrow_schema(_BLOCKS))
+    if is_narrow(archives):
+        blocks = spread(blocks)
+    member = ("archive_id", "member_name", *layout("header_line"))
     records = (
-        texts.select(*member, "first_line_no", F.split("text", "\n").alias("lines"))
-        .select("*", F.posexplode("lines").alias("offset", "line"))
+        blocks.select(*member, "first_line_no", "text")
+        .select("*", F.posexplode(F.split("text", "\n")).alias("offset", "line"))
         .where(has_text("line"))
         .withColumn("line_no", F.col("first_line_no") + F.col("offset"))
-        .select(*MEMBER_LINE_KEY, "line", "header")
+        .select(*MEMBER_LINE_KEY, "line", "header", "places")
     )
-    headers = blocks.where(F.isnull("first_line_no") & F.isnull("error")).select(*member)
-    return Unpacked(CsvFiles(headers, records), report_unreadable(blocks))
+    named = F.inline(F.arrays_zip("csv_names", "csv_headers")).alias("member_name", "header_line")
+    headers = contents.select("archive_id", named).select(*member)
+    return Unpacked(CsvFiles(headers, records), unreadable)
+
 
+def unreadable_of(contents: DataFrame) -> DataFrame:
+    """The archives in which ``list_contents`` found an ``error``."""
+    return contents.where(F.isnotnull("error")).select("archive_id", "archive_name", "error")
 
-def report_unreadable(tested: DataFrame) -> DataFrame:
-    """Return the archives that have an ``error``, and name the first few in a warning."""
-    unreadable = tested.where(F.isnotnull("error")).select("archive_id", "archive_name", "error")
-    first = unreadable.orderBy("archive_id").take(_MAX_NAMED_IN_LOG + 1)
-    for archive in first[:_MAX_NAMED_IN_LOG]:
+
+def report_unreadable(unreadable: DataFrame, folder: str) -> None:
+    """List all these archives under ``folder/unreadable``, and name the first few in a warning."""
+    first = unreadable.orderBy("archive_id").take(_MAX_NAMED_IN_LOG)
+    if not first:
+        return
+    table = f"{folder}/unreadable/run={uuid.uuid4()}"
+    unreadable.hint("rebalance").write.parquet(table)
+    for archive in first:
         log.warning("skipped unreadable archive %d (%s): %s", *archive)
-    if len(first) > _MAX_NAMED_IN_LOG:
-        log.warning("skipped %d unreadable archives in all", unreadable.count())
-    return unreadable
+    log.warning("all %d unreadable archives are listed in %s", unreadable.count(), table)
 
 
 def csv_members(archive: ZipFile) -> dict[str, ZipInfo]:
@@ -195,6 +214,7 @@ def _contents(content: bytes | None) -> dict:
     members = csv_members(archive)
     return {
         "csv_names": list(members),
+        "csv_headers": [_read_header(archive.open(entry))[0] for entry in members.values()],
         "csv_bytes": sum(entry.file_size for entry in members.values()),
         "n_other": len(set(archive.namelist())) - len(members),
     }
@@ -212,18 +232,13 @@ def _blocks_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     yield pa.RecordBatch.from_pylist(pending, _BLOCKS)
 
 
-def _blocks(content: bytes | None) -> Iterator[dict]:
-    """An error, or for each CSV member one row without text followed by its blocks of lines."""
-    try:
-        archive = _open_tested(content)
-    except UnreadableArchive as error:
-        yield {"error": str(error)}
-        return
+def _blocks(content: bytes) -> Iterator[dict]:
+    """The data lines of a readable archive's CSV members, in blocks of whole lines."""
+    archive = ZipFile(io.BytesIO(content))
     for name, entry in csv_members(archive).items():
         with archive.open(entry) as stream:
             header, lines_read = _read_header(stream)
-            member = {"member_name": name, "header": header}
-            yield member
+            member = {"member_name": name, "header_line": header}
             while block := stream.read(_BLOCK_BYTES) + stream.readline():
                 yield member | {"first_line_no": lines_read + 1, "text": _decode(block)}
                 lines_read += block.count(b"\n")

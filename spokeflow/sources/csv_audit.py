@@ -2,59 +2,47 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.literals import array_literal
-from spokeflow.functions.parsing import (
-    INFERRED_TYPES,
-    count_fields,
-    has_text,
-    header_names,
-    narrowest_type,
-)
+from spokeflow.functions.parsing import INFERRED_TYPES, count_fields, has_text, narrowest_type
 from spokeflow.operators.reshape import stack
-from spokeflow.schemas import RIDE_FIELDS
-from spokeflow.sources.csv_lines import CsvFiles, cell, text_rides, with_fields
+from spokeflow.sources.csv_lines import (
+    USUAL_NAMES,
+    CsvFiles,
+    Stacked,
+    file_headers,
+    named_column,
+    text_rides,
+)
 
 
 def audit_layouts(lines: DataFrame) -> DataFrame:
     """Compare each file's header with the usual one, and its lines' widths with its header's.
 
-    A single scan counts lines by file and number of fields; the rest works on those counts.
+    Lines are counted by file and number of fields; only those counts meet the headers.
     """
     width = F.when(has_text("line"), count_fields(F.col("line")))
-    per_width = lines.groupBy("file_name", width.alias("width")).agg(
-        F.count("*").alias("n_lines"),
-        F.min(F.when(has_text("line"), F.col("line_no"))).alias("first_no"),
-        F.min_by("line", "line_no").alias("first_line"),
-    )
-    in_file = Window.partitionBy("file_name")
-    header_line = F.min_by("first_line", "first_no").over(in_file)
-    holds_header = F.col("first_no") == F.min("first_no").over(in_file)
-    with_header = per_width.select(
-        "file_name",
-        "width",
-        F.coalesce(header_names(header_line), F.array()).alias("header"),
-        (F.col("n_lines") - holds_header.cast("int")).alias("n_data"),
-    )
-
-    usual = array_literal([field.header.lower() for field in RIDE_FIELDS], "string")
+    per_width = lines.groupBy("file_name", width.alias("width")).count()
+    usual = array_literal(USUAL_NAMES, "string")
     n_columns, n_found = F.size("header"), F.size(F.array_intersect("header", usual))
 
-    def n_data_lines(test: Column) -> Column:
-        return F.sum(F.when(test, F.col("n_data")).otherwise(0))
+    def n_lines(test: Column) -> Column:
+        return F.sum(F.when(test, F.col("count")).otherwise(0))
 
     return (
-        with_header.groupBy("file_name", "header")
+        per_width.join(file_headers(lines), "file_name", "left")
+        .withColumn("header", F.coalesce("header", F.array()))
+        .groupBy("file_name", "header")
         .agg(
             n_columns.alias("n_columns"),
-            (len(RIDE_FIELDS) - n_found).alias("n_missing"),
+            (len(USUAL_NAMES) - n_found).alias("n_missing"),
             (n_columns - n_found).alias("n_extra"),
             (F.col("header") == usual).alias("is_standard"),
-            n_data_lines(F.isnotnull("width")).alias("n_rows"),
-            n_data_lines(F.col("width") < n_columns).alias("n_short"),
-            n_data_lines(F.col("width") > n_columns).alias("n_long"),
+            F.greatest(n_lines(F.isnotnull("width")) - 1, F.lit(0)).alias("n_rows"),
+            n_lines(F.col("width") < n_columns).alias("n_short"),
+            n_lines(F.col("width") > n_columns).alias("n_long"),
         )
         .drop("header")
     )
@@ -75,18 +63,13 @@ def infer_types(files: CsvFiles, columns: Sequence[str]) -> DataFrame:
     return stack(per_file, "column_name", columns, keep=["file_name"])
 
 
-def column_fill(files: CsvFiles) -> DataFrame:
-    """Count the files, values and nulls of every column of the table ``stack_by_name`` gives."""
-    name = F.explode(F.array_except("header", F.array(F.lit("")))).alias("column_name")
-    in_headers = files.headers.select(name, F.lit(True).alias("is_named"))
-    in_records = (
-        with_fields(files.records)
-        .select("header", "fields", name)
-        .select("column_name", F.isnotnull(cell(F.col("column_name"))).alias("has_value"))
-    )
-    return (
-        in_headers.unionByName(in_records, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(F.count_if("is_named").alias("n_files"), F.count_if("has_value").alias("n_values"))
-        .withColumn("n_null", files.records.count() - F.col("n_values"))
-    )
+def column_fill(headers: DataFrame, stacked: Stacked) -> DataFrame:
+    """Count the files, values and nulls of every column of a stacked table, in one pass over it."""
+    numbered = stacked.table.toDF(*(f"c{place}" for place in range(len(stacked.names))))
+    counts = F.array(*map(F.count, numbered.columns))
+    by_name = F.map_from_arrays(array_literal(stacked.names, "string"), counts)
+    totals = numbered.agg(F.count("*").alias("n_rows"), by_name.alias("by_name"))
+    values = totals.select("n_rows", F.explode("by_name").alias("column_name", "n_values"))
+    files = headers.select(named_column()).groupBy("column_name").agg(F.count("*").alias("n_files"))
+    n_null = (F.col("n_rows") - F.col("n_values")).alias("n_null")
+    return files.join(values, "column_name").select("column_name", "n_files", "n_values", n_null)

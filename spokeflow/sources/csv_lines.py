@@ -2,7 +2,7 @@
 
 Spark's CSV reader matches all files of a scan to one header by position, which silently swaps
 columns when layouts drift. Here every line is paired with the header of its own file, so any mix
-of layouts is one scan that shuffles nothing but the headers.
+of layouts is parsed in one scan, and nothing is shuffled but the headers.
 """
 
 from collections.abc import Sequence
@@ -11,13 +11,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.parsing import has_text, header_names, parse, split_fields
+from spokeflow.functions.parsing import has_text, header_names, parse, raw_fields, unquote
 from spokeflow.operators.lookup import Lookup
 from spokeflow.operators.ordering import head_of_each, with_position
 from spokeflow.schemas import RIDE_FIELDS
 
 LINE_KEY = ("file_name", "line_no")
-MAX_STACKED_COLUMNS = 10_000
+USUAL_NAMES = tuple(field.header.lower() for field in RIDE_FIELDS)
 
 # A ride id is its file's number, followed by this many bits of line number.
 _LINE_BITS = 36
@@ -27,32 +27,46 @@ class CsvFiles(NamedTuple):
     """A set of CSV files taken apart.
 
     ``headers`` has one row per file and ``records`` one per data line, with its raw ``line``.
-    Both carry ``header``, the file's normalised column names.
+    Both carry the columns of ``layout``.
     """
 
     headers: DataFrame
     records: DataFrame
 
 
+class Stacked(NamedTuple):
+    """Many files as one text ``table``, and the header name that each of its columns stands for."""
+
+    table: DataFrame
+    names: Sequence[str]
+
+
 def split_files(lines: DataFrame) -> CsvFiles:
     """Take each file's first non-blank line as its header and its other non-blank lines as data."""
+    headers = Lookup(file_headers(lines), ["file_name"])
     filled = lines.where(has_text("line"))
-    first_lines = filled.groupBy("file_name").agg(
-        F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header")
-    )
-    headers = Lookup(first_lines.withColumn("header", header_names("header")), ["file_name"])
     records = headers.attach(filled).where(F.col("line_no") > F.col("header_no"))
     return CsvFiles(headers.table.drop("header_no"), records.drop("header_no"))
 
 
-def with_fields(records: DataFrame) -> DataFrame:
-    """Split each record's line into the ``fields`` that ``cell`` picks from."""
-    return records.withColumn("fields", split_fields(F.col("line")))
+def file_headers(lines: DataFrame) -> DataFrame:
+    """The ``file_name``, ``header_no`` and ``layout`` of each file that has a non-blank line.
 
+    An aggregate over text would make Spark sort every line. So only the numbers are aggregated,
+    and the lines are then fetched with a bound that lets the scan skip the rest of each file.
+    """
+    by_file = lines.where(has_text("line")).groupBy("file_name")
+    firsts = Lookup(by_file.agg(F.min("line_no").alias("line_no")), LINE_KEY)
+    (last,) = firsts.table.agg(F.max("line_no")).first()
+    found = firsts.attach(lines.where(F.col("line_no") <= last).select(*LINE_KEY, "line"))
+    return found.select("file_name", F.col("line_no").alias("header_no"), *layout("line"))
 
-def cell(name: Column) -> Column:
-    """A record's value under the first header of that name; null if empty or not there."""
-    return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
+
+def layout(header_line: str) -> list[Column]:
+    """A file's ``header``, its normalised names, and the ``places`` of the usual ones in it."""
+    names = header_names(header_line)
+    places = F.transform(F.lit(list(USUAL_NAMES)), lambda name: _place(names, name))
+    return [names.alias("header"), places.alias("places")]
 
 
 def text_rides(records: DataFrame) -> DataFrame:
@@ -90,18 +104,24 @@ def with_ride_id(rides: DataFrame) -> DataFrame:
     return numbered.withColumn("ride_id", F.col("ride_id") + F.col("line_no"))
 
 
-def stack_by_name(files: CsvFiles) -> DataFrame:
+def stack_by_name(files: CsvFiles, max_columns: int | None = None) -> Stacked:
     """Put all records into one text table with every column that any header names.
 
     The ride columns come first, in their usual order, and the others follow alphabetically.
+    ``max_columns`` makes it an error to find more, which usually means files without a header.
     """
-    names = files.headers.select(F.explode("header").alias("name")).where(F.col("name") != "")
-    found = {row.name for row in names.distinct().take(MAX_STACKED_COLUMNS + 1)}
-    if len(found) > MAX_STACKED_COLUMNS:
-        raise ValueError(f"over {MAX_STACKED_COLUMNS} column names; do some files lack a header?")
-    usual = [field.header.lower() for field in RIDE_FIELDS]
-    ordered = [name for name in usual if name in found] + sorted(found.difference(usual))
-    return _with_cells(files.records, _distinct_for_spark(ordered or usual))
+    names = files.headers.select(named_column()).distinct()
+    if max_columns is not None and names.count() > max_columns:
+        raise ValueError(f"over {max_columns} column names; do some files lack a header?")
+    found = {row.column_name for row in names.collect()}
+    usual = [name for name in USUAL_NAMES if name in found or not found]
+    ordered = usual + sorted(found.difference(usual))
+    return Stacked(_with_cells(files.records, _distinct_for_spark(ordered)), ordered)
+
+
+def named_column() -> Column:
+    """Generates a ``column_name`` for each distinct name in a ``header``."""
+    return F.explode(F.array_except("header", F.array(F.lit("")))).alias("column_name")
 
 
 def _distinct_for_spark(names: Sequence[str]) -> dict[str, str]:
@@ -117,5 +137,16 @@ def _distinct_for_spark(names: Sequence[str]) -> dict[str, str]:
 
 
 def _with_cells(records: DataFrame, names: dict[str, str], keep: Sequence[str] = ()) -> DataFrame:
-    cells = [cell(F.lit(name)).alias(column) for column, name in names.items()]
-    return with_fields(records).select(*keep, *cells)
+    cells = [_cell(name).alias(column) for column, name in names.items()]
+    return records.withColumn("fields", raw_fields(F.col("line"))).select(*keep, *cells)
+
+
+def _cell(name: str) -> Column:
+    """A record's value under the first header of that name; null if empty or not there."""
+    if name in USUAL_NAMES:
+        return unquote(F.get("fields", F.get("places", USUAL_NAMES.index(name))))
+    return unquote(F.get("fields", _place(F.col("header"), F.lit(name))))
+
+
+def _place(names: Column, name: Column) -> Column:
+    return (F.array_position(names, name) - 1).cast("int")

@@ -1,6 +1,6 @@
 """Paths, handled by the same Hadoop file systems that Spark reads with."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -34,6 +34,27 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has itself named and created in this run."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder of few entries; none if it is not there."""
+    file_system, location = _resolve(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark listed for a scan, without fetching the list."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """Spell out the URI that Spark means by a relative path or one without a scheme."""
     file_system, location = _resolve(spark, path)

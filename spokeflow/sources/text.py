@@ -5,35 +5,34 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spokeflow.functions.parsing import uri_path
 from spokeflow.operators.lookup import Lookup
-from spokeflow.sources.paths import full_uri
-from spokeflow.workspace import small_table, store
+from spokeflow.sources.paths import full_uri, scanned_files
+from spokeflow.workspace import with_fixed_partitions
 
 
 def read_lines(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
     """Read all files under a folder as ``file_name``, ``line_no`` (from 1) and ``line``.
 
     ``file_name`` is the path below the folder; only files whose name starts with ``prefix`` are
-    opened. Large files are read in many splits, whose line counts are added up afterwards.
+    opened. Large files are read in many splits, whose lines a first pass counts; no text is copied.
     """
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     root = _root(spark, folder)
     if prefix:
         text = text.where(_name_below(root, "_metadata.file_path").startswith(prefix))
-    # Stored because the splits, and with them the serials, depend on the cluster's current size.
-    scanned = store(
+    scanned = with_fixed_partitions(
         text.select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("split"),
             F.col("_metadata.file_size").alias("file_size"),
             F.monotonically_increasing_id().alias("serial"),
             (F.octet_length("value") + 1).alias("n_bytes"),
-            "value",
-        ),
-        "lines",
+            F.make_valid_utf8("value").alias("raw"),
+        )
     )
     splits = _describe_splits(scanned).withColumn("file_name", _name_below(root, "uri"))
-    line_no, raw = F.col("serial") + F.col("shift"), F.make_valid_utf8("value")
+    line_no, raw = F.col("serial") + F.col("shift"), F.col("raw")
     ended_in_crlf = raw.endswith("\r") & (line_no <= F.col("n_line_feeds"))
     line = F.when(ended_in_crlf, F.left(raw, F.length(raw) - 1)).otherwise(raw)
     numbered = Lookup(splits, ["uri", "split"]).attach(scanned)
@@ -42,8 +41,7 @@ def read_lines(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
 
 def list_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
     """List the ``file_name`` of every file that ``read_lines`` covers, empty ones included."""
-    uris = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
-    listed = small_table(spark, zip(uris), "uri string")
+    listed = scanned_files(spark.read.text(folder, recursiveFileLookup=True))
     names = listed.select(_name_below(_root(spark, folder), "uri").alias("file_name"))
     return names.where(F.col("file_name").startswith(prefix))
 
@@ -76,7 +74,5 @@ def _root(spark: SparkSession, folder: str) -> str:
 
 def _name_below(root: str, uri: str) -> Column:
     """A file's path relative to ``root``, or its whole path if a glob found it elsewhere."""
-    encoded = F.regexp_replace(uri, r"\A[^/]*(//[^/]*)?", "")
-    # In a path, unlike in a query string, a plus sign stands for itself.
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    path = uri_path(uri)
     return F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path)

@@ -1,7 +1,8 @@
 """Where intermediate results live, and how work is laid out over the cluster.
 
 Anything that has to outlast an executor goes to the shared folder named by
-``spark.checkpoint.dir``. Nothing here deletes files; give that folder an expiry policy.
+``spark.checkpoint.dir``. Only what is made inside ``released_scratch`` is deleted again; give that
+folder an expiry policy.
 """
 
 import tempfile
@@ -9,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -16,9 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spokeflow.sources.paths import remove_own_folder
+
 # Small row groups let many tasks read what one overloaded task wrote.
 _ROW_GROUP_BYTES = 8 * 1024**2
 
+# The folders made so far inside ``released_scratch``.
+_scratch: ContextVar[list[str]] = ContextVar("scratch")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and point checkpoints at it.
@@ -30,7 +37,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="spokeflow-")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="spokeflow-"))
+        folder = context.getCheckpointDir()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -44,17 +52,44 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, keeping partitions and row order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    if (made := _scratch.get(None)) is not None:
+        made.append(saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return saved
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table, for large results that are read column-wise."""
     spark = rows.sparkSession
     folder = new_folder(spark, label)
+    _scratch.get([]).append(folder)
     rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def released_scratch(spark: SparkSession) -> Iterator[None]:
+    """On leaving, delete what this thread's ``checkpoint`` and ``store`` calls wrote meanwhile."""
+    made: list[str] = []
+    token = _scratch.set(made)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        for folder in made:
+            remove_own_folder(spark, folder)
+
+
+def with_fixed_partitions(rows: DataFrame) -> DataFrame:
+    """Plan a scan once, so that every later pass sees the same rows in the same partitions.
+
+    Spark otherwise splits files anew for each query, by the cluster's size at that moment.
+    Nothing is stored, and no row leaves the JVM.
+    """
+    spark, planned = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(planned.rdd(), planned.schema()), spark)
+
+
 def small_table(
     spark: SparkSession, records: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

@@ -2,12 +2,13 @@
 
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.operators import lookup
-from spokeflow.workspace import small_table
+from spokeflow.workspace import shared_folder, small_table
 from tests import odd_tables
 from tests.comparing import Tables
 
@@ -16,13 +17,14 @@ QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSeri
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A small session that retries a failed task, in a zone whose daylight saving must not show."""
     session = (
         SparkSession.builder.master("local[4,2]")
         .appName("spokeflow tests")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -38,9 +40,17 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def town(spark: SparkSession) -> Tables:
     """A few thousand realistic rides."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
+@pytest.fixture(scope="session")
+def city(town: Tables) -> Tables:
+    """Ten times as many rides, enough for a model's error to be held to a bound."""
+    return Tables(town.spark, os.path.join(os.path.dirname(town.folder), "sf0.01"))
+
+
 @pytest.fixture(scope="session")
 def odd(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Tables:
     """A few hundred rides with every kind of dirt."""
@@ -58,6 +68,14 @@ def frame(spark: SparkSession) -> Callable[..., DataFrame]:
     return lambda rows, schema: small_table(spark, rows, schema)
 
 
+@pytest.fixture
+def scratch_bytes(spark: SparkSession) -> Callable[[], int]:
+    """Measure how much has been added to the shared folder since the test began."""
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.rglob("*"))
+    return lambda: sum(path.stat().st_size for path in set(folder.rglob("*")) - before)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for one test."""

@@ -4,11 +4,13 @@ import csv
 import hashlib
 import logging
 import os
+import random
 from collections import Counter
 from math import sqrt
 from pathlib import Path, PurePosixPath
 
-from hypothesis import given
+import pyarrow.parquet as pq
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from spokeflow.jobs import sample_set
@@ -16,9 +18,10 @@ from spokeflow.jobs.land import land, landing_path
 from spokeflow.schemas import RIDE_COLUMNS, TABLE_SCHEMAS
 from spokeflow.sources import archives
 from spokeflow.sources.csv_files import read_stations
-from spokeflow.sources.csv_lines import text_rides
-from tests import brute_force
-from tests.comparing import assert_same_table, tuples
+from spokeflow.sources.csv_lines import split_files, text_rides
+from spokeflow.sources.text import read_lines
+from tests import brute_force, odd_tables
+from tests.comparing import Tables, assert_same_table, tuples
 from tests.odd_tables import HEADER, STATIONS, as_arrow, csv_line, everyday_rides, zipped
 
 ARCHIVES = TABLE_SCHEMAS["ride_archives"]
@@ -112,12 +115,43 @@ def test_hostile_member_names_all_land_inside_the_rides_folder(frame, odd, tmp_p
     assert sorted(files_below(tmp_path / "rides").values()) == sorted(n.encode() for n in names)
 
 
+def test_escaped_names_land_together_and_are_read_back_by_member_name(spark, tmp_path):
+    names = [".csv", ".csv/x.csv", "_q1.csv", "50%.csv", "%5Fq1.csv", "plain.csv"]
+    content = zipped((name, f"Member type\n{name}") for name in names)
+    tables = Tables(spark, odd_tables.write_tables(tmp_path, ride_archives=[(1, "a.zip", content)]))
+    assert sorted(tables.result("land_archives")["file_name"].to_pylist()) == sorted(names)
+    read_back = tables.result("landed_rides").select(["file_name", "member_type"])
+    assert tuples(read_back) == Counter(zip(names, names, strict=True))
+
+
+def test_every_unreadable_archive_is_reported(spark, tmp_path, caplog):
+    broken = [(n, f"{n}.zip", b"no archive") for n in range(25)]
+    tables = Tables(spark, odd_tables.write_tables(tmp_path, ride_archives=broken))
+    for query in ("scan_zip_csv", "land_archives", "make_sample_set"):
+        caplog.clear()
+        assert tables.result(query).num_rows == 0
+        (report,) = [line for line in caplog.messages if line.startswith("all 25 unreadable")]
+        listed = pq.read_table(report.partition(" listed in ")[2].removeprefix("file:"))
+        assert sorted(listed["archive_id"].to_pylist()) == list(range(25))
+
+
+def test_reading_archives_and_folders_copies_no_text(spark, frame, tmp_path, scratch_bytes):
+    text = "Member type\n" + random.Random(0).randbytes(10**6).hex("\n", 50)
+    (tmp_path / "a.csv").write_text(text)
+    unpacked = archives.unpack(frame([(1, "a.zip", zipped([("a.csv", text)]))], ARCHIVES))
+    for files in unpacked.members, split_files(read_lines(spark, str(tmp_path))):
+        assert text_rides(files.records).select("member_type").distinct().count() == 20_000
+    assert scratch_bytes() < len(text) / 20
+
+
 MEMBER_NAMES = st.lists(st.sampled_from(["a", ".", "..", "/", "_", "%", "%2E", ".csv", ":"])).map(
     lambda parts: "".join(parts) + ".csv"
 )
 
 
 @given(MEMBER_NAMES, MEMBER_NAMES)
+@example(".csv/.csv", ".csv")
+@example("a/.CSV/x.csv", "a/.CSV")
 def test_landing_paths_are_visible_relative_and_never_clash(one, other):
     path = PurePosixPath(landing_path(one))
     assert str(path) == landing_path(one) and not path.is_absolute()

@@ -35,9 +35,24 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
     assert sorted(row.file_name for row in listed.collect()) == sorted(files)
 
 
+def test_line_numbers_hold_if_files_would_be_split_anew(spark, tmp_path, configure):
+    lines = [f"line {n}" for n in range(1500)]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    numbered = read_lines(spark, str(tmp_path))
+    configure("spark.sql.files.maxPartitionBytes", "4096")
+    assert tuples(numbered) == Counter(as_lines({"a.csv": lines}))
+
+
+def test_only_the_caller_limits_the_stacked_columns(frame):
+    files = split_files(frame(as_lines({f"{n}.csv": [f"a{n},b{n}"] for n in range(60)}), LINES))
+    assert len(stack_by_name(files).table.columns) == 120
+    with pytest.raises(ValueError, match="over 119 column names"):
+        stack_by_name(files, max_columns=119)
+
+
 def test_stacking_aligns_columns_by_name(frame):
     files = {"a": ["x,Duration", "1,2"], "b": ["DURATION,y,y", "20,30,40", "21"]}
-    stacked = stack_by_name(split_files(frame(as_lines(files), LINES)))
+    stacked = stack_by_name(split_files(frame(as_lines(files), LINES))).table
     assert stacked.columns == ["duration", "x", "y"]
     assert tuples(stacked) == Counter([("2", "1", None), ("20", None, "30"), ("21", None, None)])
 
