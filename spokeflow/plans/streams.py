@@ -9,7 +9,7 @@ from spokeflow.plans.inputs import csv_rides_and_stations, saved_linear_model
 from spokeflow.sources.tables import read_table, stream_table
 from spokeflow.streaming.archives import current_rides, keep_ride_table
 from spokeflow.streaming.rides import keep_model_error, keep_monthly_stats, keep_training_table
-from spokeflow.streaming.sinks import read_result
+from spokeflow.streaming.sinks import read_result, read_summary
 from spokeflow.streaming.starts import current_predictions, keep_predictions
 from spokeflow.workspace import new_folder
 
@@ -33,7 +33,7 @@ def stream_monthly_ride_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Keep monthly figures by member type current as rides arrive, however late."""
     folder = new_folder(spark, "monthly-stats")
     keep_monthly_stats(stream_table(spark, tables, "rides"), folder).awaitTermination()
-    return read_result(spark, folder)
+    return read_summary(spark, folder)
 
 
 def stream_score_ride_starts(spark: SparkSession, tables: str) -> DataFrame:
@@ -53,4 +53,4 @@ def stream_model_error(spark: SparkSession, tables: str) -> DataFrame:
     model = Glm().fit(usable(training_rides(history, stations)))
     rides, folder = stream_table(spark, tables, "rides"), new_folder(spark, "model-error")
     keep_model_error(rides, stations, model, folder).awaitTermination()
-    return read_result(spark, folder)
+    return read_summary(spark, folder)

@@ -1,5 +1,7 @@
 """Keep a typed ride table current as ZIP archives arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,13 +12,12 @@ from spokeflow.sources.archives import unpack
 from spokeflow.sources.csv_lines import typed_rides
 from spokeflow.sources.deliveries import Deliveries, new_load
 from spokeflow.sources.tables import read_or_empty
-from spokeflow.streaming.sinks import resumable
+from spokeflow.streaming.sinks import for_each_batch
 
 
 def keep_ride_table(archives: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Merge each batch of archives into the ride table in ``folder``."""
-    writer = resumable(archives, folder, every)
-    return writer.foreachBatch(lambda batch, batch_id: merge(batch, batch_id, folder)).start()
+    return for_each_batch(archives, folder, every, partial(merge, folder=folder))
 
 
 def merge(archives: DataFrame, batch_id: int, folder: str) -> None:

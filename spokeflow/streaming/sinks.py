@@ -5,17 +5,18 @@ folder resumes where it stopped. ``every`` is a trigger interval such as ``"1 mi
 it, a job takes what has arrived and then ends.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from threading import Lock
+import uuid
+from collections import deque
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Each shuffle partition is a state store that commits a file per batch, and a summary needs few.
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_MAX_STATE_STORES = 8
-_SETTINGS_LOCK = Lock()
+from spokeflow.sources.paths import exists, names_in, remove_own_folder
+from spokeflow.workspace import released_scratch
+
+# A reader that has picked a summary's version has this many batches' time to finish.
+_VERSIONS_KEPT = 10
 
 
 def table_path(folder: str) -> str:
@@ -34,27 +35,42 @@ def resumable(stream: DataFrame, folder: str, every: str | None) -> DataStreamWr
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-def keep_summary(summary: DataFrame, folder: str, every: str | None) -> StreamingQuery:
-    """Rewrite a small aggregate's table after each batch, which is safe to repeat.
+def for_each_batch(
+    stream: DataFrame, folder: str, every: str | None, process: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
+    """Hand each batch and its id to ``process``, and release that batch's scratch afterwards."""
 
-    There is no watermark, so a row counts however late it comes. The state is one row per group.
-    """
+    def process_and_release(batch: DataFrame, batch_id: int) -> None:
+        with released_scratch(batch.sparkSession):
+            process(batch, batch_id)
 
-    def rewrite(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path(folder))
+    return resumable(stream, folder, every).foreachBatch(process_and_release).start()
 
-    writer = resumable(summary, folder, every).outputMode("complete").foreachBatch(rewrite)
-    with _few_state_stores(summary.sparkSession):
-        return writer.start()
 
+def keep_summary(summary: DataFrame, folder: str, every: str | None) -> StreamingQuery:
+    """Write a new version of a small aggregate after each batch, for ``read_summary``.
 
-@contextmanager
-def _few_state_stores(spark: SparkSession) -> Iterator[None]:
-    """Lower the shuffle partitions while a stream starts, which is when it copies the settings."""
-    with _SETTINGS_LOCK:
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), _MAX_STATE_STORES))
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    The version before stays readable meanwhile, and if the job stops halfway. A run removes its
+    own old versions. There is no watermark, so a row counts however late it comes. The state is
+    one row per group, in as many stores as the session has shuffle partitions at the first start.
+    """
+    written: deque[str] = deque()
+
+    def write_version(batch: DataFrame, batch_id: int) -> None:
+        version = f"{table_path(folder)}/{batch_id:019}-{uuid.uuid4().hex}"
+        batch.hint("rebalance").write.parquet(version)
+        written.append(version)
+        if len(written) > _VERSIONS_KEPT:
+            remove_own_folder(batch.sparkSession, written.popleft())
+
+    writer = resumable(summary, folder, every).outputMode("complete")
+    return writer.foreachBatch(write_version).start()
+
+
+def read_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the latest complete version of the summary that the job in ``folder`` keeps."""
+    table = table_path(folder)
+    for name in sorted(names_in(spark, table), reverse=True):
+        if exists(spark, f"{table}/{name}/_SUCCESS"):
+            return spark.read.parquet(f"{table}/{name}")
+    raise FileNotFoundError(f"the job in {folder} has not finished a batch yet")

@@ -1,14 +1,22 @@
 """Predict each trip's duration as it starts, once per trip."""
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow.ml.scoring import PREDICTIONS_SCHEMA, score_starts
 from spokeflow.operators.lookup import Lookup
+from spokeflow.sources.paths import exists
 from spokeflow.sources.tables import read_or_empty
-from spokeflow.streaming.sinks import resumable, table_path
+from spokeflow.streaming.sinks import for_each_batch, table_path
+from spokeflow.workspace import small_table
+
+# The table is partitioned by blocks of consecutive ids. Block numbers wrap around, so that any ids
+# make a bounded number of folders. Neither value may change while a table is in use.
+_BLOCK_BITS, _N_BLOCKS = 14, 4096
+
+_SCHEMA = f"{PREDICTIONS_SCHEMA}, block bigint, batch bigint"
 
 
 def keep_predictions(
@@ -20,7 +28,7 @@ def keep_predictions(
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         upsert(model, batch, stations, batch_id, folder)
 
-    return resumable(starts, folder, every).foreachBatch(score_batch).start()
+    return for_each_batch(starts, folder, every, score_batch)
 
 
 def upsert(
@@ -29,24 +37,33 @@ def upsert(
     """Add the predictions that the table lacks; a start delivered again already has its row.
 
     A repeat may come at any time, so no watermark could bound a deduplicating state store. The
-    table itself is the memory instead: a batch that can be broadcast meets a scan of its id range,
-    with no shuffle. Each batch has its own partition, which a replay overwrites.
+    table itself is the memory instead, and a batch reads only the id blocks that it touches. Within
+    a block each batch has its own partition, which a replay overwrites.
     """
     arrived = Lookup(starts.distinct(), ["start_id"])
-    lowest, highest = arrived.table.agg(F.min("start_id"), F.max("start_id")).first()
-    known = _table(starts.sparkSession, folder).where(
-        (F.col("batch") < batch_id) & F.col("start_id").between(lowest, highest)
-    )
+    known = stored_near(arrived.table, folder).where(F.col("batch") < batch_id)
     repeats = arrived.attach(known.select("start_id"), "left_semi")
     new = arrived.table.join(repeats, "start_id", "left_anti")
-    predictions = score_starts(model, new, stations)
-    predictions.write.mode("overwrite").parquet(f"{table_path(folder)}/batch={batch_id}")
+    place = {"block": _block(), "batch": F.lit(batch_id)}
+    predictions = score_starts(model, new, stations).withColumns(place).hint("rebalance", "block")
+    writer = predictions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*place).parquet(table_path(folder))
+
+
+def stored_near(starts: DataFrame, folder: str) -> DataFrame:
+    """The stored predictions in the id blocks of these starts. No other block is even listed."""
+    spark, table = starts.sparkSession, table_path(folder)
+    blocks = starts.select(_block()).distinct().collect()
+    touched = [f"{table}/block={block}" for (block,) in blocks]
+    reader = spark.read.schema(_SCHEMA).option("basePath", table)
+    stored = [path for path in touched if exists(spark, path)]
+    return reader.parquet(*stored) if stored else small_table(spark, [], _SCHEMA)
 
 
 def current_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Read the predictions made so far."""
-    return _table(spark, folder).drop("batch")
+    return read_or_empty(spark, table_path(folder), _SCHEMA).drop("block", "batch")
 
 
-def _table(spark: SparkSession, folder: str) -> DataFrame:
-    return read_or_empty(spark, table_path(folder), f"{PREDICTIONS_SCHEMA}, batch bigint")
+def _block() -> Column:
+    return F.pmod(F.shiftright("start_id", _BLOCK_BITS), _N_BLOCKS)

@@ -7,15 +7,18 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow.plans.inputs import saved_linear_model
 from spokeflow.sources.tables import stream_table
+from spokeflow.streaming import sinks
 from spokeflow.streaming.archives import current_rides, keep_ride_table, unreadable_archives
 from spokeflow.streaming.rides import keep_monthly_stats, keep_training_table
-from spokeflow.streaming.sinks import read_result
-from spokeflow.streaming.starts import current_predictions, keep_predictions
+from spokeflow.streaming.sinks import keep_summary, read_result, read_summary
+from spokeflow.streaming.starts import current_predictions, keep_predictions, stored_near
 from tests import brute_force, odd_tables
 from tests.comparing import Tables, assert_same_table, tuples
 
@@ -73,11 +76,14 @@ def test_training_table_gets_every_ride_once(spark, odd, deliver):
 def test_late_rides_count_in_their_own_month(spark, odd, deliver):
     rides = odd_tables.odd_rides()
     job = deliver("rides", [rides[1::2], [], rides[::2]], keep_monthly_stats)
-    assert_same_table(read_result(spark, job).toArrow(), odd.sql("stream_monthly_ride_stats"))
+    assert_same_table(read_summary(spark, job).toArrow(), odd.sql("stream_monthly_ride_stats"))
 
 
-def test_a_running_job_takes_new_files_and_leaves_the_session_alone(spark, configure, tmp_path):
+def test_a_running_job_takes_new_files_and_leaves_the_session_alone(
+    spark, configure, tmp_path, monkeypatch
+):
     configure("spark.sql.shuffle.partitions", "50")
+    monkeypatch.setattr(sinks, "_VERSIONS_KEPT", 1)
     source, job = tmp_path / "rides.parquet", str(tmp_path / "job")
     source.mkdir()
     query = keep_monthly_stats(stream_table(spark, str(tmp_path), "rides"), job, every="1 second")
@@ -87,10 +93,45 @@ def test_a_running_job_takes_new_files_and_leaves_the_session_alone(spark, confi
             pq.write_table(arrival, tmp_path / "new")
             (tmp_path / "new").rename(source / f"{number}.parquet")
             query.processAllAvailable()
-            assert [row.n_rides for row in read_result(spark, job).collect()] == [number]
+            assert [row.n_rides for row in read_summary(spark, job).collect()] == [number]
     finally:
         query.stop()
     assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 50
+    assert len(list(Path(job, "table").iterdir())) == 1
+
+
+def test_a_batch_that_fails_midway_leaves_the_last_summary_readable(spark, tmp_path):
+    source, job, alarm = tmp_path / "rides.parquet", str(tmp_path / "job"), tmp_path / "alarm"
+    source.mkdir()
+
+    @F.udf("bigint")
+    def unless_alarmed(count):
+        if alarm.exists():
+            raise RuntimeError("a failure made up for the test")
+        return count
+
+    def catch_up(number: int) -> None:
+        arrival = odd_tables.as_arrow("rides", [odd_tables.ride(number)])
+        pq.write_table(arrival, source / f"{number}.parquet")
+        counts = stream_table(spark, str(tmp_path), "rides").groupBy("member_type").count()
+        keep_summary(counts.select(unless_alarmed("count")), job, None).awaitTermination()
+
+    catch_up(1)
+    alarm.touch()
+    with pytest.raises(StreamingQueryException, match="made up"):
+        catch_up(2)
+    assert read_summary(spark, job).collect() == [(1,)]
+    alarm.unlink()
+    catch_up(3)
+    catch_up(4)
+    assert read_summary(spark, job).collect() == [(4,)]
+
+
+def test_batches_leave_no_scratch_behind(deliver, scratch_bytes):
+    downloads = odd_tables.odd_archives()
+    deliver("ride_archives", [downloads[:3], downloads[3:]], keep_ride_table)
+    assert scratch_bytes() == 0
 
 
 def test_streamed_predictions_equal_the_batch(town):
@@ -107,6 +148,19 @@ def test_a_start_delivered_again_gets_no_second_prediction(spark, odd, deliver):
     assert_same_table(current_predictions(spark, job).toArrow(), odd.result("score_ride_starts"))
 
 
+def test_a_late_start_reads_only_its_own_id_block(spark, odd, frame, deliver):
+    model_path = saved_linear_model(spark, odd.folder)
+    starts = [(n * 10**6 + i, None, None, None) for n in range(-1, 4) for i in range(3)]
+
+    def start(stream, folder):
+        return keep_predictions(stream, odd.read("stations"), model_path, folder)
+
+    job = deliver("ride_starts", [starts], start)
+    near = stored_near(frame([(10**6 + 7,)], "start_id bigint"), job)
+    assert sorted(row.start_id - 10**6 for row in near.collect()) == [0, 1, 2]
+    assert len(near.inputFiles()) == 1 and current_predictions(spark, job).count() == 15
+
+
 def test_monthly_error_of_a_model_of_the_csv_history(spark, tables, tmp_path):
     typed = tables.sql("stage_typed_rides").drop_columns(["file_name", "line_no", "n_malformed"])
     history = odd_tables.write_tables(
