@@ -6,9 +6,12 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.jobs import compare, explore, land, sample_set, score, stage, train, tune_trees
+from spokeflow.jobs.zone_model import train_with_zones
+from spokeflow.operators.sampling import DEFAULT_SEED
+from spokeflow.plans import clustering
 from spokeflow.plans.catalog import all_queries
 from spokeflow.sources.archives import stream_archives
 from spokeflow.sources.data_folder import as_tables
@@ -27,6 +30,10 @@ _OPTION_HELP = {
     "name": "name of the model or query",
     "save": "folder that holds saved models",
     "model": "folder of a saved model",
+    "k": "number of clusters",
+    "counts": "numbers of clusters to try, separated by commas",
+    "restarts": "number of random starts",
+    "seed": "seed of the random draws",
     "every": "keep running with this trigger interval, such as '1 minute'",
 }
 
@@ -72,6 +79,36 @@ def _train_boosting(spark: SparkSession, name: str, tables: str, save: str) -> N
     tune_trees.run(spark, name, tables, save, tune_trees.BOOSTING_GRID)
 
 
+def _train_zones(spark: SparkSession, name: str, tables: str, save: str, k: int = 50) -> None:
+    """fit models that know the start zone, and save the best"""
+    train_with_zones(*rides_and_stations(spark, tables), f"{save}/{name}", n_zones=k)
+
+
+def _cluster(
+    spark: SparkSession,
+    tables: str,
+    k: int = 100,
+    restarts: int = 1,
+    seed: int = DEFAULT_SEED,
+    out: str = "",
+) -> None:
+    """show the typical rides, or write them as Parquet"""
+    _deliver(clustering.typical_rides(spark, tables, k, restarts, seed), out)
+
+
+def _search_clusters(
+    spark: SparkSession,
+    tables: str,
+    counts: str = "50,100",
+    restarts: int = 100,
+    seed: int = DEFAULT_SEED,
+    out: str = "",
+) -> None:
+    """try cluster counts and random starts for the typical rides"""
+    numbers = [int(count) for count in counts.split(",")]
+    _deliver(clustering.search_ride_clusters(spark, tables, numbers, restarts, seed), out)
+
+
 def _compare(spark: SparkSession, tables: str, out: str) -> None:
     """compare five model families and save the best model"""
     compare.compare(*rides_and_stations(spark, tables), out).show()
@@ -88,7 +125,10 @@ def _query(spark: SparkSession, name: str, tables: str, out: str = "") -> None:
     queries = all_queries()
     if name not in queries:
         raise SystemExit(f"no query is named {name!r}; choose from {', '.join(sorted(queries))}")
-    result = queries[name](spark, tables)
+    _deliver(queries[name](spark, tables), out)
+
+
+def _deliver(result: DataFrame, out: str) -> None:
     if out:
         result.write.parquet(out)
     else:
@@ -133,6 +173,9 @@ COMMANDS = {
     "train": _train,
     "train-forest": _train_forest,
     "train-boosting": _train_boosting,
+    "train-zones": _train_zones,
+    "cluster": _cluster,
+    "search-clusters": _search_clusters,
     "compare": _compare,
     "score": _score,
     "query": _query,
@@ -168,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
         for option in options:
             command.add_argument(
                 "--" + option.name.replace("_", "-"),
+                type=option.annotation,
                 required=option.default is option.empty,
                 default=argparse.SUPPRESS,
                 help=_OPTION_HELP[option.name],

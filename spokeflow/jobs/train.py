@@ -59,7 +59,7 @@ class Training:
                 trial.candidate.reg_param,
                 trial.candidate.max_iter,
                 self.n_usable,
-                trial.cv_rmse,
+                trial.cv_score(result.scorer),
                 trial is result.best,
                 self.holdout_rmse if trial is self.on_train.best else None,
             )
@@ -101,7 +101,6 @@ def train(
     on_all = search(candidates, rows, n_folds)
     save_model(rides.sparkSession, on_all.model, model_path)
     _check_reload(on_all.model, model_path, holdout_rows(rows))
-    log.info("saved the model to %s", model_path)
     return Training(*counts, on_train, holdout_rmse, on_all)
 
 

@@ -1,6 +1,9 @@
 """Array-valued sums over a table, through which many fits can share one pass."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -8,35 +11,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sum_batches[B](
+class Sparse(NamedTuple):
+    """The ``values`` at some flat ``places`` of an array. Values at the same place add up."""
+
+    places: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def total(cls, parts: Sequence["Sparse"]) -> "Sparse":
+        """The sum of the parts, with each place once."""
+        places, values = map(np.concatenate, zip(*parts, strict=True))
+        distinct, owners = np.unique(places, return_inverse=True)
+        return cls(distinct, np.bincount(owners, values).astype(float))
+
+
+def sum_sparse[B](
     rows: DataFrame,
     unpack: Callable[[pa.RecordBatch], B],
-    summaries: Sequence[Callable[[B], np.ndarray]],
-    shape: tuple[int, ...] = (),
-) -> np.ndarray:
-    """Add up each summary, an array of the given shape, over all batches of rows in one pass.
+    summaries: Sequence[Callable[[B], Sparse]],
+) -> list[Sparse]:
+    """Add up each summary over all batches of rows in one pass.
 
     A task unpacks each of its batches once and adds their summaries. Spark then adds the tasks'
-    totals entry by entry, so what is fetched does not grow with the rows or the tasks.
+    totals place by place, so what is fetched does not grow with the rows or the tasks.
     """
-    full_shape = (len(summaries), *shape)
 
-    def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(full_shape)
+    def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [Sparse(np.empty(0, np.int64), np.empty(0))] * len(summaries)
         for batch in map(unpack, batches):
-            for place, summary in enumerate(summaries):
-                total[place] += summary(batch)
-        entries = np.flatnonzero(total)
-        yield pa.record_batch({"entry": entries, "value": total.flat[entries]})
-
-    result = np.zeros(full_shape)
-    if result.size:
-        by_task = rows.mapInArrow(task_total, "entry bigint, value double")
-        totals = by_task.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
-        result.flat[totals["entry"].to_numpy()] = totals["value"].to_numpy()
+            for number, summary in enumerate(summaries):
+                totals[number] = Sparse.total([totals[number], summary(batch)])
+        for number, (places, values) in enumerate(totals):
+            columns = {"summary": np.full(len(places), number), "place": places, "value": values}
+            yield pa.record_batch(columns)
+
+    if not summaries:
+        return []
+    by_task = rows.mapInArrow(task_totals, "summary bigint, place bigint, value double")
+    summed = by_task.groupBy("summary", "place").sum("value").toArrow().sort_by("summary")
+    numbers, places, values = (column.to_numpy() for column in summed.columns)
+    bounds = np.searchsorted(numbers, range(len(summaries) + 1))
+    return [Sparse(places[start:end], values[start:end]) for start, end in pairwise(bounds)]
+
+
+def sum_batches[B](
+    rows: DataFrame,
+    unpack: Callable[[pa.RecordBatch], B],
+    summaries: Sequence[Callable[[B], np.ndarray]],
+    shape: tuple[int, ...],
+) -> np.ndarray:
+    """``sum_sparse`` for summaries that are small, full arrays of the given shape."""
+    result = np.zeros((len(summaries), *shape))
+    totals = sum_sparse(rows, unpack, [partial(_non_zero, summary) for summary in summaries])
+    for own, (places, values) in zip(result, totals, strict=True):
+        own.flat[places] = values
     return result
 
 
 def as_matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     """Put numeric Arrow columns side by side as doubles, with NaN for null."""
     return np.array([column.to_numpy(zero_copy_only=False) for column in columns], float).T
+
+
+def _non_zero[B](summary: Callable[[B], np.ndarray], batch: B) -> Sparse:
+    values = summary(batch).ravel()
+    return Sparse(np.flatnonzero(values), values[values != 0])

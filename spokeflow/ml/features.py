@@ -1,23 +1,19 @@
 """The feature sets of the duration models. All use only what is known when a ride starts."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 
 from spokeflow.functions.calendar import CYCLICAL_COLUMNS, cyclical_time, interaction_keys
 from spokeflow.ml.stages import FittedStage, param
 from spokeflow.operators.datasets import START_POSITION
-from spokeflow.operators.encoding import (
-    MAX_LISTED_LEVELS,
-    LevelOrder,
-    Levels,
-    ListedLevels,
-    learn_levels,
-)
+from spokeflow.operators.encoding import LevelOrder, Levels, ListedLevels, learn_levels, list_levels
 
 MODEL_INPUTS = ("start_ts", *START_POSITION, "member_type")
 NUMERIC_FEATURES = (*START_POSITION, *CYCLICAL_COLUMNS)
 CATEGORIES = ("member_type", "hour_weekday", "member_weekday")
+ZONE = "ride_cluster"
 
 
 def with_time_features(rows: DataFrame, from_sunday: bool) -> DataFrame:
@@ -27,7 +23,7 @@ def with_time_features(rows: DataFrame, from_sunday: bool) -> DataFrame:
 
 
 class RideEncoder(FittedStage):
-    """The first stage of every model: from ``MODEL_INPUTS`` to numbers and level indexes."""
+    """The stage that every model has: from ``MODEL_INPUTS`` to numbers and level indexes."""
 
     fromSunday = param("fromSunday", "whether cyclical weekdays count from Sunday 1 or Monday 0")
     levelLists = param("levelLists", "each category's levels, in the order of their indexes")
@@ -49,6 +45,11 @@ class RideEncoder(FittedStage):
         return self.levels().with_indexes(derived)
 
 
+def encoder_of(model: PipelineModel) -> RideEncoder:
+    """The stage of a fitted model that knows its levels."""
+    return next(stage for stage in model.stages if isinstance(stage, RideEncoder))
+
+
 @dataclass(frozen=True)
 class FeatureSet:
     """Which categories join the ``NUMERIC_FEATURES``, and how everything is encoded."""
@@ -66,20 +67,23 @@ class FeatureSet:
     def __str__(self) -> str:
         return self.name
 
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The columns that the features are made from."""
+        return (*MODEL_INPUTS, ZONE) if ZONE in self.categories else MODEL_INPUTS
+
     def derive(self, rows: DataFrame) -> DataFrame:
         """Add the features that need no learning."""
         return with_time_features(rows, self.from_sunday)
 
     def learn_levels(self, rows: DataFrame) -> Levels:
         """Number the categories' values among these rows."""
-        keyed = rows.withColumns(interaction_keys("start_ts", "member_type"))
-        return learn_levels(keyed, self.categories, self.order)
+        return learn_levels(self.derive(rows), self.categories, self.order)
 
     def learn_encoder(self, rows: DataFrame) -> RideEncoder:
         """Freeze the levels of these rows in a pipeline stage."""
-        levels = self.learn_levels(rows)
-        if not isinstance(levels, ListedLevels):
-            raise ValueError(f"a model holds at most {MAX_LISTED_LEVELS} levels: {levels.sizes}")
+        keyed = rows.withColumns(interaction_keys("start_ts", "member_type"))
+        levels = list_levels(keyed, self.categories, self.order)
         return RideEncoder(fromSunday=self.from_sunday, levelLists=levels.lists)
 
 
@@ -93,3 +97,5 @@ INDEXED = FeatureSet(
 )
 # For the model comparison: up to 196 collinear features with two member types.
 WIDE = FeatureSet("wide", CATEGORIES, LevelOrder.ALPHABET, from_sunday=False, centred=True)
+# The same with an indicator for each start zone.
+ZONED = replace(WIDE, name="zoned", categories=(*CATEGORIES, ZONE))

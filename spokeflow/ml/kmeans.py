@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,23 @@ from pyspark.sql import functions as F
 
 from spokeflow.ml.batch_sums import as_matrix, sum_batches
 from spokeflow.operators.sampling import DEFAULT_SEED
-from spokeflow.workspace import cached, checkpoint
+from spokeflow.workspace import cached, checkpoint, is_narrow, spread
 
 # Keeps the table of distances from points to centres within a core's cache.
 _POINTS_AT_ONCE = 512
 
+# A glance at so many points per centre nearly always shows that more than ``k`` are distinct.
+_GLANCE_PER_CENTRE = 100
+
+
+class Step(NamedTuple):
+    """Centres, their numbers of points, the mean squared distance, and their points' means."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    cost: float
+    moved: np.ndarray
+
 
 def fit_centres(
     points: DataFrame,
@@ -26,16 +39,18 @@ def fit_centres(
     restarts: int = 1,
     max_iter: int = 20,
 ) -> np.ndarray:
-    """Fit up to ``k`` centres to all points, keeping the best of ``restarts`` MLlib runs."""
-    distinct = _weighted(points, columns)
-    few = distinct.select(*columns).take(k + 1)
-    if len(few) <= k:
-        return np.array(sorted(few), float).reshape(-1, len(columns))
-    vectors = distinct.select(array_to_vector(F.array(*columns)).alias("features"), "count")
-    runs = (
-        KMeans(k=k, seed=seed + run, maxIter=max_iter, weightCol="count").fit(vectors)
-        for run in range(restarts)
-    )
+    """Fit up to ``k`` centres to all points, keeping the best of ``restarts`` MLlib runs.
+
+    Equal points are not merged into weighted ones, since MLlib draws its start without weights.
+    """
+    own = points.select(*columns)
+    if own.limit(_GLANCE_PER_CENTRE * k).distinct().count() <= k:
+        few = own.distinct().take(k + 1)
+        if len(few) <= k:
+            return np.array(sorted(few), float).reshape(-1, len(columns))
+    dealt = spread(own) if is_narrow(own) else own
+    vectors = checkpoint(dealt.select(array_to_vector(F.array(*columns)).alias("features")))
+    runs = (KMeans(k=k, seed=seed + run, maxIter=max_iter).fit(vectors) for run in range(restarts))
     return np.array(min(runs, key=lambda model: model.summary.trainingCost).clusterCenters())
 
 
@@ -47,13 +62,32 @@ def refine_centres(
     MLlib's estimator cannot start from chosen centres. A centre without points stays where it
     is. Also returns how many points each centre had in the last step.
     """
-    sizes, shape = np.zeros((len(centres), 1)), (len(centres), len(columns) + 1)
-    with cached(_weighted(points, columns)) as distinct:
+    sizes = np.zeros(len(centres), np.int64)
+    with cached(weighted_points(points, columns)) as distinct:
         for _ in range(n_steps):
-            (totals,) = sum_batches(distinct, _unpack, [partial(_cluster_totals, centres)], shape)
-            sums, sizes = totals[:, :-1], totals[:, -1:]
-            centres = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
-    return centres, sizes.ravel().astype(np.int64)
+            (step,) = kmeans_steps(distinct, [centres])
+            centres, sizes = step.moved, step.sizes
+    return centres, sizes
+
+
+def weighted_points(points: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Merge equal points into one with a ``count``. Stations are few, so rides repeat a lot."""
+    return checkpoint(points.groupBy(*columns).count())
+
+
+def kmeans_steps(weighted: DataFrame, starts: Sequence[np.ndarray]) -> list[Step]:
+    """Take one step from each of several equally large sets of centres, all in one pass."""
+    n_centres, width = starts[0].shape
+    summaries = [partial(_cluster_totals, centres) for centres in starts]
+    totals = sum_batches(weighted, _unpack, summaries, (n_centres, width + 2))
+
+    def step(centres: np.ndarray, own: np.ndarray) -> Step:
+        sums, sizes, squares = own[:, :width], own[:, width : width + 1], own[:, -1]
+        moved = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
+        cost = float(squares.sum() / max(sizes.sum(), 1))
+        return Step(centres, sizes.ravel().astype(np.int64), cost, moved)
+
+    return list(map(step, starts, totals))
 
 
 def with_nearest(rows: DataFrame, columns: Sequence[str], centres: np.ndarray) -> DataFrame:
@@ -74,11 +108,6 @@ def with_nearest(rows: DataFrame, columns: Sequence[str], centres: np.ndarray) -
     return rows.withColumn("_nearest", nearest(*columns)).select(*rows.columns, "_nearest.*")
 
 
-def _weighted(points: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Merge equal points into one with a ``count``. Stations are few, so rides repeat a lot."""
-    return checkpoint(points.groupBy(*columns).count())
-
-
 def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     cluster, distance = np.empty(len(points), np.intp), np.empty(len(points))
     for start in range(0, len(points), _POINTS_AT_ONCE):
@@ -95,8 +124,8 @@ def _unpack(rows: pa.RecordBatch) -> np.ndarray:
 
 
 def _cluster_totals(centres: np.ndarray, weighted: np.ndarray) -> np.ndarray:
-    """Each cluster's coordinate sums, followed by its number of points."""
+    """Each cluster's coordinate sums, its number of points and their squared distances."""
     points, counts = weighted[:, :-1], weighted[:, -1]
-    cluster, _ = _nearest(points, centres)
-    amounts = [*(points.T * counts), counts]
+    cluster, distance = _nearest(points, centres)
+    amounts = [*(points.T * counts), counts, counts * distance]
     return np.column_stack([np.bincount(cluster, amount, len(centres)) for amount in amounts])

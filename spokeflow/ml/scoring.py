@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.measures import to_seconds
+from spokeflow.ml.features import encoder_of
 from spokeflow.operators.datasets import START_POSITION
 from spokeflow.operators.stations import start_positions
 
@@ -16,7 +17,7 @@ def score_starts(model: PipelineModel, starts: DataFrame, stations: DataFrame) -
 
     Nothing is learned from the starts, so one never affects another's row.
     """
-    encoder = model.stages[0]
+    encoder = encoder_of(model)
     status = (
         F.when(F.isnull("start_ts"), "no_time")
         .when(F.isnull("start_lat"), "no_station")

@@ -44,3 +44,4 @@ def save_model(
     else:
         refuse_existing(spark, path)
         model.save(path)
+    log.info("saved a model to %s", path)

@@ -1,4 +1,4 @@
-"""Typical rides and start zones: clusters of trips, turned back into degrees and seconds."""
+"""Typical rides: clusters of trips, turned back into degrees and seconds."""
 
 from collections.abc import Sequence
 
@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.ml.kmeans import fit_centres, refine_centres, with_nearest
+from spokeflow.ml.restarts import search_restarts
 from spokeflow.operators.cleaning import CASUAL, MEMBER, in_segment
-from spokeflow.operators.datasets import COORDINATES, START_POSITION
+from spokeflow.operators.datasets import COORDINATES
 from spokeflow.operators.ordering import top
 from spokeflow.operators.sampling import DEFAULT_SEED
 from spokeflow.operators.scaling import Scaler
@@ -18,6 +19,10 @@ from spokeflow.workspace import small_table
 RIDE_ATTRIBUTES = (*COORDINATES, "duration")
 _Z = "z_"
 Z_ATTRIBUTES = tuple(_Z + name for name in RIDE_ATTRIBUTES)
+_Z_SCHEMA = ", ".join(f"{name} double" for name in Z_ATTRIBUTES)
+_SEARCH_SCHEMA = (
+    f"k int, restart int, cluster int, n_rides bigint, {_Z_SCHEMA}, cost double, is_best boolean"
+)
 
 
 def ride_points(explored: DataFrame) -> DataFrame:
@@ -40,6 +45,21 @@ class RideSpace:
         """Find up to ``k`` k-means centres."""
         return fit_centres(self.points, Z_ATTRIBUTES, k, seed, restarts)
 
+    def search(self, counts: Sequence[int], restarts: int, seed: int = DEFAULT_SEED) -> DataFrame:
+        """Give every centre of every random start for each count ``k``, in degrees and seconds.
+
+        ``cost`` is the start's mean squared distance. Only the one that ``is_best`` is refined.
+        """
+        records = [
+            (k, restart, cluster, size, *centre, step.cost, restart == best)
+            for k, tries, best in search_restarts(self.points, Z_ATTRIBUTES, counts, restarts, seed)
+            for restart, step in enumerate(tries)
+            for cluster, (size, centre) in enumerate(zip(step.sizes, step.centres, strict=True))
+        ]
+        table = small_table(self.points.sparkSession, records, _SEARCH_SCHEMA)
+        restored = table.withColumns(self._scaler.restored(_Z))
+        return restored.select(*table.columns[:4], *RIDE_ATTRIBUTES, "cost", "is_best")
+
     def busiest_routes(self, n: int = 100) -> tuple[DataFrame, np.ndarray]:
         """Give the ``n`` most ridden routes, numbered as ``cluster``, and their mean points."""
         means = [F.avg(name).alias(name) for name in Z_ATTRIBUTES]
@@ -94,25 +114,5 @@ class RideSpace:
         return counts.join(self.templates(centres), "cluster")
 
     def _table(self, centres: np.ndarray) -> DataFrame:
-        schema = ", ".join(["cluster int", *(f"{name} double" for name in Z_ATTRIBUTES)])
         records = [(number, *centre) for number, centre in enumerate(centres.tolist())]
-        return small_table(self.points.sparkSession, records, schema)
-
-
-def with_start_zone(
-    rides: DataFrame,
-    learn_from: DataFrame,
-    columns: Sequence[str] = START_POSITION,
-    k: int = 50,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Add ``ride_cluster``, the start's zone as text, for use as a categorical feature.
-
-    The zones are k-means clusters of the standardised ``columns`` of ``learn_from``, in which a
-    station weighs as much as it has rides.
-    """
-    located = learn_from.dropna(subset=columns)
-    scaled = Scaler.z_scores(located, columns).scaled(_Z)
-    centres = fit_centres(located.withColumns(scaled), list(scaled), k, seed)
-    zoned = with_nearest(rides.withColumns(scaled), list(scaled), centres)
-    return zoned.select(*rides.columns, F.col("cluster").cast("string").alias("ride_cluster"))
+        return small_table(self.points.sparkSession, records, f"cluster int, {_Z_SCHEMA}")

@@ -6,36 +6,31 @@ it can serve them from the same passes.
 """
 
 import logging
-import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, fields, replace
-from functools import cached_property, partial
+from functools import cached_property
 from itertools import product
 from statistics import fmean
 from typing import Any, NamedTuple, Self
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.ml.features import FeatureSet
+from spokeflow.ml.scorers import RMSE, Scorer
 
 log = logging.getLogger(__name__)
 
-# The fold that a fit to all rows leaves out.
-NO_FOLD = -1
 
-# Mean errors this close are a tie, which the earlier candidate wins.
-_TIE = 1e-9
-
-
-class FoldError(NamedTuple):
+class FoldScore(NamedTuple):
     """How a model did on the one fold that it was not fitted to."""
 
     fold: int
     n_rows: int
-    rmse: float
+    score: float
 
 
 class Regressor(ABC):
@@ -49,7 +44,7 @@ class Regressor(ABC):
 
     def fit(self, rows: DataFrame) -> PipelineModel:
         """Fit this one setting to all rows."""
-        (trial,) = self.run_trials([self], rows, n_folds=0)
+        (trial,) = self.run_trials([self], rows, n_folds=0, scorers=())
         return trial.refit()
 
     def parameters(self) -> dict[str, Any]:
@@ -62,37 +57,47 @@ class Regressor(ABC):
 
     @classmethod
     @abstractmethod
-    def run_trials(cls, candidates: Sequence[Self], rows: DataFrame, n_folds: int) -> list["Trial"]:
+    def run_trials(
+        cls, candidates: Sequence[Self], rows: DataFrame, n_folds: int, scorers: Sequence[Scorer]
+    ) -> list["Trial"]:
         """Score each candidate on each value of the column ``fold``, or on none for 0 folds."""
 
+    def shares_passes_with(self, other: "Regressor") -> bool:
+        """Whether ``run_trials`` can take both candidates at once."""
+        return type(other) is type(self) and other.features == self.features
+
 
 @dataclass(frozen=True)
 class Trial:
-    """A candidate, its error on each fold, and a way to get its model of all rows."""
+    """A candidate, each scorer's verdict on each fold, and a way to get its model of all rows."""
 
     candidate: Regressor
-    errors: Sequence[FoldError]
+    scores: Mapping[Scorer, Sequence[FoldScore]]
     refit: Callable[[], PipelineModel]
 
-    @property
-    def cv_rmse(self) -> float | None:
-        """The unweighted mean of the folds' errors."""
-        return fmean(error.rmse for error in self.errors) if self.errors else None
+    def cv_score(self, scorer: Scorer) -> float | None:
+        """The unweighted mean of the folds' scores."""
+        return fmean(own.score for own in self.scores[scorer]) if self.scores[scorer] else None
 
 
 @dataclass(frozen=True)
 class Search:
-    """The outcome of a search: all trials, in the order of the candidates."""
+    """All trials of a search, in the order of the candidates, and the scorer that decides."""
 
     trials: Sequence[Trial]
+    scorer: Scorer = RMSE
+
+    def by(self, scorer: Scorer) -> "Search":
+        """The same trials, decided by another of the scorers that the search was given."""
+        return Search(self.trials, scorer)
 
     @cached_property
     def best(self) -> Trial:
-        scored = [trial for trial in self.trials if trial.errors]
-        if not scored:
+        if not self.trials[0].scores[self.scorer]:
             return self.trials[0]
-        lowest = min(trial.cv_rmse for trial in scored)
-        return next(trial for trial in scored if trial.cv_rmse <= lowest + _TIE)
+        sign = -1 if self.scorer.higher_wins else 1
+        losses = np.nan_to_num([sign * t.cv_score(self.scorer) for t in self.trials], nan=np.inf)
+        return self.trials[np.argmax(losses <= losses.min() + self.scorer.tie)]
 
     @cached_property
     def model(self) -> PipelineModel:
@@ -103,7 +108,7 @@ class Search:
     def searched(self) -> list[str]:
         """The parameters in which the candidates differ."""
         first, *others = (trial.candidate.parameters() for trial in self.trials)
-        return [name for name in first if any(other[name] != first[name] for other in others)]
+        return [name for name in first if any(other.get(name) != first[name] for other in others)]
 
     def parameter_rows(self) -> list[tuple[str, str, bool]]:
         """Each parameter of the winner: its name, its value as text, and if it was searched."""
@@ -117,21 +122,29 @@ def grid[R: Regressor](base: R, **choices: Iterable) -> tuple[R, ...]:
     return tuple(replace(base, **dict(zip(choices, one, strict=True))) for one in combinations)
 
 
-def search(candidates: Sequence[Regressor], rows: DataFrame, n_folds: int) -> Search:
+def search(
+    candidates: Sequence[Regressor],
+    rows: DataFrame,
+    n_folds: int,
+    scorers: Sequence[Scorer] = (RMSE,),
+) -> Search:
     """Compare settings of one family on the folds, 0 up to ``n_folds``, in the column ``fold``.
 
-    Empty folds are passed over. If fewer than two have rows, the first candidate wins unscored.
+    All linear models count as one family. Every fit is judged by all ``scorers``, and the first
+    decides. Empty folds are passed over. If fewer than two have rows, the first candidate wins
+    unscored.
     """
-    if len({(type(candidate), candidate.features) for candidate in candidates}) != 1:
+    if not all(map(candidates[0].shares_passes_with, candidates)):
         raise ValueError("a search needs candidates of one family with one feature set")
-    result = Search(candidates[0].run_trials(candidates, rows, n_folds))
-    for trial in result.trials:
-        if trial.errors:
+    result = Search(candidates[0].run_trials(candidates, rows, n_folds, scorers), scorers[0])
+    for trial, scorer in product(result.trials, scorers):
+        if trial.scores[scorer]:
             parameters = trial.candidate.parameters()
-            setting = {name: parameters[name] for name in result.searched}
-            log.info("cross-validated RMSE %.6f with %s", trial.cv_rmse, setting)
+            setting = {name: parameters.get(name) for name in result.searched}
+            score = trial.cv_score(scorer)
+            log.info("cross-validated %s %.6f with %s", scorer.name, score, setting)
     chosen = ", ".join(f"{name}={value}" for name, value, _ in result.parameter_rows())
-    log.info("chose %s with %s", type(candidates[0]).__name__, chosen)
+    log.info("chose %s with %s", type(result.best.candidate).__name__, chosen)
     return result
 
 
@@ -148,37 +161,3 @@ def with_fold(rows: DataFrame, n_folds: int) -> DataFrame:
     complaint = F.raise_error(f"folds must be numbered from 0 to {n_folds - 1}")
     in_range = F.col("fold").between(0, n_folds - 1)
     return rows.withColumn("fold", F.when(in_range, F.col("fold")).otherwise(complaint))
-
-
-class FoldFits[Fit]:
-    """For families that share passes: each candidate's fit without each fold, and with all.
-
-    ``start`` begins a fit from a candidate and the fold that it leaves out.
-    """
-
-    def __init__(
-        self,
-        candidates: Sequence[Regressor],
-        fold_sizes: Sequence[float],
-        start: Callable[[Regressor, int], Fit],
-    ):
-        self._candidates, self._sizes = candidates, fold_sizes
-        self._folds = folds_to_hold_out(fold_sizes)
-        self._complete = [start(one, NO_FOLD) for one in candidates]
-        self.to_test = [start(one, fold) for one in candidates for fold in self._folds]
-        self.all = self._complete + self.to_test
-
-    def trials(
-        self, squared_errors: Iterable[float], as_model: Callable[[Fit], PipelineModel]
-    ) -> list[Trial]:
-        """Finish with the summed squared error of each fit in ``to_test`` on its fold."""
-        totals = iter(squared_errors)
-
-        def next_error(fold: int) -> FoldError:
-            n_rows = int(self._sizes[fold])
-            return FoldError(fold, n_rows, math.sqrt(max(next(totals), 0) / n_rows))
-
-        return [
-            Trial(one, [next_error(fold) for fold in self._folds], partial(as_model, fit))
-            for one, fit in zip(self._candidates, self._complete, strict=True)
-        ]

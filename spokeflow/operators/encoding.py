@@ -4,14 +4,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spokeflow.functions.literals import index_in
 from spokeflow.operators.lookup import Lookup
 from spokeflow.operators.ordering import with_position
 
-# Up to this many levels are held in lists; more stay in a distributed table.
+# ``learn_levels`` holds up to this many levels in lists; more stay in a distributed table.
 MAX_LISTED_LEVELS = 4096
 
 
@@ -52,7 +52,7 @@ class Levels(ABC):
 
 
 class ListedLevels(Levels):
-    """Levels few enough to be constants in a plan and parameters of a model."""
+    """Levels as constants in a plan and parameters of a model."""
 
     def __init__(self, lists: Mapping[str, Sequence[str]]):
         self.lists = lists
@@ -89,18 +89,36 @@ def learn_levels(
 
     ``weight`` names a column that says how many rows each of these stands for.
     """
-    counts = (
+    counts, sort_keys = _level_counts(rows, categories, weight), _sort_keys(order)
+    head = counts.orderBy(*sort_keys).take(MAX_LISTED_LEVELS + 1)
+    if len(head) > MAX_LISTED_LEVELS:
+        return TabledLevels(counts, categories, sort_keys)
+    return _listed(head, categories)
+
+
+def list_levels(rows: DataFrame, categories: Sequence[str], order: LevelOrder) -> ListedLevels:
+    """``learn_levels`` for a model, which has to hold all its levels however many they are."""
+    by_frequency = order is LevelOrder.FREQUENCY
+    counts = _level_counts(rows, categories, None).collect()
+    counts.sort(key=lambda row: (-row["count"] * by_frequency, row.level))
+    return _listed(counts, categories)
+
+
+def _level_counts(rows: DataFrame, categories: Sequence[str], weight: str | None) -> DataFrame:
+    return (
         rows.withColumn("_weight", F.col(weight) if weight else F.lit(1))
         .unpivot("_weight", list(categories), "category", "level")
         .where(F.isnotnull("level"))
         .groupBy("category", "level")
         .agg(F.sum("_weight").alias("count"))
     )
-    sort_keys = [F.desc("count")] if order is LevelOrder.FREQUENCY else []
-    sort_keys.append(F.asc("level"))
-    head = counts.orderBy(*sort_keys).take(MAX_LISTED_LEVELS + 1)
-    if len(head) > MAX_LISTED_LEVELS:
-        return TabledLevels(counts, categories, sort_keys)
+
+
+def _sort_keys(order: LevelOrder) -> list[Column]:
+    return [F.desc("count"), F.asc("level")] if order is LevelOrder.FREQUENCY else [F.asc("level")]
+
+
+def _listed(in_order: Sequence[Row], categories: Sequence[str]) -> ListedLevels:
     return ListedLevels(
-        {name: [row.level for row in head if row.category == name] for name in categories}
+        {name: [row.level for row in in_order if row.category == name] for name in categories}
     )

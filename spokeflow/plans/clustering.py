@@ -1,17 +1,14 @@
 """Queries that group trips by origin, destination and duration."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeflow.ml.templates import (
-    RIDE_ATTRIBUTES,
-    Z_ATTRIBUTES,
-    RideSpace,
-    ride_points,
-    with_start_zone,
-)
+from spokeflow.ml.templates import RIDE_ATTRIBUTES, Z_ATTRIBUTES, RideSpace, ride_points
+from spokeflow.ml.zones import learn_zones
 from spokeflow.operators import scaling
 from spokeflow.operators.datasets import EXPLORATION_KEY, START_POSITION
-from spokeflow.operators.sampling import train_rows
+from spokeflow.operators.sampling import DEFAULT_SEED, train_rows
 from spokeflow.operators.traffic import ROUTE
 from spokeflow.plans.inputs import explored, split_for_comparison
 
@@ -26,26 +23,45 @@ def zscore_rides(spark: SparkSession, tables: str) -> DataFrame:
     return RideSpace(explored(spark, tables)).points.select(*EXPLORATION_KEY, *Z_ATTRIBUTES)
 
 
-def cluster_rides(spark: SparkSession, tables: str) -> DataFrame:
-    """Assign every trip to the nearest of 100 learned clusters.
+def cluster_rides(
+    spark: SparkSession, tables: str, k: int = 100, restarts: int = 1, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Assign every trip to the nearest of ``k`` learned clusters.
 
     ``squared_distance`` is measured from the centre, in the units of ``zscore_rides``.
     """
     space = RideSpace(explored(spark, tables))
-    assigned = space.assign(space.fit())
+    assigned = space.assign(space.fit(k, seed, restarts))
     return assigned.select(*EXPLORATION_KEY, "member_type", "cluster", "squared_distance")
 
 
-def typical_rides(spark: SparkSession, tables: str) -> DataFrame:
-    """Summarise all trips as 100 typical rides with size, origin, destination and duration.
+def typical_rides(
+    spark: SparkSession, tables: str, k: int = 100, restarts: int = 1, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Summarise all trips as ``k`` typical rides with size, origin, destination and duration.
 
     One row per k-means centre, ranked by size. ``d_lat`` and ``d_lon`` draw it as a map arrow.
     """
     space = RideSpace(explored(spark, tables))
-    rides = space.typical_rides(space.fit())
+    rides = space.typical_rides(space.fit(k, seed, restarts))
     return rides.select("size_rank", "n_points", "n_rides", *RIDE_ATTRIBUTES, "d_lat", "d_lon")
 
 
+def search_ride_clusters(
+    spark: SparkSession,
+    tables: str,
+    counts: Sequence[int] = (50, 100),
+    restarts: int = 100,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Try cluster counts and random starts for the typical rides, and show how each one fits.
+
+    One row per count ``k``, start and centre. The start of lowest ``cost`` for each count is
+    refined until it settles, and marked ``is_best``.
+    """
+    return RideSpace(explored(spark, tables)).search(counts, restarts, seed)
+
+
 def route_template_sizes(spark: SparkSession, tables: str) -> DataFrame:
     """Match every trip to the nearest of the 100 busiest routes, and rank those by size.
 
@@ -70,4 +86,4 @@ def refine_ride_templates(spark: SparkSession, tables: str) -> DataFrame:
 def cluster_feature(spark: SparkSession, tables: str) -> DataFrame:
     """Learn 50 start zones from the train trips, and give trips of both splits their zone."""
     rides = split_for_comparison(spark, tables).select(*EXPLORATION_KEY, *START_POSITION, "split")
-    return with_start_zone(rides, learn_from=train_rows(rides))
+    return learn_zones(train_rows(rides)).transform(rides)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.functions.measures import to_seconds
-from spokeflow.jobs import compare, score, train, tune_trees
-from spokeflow.ml.boosting import LeafwiseBoosting
-from spokeflow.ml.ensembles import feature_importances
+from spokeflow.jobs import backtest, compare, score, train, tune_trees, zone_model
+from spokeflow.ml.ensembles import LeafBudgetBoosting, feature_importances
+from spokeflow.ml.features import MODEL_INPUTS
 from spokeflow.ml.linear import Glm, Lasso, Ridge
+from spokeflow.ml.scorers import R_SQUARED, RMSE, RMSE_SECONDS, Scorer
 from spokeflow.ml.stages import save_model
 from spokeflow.ml.tuning import Regressor, search
 from spokeflow.operators.datasets import EXPLORATION_KEY, TRAINING_KEY, usable
@@ -52,7 +53,7 @@ def random_forest(spark: SparkSession, tables: str) -> DataFrame:
 
 def boosted_leaf_budget(spark: SparkSession, tables: str) -> DataFrame:
     """Boost 150 trees of at most 31 leaves on the train trips, and predict both splits."""
-    boosting = LeafwiseBoosting(n_trees=150, max_leaves=31)
+    boosting = LeafBudgetBoosting(n_trees=150, max_leaves=31)
     return _with_seconds(_predict_both_splits(boosting, spark, tables))
 
 
@@ -74,13 +75,13 @@ def grid_search_cv(spark: SparkSession, tables: str, n_folds: int = 7) -> DataFr
     One row per penalty and non-empty fold. The strongest penalty wins a tie, and the winner is
     refitted to all trips and saved.
     """
-    rows = usable_for_comparison(spark, tables).withColumn("fold", F.pmod("ride_id", n_folds))
+    rows = _folded_by_id(spark, tables, n_folds)
     result = search(compare.FAMILIES["lasso"].candidates, rows, n_folds)
     save_model(spark, result.model, new_folder(spark, "lasso"))
     records = [
-        (trial.candidate.alpha, *error, trial.cv_rmse, trial is result.best)
+        (trial.candidate.alpha, *error, trial.cv_score(RMSE), trial is result.best)
         for trial in result.trials
-        for error in trial.errors
+        for error in trial.scores[RMSE]
     ]
     return small_table(
         spark,
@@ -89,6 +90,50 @@ def grid_search_cv(spark: SparkSession, tables: str, n_folds: int = 7) -> DataFr
     )
 
 
+def search_by_scorer(
+    spark: SparkSession,
+    tables: str,
+    scorers: Sequence[Scorer] = (RMSE_SECONDS, R_SQUARED),
+    n_folds: int = 7,
+) -> DataFrame:
+    """Choose among lasso and ridge models by each of the caller's measures, on the same fits.
+
+    One row per scorer, candidate and non-empty fold. The earliest candidate wins a tie, and each
+    scorer's winner is refitted to all trips and saved.
+    """
+    candidates = [*compare.FAMILIES["lasso"].candidates, *compare.FAMILIES["ridge"].candidates]
+    result = search(candidates, _folded_by_id(spark, tables, n_folds), n_folds, scorers)
+    records = []
+    for scorer in scorers:
+        decided = result.by(scorer)
+        save_model(spark, decided.model, new_folder(spark, "winner"))
+        for trial in result.trials:
+            setting = scorer.name, type(trial.candidate).__name__.lower(), trial.candidate.alpha
+            overall = trial.cv_score(scorer), trial is decided.best
+            records += [(*setting, *on_fold, *overall) for on_fold in trial.scores[scorer]]
+    return small_table(
+        spark,
+        records,
+        "scorer string, family string, alpha double, fold int, n_rows bigint, "
+        "fold_score double, cv_score double, is_best boolean",
+    )
+
+
+def backtest_duration_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Predict each year's trips from all earlier years, to learn the error to expect in future.
+
+    One row per year but the first, with the error of the member types' means as a baseline.
+    """
+    return backtest.backtest(usable_for_training(spark, tables))
+
+
+def train_zone_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Fit ridge and boosted trees with 50 start zones as a category, and predict both splits."""
+    model_path = new_folder(spark, "zone-model")
+    trained = zone_model.train_with_zones(*rides_and_stations(spark, tables), model_path)
+    return trained.scored.drop(*MODEL_INPUTS)
+
+
 def best_params(spark: SparkSession, tables: str) -> DataFrame:
     """List every parameter of the main search's winner, marking those that were searched."""
     rows = random_folds(usable_for_training(spark, tables), ["ride_id"], train.N_FOLDS)
@@ -136,6 +181,10 @@ def score_ride_starts(spark: SparkSession, tables: str) -> DataFrame:
     return score.score(model_path, starts, stations, new_folder(spark, "predictions"))
 
 
+def _folded_by_id(spark: SparkSession, tables: str, n_folds: int) -> DataFrame:
+    return usable_for_comparison(spark, tables).withColumn("fold", F.pmod("ride_id", n_folds))
+
+
 def _fitted_values(regressor: Regressor, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return regressor.fit(rows).transform(rows).select(*key, "label", "prediction")
 

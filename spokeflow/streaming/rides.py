@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow.functions.calendar import month_start
 from spokeflow.functions.measures import is_round_trip
+from spokeflow.ml.features import encoder_of
 from spokeflow.operators.cleaning import DEFAULT_RULES, CleaningRules
 from spokeflow.operators.datasets import training_dataset, training_rides, usable
 from spokeflow.operators.residuals import rmse_log, rmse_seconds
@@ -51,7 +52,7 @@ def keep_model_error(
     rules: CleaningRules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Keep a frozen model's error current by start month, on rides like those it learned from."""
-    encoder = model.stages[0]
+    encoder = encoder_of(model)
     comparable = usable(training_rides(rides, stations, rules)).where(encoder.knows_member_type())
     errors = (
         model.transform(comparable)

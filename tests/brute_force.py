@@ -108,6 +108,8 @@ def _raw_features(rows: pd.DataFrame, wide: bool) -> pd.DataFrame:
             record[f"hour_weekday={time.hour}_{time.weekday()}"] = 1.0
         if wide and row.member_type is not None:
             record[f"member_weekday={row.member_type}_{time.weekday()}"] = 1.0
+        if "ride_cluster" in rows:
+            record[f"ride_cluster={row.ride_cluster}"] = 1.0
         records.append(record)
     return pd.DataFrame(records).fillna(0.0)
 
@@ -118,6 +120,12 @@ def least_squares_predictions(fitted: pd.DataFrame, scored: pd.DataFrame) -> np.
     return y.mean() + features(scored, wide=False, learned_on=fitted).to_numpy() @ slopes
 
 
+def ridge_predictions(fitted: pd.DataFrame, scored: pd.DataFrame) -> np.ndarray:
+    x, y = features(fitted, wide=True).to_numpy(), fitted.label.to_numpy()
+    slopes = np.linalg.solve(x.T @ x + np.eye(x.shape[1]), x.T @ (y - y.mean()))
+    return y.mean() + features(scored, wide=True, learned_on=fitted).to_numpy() @ slopes
+
+
 def lasso_slopes(x: np.ndarray, y: np.ndarray, alpha: float) -> np.ndarray:
     """Coordinate descent on the rows themselves, for z-scored features."""
     slopes, residual = np.zeros(x.shape[1]), y - y.mean()

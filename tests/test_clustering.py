@@ -4,9 +4,24 @@ import numpy as np
 import pytest
 
 from spokeflow.ml.kmeans import fit_centres, refine_centres, with_nearest
-from spokeflow.ml.templates import with_start_zone
-from tests import brute_force
+from spokeflow.ml.restarts import search_restarts
+from spokeflow.ml.zones import learn_zones
+from tests import brute_force, odd_tables
 from tests.brute_force import squared_distances, z_scores
+from tests.comparing import Tables
+
+
+@pytest.fixture(scope="module")
+def commuting(town, tmp_path_factory) -> Tables:
+    """The town's rides of up to 90 minutes, of which 90 come a hundred more times."""
+    rides = [row for row in town.raw("rides") if 60 <= (row["duration"] or 0) <= 5400]
+    rides += rides[::30][:90] * 100
+    folder = odd_tables.write_tables(
+        tmp_path_factory.mktemp("commuting"),
+        rides=[tuple((row | {"ride_id": n}).values()) for n, row in enumerate(rides)],
+        stations=[tuple(row.values()) for row in town.raw("stations")],
+    )
+    return Tables(town.spark, folder)
 
 
 def cost_of_refined_routes(points) -> float:
@@ -42,6 +57,39 @@ def test_clusters_are_settled_and_fit_well(town):
     assert assigned.squared_distance.mean() <= 1.1 * cost_of_refined_routes(points)
 
 
+def test_repeated_rides_get_centres_of_their_own(commuting):
+    points = commuting.sql_frame("ride_points")
+    typical = z_scores(commuting.result_frame("typical_rides"), points)
+    bound = 1.1 * cost_of_refined_routes(points)
+    assert squared_distances(z_scores(points, points), typical).min(axis=1).mean() <= bound
+    assert commuting.result_frame("cluster_rides").squared_distance.mean() <= bound
+
+
+@pytest.mark.parametrize("name", ["town", "odd", "commuting"])
+def test_every_start_is_measured_and_the_best_one_is_settled(request, name):
+    tables = request.getfixturevalue(name)
+    points, tries = tables.sql_frame("ride_points"), tables.result_frame("search_ride_clusters")
+    z = z_scores(points, points)
+    assert len(tries.drop_duplicates(["k", "restart", "cluster"])) == len(tries) == 100 * 150
+    assert list(tries.is_best) == list(tries.cost == tries.groupby("k").cost.transform("min"))
+    assert tries.cost.nunique() == 200
+    assert tries.cost.min() <= 1.1 * cost_of_refined_routes(points)
+    for (k, _), own in tries[tries.is_best | (tries.restart < 2)].groupby(["k", "restart"]):
+        distances = squared_distances(z, z_scores(own, points))
+        nearest, cost = distances.argmin(axis=1), distances.min(axis=1).mean()
+        assert own.cost.iloc[0] == pytest.approx(cost) and own.n_rides.sum() == len(z)
+        if own.is_best.all():
+            moved = np.array([z[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
+            assert list(own.n_rides) == list(np.bincount(nearest, minlength=k))
+            assert squared_distances(z, moved).min(axis=1).mean() >= 0.99 * cost
+
+
+def test_starts_have_no_more_centres_than_there_are_distinct_points(frame):
+    points = frame([(0.0,)] * 50 + [(1.0,), (2.0,)], "x double")
+    ((_, tries, _),) = search_restarts(points, ["x"], counts=[5], restarts=3)
+    assert [(sorted(one.sizes), one.cost) for one in tries] == [([1, 1, 50], 0)] * 3
+
+
 def test_zones_are_tight_and_missing_only_without_a_position(tables):
     rides, axes = tables.result_frame("cluster_feature"), ["start_lat", "start_lon"]
     assert list(rides.split) == list(tables.result_frame("model_comparison_dataset").split)
@@ -56,7 +104,7 @@ def test_zones_are_tight_and_missing_only_without_a_position(tables):
 
 def test_only_the_given_rides_shape_the_zones(frame):
     rides = frame([(0.0, 0.0), (1.0, 1.0), (90.0, 90.0)], "start_lat double, start_lon double")
-    zoned = with_start_zone(rides, learn_from=rides.where("start_lat < 2"), k=2)
+    zoned = learn_zones(rides.where("start_lat < 2"), k=2).transform(rides)
     assert [row.ride_cluster for row in zoned.collect()] == ["0", "1", "1"]
 
 

@@ -11,8 +11,9 @@ from pyspark.ml import PipelineModel
 from spokeflow import cli
 from spokeflow.jobs import compare, explore, train, tune_trees
 from spokeflow.jobs.stage import staged_rides
-from spokeflow.ml.boosting import LeafwiseBoosting
-from spokeflow.ml.ensembles import Forest
+from spokeflow.jobs.zone_model import train_with_zones
+from spokeflow.ml.ensembles import Forest, LeafBudgetBoosting
+from spokeflow.ml.features import ZONED
 from spokeflow.ml.linear import Glm
 from spokeflow.ml.tuning import grid
 from spokeflow.operators.datasets import comparison_dataset, usable
@@ -29,7 +30,7 @@ from tests.odd_tables import HEADER, STATIONS, csv_line, zipped
 RIDES = odd_tables.everyday_rides(300)
 
 
-def run(command: str, **options: Path | str) -> None:
+def run(command: str, **options: Path | str | int) -> None:
     cli.main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
 
 
@@ -136,9 +137,30 @@ def test_holdout_labels_never_reach_a_tuned_forest(same_rides):
     assert_same_table(again.select(columns).toArrow(), tuned.scored.select(columns).toArrow())
 
 
+def test_typical_rides_can_be_tuned_from_the_command_line(same_rides, tmp_path):
+    run("cluster", tables=same_rides.folder, k=4, restarts=2, out=tmp_path / "typical")
+    run("search-clusters", tables=same_rides.folder, counts="2,3", restarts=4, out=tmp_path / "all")
+    assert [pq.read_table(tmp_path / name).num_rows for name in ("typical", "all")] == [4, 20]
+
+
+def test_the_better_zone_model_is_saved_and_assigns_zones_itself(odd, tmp_path):
+    regressors = {
+        "flat": Forest(n_trees=1, max_depth=0, features=ZONED),
+        "stump": LeafBudgetBoosting(n_trees=2, max_leaves=2, features=ZONED),
+    }
+    path = str(tmp_path / "model")
+    trained = train_with_zones(odd.read("rides"), odd.read("stations"), path, regressors, n_zones=3)
+    assert trained.winner == "stump" and trained.errors["stump"] < trained.errors["flat"]
+    before = trained.scored.withColumnRenamed("ride_cluster", "zone")
+    again = PipelineModel.load(path).transform(before).collect()
+    assert {row.zone for row in again} == {"0", "1", "2"}
+    for row in again:
+        assert (row.ride_cluster, row.prediction) == (row.zone, row.stump_prediction)
+
+
 def test_comparison_delivers_scores_diagnostics_and_the_best_model(odd, tmp_path):
     rides, stations = odd.read("rides"), odd.read("stations")
-    boosters = grid(LeafwiseBoosting(n_trees=2), max_leaves=(2, 3))
+    boosters = grid(LeafBudgetBoosting(n_trees=2), max_leaves=(1, 2))
     families = {name: compare.FAMILIES[name] for name in ("lasso", "ridge")}
     families["leaf_budget"] = compare.Family(boosters, "max_leaves")
     scores = compare.compare(rides, stations, str(tmp_path), families, n_folds=3).toPandas()
@@ -146,7 +168,8 @@ def test_comparison_delivers_scores_diagnostics_and_the_best_model(odd, tmp_path
     (best,) = scores[scores.is_best].itertuples()
     holdout = holdout_rows(usable(comparison_dataset(rides, stations)))
     saved = PipelineModel.load(str(tmp_path / "best_model"))
-    assert (best.family, best.best_value, best.rmse_log) == ("lasso", 0.1, scores.rmse_log.min())
+    assert (best.family, best.best_value) == ("leaf_budget", 2)
+    assert best.rmse_log == scores.rmse_log.min()
     assert rmse(saved.transform(holdout)) == pytest.approx(best.rmse_log)
     assert ("lasso", "alpha", "0.1", True) in tuples(pq.read_table(tmp_path / "parameters"))
 

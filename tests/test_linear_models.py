@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from spokeflow.ml import solvers
 from spokeflow.ml.design import Batch
-from spokeflow.ml.features import COMPACT, NUMERIC_FEATURES
+from spokeflow.ml.ensembles import Forest
+from spokeflow.ml.features import COMPACT, NUMERIC_FEATURES, WIDE
 from spokeflow.ml.linear import Glm, Lasso, Ridge
+from spokeflow.ml.scorers import R_SQUARED, RMSE, Scorer
 from spokeflow.ml.stages import save_model
 from spokeflow.ml.tuning import grid, search
 from spokeflow.operators.datasets import training_rides, usable
@@ -20,6 +22,7 @@ from spokeflow.operators.residuals import rmse
 from spokeflow.schemas import TABLE_SCHEMAS
 from spokeflow.workspace import checkpoint
 from tests import brute_force
+from tests.comparing import tuples
 from tests.odd_tables import STATIONS, everyday_rides, ride
 
 
@@ -44,7 +47,8 @@ def test_a_batch_multiplies_like_its_spelled_out_matrix():
     batch = Batch(18, dense, slots, label, fold=np.zeros(50))
     matrix = np.c_[dense, (slots[:, :, None] == np.arange(13, 18)).any(axis=1), label]
     expected = matrix.T * row_weights @ matrix
-    np.testing.assert_allclose(batch.cross_products(label, row_weights), expected, atol=1e-12)
+    products = np.bincount(*batch.cross_products(label, row_weights)).reshape(19, 19)
+    np.testing.assert_allclose(products, expected, atol=1e-12)
     np.testing.assert_allclose(batch.times(np.arange(18.0)), matrix[:, :18] @ np.arange(18.0))
 
 
@@ -65,9 +69,35 @@ def test_gamma_fit_solves_the_likelihood_equations(tables):
 
 def test_ridge_equals_its_closed_form(tables):
     rows = wide_rows(tables)
-    x, y = brute_force.features(rows, wide=True).to_numpy(), rows.label.to_numpy()
-    slopes = np.linalg.solve(x.T @ x + np.eye(x.shape[1]), x.T @ (y - y.mean()))
-    np.testing.assert_allclose(tables.result_frame("ridge").prediction, y.mean() + x @ slopes, 1e-9)
+    expected = brute_force.ridge_predictions(rows, rows)
+    np.testing.assert_allclose(tables.result_frame("ridge").prediction, expected, 1e-9)
+
+
+def test_a_far_off_station_costs_least_squares_no_direction(prepare):
+    rows = prepare(everyday_rides(500)).withColumn("label", F.col("label") + 9 * F.col("start_lon"))
+    is_far = F.col("start_station_id") == 31007
+    axes = {axis: F.when(is_far, 1e6).otherwise(F.col(axis)) for axis in ("start_lat", "start_lon")}
+    far_off = rows.withColumns(axes)
+    fitted = Glm().fit(far_off).transform(far_off).toPandas()
+    expected = brute_force.least_squares_predictions(fitted, fitted)
+    np.testing.assert_allclose(fitted.prediction, expected, rtol=0, atol=1e-6)
+
+
+@pytest.mark.parametrize("regressor", [Glm(), Ridge(), Lasso(alpha=0.02)])
+def test_six_hundred_member_types_reach_the_optimum(prepare, regressor):
+    spelling = F.concat("member_type", (F.col("ride_id") % 300).cast("string"))
+    rows = prepare(everyday_rides(9000)).withColumn("member_type", spelling)
+    model = regressor.fit(rows)
+    fitted, (encoder, predictor) = model.transform(rows).toPandas(), model.stages
+    slopes, scales = (predictor.getOrDefault(name)[12:] for name in ("coefficients", "scales"))
+    residual, levels = fitted.label - fitted.prediction, encoder.levels().lists
+    sums = [residual.groupby(fitted[name]).sum()[own] for name, own in levels.items()]
+    pull = np.concatenate(sums) / scales
+    assert len(levels["member_type"]) == 600 and residual.mean() == pytest.approx(0, abs=1e-9)
+    if isinstance(regressor, Lasso):
+        assert abs(pull).max() / len(fitted) == pytest.approx(regressor.alpha)
+    else:
+        np.testing.assert_allclose(pull, np.multiply(slopes, regressor.is_penalised), atol=1e-6)
 
 
 def test_lasso_equals_coordinate_descent_on_the_rows(tables):
@@ -86,7 +116,7 @@ def test_lasso_solver_copes_with_copies_and_near_copies(penalty, caplog):
     x = (x - x.mean(axis=0)) / x.std(axis=0)
     y = base[:, :5].sum(axis=1) + draw.normal(size=300)
     covariance, target = x.T @ x / 300, x.T @ y / 300
-    slopes = solvers.lasso(covariance, target, penalty, max_iter=1500, tol=1e-11)
+    slopes = solvers.lasso(covariance.dot, target, penalty, max_iter=1500, tol=1e-11)
     pull, used = target - covariance @ slopes, slopes != 0
     assert abs(pull).max() <= penalty + 1e-10 and not caplog.records
     np.testing.assert_allclose(pull[used], penalty * np.sign(slopes[used]), atol=1e-10)
@@ -107,6 +137,52 @@ def test_each_fold_is_scored_by_a_model_that_never_saw_it(tables):
     assert list(scores.is_best) == list(scores.cv_rmse == scores.cv_rmse.min())
 
 
+def test_each_scorer_judges_the_same_fits_its_own_way(odd):
+    rows, scores = wide_rows(odd), odd.result_frame("search_by_scorer")
+    assert len(scores.drop_duplicates(["scorer", "family", "alpha", "fold"])) == len(scores) == 56
+    for fold, own in scores[scores.family == "ridge"].groupby("fold"):
+        seen, unseen = rows[rows.ride_id % 7 != fold], rows[rows.ride_id % 7 == fold]
+        predicted = brute_force.ridge_predictions(seen, unseen)
+        assert dict(zip(own.scorer, own.fold_score, strict=True)) == pytest.approx(
+            {
+                "rmse_seconds": brute_force.rmse(np.expm1(unseen.label), np.expm1(predicted)),
+                "r2": 1 - brute_force.rmse(unseen.label, predicted) ** 2 / unseen.label.var(ddof=0),
+            }
+        )
+    for name, best in {"rmse_seconds": min, "r2": max}.items():
+        own = scores[scores.scorer == name]
+        means = own.groupby(["family", "alpha"]).fold_score.transform("mean")
+        np.testing.assert_allclose(own.cv_score, means)
+        assert list(own.is_best) == list(own.cv_score == best(own.cv_score))
+
+
+def test_a_caller_can_bring_any_measure(prepare):
+    rows = prepare(everyday_rides(200)).withColumn("fold", F.col("ride_id") % 2)
+    boldest = Scorer("boldest", lambda: F.stddev("prediction"), higher_wins=True)
+    result = search([Lasso(), Ridge()], rows, n_folds=2, scorers=[boldest, RMSE])
+    assert (result.best.candidate, result.by(RMSE).best.candidate) == (Ridge(), Lasso())
+    flat = search([Ridge()], rows.withColumn("label", F.lit(6.1)), n_folds=2, scorers=[R_SQUARED])
+    assert flat.best.cv_score(R_SQUARED) == 0
+
+
+def test_each_year_is_predicted_from_the_years_before(tables):
+    rows, report = tables.sql_frame("usable_rides"), tables.result("backtest_duration_model")
+    years = np.array([time.year for time in rows.start_ts])
+    assert sorted(report["year"].to_pylist()) == sorted(set(years))[1:]
+    for year, *counts, bias, rmse_log, rmse_seconds, baseline in tuples(report):
+        earlier, own = rows[years < year], rows[years == year]
+        scored = own[own.member_type.isin(earlier.member_type)]
+        means = scored.member_type.map(earlier.groupby("member_type").label.mean())
+        assert counts == [len(earlier), len(scored), len(own) - len(scored)]
+        assert baseline == pytest.approx(brute_force.rmse(scored.label, means))
+        if len(earlier) > 30:
+            predicted = brute_force.least_squares_predictions(earlier, scored)
+            in_seconds = brute_force.rmse(np.expm1(scored.label), np.expm1(predicted))
+            assert bias == pytest.approx((scored.label - predicted).mean())
+            assert rmse_log == pytest.approx(brute_force.rmse(scored.label, predicted))
+            assert rmse_seconds == pytest.approx(in_seconds)
+
+
 def test_penalised_glms_score_as_mllib_pipelines_do(prepare):
     rows = prepare(everyday_rides(400)).withColumn("fold", F.col("ride_id") % 2)
     result = search(grid(Glm(reg_param=0.1), family=("gaussian", "gamma")), rows, n_folds=2)
@@ -124,13 +200,13 @@ def test_penalised_glms_score_as_mllib_pipelines_do(prepare):
         glm = GeneralizedLinearRegression(family=trial.candidate.family, regParam=0.1)
         model = glm.fit(preparation.transform(seen))
         expected = rmse(model.transform(preparation.transform(unseen)))
-        assert trial.errors[0].rmse == pytest.approx(expected, rel=1e-6)
+        assert trial.scores[RMSE][0].score == pytest.approx(expected, rel=1e-6)
 
 
 def test_ties_go_to_the_earlier_candidate_and_empty_folds_are_skipped(prepare):
     rows = prepare(everyday_rides(60)).withColumn("fold", F.col("ride_id") % 2 * 3)
     result = search(grid(Lasso(), alpha=(9.0, 8.0)), rows, n_folds=5)
-    assert [error.fold for error in result.best.errors] == [0, 3]
+    assert [error.fold for error in result.best.scores[RMSE]] == [0, 3]
     assert result.best.candidate.alpha == 9.0 and result.searched == ["alpha"]
 
 
@@ -154,7 +230,7 @@ def test_a_fold_out_of_range_stops_the_search(prepare):
 
 def test_a_search_is_for_one_family(spark):
     with pytest.raises(ValueError, match="one family"):
-        search([Ridge(), Lasso()], spark.range(1), n_folds=3)
+        search([Ridge(), Forest(features=WIDE)], spark.range(1), n_folds=3)
 
 
 def test_best_params_lists_searched_and_default_settings(odd):

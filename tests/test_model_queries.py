@@ -4,7 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests import brute_force
+from spokeflow.jobs import compare
+from tests import brute_force, odd_tables
+from tests.comparing import Tables
 
 COMPLETE = ["start_ts", "start_lat", "start_lon"]
 
@@ -15,6 +17,11 @@ def assert_rivals_the_member_means(scored: pd.DataFrame, rides: pd.DataFrame) ->
     holdout = scored[scored.split == "holdout"]
     baseline = brute_force.member_mean_rmse(scored.assign(member_type=rides.member_type))
     assert brute_force.rmse(holdout.label, holdout.prediction) <= 1.05 * baseline
+    assert scored.prediction.groupby(rides.member_type).nunique()["Member"] > 10
+    train = scored[scored.split == "train"]
+    member_means = train.label.groupby(rides.member_type.fillna("")).transform("mean")
+    errors = [brute_force.rmse(train.label, own) for own in (train.prediction, member_means)]
+    assert errors[0] < 0.99 * errors[1]
 
 
 @pytest.fixture
@@ -59,3 +66,41 @@ def test_all_five_families_are_judged_on_the_shared_holdout(town, compared):
     assert list(scores.is_best) == list(scores.rmse_log == scores.rmse_log.min())
     assert scores.rmse_log.max() <= 1.1 * brute_force.member_mean_rmse(compared)
     np.testing.assert_allclose(scores.rmse_minutes, scores.rmse_seconds / 60, atol=0.005)
+
+
+def test_ridge_does_nearly_as_well_on_the_holdout_as_on_its_own_rides(city, tmp_path):
+    families = {"ridge": compare.FAMILIES["ridge"]}
+    scores = compare.compare(city.read("rides"), city.read("stations"), str(tmp_path), families)
+    row, fitted = scores.first(), city.result_frame("ridge")
+    assert row.n_usable >= 10_000
+    assert row.rmse_log == pytest.approx(brute_force.rmse(fitted.label, fitted.prediction), rel=0.1)
+
+
+def test_the_main_jobs_errors_are_close_to_that_of_least_squares(spark, city, tmp_path):
+    typed = city.sql("stage_typed_rides").drop_columns(["file_name", "line_no", "n_malformed"])
+    history = odd_tables.write_tables(
+        tmp_path,
+        rides=[(number, *row.values()) for number, row in enumerate(typed.to_pylist())],
+        stations=[tuple(row.values()) for row in city.raw("stations")],
+    )
+    rows = Tables(spark, history).sql_frame("usable_rides")
+    lowest = brute_force.rmse(rows.label, brute_force.least_squares_predictions(rows, rows))
+    scores = city.result_frame("train_duration_model")
+    full, train = scores[scores.is_best].sort_values("search").itertuples()
+    assert full.n_usable == len(rows) >= 5000
+    assert full.cv_rmse == pytest.approx(lowest, rel=0.03)
+    assert [train.cv_rmse, train.holdout_rmse] == pytest.approx([lowest] * 2, rel=0.1)
+
+
+def test_zones_enter_an_exact_ridge_and_a_booster_that_keeps_up_with_it(city):
+    rides = city.result_frame("model_comparison_dataset").dropna(subset=COMPLETE, ignore_index=True)
+    scored = city.result_frame("train_zone_model")
+    assert list(scored.split) == list(rides.split) and len(rides) >= 10_000
+    assert set(scored.ride_cluster) == set(map(str, range(50)))
+    zoned = rides.assign(ride_cluster=scored.ride_cluster)
+    exact = brute_force.ridge_predictions(zoned[zoned.split == "train"], zoned)
+    np.testing.assert_allclose(scored.ridge_prediction, exact, rtol=1e-8)
+
+    holdout = scored[scored.split == "holdout"]
+    of_ridge = brute_force.rmse(holdout.label, holdout.ridge_prediction)
+    assert brute_force.rmse(holdout.label, holdout.boosted_prediction) <= 1.05 * of_ridge
