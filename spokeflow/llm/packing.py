@@ -5,7 +5,7 @@ the squared counts ends up smallest (Csirik, Johnson, Kenyon, Orlin, Shor and We
 That keeps many different gaps on hand, so later pieces tend to find an exact fit.
 
 Pieces are dealt at random into shards of bounded size, each of which has the corpus's mix of
-lengths and is packed by itself. This wastes about half a sequence per shard.
+lengths and is packed longest piece first. This wastes about half a sequence per shard.
 """
 
 import math
@@ -34,17 +34,21 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = 8192) -> DataFram
     # Until a piece has its place, these columns hold its shard and its stored serial number.
     numbered = store(own.withColumn("offset", F.monotonically_increasing_id()), "pieces")
     n_shards = max(math.ceil(numbered.count() / shard_pieces), 1)
-    dealt = numbered.withColumn("sequence_id", F.pmod(F.xxhash64("offset"), n_shards))
+    n_tasks = min(n_shards, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = numbered.withColumn("sequence_id", F.pmod(F.xxhash64("offset"), n_shards).cast("int"))
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        longest_first = shard.sort_by([("length", "descending"), ("offset", "ascending")])
-        bins, offsets = sum_of_squares(longest_first["length"].to_numpy(), capacity)
+        lengths = shard["length"].to_numpy()
+        order = np.lexsort((shard["offset"].to_numpy(), -lengths))
+        bins, offsets = np.empty((2, len(shard)), np.int64)
+        bins[order], offsets[order] = sum_of_squares(lengths[order], capacity)
         numbers = bins * n_shards + shard["sequence_id"][0].as_py()
-        placed = longest_first.drop_columns(list(_PLACE))
+        placed = shard.drop_columns(list(_PLACE))
         return placed.append_column("sequence_id", [numbers]).append_column("offset", [offsets])
 
     schema = StructType([*own.schema, *(StructField(name, LongType()) for name in _PLACE)])
-    return dealt.groupBy("sequence_id").applyInArrow(pack_shard, schema)
+    shards = dealt.repartitionById(n_tasks, "sequence_id").groupBy("sequence_id")
+    return shards.applyInArrow(pack_shard, schema)
 
 
 def sequences(packed: DataFrame) -> DataFrame:

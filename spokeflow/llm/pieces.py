@@ -1,7 +1,7 @@
 """Turning documents into token ids, cut where they would not fit a training sequence."""
 
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from string import ascii_lowercase
@@ -16,11 +16,10 @@ from tokenizers.models import Model
 
 from spokeflow.llm.chunks import ChunkMemory, distinct_chunks
 from spokeflow.llm.ragged import Ragged, ranges
-from spokeflow.llm.texts import per_text
+from spokeflow.llm.texts import text_slices
 
-ID_BYTES = 4
-
-_SLICE_BYTES = 4 * 1024**2
+_PIECE = "piece int, start bigint, length bigint, ids binary"
+_SLICE_BYTES = 2 * 1024**2
 
 # Punctuation that occurs neither in contractions nor in the names of special tokens.
 _MARKS = b'!"#$%&()*,.:;?'
@@ -100,19 +99,30 @@ def token_pieces(docs: DataFrame, encoder: Encoder, max_length: int) -> DataFram
     A null or empty text is one piece that holds the end mark. Every row is a document of its own,
     even if it repeats or has no id, and other columns are ignored.
     """
-    cut = per_text(partial(_cut, encoder, max_length), "text", "array<binary>", _SLICE_BYTES)
-    return docs.select("doc_id", F.posexplode(cut).alias("piece", "ids")).select(
-        "doc_id",
-        "piece",
-        (F.col("piece").cast("bigint") * max_length).alias("start"),
-        (F.length("ids") / ID_BYTES).cast("bigint").alias("length"),
-        "ids",
-    )
-
-
-def _cut(encoder: Encoder, max_length: int, texts: pa.StringArray) -> pa.Array:
-    ids = encoder.encode(texts)
-    n_pieces = -(-ids.sizes // max_length)
-    starts = np.repeat(ids.offsets[:-1], n_pieces) + max_length * ranges(0, n_pieces)
-    pieces = Ragged(ids.values, np.r_[starts, ids.offsets[-1]]).to_binary()
-    return pa.ListArray.from_arrays(np.cumulative_sum(n_pieces, include_initial=True), pieces)
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    schema = f"doc_id {texts.schema[0].dataType.simpleString()}, {_PIECE}"
+    return texts.mapInArrow(partial(_pieces, encoder, max_length), schema)
+
+
+def _pieces(
+    encoder: Encoder, max_length: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Ids outweigh their text, so each slice's pieces leave the task as soon as they are made."""
+    for batch in batches:
+        n_done = 0
+        for texts in text_slices(batch["text"], _SLICE_BYTES):
+            ids = encoder.encode(texts)
+            n_pieces = -(-ids.sizes // max_length)
+            owner, piece = np.repeat(np.arange(len(texts)), n_pieces), ranges(0, n_pieces)
+            start = max_length * piece
+            cut = Ragged(ids.values, np.r_[ids.offsets[owner] + start, len(ids.values)])
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(n_done + owner),
+                    "piece": piece.astype(np.int32),
+                    "start": start,
+                    "length": cut.sizes,
+                    "ids": cut.to_binary(),
+                }
+            )
+            n_done += len(texts)

@@ -55,7 +55,9 @@ def text_slices(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[pa
     """
     texts = texts.cast(pa.string()).fill_null("")
     sizes = np.maximum(pc.binary_length(texts).to_numpy(), _MIN_TEXT_BYTES)
-    return (texts[run] for run in runs_within(sizes, slice_bytes))
+    yield from (texts[run] for run in runs_within(sizes, slice_bytes))
+    # Python workers outlive their tasks, and Arrow would keep its peak for as long.
+    pa.default_memory_pool().release_unused()
 
 
 class Words(NamedTuple):
