@@ -85,6 +85,11 @@ class Leaders:
                 in_reach = due[apart <= pivot.reach(self._queries.matrix[due], self._floors[due])]
                 self._offer(in_reach, Vectors(*(column[annuli[number]] for column in cell)))
 
+    def hits(self) -> list[np.ndarray]:
+        """The query ids, vector ids and scores of all places that are taken."""
+        query, place = np.nonzero(self.scores > -np.inf)
+        return [self._queries.ids[query], self.ids[query, place], self.scores[query, place]]
+
     def _offer(self, asking: np.ndarray, annulus: Vectors) -> None:
         scores = self._queries.matrix[asking] @ annulus.matrix.T
         self.n_products += scores.size

@@ -17,33 +17,43 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from spokeflow.functions.literals import array_literal
 from spokeflow.llm.annuli import Leaders, Pivots, Vectors, lift
 from spokeflow.llm.ragged import Ragged, ranges
-from spokeflow.workspace import small_table, store
+from spokeflow.workspace import store
 
-_HITS = "query_id bigint, vec_id bigint, score double"
+_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _SAMPLE_ROWS_PER_PIVOT = 16
 
+# Each side of a tile is sent once per part of the other, so parts are as large as memory allows.
+_MAX_PART_VALUES = 2**21
+_QUERIES_AT_ONCE = 4096
+
 
 class PivotIndex:
     """A stored index of all of ``vectors`` (``vec_id``, ``embedding``); other columns are ignored.
 
     A row takes no part if its id or its vector is null, or if a component is null or not finite.
     Shorter vectors count as padded with zeros. The pivots, one per ``cell_rows`` vectors but at
-    most ``max_pivots``, are placed on a sample of 16 rows for each.
+    most ``max_pivots``, are placed on a sample of 16 rows for each. By default cells grow with the
+    root of the number of vectors, up to 16 MB.
     """
 
-    def __init__(self, vectors: DataFrame, cell_rows: int = 4096, max_pivots: int = 512):
-        rows, self._cell_rows = _usable(vectors, "vec_id"), cell_rows
+    def __init__(self, vectors: DataFrame, cell_rows: int | None = None, max_pivots: int = 512):
+        rows = _usable(vectors, "vec_id")
         square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
         extent = F.count("*"), F.max(F.size("embedding")), F.max(square)
         self.n_rows, self._width, sphere = rows.agg(*extent).first()
         if not self.n_rows:
             return
-        n_pivots = min(math.ceil(self.n_rows / cell_rows), max_pivots)
-        sample = rows.orderBy(F.xxhash64("vec_id")).limit(_SAMPLE_ROWS_PER_PIVOT * n_pivots)
+        self._block_rows = cell_rows or math.ceil(_MAX_PART_VALUES / max(self._width, 8))
+        self._cell_rows = cell_rows or min(16 * math.isqrt(self.n_rows), self._block_rows)
+        n_pivots = min(math.ceil(self.n_rows / self._cell_rows), max_pivots)
+        n_sampled = _SAMPLE_ROWS_PER_PIVOT * n_pivots
+        ample = rows.sample(min(2 * n_sampled / self.n_rows, 1.0), seed=0)
+        sample = ample.orderBy(F.xxhash64("vec_id")).limit(n_sampled)
         matrix = _matrix(sample.toArrow()["embedding"], self._width)
         self._pivots = Pivots.fit(matrix, n_pivots, sphere)
 
@@ -67,7 +77,7 @@ class PivotIndex:
         if k < 1:
             raise ValueError("k must be at least 1")
         if not self.n_rows:
-            return _ranked(small_table(queries.sparkSession, [], _HITS), k)
+            return _ranked(queries.sparkSession.createDataFrame(_HITS.empty_table()), k)
         home = _nearest_pivot(self._pivots, self._width, is_query=True)["pivot"]
         placed = _usable(queries, "query_id").distinct().withColumn("home", home)
         placed = store(placed.withColumn("serial", F.monotonically_increasing_id()), "queries")
@@ -88,17 +98,18 @@ class PivotIndex:
         for pivot, count in visits.groupBy("pivot").count().collect():
             n_visits[pivot] = count
         n_cells, n_blocks = (
-            F.get(array_literal((-(-sizes // self._cell_rows)).tolist(), "bigint"), "pivot")
-            for sizes in (self._sizes, n_visits)
+            F.get(array_literal(map(math.ceil, n_parts), "bigint"), "pivot")
+            for n_parts in (self._sizes / self._cell_rows, n_visits / self._block_rows)
         )
         tile = "pivot", "cell", "block"
         cells = _tiled(self._rows, "cell", n_cells, "block", n_blocks)
         blocks = _tiled(visits, "block", n_blocks, "cell", n_cells)
+        search = _tile_search(self._pivots, self._width, k, exclude_own_id)
         return (
             cells.select(*tile, "vec_id", "embedding")
             .groupBy(*tile)
             .cogroup(blocks.select(*tile, "query_id", "embedding", "floor").groupBy(*tile))
-            .applyInArrow(_tile_search(self._pivots, self._width, k, exclude_own_id), _HITS)
+            .applyInArrow(search, from_arrow_schema(_HITS))
         )
 
 
@@ -150,13 +161,14 @@ def _tile_search(pivots: Pivots, width: int, k: int, exclude_own_id: bool) -> Ca
         return Vectors(rows[id_name].to_numpy(), _matrix(rows["embedding"], width))
 
     def search(cell: pa.Table, block: pa.Table) -> pa.Table:
-        queries = unpack(block, "query_id")
-        pivot = Pivots(pivots.points[[cell["pivot"][0].as_py()]], pivots.sphere)
-        leaders = Leaders(queries, block["floor"].to_numpy(), k, exclude_own_id)
-        leaders.search(unpack(cell, "vec_id"), pivot)
-        query, place = np.nonzero(leaders.scores > -np.inf)
-        hits = queries.ids[query], leaders.ids[query, place], leaders.scores[query, place]
-        return pa.table(list(hits), ["query_id", "vec_id", "score"])
+        vectors, hits = unpack(cell, "vec_id"), []
+        pivot = Pivots(pivots.points[cell["pivot"].to_numpy()[:1]], pivots.sphere)
+        for first in range(0, len(block) if len(cell) else 0, _QUERIES_AT_ONCE):
+            lot = block.slice(first, _QUERIES_AT_ONCE)
+            leaders = Leaders(unpack(lot, "query_id"), lot["floor"].to_numpy(), k, exclude_own_id)
+            leaders.search(vectors, pivot)
+            hits.append(pa.record_batch(leaders.hits(), _HITS))
+        return pa.Table.from_batches(hits, _HITS)
 
     return search
 
