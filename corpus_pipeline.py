@@ -5,13 +5,15 @@ tables. All but the last return the columns that they were given. Null and empty
 like any others and end as a lone end mark; an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.llm.decontamination import drop_contaminated
 from spokeflow.llm.examples import training_labels
 from spokeflow.llm.near_duplicates import drop_near_duplicates
-from spokeflow.llm.packing import pack
+from spokeflow.llm.packing import pack, sequences
 from spokeflow.llm.pieces import token_pieces
 from spokeflow.llm.pii import fit_pii, mask_pii
 from spokeflow.llm.quality import fit_quality
@@ -63,3 +65,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Write a corpus's training sequences, in the session that ``spark-submit`` configured."""
+    parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
+    parser.add_argument("--tables", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="new folder for the sequences")
+    options = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    sequences(run(spark, options.tables)).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()

@@ -25,7 +25,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> Dat
         labels.where(F.col("label").isNotNull())
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .join(docs.select("doc_id").distinct(), "doc_id")
+        .join(docs.select("doc_id"), "doc_id")
+        .distinct()
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )

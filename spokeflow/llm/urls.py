@@ -5,8 +5,6 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokeflow.llm.expressions import bind
-
 _PARTS = r"(?s)^(.*?)://([^/?#]*)([^?#]*)([^#]*)"
 _SCHEME, _HOST, _PATH, _QUERY = range(1, 5)
 
@@ -39,19 +37,19 @@ def declared_aliases(html: Column) -> Column:
     return F.filter(F.transform(tags, _target), lambda target: target != "")
 
 
-def resolve(base: Column, reference: Column) -> Column:
-    """The absolute URL that ``reference`` means on the page ``base`` (RFC 3986, section 5.2)."""
-    own_path = F.regexp_extract(reference, "^[^?#]*", 0)
+def resolve(base: Column, link: Column) -> Column:
+    """The absolute URL that ``link`` means on the page ``base`` (RFC 3986, section 5.2)."""
+    own_path = F.regexp_extract(link, "^[^?#]*", 0)
     folder = F.concat(F.lit("/"), F.regexp_extract(path(base), "(?s)^/(.*/)?", 1))
     merged = (
         F.when(own_path == "", path(base))
         .when(own_path.startswith("/"), own_path)
         .otherwise(F.concat(folder, own_path))
     )
-    rest = F.substr(reference, F.length(own_path) + 1)
+    rest = F.substr(link, F.length(own_path) + 1)
     return (
-        F.when(reference.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), reference)
-        .when(reference.startswith("//"), F.concat(_part(base, _SCHEME), F.lit(":"), reference))
+        F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+        .when(link.startswith("//"), F.concat(_part(base, _SCHEME), F.lit(":"), link))
         .otherwise(F.concat(_origin(base), _without_dots(merged), rest))
     )
 

@@ -69,5 +69,7 @@ def test_the_run_ends_in_the_ids_of_the_masked_texts(spark, folder):
     assert len({row.sequence_id for row in pieces}) <= 1.05 * n_tokens / 4096 + 1
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, write):
-    assert corpus_pipeline.run(spark, write()).isEmpty()
+def test_an_empty_corpus_gives_no_sequences(spark, write, tmp_path):
+    corpus_pipeline.main([f"--tables={write()}", f"--out={tmp_path / 'out'}"])
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert written.isEmpty() and written.columns == ["sequence_id", "ids", "doc_ids", "offsets"]

@@ -81,10 +81,10 @@ def test_allowing_wins_a_tie_and_broken_rules_fit_nothing(frame):
     ]
 
 
-def test_references_resolve_as_in_a_browser(frame):
-    references = "g ./g g/ /g //h/g ?y g?y .. ../g ../../../g a/./b/..".split()
+def test_links_resolve_as_in_a_browser(frame):
+    links = "g ./g g/ /g //h/g ?y g?y .. ../g ../../../g a/./b/..".split()
     bases = "http://a/b/c/d", "http://a"
-    pairs = [(base, one) for base in bases for one in [*references, "ftp://x/y"]]
+    pairs = [(base, one) for base in bases for one in [*links, "ftp://x/y"]]
     resolved = frame(pairs, "a string, b string").select(urls.resolve(F.col("a"), F.col("b")))
     assert [url for (url,) in resolved.collect()] == [urljoin(*pair) for pair in pairs]
 
