@@ -11,10 +11,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.functions.literals import array_literal
 from spokeflow.functions.parsing import has_text, header_names, parse, raw_fields, unquote
 from spokeflow.operators.lookup import Lookup
 from spokeflow.operators.ordering import head_of_each, with_position
-from spokeflow.schemas import RIDE_FIELDS
+from spokeflow.schemas import RIDE_COLUMNS, RIDE_FIELDS
 
 LINE_KEY = ("file_name", "line_no")
 USUAL_NAMES = tuple(field.header.lower() for field in RIDE_FIELDS)
@@ -71,8 +72,7 @@ def layout(header_line: str) -> list[Column]:
 
 def text_rides(records: DataFrame) -> DataFrame:
     """Add the nine ride columns to records, as untrimmed text."""
-    names = {field.name: field.header.lower() for field in RIDE_FIELDS}
-    return _with_cells(records, names, keep=records.columns)
+    return _with_fields(records).select(*records.columns, *_usual_cells(RIDE_COLUMNS))
 
 
 def typed_rides(records: DataFrame) -> DataFrame:
@@ -110,13 +110,20 @@ def stack_by_name(files: CsvFiles, max_columns: int | None = None) -> Stacked:
     The ride columns come first, in their usual order, and the others follow alphabetically.
     ``max_columns`` makes it an error to find more, which usually means files without a header.
     """
-    names = files.headers.select(named_column()).distinct()
-    if max_columns is not None and names.count() > max_columns:
+    named = files.headers.select(named_column()).distinct()
+    if max_columns is not None and named.count() > max_columns:
         raise ValueError(f"over {max_columns} column names; do some files lack a header?")
-    found = {row.column_name for row in names.collect()}
+    found = {row.column_name for row in named.collect()}
     usual = [name for name in USUAL_NAMES if name in found or not found]
-    ordered = usual + sorted(found.difference(usual))
-    return Stacked(_with_cells(files.records, _distinct_for_spark(ordered)), ordered)
+    others = sorted(found.difference(usual))
+    # One expression serves all other columns, of which there may be thousands.
+    places = F.transform(array_literal(others, "string"), lambda one: _place(F.col("header"), one))
+    cells = _with_fields(files.records).select(
+        *_usual_cells(USUAL_NAMES), F.transform(places, _cell).alias("others")
+    )
+    picked = [f"`{name}`" for name in usual] + [f"others[{i}]" for i in range(len(others))]
+    names = usual + others
+    return Stacked(cells.selectExpr(*picked).toDF(*_distinct_for_spark(names)), names)
 
 
 def named_column() -> Column:
@@ -124,28 +131,27 @@ def named_column() -> Column:
     return F.explode(F.array_except("header", F.array(F.lit("")))).alias("column_name")
 
 
-def _distinct_for_spark(names: Sequence[str]) -> dict[str, str]:
-    """Map column names to header names, marking those that differ only in non-ASCII case."""
-    columns, taken = {}, set()
+def _distinct_for_spark(names: Sequence[str]) -> list[str]:
+    """Turn header names into column names, marking those that differ only in non-ASCII case."""
+    columns = {}
     for name in names:
-        column = name
-        while column.lower() in taken:
-            column += "_"
-        taken.add(column.lower())
-        columns[column] = name
-    return columns
+        while name.lower() in columns:
+            name += "_"
+        columns[name.lower()] = name
+    return list(columns.values())
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
+    return records.withColumn("fields", raw_fields(F.col("line")))
 
 
-def _with_cells(records: DataFrame, names: dict[str, str], keep: Sequence[str] = ()) -> DataFrame:
-    cells = [_cell(name).alias(column) for column, name in names.items()]
-    return records.withColumn("fields", raw_fields(F.col("line"))).select(*keep, *cells)
+def _usual_cells(names: Sequence[str]) -> list[Column]:
+    return [_cell(F.get("places", number)).alias(name) for number, name in enumerate(names)]
 
 
-def _cell(name: str) -> Column:
-    """A record's value under the first header of that name; null if empty or not there."""
-    if name in USUAL_NAMES:
-        return unquote(F.get("fields", F.get("places", USUAL_NAMES.index(name))))
-    return unquote(F.get("fields", _place(F.col("header"), F.lit(name))))
+def _cell(place: Column) -> Column:
+    """A record's value at a place; null if it is empty or the line has no such place."""
+    return unquote(F.get("fields", place))
 
 
 def _place(names: Column, name: Column) -> Column:

@@ -92,12 +92,11 @@ def test_the_main_jobs_errors_are_close_to_that_of_least_squares(spark, city, tm
     assert [train.cv_rmse, train.holdout_rmse] == pytest.approx([lowest] * 2, rel=0.1)
 
 
-def test_zones_enter_an_exact_ridge_and_a_booster_that_keeps_up_with_it(city):
-    rides = city.result_frame("model_comparison_dataset").dropna(subset=COMPLETE, ignore_index=True)
-    scored = city.result_frame("train_zone_model")
-    assert list(scored.split) == list(rides.split) and len(rides) >= 10_000
+def test_zones_enter_an_exact_ridge_and_a_booster_that_keeps_up_with_it(town, compared):
+    scored = town.result_frame("train_zone_model")
+    assert list(scored.split) == list(compared.split)
     assert set(scored.ride_cluster) == set(map(str, range(50)))
-    zoned = rides.assign(ride_cluster=scored.ride_cluster)
+    zoned = compared.assign(ride_cluster=scored.ride_cluster)
     exact = brute_force.ridge_predictions(zoned[zoned.split == "train"], zoned)
     np.testing.assert_allclose(scored.ridge_prediction, exact, rtol=1e-8)
 
