@@ -51,7 +51,8 @@ def judge_pages(
     linked = smallest_reachable(links).select("*", *_place(F.col("node")))
 
     places = crawled.select("host", "path").union(linked.select("host", "path"))
-    ruled = store(_winning_rules(places, rules), "ruled-places")
+    # URLs compress so well that Spark, going by file size, would broadcast a large table of them.
+    ruled = store(_winning_rules(places, rules), "ruled-places").hint("merge")
     blocked = linked.join(ruled.where(F.col("action") == BLOCK), ["host", "path"])
     culprits = blocked.groupBy("component").agg(F.min("node").alias("blocked_alias"))
     classes = Lookup(culprits, ["component"]).attach(linked.select("node", "component"), "left")
