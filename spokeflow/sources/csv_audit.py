@@ -65,11 +65,9 @@ def infer_types(files: CsvFiles, columns: Sequence[str]) -> DataFrame:
 
 def column_fill(headers: DataFrame, stacked: Stacked) -> DataFrame:
     """Count the files, values and nulls of every column of a stacked table, in one pass over it."""
-    numbered = stacked.table.toDF(*(f"c{place}" for place in range(len(stacked.names))))
-    counts = F.array(*map(F.count, numbered.columns))
-    by_name = F.map_from_arrays(array_literal(stacked.names, "string"), counts)
-    totals = numbered.agg(F.count("*").alias("n_rows"), by_name.alias("by_name"))
-    values = totals.select("n_rows", F.explode("by_name").alias("column_name", "n_values"))
+    cells = stacked.table.select(F.posexplode(F.array("*")).alias("place", "value"))
+    counts = F.count("value").alias("n_values"), F.count_if(F.isnull("value")).alias("n_null")
+    name = F.get(array_literal(stacked.names, "string"), "place")
+    filled = cells.groupBy("place").agg(*counts).withColumn("column_name", name).drop("place")
     files = headers.select(named_column()).groupBy("column_name").agg(F.count("*").alias("n_files"))
-    n_null = (F.col("n_rows") - F.col("n_values")).alias("n_null")
-    return files.join(values, "column_name").select("column_name", "n_files", "n_values", n_null)
+    return files.join(filled, "column_name", "left").fillna(0)
