@@ -40,9 +40,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``[EMAIL]``, and bring ``n_chars`` up to date."""
-    masked = mask_pii(docs, fit_pii(docs))
-    return masked.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace personal data by marks such as ``[EMAIL]``, and change ``n_chars`` to match."""
+    length = F.zeroifnull(F.length("text"))
+    masked = mask_pii(docs.withColumn("n_chars", F.col("n_chars") - length), fit_pii(docs))
+    return masked.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
