@@ -12,8 +12,8 @@ from spokeflow.workspace import shared_folder, small_table
 from tests import odd_tables
 from tests.comparing import Tables
 
-# The tests are thousands of tiny jobs, on which the optimising compiler costs more than it saves.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xms2g"
+# The tests are thousands of tiny jobs, which generate much code and short-lived garbage.
+QUICK_JVM = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
 
 
 @pytest.fixture(scope="session")

@@ -1,14 +1,24 @@
 """The full-size tree models, tested by their error on rides that they have not seen."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from spokeflow.jobs import compare
+from spokeflow.workspace import concurrently
 from tests import brute_force, odd_tables
 from tests.comparing import Tables
 
 COMPLETE = ["start_ts", "start_lat", "start_lon"]
+BOOSTED = "compare_models", "boosted_leaf_budget", "gradient_boosting", "train_zone_model"
+
+
+@pytest.fixture(scope="module", autouse=True)
+def boost_side_by_side(town) -> None:
+    """Boosting is a long chain of tiny jobs, so one query at a time would leave the cores idle."""
+    concurrently(town.spark, [partial(town.result, query) for query in BOOSTED])
 
 
 def assert_rivals_the_member_means(scored: pd.DataFrame, rides: pd.DataFrame) -> None:
