@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from spokeflow.workspace import store
 
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
+def smallest_reachable(links: DataFrame, may_broadcast: bool = True) -> DataFrame:
     """Give each ``node`` of the two-column ``links`` its ``component``, the smallest it reaches.
 
     Links with a null end and links from a node to itself are ignored, and repeats do no harm.
+    Spark broadcasts the nodes if their files are small. Turn ``may_broadcast`` off for nodes that
+    compress too well for that measure, such as URLs.
 
     In each step a node's parent is the smallest of itself and its neighbours. The link to the
     parent moves on to the grandparent, and every other link to the parents of its ends, until
@@ -23,6 +25,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         nodes = store(_neighbourhoods(links), "parents")
         if nodes.where(~F.col("is_settled")).isEmpty():
             return nodes.select("node", F.col("parent").alias("component"))
+        nodes = nodes if may_broadcast else nodes.hint("merge")
         for end in ("high", "low"):
             links = links.join(nodes.select("node", "parent").toDF(end, f"{end}_parent"), end)
         to_parent = F.col("low") == F.col("high_parent")

@@ -19,7 +19,7 @@ from spokeflow.llm.tables import read_corpus_table
 from spokeflow.llm.token_counts import UnigramCounter, count_tokens
 from spokeflow.llm.top_k import PivotIndex
 from spokeflow.llm.toxicity import fit_toxicity
-from spokeflow.llm.url_filter import ALLOW, BLOCK, judge_pages
+from spokeflow.llm.url_filter import ALLOW, BLOCK, judge_pages, presumed_redirects
 
 TOXIC_FROM, GOOD_FROM = 0.7, 0.5
 SEQUENCE_LENGTH = 4096
@@ -60,7 +60,8 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each page is allowed under the ``URL_RULES``, its aliases considered."""
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
     rules = spark.tvf.inline(listed).toDF("action", "host", "path")
-    return judge_pages(read_corpus_table(spark, tables, "pages"), rules)
+    pages = read_corpus_table(spark, tables, "pages")
+    return judge_pages(pages, rules, presumed_redirects(pages))
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:

@@ -48,20 +48,22 @@ def judge_pages(
     if redirects is not None:
         ends = [urls.address(F.col(end)) for end in ("source", "target")]
         links = links.union(redirects.toDF("source", "target").select(*ends))
-    linked = smallest_reachable(links).select("*", *_place(F.col("node")))
+    linked = smallest_reachable(links, may_broadcast=False).select("*", *_place(F.col("node")))
 
     places = crawled.select("host", "path").union(linked.select("host", "path"))
     # URLs compress so well that Spark, going by file size, would broadcast a large table of them.
     ruled = store(_winning_rules(places, rules), "ruled-places").hint("merge")
     blocked = linked.join(ruled.where(F.col("action") == BLOCK), ["host", "path"])
     culprits = blocked.groupBy("component").agg(F.min("node").alias("blocked_alias"))
-    classes = Lookup(culprits, ["component"]).attach(linked.select("node", "component"), "left")
+    # Stored, the culprits are shuffled anew, which lets adaptive execution split a huge class.
+    culprits = store(culprits, "blocked-classes").hint("merge")
+    classes = linked.select("node", "component").join(culprits, "component", "left")
 
     inherited = F.when(F.isnull("action"), F.col("blocked_alias"))
     verdict = F.coalesce("action", F.when(inherited.isNull(), ALLOW).otherwise(BLOCK))
     return (
         crawled.join(ruled, ["host", "path"], "left")
-        .join(classes, "node", "left")
+        .join(classes.hint("merge"), "node", "left")
         .select(
             "page_id",
             "host",
@@ -74,6 +76,15 @@ def judge_pages(
     )
 
 
+def presumed_redirects(pages: DataFrame) -> DataFrame:
+    """Lead each ``url`` to its ``urls.usual_address``, for a crawl that kept no redirects.
+
+    With these, no page escapes a block by a spelling such as ``example.com:443/en/../%64e/``.
+    A null or malformed URL leads nowhere.
+    """
+    return pages.select("url", urls.usual_address(F.col("url")).alias("target"))
+
+
 def _place(url: Column) -> tuple[Column, Column]:
     return urls.host(url).alias("host"), urls.path(url).alias("path")
 

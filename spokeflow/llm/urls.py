@@ -5,12 +5,20 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spokeflow.llm.expressions import bind
+
 _PARTS = r"(?s)^(.*?)://([^/?#]*)([^?#]*)([^#]*)"
 _SCHEME, _HOST, _PATH, _QUERY = range(1, 5)
 
 # Comments and scripts are matched too, so that tags inside them are passed over.
 _TAGS = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*+)>)"
 
+# The codes of letters, digits and "-._~", which mean the same escaped or not (RFC 3986, 2.3).
+_UNRESERVED = "(?i:2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)"
+
+# Query parameters that tell where a visitor came from and do not select content.
+_TRACKING = r"^(?:utm_[^=]*+|fbclid|gclid|msclkid)(?:=|\z)"
+
 
 def host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case.
@@ -31,6 +39,17 @@ def address(url: Column) -> Column:
     return F.when(host(url) != "", whole)
 
 
+def usual_address(url: Column) -> Column:
+    """Where servers customarily send a request for ``url``; null unless it has a host.
+
+    User names, default ports, a host's last dot, needless escapes and dot segments go (RFC 3986,
+    section 6). So do a leading ``www.``, an index file's name and tracking parameters. ``http``
+    becomes ``https``, and a last segment without a dot is taken for a folder.
+    """
+    whole = F.concat(_usual_origin(url), _usual_path(path(url)), _usual_query(_part(url, _QUERY)))
+    return F.when(host(url) != "", whole)
+
+
 def declared_aliases(html: Column) -> Column:
     """The targets, as written, of a page's canonical links and refresh redirects."""
     tags = F.array_remove(F.regexp_extract_all(html, F.lit(_TAGS), 1), "")
@@ -54,6 +73,31 @@ def resolve(base: Column, link: Column) -> Column:
     )
 
 
+def _usual_origin(url: Column) -> Column:
+    surplus = r"(?s)^(?:.*@)?(?:www\.(?=[^.]++\.[^:]))?|\.(?=(?::[0-9]*+)?\z)"
+    server = F.regexp_replace(host(url), surplus, "")
+    origin = F.concat(_ascii_lower(_part(url, _SCHEME)), F.lit("://"), server)
+    on_default_port = r"^(?:http://([^:]*+)(?::80|:)?|https://([^:]*+)(?::443|:)?)\z"
+    return F.regexp_replace(origin, on_default_port, "https://$1$2")
+
+
+def _usual_path(url_path: Column) -> Column:
+    def resolved(plain: Column) -> Column:
+        return F.when(plain.contains("/."), _without_dots(plain)).otherwise(plain)
+
+    # Whatever must stay as it is written is escaped once more, so that decoding restores it.
+    guarded = F.regexp_replace(url_path, f"%(?!{_UNRESERVED})", "%25")
+    decoded = F.url_decode(F.replace(guarded, F.lit("+"), F.lit("%2B")))
+    folder_end = r"(?:/index\.(?:html?|php)|(/[^/.]++)|\A)\z"
+    return F.regexp_replace(bind(decoded, resolved), folder_end, "$1/")
+
+
+def _usual_query(query: Column) -> Column:
+    parameters = F.regexp_extract_all(F.substr(query, F.lit(2)), F.lit("[^&]+"), 0)
+    selecting = F.filter(parameters, lambda parameter: ~parameter.rlike(_TRACKING))
+    return F.regexp_replace(F.array_join(selecting, "&"), r"(?s)^(?=.)", "?")
+
+
 def _without_dots(url_path: Column) -> Column:
     def step(before: Column, segment: Column) -> Column:
         return (

@@ -7,7 +7,7 @@ from urllib.parse import urljoin
 from pyspark.sql import functions as F
 
 from spokeflow.llm import queries, urls
-from spokeflow.llm.url_filter import RULES_SCHEMA, judge_pages
+from spokeflow.llm.url_filter import RULES_SCHEMA, judge_pages, presumed_redirects
 from tests.comparing import tuples
 
 PAGES = "page_id bigint, url string, html string"
@@ -89,6 +89,45 @@ def test_links_resolve_as_in_a_browser(frame):
     assert [url for (url,) in resolved.collect()] == [urljoin(*pair) for pair in pairs]
 
 
+def test_usual_addresses(frame):
+    usual = {
+        "HTTP://WWW.A.com": "https://a.com/",
+        "http://me@a.com.:80/x#top": "https://a.com/x/",
+        "https://a.com:443/x/index.html?utm_source=feed": "https://a.com/x/",
+        "https://a.com:/x/./y/../%7a.html?a=1&gclid=2&&b": "https://a.com/x/z.html?a=1&b",
+        "https://a.com/x/%2E%2e/é+%2F%20%zz%.txt": "https://a.com/é+%2F%20%zz%.txt",
+        "https://a.com/%2561/?gclid_not=1": "https://a.com/%2561/?gclid_not=1",
+        "http://a.com:443/": "http://a.com:443/",
+        "http://www.com./": "https://www.com/",
+        "ftp://a.com/?": "ftp://a.com/",
+        f"http://{'a.' * 50_000}b/{'c/' * 50_000}": f"https://{'a.' * 50_000}b/{'c/' * 50_000}",
+        **dict.fromkeys([None, "", "a.com/x", "http:///x"]),
+    }
+    found = frame(zip(usual), "url string").select(urls.usual_address(F.col("url")))
+    assert [url for (url,) in found.collect()] == list(usual.values())
+
+
+def test_no_spelling_escapes_a_block(cluttered, frame, as_if_large):
+    verdicts = {
+        "https://example.com:443/de/1": "block",
+        "http://example.com./de/1/": "block",
+        "http://me@example.com/en/../%64e/1?utm_medium=x": "block",
+        "http://example.com/de": "block",
+        "http://a.net": "block",
+        "https://example.net:443/en/1": "allow",
+        "http://example.net/en/../1": "allow",
+        "http://example.com/design": "allow",
+        "http://example.com:8080/de/": "allow",
+        None: "allow",
+    }
+    pages = cluttered([(n, url, None) for n, url in enumerate(verdicts)], PAGES)
+    rules = frame(queries.URL_RULES, RULES_SCHEMA)
+    judged = sorted(judge_pages(pages, rules, presumed_redirects(pages)).collect())
+    assert [row.verdict for row in judged] == list(verdicts.values())
+    assert [row[:4] for row in judged] == [by_own_rule(*page)[:4] for page in enumerate(verdicts)]
+    assert len({row.alias_class for row in judged[:3]}) == 1
+
+
 def test_empty_tables(frame):
     assert judge_pages(frame([], PAGES), frame(queries.URL_RULES, RULES_SCHEMA)).isEmpty()
     judged = judge_pages(frame([(1, "http://a.net/", "")], PAGES), frame([], RULES_SCHEMA))
