@@ -32,7 +32,7 @@ def merge(archives: DataFrame, batch_id: int, folder: str) -> None:
     rides = typed_rides(winners.attach(members.records))
     tables, load = _tables(archives.sparkSession, folder), new_load()
     tables.write("table", load, rides.select("member_name", "line_no", *RIDE_COLUMNS))
-    unreadable.write.mode("overwrite").parquet(f"{folder}/unreadable/batch={batch_id}")
+    unreadable.write.mode("append").parquet(f"{folder}/unreadable/batch={batch_id}")
     tables.publish(load, winners.table.withColumnRenamed("archive_id", "version"))
 
 
@@ -44,9 +44,9 @@ def current_rides(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unreadable_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """List the archives that were skipped, with the ``error`` and the ``batch``."""
+    """List the skipped archives with the ``error`` and the ``batch``, once even if replayed."""
     schema = "archive_id bigint, archive_name string, error string, batch bigint"
-    return read_or_empty(spark, f"{folder}/unreadable", schema)
+    return read_or_empty(spark, f"{folder}/unreadable", schema).distinct()
 
 
 def _tables(spark: SparkSession, folder: str) -> Deliveries:

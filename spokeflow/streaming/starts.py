@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow.ml.scoring import PREDICTIONS_SCHEMA, score_starts
 from spokeflow.operators.lookup import Lookup
+from spokeflow.sources.deliveries import new_load
 from spokeflow.sources.paths import exists
 from spokeflow.sources.tables import read_or_empty
 from spokeflow.streaming.sinks import for_each_batch, table_path
@@ -16,7 +17,7 @@ from spokeflow.workspace import small_table
 # make a bounded number of folders. Neither value may change while a table is in use.
 _BLOCK_BITS, _N_BLOCKS = 14, 4096
 
-_SCHEMA = f"{PREDICTIONS_SCHEMA}, block bigint, batch bigint"
+_SCHEMA = f"{PREDICTIONS_SCHEMA}, block bigint, load string"
 
 
 def keep_predictions(
@@ -25,27 +26,27 @@ def keep_predictions(
     """Score arriving starts with a saved model into a table with one row per ``start_id``."""
     model = PipelineModel.load(model_path)
 
-    def score_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(model, batch, stations, batch_id, folder)
+    def score_batch(batch: DataFrame, _batch_id: int) -> None:
+        upsert(model, batch, stations, folder)
 
     return for_each_batch(starts, folder, every, score_batch)
 
 
-def upsert(
-    model: PipelineModel, starts: DataFrame, stations: DataFrame, batch_id: int, folder: str
-) -> None:
+def upsert(model: PipelineModel, starts: DataFrame, stations: DataFrame, folder: str) -> None:
     """Add the predictions that the table lacks; a start delivered again already has its row.
 
     A repeat may come at any time, so no watermark could bound a deduplicating state store. The
     table itself is the memory instead, and a batch reads only the id blocks that it touches. Within
-    a block each batch has its own partition, which a replay overwrites.
+    a block each attempt has its own partition, so a replay adds just what a stop left out.
     """
     arrived = Lookup(starts.distinct(), ["start_id"])
-    known = stored_near(arrived.table, folder).where(F.col("batch") < batch_id)
+    known = stored_near(arrived.table, folder)
     repeats = arrived.attach(known.select("start_id"), "left_semi")
     new = arrived.table.join(repeats, "start_id", "left_anti")
-    place = {"block": _block(), "batch": F.lit(batch_id)}
+    place = {"block": _block(), "load": F.lit(new_load())}
     predictions = score_starts(model, new, stations).withColumns(place).hint("rebalance", "block")
+    # The partitions are new, so nothing is overwritten. This mode stages files in a folder of its
+    # own, whereas an append would also commit what a stopped attempt left in the common one.
     writer = predictions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*place).parquet(table_path(folder))
 
@@ -62,7 +63,7 @@ def stored_near(starts: DataFrame, folder: str) -> DataFrame:
 
 def current_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Read the predictions made so far."""
-    return read_or_empty(spark, table_path(folder), _SCHEMA).drop("block", "batch")
+    return read_or_empty(spark, table_path(folder), _SCHEMA).drop("block", "load")
 
 
 def _block() -> Column:

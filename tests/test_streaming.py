@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +19,7 @@ from spokeflow.streaming import sinks
 from spokeflow.streaming.archives import current_rides, keep_ride_table, unreadable_archives
 from spokeflow.streaming.rides import keep_monthly_stats, keep_training_table
 from spokeflow.streaming.sinks import keep_summary, read_result, read_summary
-from spokeflow.streaming.starts import current_predictions, keep_predictions, stored_near
+from spokeflow.streaming.starts import current_predictions, keep_predictions, stored_near, upsert
 from tests import brute_force, odd_tables
 from tests.comparing import Tables, assert_same_table, tuples
 
@@ -148,6 +149,16 @@ def test_a_start_delivered_again_gets_no_second_prediction(spark, odd, deliver):
     assert_same_table(current_predictions(spark, job).toArrow(), odd.result("score_ride_starts"))
 
 
+def test_a_replay_completes_a_half_written_batch_and_keeps_its_files(spark, odd, tmp_path):
+    model = PipelineModel.load(saved_linear_model(spark, odd.folder))
+    starts, stations, job = odd.read("ride_starts"), odd.read("stations"), str(tmp_path)
+    upsert(model, starts.where(F.col("start_id") % 2 == 0), stations, job)
+    written = set(tmp_path.rglob("*.parquet"))
+    upsert(model, starts, stations, job)
+    assert written and written < set(tmp_path.rglob("*.parquet"))
+    assert_same_table(current_predictions(spark, job).toArrow(), odd.result("score_ride_starts"))
+
+
 def test_a_late_start_reads_only_its_own_id_block(spark, odd, frame, deliver):
     model_path = saved_linear_model(spark, odd.folder)
     starts = [(n * 10**6 + i, None, None, None) for n in range(-1, 4) for i in range(3)]
