@@ -9,7 +9,7 @@ from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import SparkSession
 
-from spokeflow.sources.paths import refuse_existing, refuse_foreign
+from spokeflow.sources.paths import refuse_existing, superseding
 
 log = logging.getLogger(__name__)
 
@@ -37,11 +37,12 @@ def predict_nothing(encoder: Transformer) -> PipelineModel:
 def save_model(
     spark: SparkSession, model: PipelineModel, path: str, overwrite: bool = False
 ) -> None:
-    """Save a model with its feature preparation, for ``PipelineModel.load``."""
-    if overwrite:
-        refuse_foreign(spark, path, own="{metadata,stages}")
-        model.write().overwrite().save(path)
-    else:
+    """Save a model with its feature preparation, for ``PipelineModel.load``.
+
+    With ``overwrite`` it may take the place of an earlier model, which is kept beside it.
+    """
+    if not overwrite:
         refuse_existing(spark, path)
-        model.save(path)
+    with superseding(spark, path, own="{metadata,stages}") as unused:
+        model.save(unused)
     log.info("saved a model to %s", path)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.parsing import parse
 from spokeflow.schemas import RIDE_FIELDS, STATION_FIELDS
-from spokeflow.sources.paths import refuse_foreign
+from spokeflow.sources.paths import superseding
 
 # RFC 4180 quoting with nothing trimmed. Spark's defaults escape with backslashes and trim.
 _DIALECT = {
@@ -23,10 +23,10 @@ _ROWS_PER_FILE = 2_000_000
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write CSV files with headers and nulls as empty fields, replacing an earlier such export."""
-    refuse_foreign(rows.sparkSession, folder, own="{part-*.csv,_SUCCESS,_temporary}")
-    writer = rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.csv(folder, lineSep="\n", emptyValue="")
+    """Write CSV files with headers and nulls as empty fields, ``superseding`` an earlier export."""
+    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
+    with superseding(rows.sparkSession, folder, own="{part-*.csv,_SUCCESS,_temporary}") as path:
+        writer.csv(path, lineSep="\n", emptyValue="")
 
 
 def export_rides(rides: DataFrame, folder: str) -> None:

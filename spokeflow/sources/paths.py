@@ -1,7 +1,14 @@
 """Paths, handled by the same Hadoop file systems that Spark reads with."""
 
+import logging
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder is there."""
@@ -15,18 +22,36 @@ def refuse_existing(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} already exists")
 
 
-def refuse_foreign(spark: SparkSession, folder: str, own: str) -> None:
-    """Fail unless a folder about to be replaced holds only names that match the glob ``own``.
+@contextmanager
+def superseding(spark: SparkSession, folder: str, own: str) -> Iterator[str]:
+    """Give an unused path to write a result to, which stands at ``folder`` on leaving.
 
-    An overwrite empties the folder first, so a mistyped path must not get that far.
+    An earlier result stays in place until the new one is complete, and is then kept beside it as
+    ``_earlier-<name>-<id>``, which Spark's readers pass over. A folder that holds any name outside
+    the glob ``own`` is no earlier result, and is refused.
     """
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
+        yield folder
         return
-    is_own = spark._jvm.org.apache.hadoop.fs.GlobFilter(own)
-    if len(file_system.listStatus(location, is_own)) < len(file_system.listStatus(location)):
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    n_own = len(file_system.listStatus(location, hadoop.GlobFilter(own)))
+    if n_own < len(file_system.listStatus(location)):
         raise FileExistsError(f"{folder} holds more than an earlier result; not replacing it")
 
+    location = file_system.makeQualified(location)
+    parent, name = location.getParent(), f"{location.getName()}-{uuid.uuid4().hex}"
+    draft, earlier = (hadoop.Path(f"{parent}/_{state}-{name}") for state in ("draft", "earlier"))
+    try:
+        yield str(draft)
+    except BaseException:
+        remove_own_folder(spark, str(draft))
+        raise
+    for source, target in ((location, earlier), (draft, location)):
+        if not file_system.rename(source, target):
+            raise OSError(f"could not rename {source} to {target}")
+    log.info("kept the earlier result as %s", earlier)
+
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it is there."""

@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokeflow.jobs import stage
 from spokeflow.schemas import TABLE_SCHEMAS
@@ -118,6 +119,23 @@ def test_export_survives_any_text_and_replaces_an_earlier_one(spark, frame, tmp_
         assert file.read_bytes().startswith(f"ride_id,{HEADER}\n".encode())
 
 
+def test_an_earlier_export_outlasts_a_failure_and_is_kept_when_replaced(spark, frame, tmp_path):
+    folder, first = str(tmp_path / "my export"), frame([ride(1)], TABLE_SCHEMAS["rides"])
+    csv_files.export_rides(first, folder)
+    files = {file.name: file.read_bytes() for file in (tmp_path / "my export").iterdir()}
+
+    failing = first.withColumn("duration", F.raise_error("made up for the test").cast("int"))
+    with pytest.raises(Exception, match="made up"):
+        csv_files.export_rides(failing, folder)
+    assert [path.name for path in tmp_path.iterdir()] == ["my export"]
+
+    renumbered = csv_files.read_exported_rides(spark, folder).withColumn("ride_id", F.lit(2))
+    csv_files.export_rides(renumbered, f"{folder}/")
+    assert csv_files.read_exported_rides(spark, folder).collect() == [(2, *ride(1)[1:])]
+    (earlier,) = tmp_path.glob("_*")
+    assert {file.name: file.read_bytes() for file in earlier.iterdir()} == files
+
+
 def test_export_leaves_a_folder_with_other_files_alone(odd, tmp_path):
     (tmp_path / "2016Q3-trips.csv").write_text(HEADER)
     with pytest.raises(FileExistsError, match="not replacing"):

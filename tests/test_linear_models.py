@@ -248,6 +248,9 @@ def test_saving_refuses_to_overwrite_unless_asked(spark, prepare, tmp_path):
         save_model(spark, second, path)
     save_model(spark, second, path, overwrite=True)
     assert PipelineModel.load(path).transform(rows).collect() == second.transform(rows).collect()
+    (earlier,) = tmp_path.glob("_earlier-model-*")
+    kept = PipelineModel.load(str(earlier))
+    assert kept.transform(rows).collect() == first.transform(rows).collect()
 
 
 def test_starts_get_a_prediction_or_the_first_reason_against_one(tables):
