@@ -25,6 +25,10 @@ _SLICE_BYTES = 2 * 1024**2
 _MARKS = b'!"#$%&()*,.:;?'
 _LOWER_ON_ONE_LINE = bytes.maketrans(b"\n", b" ").lower()
 
+# A tokenizer finds special tokens and composes accents before it lowers case, so a text that may
+# hold such a token, or an accent after a capital, has to reach it as written.
+_CASE_MATTERS = r"<\||[A-Z]\pM"
+
 Chunking = Callable[[pa.StringArray], tuple[pa.StringArray, Ragged]]
 
 
@@ -43,6 +47,7 @@ def uncased_words(texts: pa.StringArray) -> tuple[pa.StringArray, Ragged]:
     data, bounds = Ragged.from_binary(texts)
     folded = np.frombuffer(data.tobytes().translate(_LOWER_ON_ONE_LINE), np.uint8)
     as_text = Ragged(folded, bounds).to_binary().view(pa.string())
+    as_text = pc.if_else(pc.match_substring_regex(texts, _CASE_MATTERS), texts, as_text)
     chunks, numbered = distinct_chunks(as_text, b" ", _MARKS)
     return pc.ascii_ltrim(chunks, " "), numbered
 

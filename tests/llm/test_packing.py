@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -50,6 +50,7 @@ def assert_gapless(packed: pd.DataFrame, capacity: int) -> None:
 
 
 @given(TEXTS)
+@example(["The <|ENDOFTEXT|>\nend", "The\nend", "W\u030a H\u0331.\nJ\u030c", "w\u030a"])
 @settings(deadline=None, max_examples=300)
 def test_encoding_by_word_equals_encoding_whole_texts(chunked, texts):
     expected = [[*chunked.tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in texts]
