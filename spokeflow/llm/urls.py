@@ -99,15 +99,22 @@ def _usual_query(query: Column) -> Column:
 
 
 def _without_dots(url_path: Column) -> Column:
-    def step(before: Column, segment: Column) -> Column:
+    """Read from the right, each ``..`` just cancels a segment to come, so nothing is searched."""
+
+    def state(n_up: Column, tail: Column) -> Column:
+        return F.struct(n_up.alias("n_up"), tail.alias("tail"))
+
+    def step(after: Column, segment: Column) -> Column:
         return (
-            F.when(segment == "/.", before)
-            .when(segment == "/..", F.regexp_replace(before, r"/[^/]*+\z", ""))
-            .otherwise(F.concat(before, segment))
+            F.when(segment == "/.", after)
+            .when(segment == "/..", state(after.n_up + 1, after.tail))
+            .when(after.n_up > 0, state(after.n_up - 1, after.tail))
+            .otherwise(state(after.n_up, F.concat(segment, after.tail)))
         )
 
     as_folder = F.regexp_replace(url_path, r"(/\.\.?)\z", "$1/")
-    return F.aggregate(F.regexp_extract_all(as_folder, F.lit("/[^/]*"), 0), F.lit(""), step)
+    segments = F.reverse(F.regexp_extract_all(as_folder, F.lit("/[^/]*"), 0))
+    return F.aggregate(segments, state(F.lit(0), F.lit("")), step).tail
 
 
 def _target(tag: Column) -> Column:

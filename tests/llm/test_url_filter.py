@@ -101,6 +101,7 @@ def test_usual_addresses(frame):
         "http://www.com./": "https://www.com/",
         "ftp://a.com/?": "ftp://a.com/",
         f"http://{'a.' * 50_000}b/{'c/' * 50_000}": f"https://{'a.' * 50_000}b/{'c/' * 50_000}",
+        f"http://a.com/x/{'c/' * 50_000}{'../' * 50_000}": "https://a.com/x/",
         **dict.fromkeys([None, "", "a.com/x", "http:///x"]),
     }
     found = frame(zip(usual), "url string").select(urls.usual_address(F.col("url")))
