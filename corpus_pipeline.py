@@ -2,7 +2,8 @@
 
 Each stage takes the session, all documents that the stage before kept, and the folder of the other
 tables. All but the last return the columns that they were given. Null and empty texts pass through
-like any others and end as a lone end mark; an empty table stays empty.
+like any others and end as a lone end mark. Texts of any length are read whole, and an empty table
+stays empty. Further columns, whatever their names and nulls, sway no decision.
 """
 
 import argparse
@@ -24,30 +25,48 @@ from spokeflow.workspace import store
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the nearest labelled documents vote against. Without labels, everything stays."""
+    """Drop what the nearest labelled documents vote against. Without labels, everything stays.
+
+    A tied vote keeps a text, and a null or empty one goes by the majority of all examples.
+    Repeated rows and rows without an id are judged by their text like any others.
+    """
     labels = training_labels(read_corpus_table(spark, sf_dir, "labels"), "quality")
     return docs.where(fit_quality(docs, labels).score() >= GOOD_FROM)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80% of its shingles."""
+    """Keep the document with the smallest id of each group that shares 80% of its shingles.
+
+    A repeated id stays once. Texts without words and rows without an id are copies of nothing.
+    """
     return drop_near_duplicates(docs, Likeness(percent=80))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark.
+
+    Null and empty texts or items match nothing. Repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``[EMAIL]``, and change ``n_chars`` to match."""
+    """Replace personal data by marks such as ``[EMAIL]``, and change ``n_chars`` to match.
+
+    Every row stays, repeated or not. A null text or ``n_chars`` stays null, and overlapping spans
+    get one mark.
+    """
     length = F.zeroifnull(F.length("text"))
     masked = mask_pii(docs.withColumn("n_chars", F.col("n_chars") - length), fit_pii(docs))
     return masked.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of a document with its token ids, its sequence and its offset there."""
+    """Give each piece of a document with its token ids, its sequence and its offset there.
+
+    Only a text longer than a sequence is cut. Repeated rows are packed one by one, and of equally
+    good places a piece takes the tightest.
+    """
     return pack(token_pieces(docs, training_encoder(), SEQUENCE_LENGTH), SEQUENCE_LENGTH)
 
 
