@@ -6,7 +6,7 @@ which the number of bands follows that makes a miss as rare as asked. The templa
 to the documents, which are neither shuffled nor cut short.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +42,11 @@ class _Notice(NamedTuple):
     end_word: int
 
 
+class _Match(NamedTuple):
+    notice: _Notice
+    n_shingles: int
+
+
 class LicenseIndex:
     """Recognises the places where ``min_containment`` of a template's shingles stand together.
 
@@ -78,17 +83,19 @@ class LicenseIndex:
                 text, start = windows.text[window], windows.start[window]
                 held = in_order.row(text)[start : start + windows.size[window]]
                 found[text] += self._verified(template, held, start)
-        return pa.array([_best_of_overlapping(notices) for notices in found], pa.list_(_NOTICE))
-
-    def _verified(self, template: int, held: np.ndarray, start: int) -> list[_Notice]:
-        sought = self._passages.sets.row(template)
-        _, places, _ = np.intersect1d(held, sought, return_indices=True)
-        containment = len(places) / len(sought)
-        if containment < self._share - SLACK:
-            return []
-        license, family, _ = self._templates[template]
-        span = start + places.min(), start + places.max() + self._width
-        return [_Notice(license, family, containment, *span)]
+        return pa.array([_best_of_overlapping(matches) for matches in found], pa.list_(_NOTICE))
+
+    def _verified(self, template: int, held: np.ndarray, start: int) -> Iterator[_Match]:
+        """A window has room for several notices, so one is sought from each run of shingles on."""
+        sought, (license, family, _) = self._passages.sets.row(template), self._templates[template]
+        hits = np.flatnonzero(np.isin(held, sought))
+        for first in hits[np.diff(hits, prepend=-2) > 1]:
+            _, places, _ = np.intersect1d(held[first:], sought, return_indices=True)
+            containment = len(places) / len(sought)
+            if containment < self._share - SLACK:
+                return
+            span = start + first, start + first + places.max() + self._width
+            yield _Match(_Notice(license, family, containment, *span), len(places))
 
     def _shingles(self, texts: pa.StringArray) -> Ragged:
         return shingles(folded_words(texts).hashes(), self._width)
@@ -102,19 +109,24 @@ def find_licenses(docs: DataFrame, index: LicenseIndex | None = None) -> DataFra
     """Give a row for each notice: ``doc_id``, ``license``, ``family``, ``containment`` and place.
 
     The notice runs from ``start_word`` up to ``end_word``, where words are runs of letters and
-    digits, in any case. Of overlapping matches the most complete one counts, then the longest, the
-    earliest and the first by name. Null and empty texts have no notices, a repeated row repeats
-    its notices, a null id is passed on, and other columns are ignored.
+    digits, in any case. Of overlapping matches the most complete one counts, then the one with the
+    most shingles, the tightest, the earliest and the first by name. Null and empty texts have no
+    notices, a repeated row repeats its notices, a null id is passed on, and other columns are
+    ignored.
     """
     return docs.select("doc_id", F.inline((index or LicenseIndex()).notices("text")))
 
 
-def _best_of_overlapping(notices: list[_Notice]) -> list[_Notice]:
-    def rank(one: _Notice) -> tuple:
-        return -one.containment, one.start_word - one.end_word, one.start_word, one.license
+def _best_of_overlapping(matches: list[_Match]) -> list[_Notice]:
+    """The end of one copy and the start of the next match too, but less tightly than either."""
+
+    def rank(match: _Match) -> tuple:
+        one, n_shingles = match
+        n_words = one.end_word - one.start_word
+        return -one.containment, -n_shingles, n_words, one.start_word, one.license
 
     taken, chosen = set(), []
-    for notice in sorted(notices, key=rank):
+    for notice, _ in sorted(matches, key=rank):
         words = range(notice.start_word, notice.end_word)
         if taken.isdisjoint(words):
             taken.update(words)

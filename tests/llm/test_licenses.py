@@ -66,3 +66,15 @@ def test_odd_rows(cluttered, frame):
 def test_a_template_must_fill_a_shingle():
     with pytest.raises(ValueError, match="at least 3 words"):
         LicenseIndex([Template("MIT", "permissive", "MIT License")])
+
+
+def test_copies_of_a_notice_side_by_side_are_told_apart(frame):
+    cases = [(one, n_between) for one in STANDARD_TEMPLATES for n_between in (0, 1, 3, 400)]
+    texts = [
+        f"{prose(n, n)} {one.text} {prose(0, n_between)} {one.text}"
+        for n, (one, n_between) in enumerate(cases)
+    ]
+    found = find_licenses(frame(enumerate(texts), DOCS)).collect()
+    assert sorted((row.doc_id, row.license, row.containment) for row in found) == [
+        (n, one.license, 1.0) for n, (one, _) in enumerate(cases) for _ in range(2)
+    ]
