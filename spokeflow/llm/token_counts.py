@@ -53,7 +53,8 @@ class UnigramCounter:
         """Take the ordinary pieces, their scores and the normaliser of a SentencePiece model.
 
         The counts are those of unigram inference even if the model was trained as BPE, whose own
-        encoder merges greedily and may count differently.
+        encoder merges greedily and may count differently. Names of special pieces, such as
+        ``<unk>``, count as ordinary text.
         """
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
