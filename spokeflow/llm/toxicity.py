@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.llm.examples import labelled_texts
 from spokeflow.llm.ragged import Ragged
 from spokeflow.llm.texts import folded_words, per_text, text_slices
+from spokeflow.operators.lookup import Lookup
 from spokeflow.workspace import store
 
 # A word also counts by its first bytes, which its inflected forms share.
@@ -42,10 +42,14 @@ _SPARSITY = 1e-5
 
 
 class Sample(NamedTuple):
-    """Documents as the model sees them: each occurrence of a cue, and what one counts for."""
+    """Documents as the model sees them: each occurrence of a cue, and what one counts for.
+
+    ``copies`` says for how many documents each one stands.
+    """
 
     cues: Ragged
     scales: np.ndarray
+    copies: np.ndarray | float = 1.0
 
     @classmethod
     def of_texts(cls, known: pd.Index, texts: pa.StringArray) -> "Sample":
@@ -67,10 +71,11 @@ class Sample(NamedTuple):
     def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean of the ``scores`` and its gradient."""
         scores = self.scores(weights)
-        slopes = scores * (1 - scores) / len(scores)
+        copies = np.broadcast_to(self.copies, scores.shape)
+        slopes = scores * (1 - scores) * copies / copies.sum()
         by_occurrence = np.repeat(slopes * self.scales, self.cues.sizes)
         of_cues = np.bincount(self.cues.values, by_occurrence, len(weights) - 1)
-        return scores.mean(), np.r_[of_cues, slopes.sum()]
+        return np.average(scores, weights=copies), np.r_[of_cues, slopes.sum()]
 
 
 @dataclass(frozen=True)
@@ -93,30 +98,30 @@ def fit_toxicity(
     confirmed: DataFrame,
     prior: float,
     max_examples: int = 20_000,
-    max_terms: int = 2**18,
-    max_cues: int = 4096,
     shard_rows: int = 50_000,
 ) -> ToxicityModel:
     """Learn from all ``docs``, of which those with a ``doc_id`` in ``confirmed`` are toxic.
 
-    ``prior`` is the share of toxic documents in the corpus. At most ``max_examples`` confirmed
-    ones are used. Their ``max_terms`` commonest terms are counted over the whole corpus, and the
-    ``max_cues`` that stand out most become the model's features. Repeated rows count as often as
-    they occur in the corpus, but once as examples. If there are no examples, or nothing sets them
-    apart, every text scores ``prior``.
+    ``prior`` is the share of toxic documents in the corpus. At most ``max_examples`` different
+    confirmed texts are used, and every term that sets them apart from the corpus is a feature.
+    As evidence for a term, equal texts count once, among the examples and in the corpus. In the
+    risk, as in the prior, every copy counts, though a repeated row is one example. If there are no
+    examples, or nothing sets them apart, every text scores ``prior``.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"the class prior must lie between 0 and 1, not {prior}")
-    marked = confirmed.select("doc_id", F.lit(1).alias("label"))
-    examples = store(labelled_texts(docs, marked, max_examples), "toxic-examples")
-    n_docs = docs.count()
-    cues = _choose_cues(examples, docs, n_docs, max_terms, max_cues)
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
+    digests = store(docs.drop("text"), "text-digests")
+    examples = _examples(docs, digests.join(confirmed, "doc_id", "left_semi"), max_examples)
+    n_docs = digests.count()
+    cues = _choose_cues(examples, docs, digests)
     if cues.empty or prior in (0, 1):
         return ToxicityModel(cues, _undecided(len(cues), prior))
 
     sample = per_text(lambda texts: Sample.of_texts(cues, texts).to_arrow(), "text", _SAMPLE)
-    fetched = examples.select("doc_id", sample.alias("own")).select("doc_id", "own.*").toArrow()
-    toxic = Sample.from_arrow(fetched.sort_by("doc_id"))
+    seen = examples.withColumn("own", sample).select("digest", "copies", "own.*")
+    fetched = seen.toArrow().sort_by("digest")
+    toxic = Sample.from_arrow(fetched)._replace(copies=fetched["copies"].to_numpy())
 
     def fit_shard(rows: pa.Table) -> pa.Table:
         weights = minimise_risk(toxic, Sample.from_arrow(rows), prior, len(cues))
@@ -150,42 +155,63 @@ def minimise_risk(toxic: Sample, unlabelled: Sample, prior: float, n_cues: int)
     return weights
 
 
-def _choose_cues(
-    examples: DataFrame, docs: DataFrame, n_docs: int, max_terms: int, max_cues: int
-) -> pd.Index:
+def _examples(docs: DataFrame, marked: DataFrame, max_examples: int) -> DataFrame:
+    """Draw different marked texts, each with the number of ``copies`` for which it stands.
+
+    By priority sampling (Duffield, Lund and Thorup, 2007), a much-copied text takes one place
+    only and yet keeps its share of the weight.
+    """
+    groups = marked.groupBy("digest").agg(F.count_distinct("doc_id").alias("copies"))
+    draw = (F.pmod("digest", 2**53) + 1) / 2**53
+    ranked = groups.withColumn("priority", F.col("copies") / draw)
+    drawn = store(ranked.orderBy(F.desc("priority"), "digest").limit(max_examples + 1), "drawn")
+    n_drawn, lowest = drawn.agg(F.count("*"), F.min("priority")).first()
+    bar = F.lit(lowest if n_drawn > max_examples else 0.0)
+    chosen = drawn.where(F.col("priority") > bar).withColumn("copies", F.greatest("copies", bar))
+    texts = docs.join(F.broadcast(chosen), "digest").groupBy("digest", "copies")
+    return store(texts.agg(F.max("text").alias("text")), "toxic-examples")
+
+
+def _choose_cues(examples: DataFrame, docs: DataFrame, digests: DataFrame) -> pd.Index:
     own_terms = per_text(lambda texts: _terms(texts).distinct().to_arrow(), "text", "array<bigint>")
     common = (
         examples.select(F.explode(own_terms).alias("term"))
         .groupBy("term")
         .count()
         .where(F.col("count") >= _MIN_EXAMPLES)
-        .orderBy(F.desc("count"), "term")
-        .limit(max_terms)
         .toArrow()
+        .sort_by("term")
     )
     terms, observed = pd.Index(common["term"].to_numpy()), common["count"].to_numpy()
     if terms.empty:
         return terms
-    expected = _document_counts(docs, terms) * examples.count() / n_docs
+    groups = digests.groupBy("digest").agg(F.count("*").alias("copies"))
+    counted = Lookup(groups.where(F.col("copies") > 1), ["digest"]).attach(docs, "left")
+    expected = _text_counts(counted, terms) * examples.count() / groups.count()
     evidence = observed * np.log(observed / expected) - (observed - expected)
-    is_cue = (observed > 2 * expected) & (evidence >= _MIN_EVIDENCE)
-    return terms[is_cue][np.argsort(-evidence[is_cue], stable=True)[:max_cues]]
+    return terms[(observed > 2 * expected) & (evidence >= _MIN_EVIDENCE)]
+
 
+def _text_counts(docs: DataFrame, terms: pd.Index) -> np.ndarray:
+    """In how many different texts each term occurs. Tasks add up their own before the shuffle.
 
-def _document_counts(docs: DataFrame, terms: pd.Index) -> np.ndarray:
-    """In how many of all documents each term occurs. Tasks add up their own before the shuffle."""
+    The ``copies`` of a text share one count, so they need not be brought together.
+    """
 
     def task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(terms), np.int64)
+        counts = np.zeros(len(terms))
         for batch in batches:
+            parts = 1 / batch["copies"].fill_null(1).to_numpy()
             for texts in text_slices(batch["text"]):
-                np.add.at(counts, _among(terms, _terms(texts).distinct()).values, 1)
+                found = _among(terms, _terms(texts).distinct())
+                own, parts = np.split(parts, [len(texts)])
+                np.add.at(counts, found.values, np.repeat(own, found.sizes))
         places = np.flatnonzero(counts)
         yield pa.record_batch({"place": places, "n": counts[places]})
 
-    texts = docs.select(F.make_valid_utf8("text").alias("text"))
-    by_task = texts.mapInArrow(task_counts, "place bigint, n bigint")
-    totals = by_task.groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    texts = docs.select(F.make_valid_utf8("text").alias("text"), "copies")
+    by_task = texts.mapInArrow(task_counts, "place bigint, n double")
+    totals = by_task.groupBy("place").agg(F.rint(F.sum("n")).alias("n")).toArrow()
     return np.bincount(totals["place"].to_numpy(), totals["n"].to_numpy(), len(terms))
 
 

@@ -64,6 +64,42 @@ def test_toxicity_is_learned_without_a_single_clean_label(cluttered):
     assert none == empty <= clean < 0.3 and toxic >= 0.7
 
 
+def every_fifth_toxic() -> list[str]:
+    draw = random.Random(0)
+    return [" ".join([prose(n), *draw.sample(INSULTS, 2 * (n % 5 == 0))]) for n in range(600)]
+
+
+def rant(number: int) -> str:
+    """A long toxic text with many words of its own, made up for the test."""
+    return " ".join([f"{number}x{n}" for n in range(1500)] + INSULTS * 10)
+
+
+@pytest.mark.parametrize("max_examples", [20_000, 40])
+def test_much_copied_toxic_texts_do_not_hide_the_others(cluttered, max_examples):
+    def fitted(n_copies: int):
+        texts = every_fifth_toxic() + [rant(n) for n in range(3)] * n_copies
+        confirmed = cluttered([(n, None) for n in [*range(0, 300, 5), *range(600, len(texts))]])
+        prior = (120 + 3 * n_copies) / len(texts)
+        return fit_toxicity(cluttered(enumerate(texts)), confirmed, prior, max_examples)
+
+    model = fitted(1000)
+    *ordinary, copied = scores(model, cluttered(enumerate([*every_fifth_toxic(), rant(0)])))
+    assert [score >= 0.7 for score in ordinary] == [n % 5 == 0 for n in range(600)]
+    assert copied >= 0.7
+    if max_examples > 63:
+        assert model.cues.equals(fitted(1).cues)
+
+
+def test_every_term_with_evidence_is_a_cue(frame):
+    near_copies = [f"{rant(n % 3)} post{n}" for n in range(120)]
+    docs = frame(enumerate(every_fifth_toxic() + near_copies), DOCS)
+    confirmed = docs.where("doc_id >= 600 OR doc_id % 10 = 0")
+    model = fit_toxicity(docs, confirmed, prior=240 / 720)
+    expected = [n % 5 == 0 or n >= 600 for n in range(720)]
+    assert [score >= 0.7 for score in scores(model, docs)] == expected
+    assert len(model.cues) > 4500
+
+
 def test_the_risk_gives_no_credit_for_memorising_examples():
     # Cue 0 marks toxic text. Cue 1 happens to be in all examples, but also in much clean text.
     rows = [[0, 1]] * 10, [[0]] * 5 + [[0, 1]] * 5 + [[1]] * 20 + [[]] * 70
