@@ -11,6 +11,7 @@ The items' index travels to the documents, which are neither shuffled nor cut sh
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.llm.passages import SLACK, Passages, Postings
-from spokeflow.llm.ragged import Ragged, runs_within
+from spokeflow.llm.ragged import Ragged, ranges, runs_within
 from spokeflow.llm.texts import folded_words, per_text, shingles
 from spokeflow.workspace import store
 
@@ -48,7 +49,8 @@ class Overlap:
     fingerprint is within ``radius`` bits of the item's and their weighted Jaccard similarity is
     ``min_similarity`` or more. The default radius is exceeded by about one in a thousand windows
     right at 0.8, and by no verbatim copy. An item's shingle that ``n`` items have weighs
-    ``1 / (1 + ln n)``, so shared instructions count for little; all others weigh 1.
+    ``1 / (1 + ln n)``, so shared instructions count for little; all others weigh 1. An item
+    with fewer words than a shingle matches wherever its whole word sequence stands.
 
     Up to about ``index_bytes`` of item text are indexed at once. A larger benchmark is taken in
     several shares, each of which costs a pass over the documents.
@@ -60,8 +62,16 @@ class Overlap:
     n_blocks: int = 5
     index_bytes: int = 8 * 1024**2
 
-    def shingles(self, texts: pa.StringArray) -> Ragged:
-        return shingles(folded_words(texts).hashes(), self.shingle_words)
+    def item_shingles(self, words: Ragged) -> Ragged:
+        """Each item's shingles in order. A shorter item has a single one, of all its words."""
+        widths = np.minimum(words.sizes, self.shingle_words)
+        sizes = np.where(widths, words.sizes - widths + 1, 0)
+        own = Ragged.of_sizes(np.zeros(sizes.sum(), np.uint64), sizes)
+        for width in np.unique(widths[widths > 0]):
+            rows = np.flatnonzero(widths == width)
+            places = ranges(own.offsets[rows], sizes[rows])
+            own.values[places] = shingles(words.take(rows), width).values
+        return own
 
 
 def find_benchmark_items(
@@ -71,9 +81,9 @@ def find_benchmark_items(
 
     Beside the two ids stand the ``similarity`` and ``hamming_distance`` of the best window, the
     first of equally good ones, and its place from ``start_word`` up to ``end_word``. Words are runs
-    of letters and digits, in any case. A null or empty text on either side, or one with fewer words
-    than a shingle, matches nothing. A repeated document repeats its rows, items that share an id
-    count as one, null ids are passed on, and other columns are ignored.
+    of letters and digits, in any case. A text on either side that is null or has no words matches
+    nothing. A repeated document repeats its rows, items that share an id count as one, null ids
+    are passed on, and other columns are ignored.
     """
     found = None
     for index in _indexes(items, overlap):
@@ -118,21 +128,54 @@ class HammingIndex:
         return (groups.astype(np.uint64)[:, None] * _BITS + self._shifts) << 16 | blocks
 
 
+class _ShortItems:
+    """Items with fewer words than a shingle, each known by the hash of all its words."""
+
+    def __init__(self, numbers: np.ndarray, hashes: np.ndarray, n_words: np.ndarray):
+        self._numbers, self._widths = numbers, np.unique(n_words)
+        self._postings = Postings(hashes[:, None])
+
+    def matches(self, words: Ragged) -> Iterator[tuple]:
+        """The text, the item and the figures of each item's first occurrence in each text."""
+        for width in self._widths:
+            phrases = shingles(words, width)
+            place, item = self._postings.pairs(phrases.values[:, None])
+            text = np.searchsorted(phrases.offsets, place, "right") - 1
+            start = place - phrases.offsets[text]
+            for hit in np.unique(text * len(self._numbers) + item, return_index=True)[1]:
+                yield text[hit], self._numbers[item[hit]], 1.0, 0, start[hit], start[hit] + width
+
+
 class _ItemIndex:
     """A bounded share of the benchmark, ready to be sought in any text."""
 
     def __init__(self, items: pa.Table, discounted: pd.Series, overlap: Overlap):
         self._overlap, self._ids = overlap, items["item_id"].to_pylist()
-        in_order = overlap.shingles(items["text"].cast(pa.string()).combine_chunks())
-        self._items = Passages(in_order.distinct(), in_order.sizes, discounted)
+        words = folded_words(items["text"].cast(pa.string()).combine_chunks()).hashes()
+        sets, n_words = overlap.item_shingles(words).distinct(), words.sizes
+        sizes = n_words - overlap.shingle_words + 1
+        self._long, short = np.flatnonzero(sizes > 0), np.flatnonzero((sizes <= 0) & (n_words > 0))
+        self._short = _ShortItems(short, sets.take(short).values, n_words[short])
+        sets, sizes = sets.take(self._long), sizes[self._long]
+        self._items = Passages(sets, sizes, discounted[discounted.index.isin(sets.values)])
         fingerprints = self._fingerprints(self._items.sets)
-        self._hamming = HammingIndex(fingerprints, in_order.sizes, overlap.radius, overlap.n_blocks)
+        self._hamming = HammingIndex(fingerprints, sizes, overlap.radius, overlap.n_blocks)
 
     def matches(self, text: Column | str) -> Column:
         return per_text(self._matches, text, pa.list_(_MATCH))
 
     def _matches(self, texts: pa.StringArray) -> pa.Array:
-        in_order, best = self._overlap.shingles(texts), [{} for _ in range(len(texts))]
+        words, best = folded_words(texts).hashes(), [{} for _ in range(len(texts))]
+        for text, item, *figures in chain(self._short.matches(words), self._in_windows(words)):
+            item_id = self._ids[item]
+            match = item_id, *figures
+            best[text][item_id] = min(best[text].get(item_id, match), match, key=_rank)
+        return pa.array([list(by_item.values()) for by_item in best], pa.list_(_MATCH))
+
+    def _in_windows(self, words: Ragged) -> Iterator[tuple]:
+        """The text, the item and the figures of each window that matches."""
+        width = self._overlap.shingle_words
+        in_order = shingles(words, width)
         n_shingles = in_order.sizes
         for windows in self._items.windows(in_order, self._overlap.min_similarity, False):
             close = self._hamming.within_radius(self._fingerprints(windows.sets), windows.size)
@@ -140,12 +183,9 @@ class _ItemIndex:
                 similarity = self._similarity(windows.sets.row(window), self._items.sets.row(item))
                 if similarity < self._overlap.min_similarity - SLACK:
                     continue
-                text, start, item_id = windows.text[window], windows.start[window], self._ids[item]
+                text, start = windows.text[window], windows.start[window]
                 last = min(start + windows.size[window], n_shingles[text]) - 1
-                match = item_id, similarity, distance, start, last + self._overlap.shingle_words
-                if item_id not in best[text] or similarity > best[text][item_id][1] + SLACK:
-                    best[text][item_id] = match
-        return pa.array([list(by_item.values()) for by_item in best], pa.list_(_MATCH))
+                yield text, self._long[item], similarity, distance, start, last + width
 
     def _fingerprints(self, sets: Ragged) -> np.ndarray:
         """Set each bit that is set in more than half of a set's shingle hashes, by weight."""
@@ -164,6 +204,12 @@ class _ItemIndex:
         return weights[is_shared].sum() / (weights.sum() + (len(window) - is_shared.sum()))
 
 
+def _rank(match: tuple) -> tuple:
+    """The most similar match ranks lowest, and of equally good ones the first."""
+    _, similarity, distance, start, end = match
+    return -round(similarity / SLACK), start, end, distance
+
+
 def _indexes(items: DataFrame, overlap: Overlap) -> Iterator[_ItemIndex]:
     """Measure the benchmark, then fetch and index one bounded share of it at a time."""
     texts = items.select("item_id", F.make_valid_utf8("text").alias("text"))
@@ -173,7 +219,7 @@ def _indexes(items: DataFrame, overlap: Overlap) -> Iterator[_ItemIndex]:
     share = F.pmod(F.xxhash64(F.coalesce("item_id", F.xxhash64("text"))), n_shares)
 
     def sets(texts: pa.StringArray) -> pa.Array:
-        values, offsets = overlap.shingles(texts).distinct()
+        values, offsets = overlap.item_shingles(folded_words(texts).hashes()).distinct()
         return Ragged(values.view(np.int64), offsets).to_arrow()
 
     own = F.explode(per_text(sets, "text", "array<bigint>")).alias("shingle")
