@@ -5,23 +5,30 @@ texts differ in few bits. Multi-index hashing finds every item within a Hamming
 fingerprints are that close, one of their blocks is within the radius divided by the number of
 blocks (Norouzi, Punjani and Fleet, 2012). Exact weighted Jaccard similarity has the last word.
 
-The items' index travels to the documents, which are neither shuffled nor cut short.
+A small benchmark's index travels to the documents, which are then not shuffled. A larger one is
+joined to them by shingle, and each suspected text meets only the items that it could hold. Both
+ways give the same rows, and no text is cut short.
 """
 
-import math
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from spokeflow.llm.bloom import BloomFilter
 from spokeflow.llm.passages import SLACK, Passages, Postings
 from spokeflow.llm.ragged import Ragged, ranges, runs_within
 from spokeflow.llm.texts import folded_words, per_text, shingles
+from spokeflow.operators.lookup import Lookup
 from spokeflow.workspace import store
 
 _BITS = 64
@@ -30,6 +37,9 @@ _SHINGLES_AT_ONCE = 2**16
 # What an item counts towards an index besides its text.
 _ITEM_BYTES = 32
 
+# What an item's word counts for beside a suspected text, and how much of both is searched at once.
+_WORD_BYTES, _VERIFIED_BYTES = 8, 1024**2
+
 _MATCH = pa.struct(
     {
         "item_id": pa.int64(),
@@ -39,6 +49,7 @@ _MATCH = pa.struct(
         "end_word": pa.int64(),
     }
 )
+_VERIFIED = pa.schema({"identity": pa.string(), "matches": pa.list_(_MATCH)})
 
 
 @dataclass(frozen=True)
@@ -52,8 +63,8 @@ class Overlap:
     ``1 / (1 + ln n)``, so shared instructions count for little; all others weigh 1. An item
     with fewer words than a shingle matches wherever its whole word sequence stands.
 
-    Up to about ``index_bytes`` of item text are indexed at once. A larger benchmark is taken in
-    several shares, each of which costs a pass over the documents.
+    Up to about ``index_bytes`` of item text are indexed at once and take one pass over the
+    documents. A larger benchmark takes three, whatever its size.
     """
 
     min_similarity: float = 0.8
@@ -85,20 +96,22 @@ def find_benchmark_items(
     nothing. A repeated document repeats its rows, items that share an id count as one, null ids
     are passed on, and other columns are ignored.
     """
-    found = None
-    for index in _indexes(items, overlap):
-        matches = docs.select("doc_id", F.inline(index.matches("text")))
-        found = matches if found is None else store(found, "benchmark-matches").union(matches)
-    return found
+    benchmark = _Benchmark(items, overlap)
+    if benchmark.is_small:
+        return docs.select("doc_id", F.inline(benchmark.index().matches("text")))
+    found = Lookup(benchmark.matches_by_identity(docs), ["identity"])
+    named = docs.select("doc_id", _identity().alias("identity"))
+    return found.attach(named).select("doc_id", F.inline("matches"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Keep the rows, with all their columns, in which ``find_benchmark_items`` finds nothing."""
-    for share, index in enumerate(_indexes(items, overlap)):
-        # Storing in between keeps any task from holding two indexes.
-        docs = store(docs, "decontaminated") if share else docs
-        docs = docs.where(F.size(index.matches("text")) == 0)
-    return docs
+    benchmark = _Benchmark(items, overlap)
+    if benchmark.is_small:
+        return docs.where(F.size(benchmark.index().matches("text")) == 0)
+    key = f"identity_{uuid.uuid4().hex[:8]}"
+    found = Lookup(benchmark.matches_by_identity(docs).select(F.col("identity").alias(key)), [key])
+    return found.attach(docs.withColumn(key, _identity()), "left_anti").drop(key)
 
 
 class HammingIndex:
@@ -147,38 +160,41 @@ class _ShortItems:
 
 
 class _ItemIndex:
-    """A bounded share of the benchmark, ready to be sought in any text."""
+    """A bounded number of fingerprinted items, ready to be sought in any text."""
 
-    def __init__(self, items: pa.Table, discounted: pd.Series, overlap: Overlap):
+    def __init__(self, items: pa.Table, overlap: Overlap):
         self._overlap, self._ids = overlap, items["item_id"].to_pylist()
-        words = folded_words(items["text"].cast(pa.string()).combine_chunks()).hashes()
-        sets, n_words = overlap.item_shingles(words).distinct(), words.sizes
+        sets, n_words = _unsigned(items["shingles"]), items["n_words"].to_numpy()
         sizes = n_words - overlap.shingle_words + 1
-        self._long, short = np.flatnonzero(sizes > 0), np.flatnonzero((sizes <= 0) & (n_words > 0))
+        self._long, short = np.flatnonzero(sizes > 0), np.flatnonzero(sizes <= 0)
         self._short = _ShortItems(short, sets.take(short).values, n_words[short])
         sets, sizes = sets.take(self._long), sizes[self._long]
-        self._items = Passages(sets, sizes, discounted[discounted.index.isin(sets.values)])
-        fingerprints = self._fingerprints(self._items.sets)
+        n_items = Ragged.from_arrow(items["n_items"]).take(self._long)
+        self._items = Passages(sets, sizes, _discounted(sets.values, n_items.values))
+        fingerprints = items["fingerprint"].to_numpy().view(np.uint64)[self._long]
         self._hamming = HammingIndex(fingerprints, sizes, overlap.radius, overlap.n_blocks)
 
     def matches(self, text: Column | str) -> Column:
-        return per_text(self._matches, text, pa.list_(_MATCH))
+        return per_text(partial(self.search, weigh=self._items.weights), text, pa.list_(_MATCH))
 
-    def _matches(self, texts: pa.StringArray) -> pa.Array:
+    def search(self, texts: pa.StringArray, weigh: Callable) -> pa.Array:
+        """Each text's matches. ``weigh`` gives its shingles' weights in the whole benchmark."""
         words, best = folded_words(texts).hashes(), [{} for _ in range(len(texts))]
-        for text, item, *figures in chain(self._short.matches(words), self._in_windows(words)):
+        found = chain(self._short.matches(words), self._in_windows(words, weigh))
+        for text, item, *figures in found:
             item_id = self._ids[item]
             match = item_id, *figures
             best[text][item_id] = min(best[text].get(item_id, match), match, key=_rank)
         return pa.array([list(by_item.values()) for by_item in best], pa.list_(_MATCH))
 
-    def _in_windows(self, words: Ragged) -> Iterator[tuple]:
+    def _in_windows(self, words: Ragged, weigh: Callable) -> Iterator[tuple]:
         """The text, the item and the figures of each window that matches."""
         width = self._overlap.shingle_words
         in_order = shingles(words, width)
         n_shingles = in_order.sizes
         for windows in self._items.windows(in_order, self._overlap.min_similarity, False):
-            close = self._hamming.within_radius(self._fingerprints(windows.sets), windows.size)
+            fingerprints = _fingerprints(windows.sets, weigh(windows.sets.values))
+            close = self._hamming.within_radius(fingerprints, windows.size)
             for window, item, distance in zip(*close, strict=True):
                 similarity = self._similarity(windows.sets.row(window), self._items.sets.row(item))
                 if similarity < self._overlap.min_similarity - SLACK:
@@ -187,47 +203,177 @@ class _ItemIndex:
                 last = min(start + windows.size[window], n_shingles[text]) - 1
                 yield text, self._long[item], similarity, distance, start, last + width
 
-    def _fingerprints(self, sets: Ragged) -> np.ndarray:
-        """Set each bit that is set in more than half of a set's shingle hashes, by weight."""
-        fingerprints, filled = np.zeros(sets.n_rows, np.uint64), np.flatnonzero(sets.sizes)
-        for run in runs_within(sets.sizes[filled], _SHINGLES_AT_ONCE):
-            part = sets.take(filled[run])
-            bits = np.unpackbits(part.values.view(np.uint8)).reshape(-1, _BITS)
-            votes = (bits - 0.5) * self._items.weights(part.values)[:, None]
-            majorities = np.add.reduceat(votes, part.offsets[:-1]) > 0
-            fingerprints[filled[run]] = np.packbits(majorities).view(np.uint64)
-        return fingerprints
-
     def _similarity(self, window: np.ndarray, item: np.ndarray) -> float:
         is_shared = window.take(np.searchsorted(window, item), mode="clip") == item
         weights = self._items.weights(item)
         return weights[is_shared].sum() / (weights.sum() + (len(window) - is_shared.sum()))
 
 
+class _Benchmark:
+    """The items' shingle sets, weights and fingerprints, computed by Spark tasks."""
+
+    def __init__(self, items: DataFrame, overlap: Overlap):
+        texts = items.select("item_id", F.make_valid_utf8("text").alias("text"))
+        distinct = texts.where(F.col("text").isNotNull()).distinct()
+        numbered = store(distinct.withColumn("item", F.monotonically_increasing_id()), "benchmark")
+        (n_bytes,) = numbered.agg(F.zeroifnull(F.sum(F.octet_length("text") + _ITEM_BYTES))).first()
+        self._overlap, self.is_small = overlap, n_bytes <= overlap.index_bytes
+
+        def sets(texts: pa.StringArray) -> pa.Array:
+            words = folded_words(texts).hashes()
+            own = _signed(overlap.item_shingles(words).distinct())
+            return pa.StructArray.from_arrays([words.sizes, own], ["n_words", "shingles"])
+
+        @F.arrow_udf("bigint")
+        def fingerprint(own: pa.Array, n_items: pa.Array) -> pa.Array:
+            weights = _weights(Ragged.from_arrow(n_items).values)
+            return pa.array(_fingerprints(_unsigned(own), weights).view(np.int64))
+
+        own = per_text(sets, "text", "n_words bigint, shingles array<bigint>")
+        each = numbered.withColumn("own", own).select(
+            "item", "item_id", "own.n_words", F.posexplode("own.shingles").alias("place", "shingle")
+        )
+        each = store(each, "item-shingles")
+        common = each.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+        common = store(common, "common-shingles")
+        self._shingles = each.join(common, "shingle", "left").fillna(1, "n")
+
+        in_order = F.sort_array(F.collect_list(F.struct("place", "shingle", "n")))
+        gathered = self._shingles.groupBy("item", "item_id", "n_words").agg(
+            in_order["shingle"].alias("shingles"), in_order["n"].alias("n_items")
+        )
+        self._items = gathered.withColumn("fingerprint", fingerprint("shingles", "n_items"))
+
+    def index(self) -> _ItemIndex:
+        """All items in one index, for a benchmark that ``is_small``."""
+        return _ItemIndex(self._items.toArrow(), self._overlap)
+
+    def matches_by_identity(self, docs: DataFrame) -> DataFrame:
+        """The ``identity`` and the ``matches`` of each different text that holds an item."""
+        valid = F.make_valid_utf8("text")
+        texts = docs.select(valid.alias("text"), F.xxhash64(valid).alias("digest"))
+        hits = store(self._hits(texts), "benchmark-hits")
+        pairs = hits.join(self._anchors(hits), "shingle").select("digest", "item").distinct()
+        pairs = store(pairs, "benchmark-suspects")
+        suspected = Lookup(pairs.select("digest").distinct(), ["digest"]).attach(texts).distinct()
+
+        # A text that quotes much of the benchmark meets its items in several lots.
+        so_far = F.sum("n_words").over(Window.partitionBy("digest").orderBy("item"))
+        lots = (
+            pairs.join(self._items, "item")
+            .withColumn("lot", F.floor(so_far * _WORD_BYTES / self._overlap.index_bytes))
+            .groupBy("digest", "lot")
+            .agg(F.collect_list(F.struct(*self._items.columns)).alias("items"))
+        )
+        of_common = hits.where(F.col("n") > 1).groupBy("digest")
+        common = of_common.agg(F.collect_list(F.struct("shingle", "n")).alias("common"))
+        met = suspected.join(lots, "digest").join(common, "digest", "left")
+        verified = met.withColumn("identity", _identity()).mapInArrow(
+            partial(_verify, self._overlap), from_arrow_schema(_VERIFIED)
+        )
+
+        match = F.col("match")
+        place = match.start_word, match.end_word
+        rank = F.struct(-F.rint(match.similarity / SLACK), *place, match.hamming_distance)
+        return (
+            verified.select("identity", F.explode("matches").alias("match"))
+            .groupBy("identity", match.item_id)
+            .agg(F.min_by(match, rank).alias("best"))
+            .groupBy("identity")
+            .agg(F.collect_list("best").alias("matches"))
+        )
+
+    def _hits(self, texts: DataFrame) -> DataFrame:
+        """Each text's ``digest`` with each ``shingle`` that it shares with ``n`` items."""
+        width = F.least("n_words", F.lit(self._overlap.shingle_words))
+        (widths,) = self._shingles.agg(F.collect_set(width)).first()
+        known = BloomFilter(self._shingles, "shingle")
+
+        def likely(texts: pa.StringArray) -> pa.Array:
+            words = folded_words(texts).hashes()
+            values, owners = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+            for own in (shingles(words, width) for width in widths):
+                own = own.where(known.passes(own.values)).distinct()
+                values, owners = np.r_[values, own.values], np.r_[owners, own.owners()]
+            sizes = np.bincount(owners, minlength=len(texts))
+            return _signed(Ragged.of_sizes(values[np.argsort(owners)], sizes))
+
+        own = F.explode(per_text(likely, "text", "array<bigint>")).alias("shingle")
+        counted = self._shingles.select("shingle", "n").distinct()
+        return texts.select("digest", own).distinct().join(counted, "shingle")
+
+    def _anchors(self, hits: DataFrame) -> DataFrame:
+        """So many of each item's shingles that the others weigh too little for a match.
+
+        A text without any of them cannot hold the item. Those in the fewest texts are chosen.
+        """
+        weight = 1 / (1 + F.log("n"))
+        by_item = Window.partitionBy("item")
+        so_far = F.sum(weight).over(by_item.orderBy(F.desc_nulls_last("count"), "shingle"))
+        needed = (self._overlap.min_similarity - 2 * SLACK) * F.sum(weight).over(by_item)
+        counted = self._shingles.join(hits.groupBy("shingle").count(), "shingle", "left")
+        marked = counted.withColumn("is_anchor", so_far >= needed)
+        return marked.where("is_anchor").select("item", "shingle")
+
+
+def _verify(overlap: Overlap, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Index the items that came with some suspected texts, and seek them in those texts."""
+    for batch in batches:
+        n_words = batch["items"].flatten().field("n_words").to_numpy()
+        n_words = Ragged.of_sizes(n_words, batch["items"].value_lengths().to_numpy()).sums()
+        sizes = pc.binary_length(batch["text"]).to_numpy() + _WORD_BYTES * n_words
+        for rows in (batch[run] for run in runs_within(sizes, _VERIFIED_BYTES)):
+            yield pa.record_batch([rows["identity"], _search(overlap, rows)], _VERIFIED)
+
+
+def _search(overlap: Overlap, rows: pa.RecordBatch) -> pa.Array:
+    items = pa.Table.from_struct_array(rows["items"].flatten())
+    once = np.unique(items["item"].to_numpy(), return_index=True)[1]
+    common, n_items = (field.to_numpy() for field in rows["common"].flatten().flatten())
+    discounted = _discounted(common.view(np.uint64), n_items)
+    return _ItemIndex(items.take(once), overlap).search(
+        rows["text"].cast(pa.string()),
+        lambda own: discounted.reindex(own, fill_value=1.0).to_numpy(),
+    )
+
+
+def _fingerprints(sets: Ragged, weights: np.ndarray) -> np.ndarray:
+    """Set each bit that is set in more than half of a non-empty set's hashes, by weight."""
+    fingerprints = np.zeros(sets.n_rows, np.uint64)
+    for run in runs_within(sets.sizes, _SHINGLES_AT_ONCE):
+        first, last = sets.offsets[[run.start, run.stop]]
+        bits = np.unpackbits(sets.values[first:last].view(np.uint8)).reshape(-1, _BITS)
+        votes = (bits - 0.5) * weights[first:last, None]
+        majorities = np.add.reduceat(votes, sets.offsets[run] - first) > 0
+        fingerprints[run] = np.packbits(majorities).view(np.uint64)
+    return fingerprints
+
+
+def _weights(n_items: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.log(n_items))
+
+
+def _discounted(hashes: np.ndarray, n_items: np.ndarray) -> pd.Series:
+    """The weight of each shingle that several items have."""
+    weights = pd.Series(_weights(n_items[n_items > 1]), hashes[n_items > 1])
+    return weights[~weights.index.duplicated()]
+
+
 def _rank(match: tuple) -> tuple:
     """The most similar match ranks lowest, and of equally good ones the first."""
     _, similarity, distance, start, end = match
     return -round(similarity / SLACK), start, end, distance
 
 
-def _indexes(items: DataFrame, overlap: Overlap) -> Iterator[_ItemIndex]:
-    """Measure the benchmark, then fetch and index one bounded share of it at a time."""
-    texts = items.select("item_id", F.make_valid_utf8("text").alias("text"))
-    distinct = store(texts.where(F.col("text").isNotNull()).distinct(), "benchmark")
-    (n_bytes,) = distinct.agg(F.zeroifnull(F.sum(F.octet_length("text") + _ITEM_BYTES))).first()
-    n_shares = max(math.ceil(n_bytes / overlap.index_bytes), 1)
-    share = F.pmod(F.xxhash64(F.coalesce("item_id", F.xxhash64("text"))), n_shares)
-
-    def sets(texts: pa.StringArray) -> pa.Array:
-        values, offsets = overlap.item_shingles(folded_words(texts).hashes()).distinct()
-        return Ragged(values.view(np.int64), offsets).to_arrow()
-
-    own = F.explode(per_text(sets, "text", "array<bigint>")).alias("shingle")
-    by_shingle = distinct.select(share.alias("share"), own).groupBy("shingle")
-    counted = by_shingle.agg(F.count("*").alias("n"), F.collect_set("share").alias("shares"))
-    common = store(counted.where(F.col("n") > 1), "common-shingles")
-    for number in range(n_shares):
-        fetched = common.where(F.array_contains("shares", number)).drop("shares").toArrow()
-        weights = 1 / (1 + np.log(fetched["n"].to_numpy()))
-        discounted = pd.Series(weights, fetched["shingle"].to_numpy().view(np.uint64))
-        yield _ItemIndex(distinct.where(share == number).toArrow(), discounted, overlap)
+def _identity() -> Column:
+    """Tells texts apart for certain. A clash of the shorter digests only adds suspects."""
+    return F.sha2(F.make_valid_utf8("text"), 256)
+
+
+def _signed(hashes: Ragged) -> pa.ListArray:
+    return Ragged(hashes.values.view(np.int64), hashes.offsets).to_arrow()
+
+
+def _unsigned(lists: pa.Array | pa.ChunkedArray) -> Ragged:
+    values, offsets = Ragged.from_arrow(lists)
+    return Ragged(values.view(np.uint64), offsets)
