@@ -2,10 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import functions as F
 
+from spokeflow.ml import kmeans
 from spokeflow.ml.kmeans import fit_centres, refine_centres, with_nearest
 from spokeflow.ml.restarts import search_restarts
 from spokeflow.ml.zones import learn_zones
+from spokeflow.plans import clustering
 from tests import brute_force, odd_tables
 from tests.brute_force import squared_distances, z_scores
 from tests.comparing import Tables
@@ -24,6 +28,21 @@ def commuting(town, tmp_path_factory) -> Tables:
     return Tables(town.spark, folder)
 
 
+@pytest.fixture
+def task_sizes(monkeypatch) -> list[int]:
+    """The points in each partition that k-means is fitted to, if a task should have only 250."""
+    sizes, fit = [], KMeans.fit
+
+    def watched(estimator, vectors):
+        parts = vectors.select(F.spark_partition_id().alias("part"))
+        sizes.extend(size for _, size in parts.groupBy("part").count().collect())
+        return fit(estimator, vectors)
+
+    monkeypatch.setattr(kmeans, "_POINTS_PER_TASK", 250)
+    monkeypatch.setattr(KMeans, "fit", watched)
+    return sizes
+
+
 def cost_of_refined_routes(points) -> float:
     centres, _ = brute_force.refined_routes(points)
     return squared_distances(z_scores(points, points), centres).min(axis=1).mean()
@@ -119,3 +138,8 @@ def test_ties_go_to_the_lowest_centre_and_an_empty_one_stays(frame):
     assert with_nearest(points, ["x"], centres).collect() == [(1.0, 0, 1.0)] * 2
     moved, sizes = refine_centres(points, ["x"], centres, n_steps=1)
     assert list(moved.ravel()) == [1.0, 2.0, 0.0] and list(sizes) == [2, 0, 0]
+
+
+def test_clusters_are_fitted_to_all_rides_in_bounded_tasks(town, task_sizes):
+    assigned = clustering.cluster_rides(town.spark, town.folder, k=2)
+    assert sum(task_sizes) == assigned.count() and max(task_sizes) <= 250
