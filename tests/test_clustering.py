@@ -143,3 +143,9 @@ def test_ties_go_to_the_lowest_centre_and_an_empty_one_stays(frame):
 def test_clusters_are_fitted_to_all_rides_in_bounded_tasks(town, task_sizes):
     assigned = clustering.cluster_rides(town.spark, town.folder, k=2)
     assert sum(task_sizes) == assigned.count() and max(task_sizes) <= 250
+
+
+def test_zones_are_learned_in_bounded_tasks_from_uneven_partitions(spark, task_sizes):
+    uneven = spark.range(0, 4000, 1, 8).where("id < 500 OR id % 100 = 0")
+    learn_zones(uneven.selectExpr("double(id % 7) AS start_lat", "double(id) AS start_lon"), k=2)
+    assert sum(task_sizes) == 535 and max(task_sizes) <= 250
