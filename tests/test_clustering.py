@@ -145,6 +145,11 @@ def test_clusters_are_fitted_to_all_rides_in_bounded_tasks(town, task_sizes):
     assert sum(task_sizes) == assigned.count() and max(task_sizes) <= 250
 
 
+def test_every_restart_of_the_typical_rides_has_bounded_tasks(town, task_sizes):
+    typical = clustering.typical_rides(town.spark, town.folder, k=2, restarts=2)
+    assert sum(task_sizes) == 2 * typical.first().n_points and max(task_sizes) <= 250
+
+
 def test_zones_are_learned_in_bounded_tasks_from_uneven_partitions(spark, task_sizes):
     uneven = spark.range(0, 4000, 1, 8).where("id < 500 OR id % 100 = 0")
     learn_zones(uneven.selectExpr("double(id % 7) AS start_lat", "double(id) AS start_lon"), k=2)
