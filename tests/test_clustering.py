@@ -154,3 +154,15 @@ def test_zones_are_learned_in_bounded_tasks_from_uneven_partitions(spark, task_s
     uneven = spark.range(0, 4000, 1, 8).where("id < 500 OR id % 100 = 0")
     learn_zones(uneven.selectExpr("double(id % 7) AS start_lat", "double(id) AS start_lon"), k=2)
     assert sum(task_sizes) == 535 and max(task_sizes) <= 250
+
+
+def test_nearest_centres_are_exact_without_a_difference_for_every_pair(monkeypatch):
+    draw, square, n_squared = np.random.default_rng(3), np.square, []
+    centres = draw.normal(50, 1, (100, 5))
+    halfway = (centres[:-1] + centres[1:]) / 2
+    points = np.vstack([draw.normal(50, 1, (3000, 5)), halfway, centres])
+    plain = sum(square(points[:, [axis]] - centres[:, axis]) for axis in range(5))
+    monkeypatch.setattr(np, "square", lambda own: n_squared.append(own.size) or square(own))
+    cluster, distance = kmeans._nearest(points, centres)
+    assert list(cluster) == list(plain.argmin(axis=1)) and list(distance) == list(plain.min(axis=1))
+    assert sum(n_squared) < 50 * len(points)
