@@ -60,11 +60,13 @@ def train_with_zones(
 
     scored, errors = rows, {}
     for name, model in models.items():
-        tested = model.transform(holdout_rows(rows))
-        errors[name] = tuple(tested.agg(rmse_log(), rmse_seconds(), rmse_minutes()).first())
-        log.info("%s: holdout RMSE %s in log units, %s seconds, %s minutes", name, *errors[name])
         own = F.col("prediction").alias(f"{name}_prediction")
         scored = model.transform(scored).select(*scored.columns, own)
+    scored = store(scored, "zone-predictions")
+    for name in models:
+        tested = holdout_rows(scored).withColumnRenamed(f"{name}_prediction", "prediction")
+        errors[name] = tuple(tested.agg(rmse_log(), rmse_seconds(), rmse_minutes()).first())
+        log.info("%s: holdout RMSE %s in log units, %s seconds, %s minutes", name, *errors[name])
 
     winner = min(models, key=lambda name: errors[name][0] or 0)
     log.info("the best model is %s", winner)
